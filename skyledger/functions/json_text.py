@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.functions.evaluation import evaluated_once
 from skyledger.schemas import struct
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -26,11 +27,6 @@ def parsed_object(column: str) -> Column:
     return F.when(F.col(f"{column}.closed"), F.col(f"{column}.object"))
 
 
-def evaluated_once(costly: Column) -> Column:
-    """``costly`` as a one-row generator, which stops later filters from each taking a copy of it."""
-    return F.explode(F.array(costly))
-
-
 def text_element(array: Column, index: int) -> Column:
     """An element of a variant array as text; null if it is absent or null."""
     return F.try_variant_get(array, f"$[{index}]", "string")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.clock import parse_instant
-from skyledger.functions.json_text import evaluated_once
+from skyledger.functions.evaluation import evaluated_once
 from skyledger.schemas import REPORT_COLUMNS, TEXT, WIRE_REPORT
 
 # The files' dialect: fields may be in double quotes, with a backslash before a quote inside.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import floor_div
+from skyledger.functions.evaluation import evaluated_once
 from skyledger.operators.measures import Measure, over_parts, over_rows
 from skyledger.operators.skew import PROBES_PER_SLICE, pinned, probe
 
@@ -153,7 +154,7 @@ class KeyOrder:
             further = F.col("place") + 2**power
             passed = F.get("marks", further - 1)["at"] <= self._sort_key()
             rows = rows.withColumn("place", F.when(passed, further).otherwise(F.col("place")))
-        return rows
+        return rows.withColumn("place", evaluated_once(F.col("place")))
 
     def _outranked_by_mark(self) -> Column:
         """Marks are real rows, so most of a huge group of copies is known to lose before it is shuffled."""

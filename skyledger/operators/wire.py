@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.clock import format_instant, parse_instant
-from skyledger.functions.json_text import evaluated_once, parse_object, parsed_object
+from skyledger.functions.evaluation import evaluated_once
+from skyledger.functions.json_text import parse_object, parsed_object
 from skyledger.schemas import REPORT_COLUMNS, WIRE_REPORT
 
 

@@ -22,7 +22,10 @@ def sql_relation(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    # Row groups are still skipped by their statistics. Testing a coordinate range against every
+    # entry of a dictionary as well takes many times longer than reading the rows.
+    reader = spark.read.schema(INPUT_TABLES[name]).option("parquet.filter.dictionary.enabled", False)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
