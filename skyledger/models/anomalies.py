@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import Point, central_angle, cross_track_km, is_antipodal, is_coincident
+from skyledger.functions.geo import Point, central_angle
 from skyledger.functions.reports import JOURNEY_GAP, has_fix, is_identified
 from skyledger.models.training import band
-from skyledger.operators.routes import DESTINATION, ORIGIN, with_endpoints
+from skyledger.operators.routes import DESTINATION, ORIGIN, with_endpoints, with_off_route_km
 from skyledger.operators.sessions import with_session
 from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.workspace import stage
@@ -52,17 +52,16 @@ def unusual_journeys(history: DataFrame, airports: DataFrame, threshold: float =
 
 def _journey_sections(history: DataFrame, airports: DataFrame) -> DataFrame:
     """The median of each aspect per journey and section, so that single bad reports do not count."""
-    fixes = with_endpoints(history.where(is_identified() & has_fix()), airports, how="inner")
-    here, start, end, angle = Point.of(), Point.of(*ORIGIN), Point.of(*DESTINATION), F.col("angle_rad")
+    fixes = with_off_route_km(with_endpoints(history.where(is_identified() & has_fix()), airports, how="inner"))
+    here, start, end = Point.of(), Point.of(*ORIGIN), Point.of(*DESTINATION)
     fixes = fixes.withColumns({"behind": central_angle(start, here), "ahead": central_angle(here, end)})
-    sideways = cross_track_km(here.vector(), start.vector().cross(end.vector()))
     described = fixes.select(
         "id",
         "flight_id",
         *_ROUTE,
         "event_time",
         band(F.try_divide("behind", F.col("behind") + F.col("ahead")) * _SECTIONS, 0, _SECTIONS - 1).alias("section"),
-        F.when(~is_coincident(angle) & ~is_antipodal(angle), sideways).alias("path"),
+        F.col("off_route_km").alias("path"),
         F.col("altitude_ft").cast("double").alias("altitude"),
         F.col("speed_kmh").cast("double").alias("speed"),
     )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.figures import AIRLINE_PERF, AIRPORT_TRAFFIC, LIVE_COUNTS, Figure, figure_rows
+from skyledger.operators.figures import AIRLINE_PERF, AIRPORT_TRAFFIC, LIVE_COUNTS, Figure
 from skyledger.operators.quality import without_copies
 from skyledger.operators.wire import decode_reports
 from skyledger.plans import sql_parts as sql
 from skyledger.sinks.airline_figures import AirlineFigures
 from skyledger.sinks.archive import DailyArchive, LoadedFiles
+from skyledger.sinks.outputs import CsvOutputs, backfill
 from skyledger.sinks.versioned import SnapshotTable
 from skyledger.sources.tables import read_table
 from skyledger.workspace import new_folder
@@ -54,7 +55,10 @@ MERGE_AIRLINE_PERF_SQL = sql.airline_perf(
 
 def dedup_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the history to a new table without the copies that replays and resends left in it."""
-    return _replaced(without_copies(read_table(spark, data_dir, "flight_history")), work_dir, "cleaned_history")
+    rows = without_copies(read_table(spark, data_dir, "flight_history"))
+    cleaned = SnapshotTable(spark, f"{work_dir or new_folder(spark, 'dedup')}/cleaned_history", rows.schema)
+    cleaned.replace(rows, "rebuilt")
+    return cleaned.read()
 
 
 DEDUP_HISTORY_SQL = f"""
@@ -110,10 +114,7 @@ LOAD_CSV_HISTORY_SQL = rf"""
 
 
 def _backfill(spark: SparkSession, data_dir: str, work_dir: str | None, figure: Figure) -> DataFrame:
-    return _replaced(figure_rows(read_table(spark, data_dir, "flight_history"), figure), work_dir, figure.name)
-
-
-def _replaced(rows: DataFrame, work_dir: str | None, name: str) -> DataFrame:
-    table = SnapshotTable(rows.sparkSession, f"{work_dir or new_folder(rows.sparkSession, name)}/{name}", rows.schema)
-    table.replace(rows, "rebuilt")
-    return table.read()
+    """Replace the very folder that the consumer's jobs keep under the same ``work_dir``."""
+    csv = CsvOutputs(spark, f"{work_dir or new_folder(spark, 'backfill')}/output")
+    backfill(read_table(spark, data_dir, "flight_history"), [csv], [figure])
+    return csv.read_figure(figure)

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.operators.figures import Figure
+from skyledger.operators.figures import FIGURES, Figure, figure_rows
 from skyledger.operators.limits import accepted, refused, with_refusal
 from skyledger.schemas import FLIGHT_EVENTS, LONG, REPORT, TEXT, struct
 from skyledger.sinks.catalog import CatalogDatabase
 from skyledger.sinks.folders import CSV, BatchFolder, committed
 from skyledger.sinks.jdbc import JdbcDatabase
 from skyledger.sinks.versioned import SnapshotTable
+from skyledger.workspace import cached
 
 _REFUSAL = struct(column_name=TEXT, reason=TEXT)
 
@@ -108,3 +109,12 @@ class TableOutputs:
             path, schema = f"{self._quarantine}/{figure.name}", T.StructType([*figure.schema, *_REFUSAL])
             self._refused_figures[figure.name] = SnapshotTable(self.database.spark, path, schema)
         return self._refused_figures[figure.name]
+
+
+def backfill(history: DataFrame, sinks: Sequence[Outputs], figures: Sequence[Figure] = FIGURES) -> None:
+    """Rebuild figures from a stored history. Each is fully computed before any sink gives up its old rows."""
+    for figure in figures:
+        with cached(figure_rows(history, figure)) as rows:
+            for sink in sinks:
+                sink.prepare(history=False, figures=[figure])
+                sink.replace_figure(figure, rows, "backfill")

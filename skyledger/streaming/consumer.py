@@ -61,6 +61,10 @@ class ConsumerSettings:
         if self.sink.lower() not in SINKS:
             raise ValueError(f"unknown sink {self.sink!r}; choose from {', '.join(SINKS)}")
 
+    @property
+    def runner(self) -> Runner:
+        return Runner(self.checkpoint_dir, self.trigger_interval)
+
     @classmethod
     def from_environment(cls, environment: Mapping[str, str], **chosen: str | None) -> ConsumerSettings:
         """The settings that ``environment`` gives, unless they are ``chosen`` outright."""
@@ -88,7 +92,7 @@ def run_consumer(
     else:
         messages = stream_kafka(spark, settings.brokers, settings.topic)
     sinks = open_sinks(spark, settings)
-    consume(messages, sinks, Runner(settings.checkpoint_dir, settings.trigger_interval), history, figures)
+    consume(messages, sinks, settings.runner, history, figures)
     return sinks
 
 

@@ -26,7 +26,8 @@ from skyledger.operators.wire import decode_reports
 from skyledger.schemas import LONG, TEXT, TIME, struct
 from skyledger.sinks.folders import BatchFolder
 from skyledger.sinks.versioned import MergedTable, SnapshotTable
-from skyledger.streaming.runner import LiveTable, Runner, cached
+from skyledger.streaming.runner import LiveTable, Runner
+from skyledger.workspace import cached
 
 # Per-flight tables are stored in this many parts. A table keeps the number it was first written with.
 BUCKETS = 8

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.session import overridden
+from skyledger.workspace import cached
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _POLL_SECONDS = 0.05
@@ -63,16 +63,6 @@ class Runner:
         return query
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` now and keep them for the length of a block. Lost blocks are recomputed."""
-    try:
-        rows.persist().write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def large_state(spark: SparkSession) -> dict[str, str]:
     """Settings that keep state which grows with the input off the heap, unless the session chose a store."""
     if spark.conf.get(_STATE_STORE, None):

@@ -1,8 +1,10 @@
-"""Working folders on the storage that the whole cluster shares."""
+"""Working folders on the storage that the whole cluster shares, and intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,3 +40,13 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     scratch.remove_at_exit()
     rows.write.mode("append").parquet(scratch.path)
     return spark.read.schema(rows.schema).parquet(scratch.path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` now and keep them for the length of a block. Lost blocks are recomputed."""
+    try:
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
