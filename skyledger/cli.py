@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
 import os
-import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger import plans
 from skyledger.operators.live_map import DETAILS, in_flight_order, latest_positions
+from skyledger.plans import jobs
 from skyledger.session import build_session
 from skyledger.sinks.outputs import backfill
 from skyledger.sinks.topics import Topic
@@ -43,19 +41,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.action(build_session(options.local_cores), options)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the ``plans`` package, by name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
-    }
-
-
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     run_consumer(spark, options.settings)
 

@@ -6,3 +6,25 @@ the same ``work_dir`` resumes it; without one it starts afresh under ``spark.che
 Where plain SQL can state a job's result, a constant beside the job does so in DuckDB's dialect.
 Those statements favour being obvious over being fast, and the tests hold the jobs to them.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job of this package, by name."""
+    modules = (import_module(found.name) for found in iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

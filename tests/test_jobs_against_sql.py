@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from skyledger.cli import jobs
+from skyledger.plans import jobs
 from tests.comparing import assert_same_rows, run_sql
 
 JOBS = jobs()
