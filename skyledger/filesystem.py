@@ -15,6 +15,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files and folders that match ``pattern``."""
+    system, location = _resolve(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location) or ())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, scheme included."""
     system, location = _resolve(spark, path)

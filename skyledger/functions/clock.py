@@ -19,6 +19,11 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def interval(duration: timedelta) -> str:
+    """A duration as the text that windows and watermarks take."""
+    return f"{micros(duration)} microseconds"
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Whole-number division toward minus infinity, exact over all 64 bits."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
@@ -40,6 +45,11 @@ def window_start(time: Column | str, length: timedelta) -> Column:
     return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(length))))
 
 
+def window_end(time: Column | str, length: timedelta) -> Column:
+    """The first instant after the epoch-aligned window of ``length`` that holds ``time``."""
+    return window_time(window_number(time, length) + 1, length)
+
+
 def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(window_number(time, DAY).cast("int"))
 

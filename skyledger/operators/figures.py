@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.functions.clock import MINUTE, micros, window_number, window_start, window_time
+from skyledger.functions.clock import MINUTE, interval, window_end, window_start
 from skyledger.functions.reports import airline, present
 
 _MEASURES = {"avg_speed_kmh": schemas.DOUBLE, "max_altitude_ft": schemas.INT}
@@ -59,7 +59,7 @@ FIGURES = (LIVE_COUNTS, AIRLINE_PERF, AIRPORT_TRAFFIC)
 
 def figure_rows(reports: DataFrame, figure: Figure, slide: timedelta | None = None) -> DataFrame:
     """One figure in its table's columns. Windows tumble, or overlap if ``slide`` is given."""
-    lengths = (f"{micros(length)} microseconds" for length in (figure.window, slide or figure.window))
+    lengths = (interval(figure.window), interval(slide or figure.window))
     grouped = reports.where(_counts_toward(figure)).groupBy(F.window("event_time", *lengths), _dimension(figure))
     measures = _measures() if figure.has_measures else []
     return (
@@ -78,7 +78,7 @@ def stacked_figures(reports: DataFrame, figures: Sequence[Figure] = FIGURES) ->
             _counts_toward(figure).alias("counts"),
             F.lit(figure.name).alias("figure"),
             window_start("event_time", figure.window).alias("window_start"),
-            _window_end("event_time", figure.window).alias("window_end"),
+            window_end("event_time", figure.window).alias("window_end"),
             _dimension(figure).alias("dimension"),
             *((F.col(name) if figure.has_measures else F.lit(None).cast("int")).alias(name) for name in inputs),
         )
@@ -136,7 +136,7 @@ def add_airline_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def airline_perf_from_totals(totals: DataFrame) -> DataFrame:
     finished = {
-        "window_end": _window_end("window_start", AIRLINE_PERF.window),
+        "window_end": window_end("window_start", AIRLINE_PERF.window),
         "avg_speed_kmh": F.round(F.try_divide("speed_total", "speed_count"), 1),
     }
     return totals.withColumns(finished).select(*AIRLINE_PERF.table.columns.names)
@@ -150,9 +150,5 @@ def _counts_toward(figure: Figure) -> Column:
     return present("event_time") & (F.lit(figure.null_is_a_group) | _dimension(figure).isNotNull())
 
 
-def _window_end(time: str, length: timedelta) -> Column:
-    return window_time(window_number(time, length) + 1, length)
-
-
 def _measures() -> list[Column]:
     return [F.round(F.avg("speed_kmh"), 1).alias("avg_speed_kmh"), F.max("altitude_ft").alias("max_altitude_ft")]

@@ -5,18 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import task_count
 from skyledger.schemas import INPUT_TABLES
 from skyledger.sources.tables import stream_parquet
 
 _MAX_TOPIC_PARTITIONS = 2**16
+_BATCH_MESSAGES_PER_TASK = 2_000_000
 
 
 def stream_kafka(spark: SparkSession, brokers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
     """A broker topic as messages. ``starting_offsets`` applies to a first run; later ones follow the checkpoint."""
-    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": starting_offsets}
+    options = kafka_options(brokers, topic, starting_offsets, task_count(spark))
     return messages_from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 
+def kafka_options(brokers: str, topic: str, starting_offsets: str, tasks: int) -> dict[str, str | int]:
+    """A topic has few partitions, so their offset ranges are split over ``tasks``; a backlog comes in batches."""
+    return {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "minPartitions": tasks,
+        "maxOffsetsPerTrigger": _BATCH_MESSAGES_PER_TASK * tasks,
+    }
+
+
 def messages_from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records in the columns of stored messages. The id follows from a record's place, so replays keep it."""
     return records.select(

@@ -11,6 +11,11 @@ from skyledger.schemas import INPUT_TABLES
 
 _BATCH_BYTES_PER_TASK = 256 * 2**20
 
+# Spark gives a scan task no less than a few megabytes, but these columns hold compressed documents
+# of which far less keeps a core busy parsing.
+_DOCUMENT_COLUMNS = {"value", "body", "content"}
+_LEAST_SCAN_BYTES, _LEAST_PARSE_BYTES = 2 * 2**20, 256 * 2**10
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -25,7 +30,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # Row groups are still skipped by their statistics. Testing a coordinate range against every
     # entry of a dictionary as well takes many times longer than reading the rows.
     reader = spark.read.schema(INPUT_TABLES[name]).option("parquet.filter.dictionary.enabled", False)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return _spread_for_parsing(reader.parquet(path), path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -50,4 +56,13 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, in_orde
         # The file source refuses the path of a single file, but takes a pattern that matches only it.
         folder, _, name = filesystem.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return reader.parquet(path)
+    return _spread_for_parsing(reader.parquet(path), path)
+
+
+def _spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Deal documents out to idle cores if the scan alone would leave most idle. Large inputs are not shuffled."""
+    if _DOCUMENT_COLUMNS.isdisjoint(rows.columns):
+        return rows
+    size, cores = filesystem.size(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _LEAST_PARSE_BYTES, cores)
+    return rows.repartition(tasks) if tasks > max(size // _LEAST_SCAN_BYTES, 1) else rows

@@ -11,7 +11,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import DAY, MINUTE, micros, micros_between, window_number, window_start
+from skyledger.functions.clock import (
+    DAY,
+    MINUTE,
+    interval,
+    micros,
+    micros_between,
+    window_end,
+    window_number,
+    window_start,
+)
 from skyledger.functions.geo import Point, distance_km
 from skyledger.functions.reports import DESCENDING, has_fix, present
 from skyledger.operators.figures import AIRLINE_PERF, LIVE_COUNTS, figure_rows
@@ -36,15 +45,25 @@ def bounded_counts(
     that remain cannot trail an earlier one by more than twice that, so the watermark never drops
     one. ``disorder`` is how far out of publication order the source may deliver.
     """
-    spark = messages.sparkSession
+    spark, window = messages.sparkSession, LIVE_COUNTS.window
     reports = decode_reports(messages.withColumn("message", F.col("value")), LIVE_COUNTS.fields)
     on_time = present("event_time") & (F.abs(micros_between("published_at", "event_time")) <= micros(tolerance))
-    watermarked = reports.where(on_time).withWatermark("event_time", f"{micros(2 * tolerance + disorder)} microseconds")
+    bounds = {"window_start": window_start("event_time", window), "window_end": window_end("event_time", window)}
+    # A watermark starts at the epoch and drops what lies before it, so no window may close that early.
+    open_windows = (
+        reports.where(on_time)
+        .withColumns(bounds)
+        .withColumn("closes_at", F.greatest("window_end", F.timestamp_seconds(F.lit(1))))
+        .withWatermark("closes_at", interval(window + 2 * tolerance + disorder))
+        .groupBy("closes_at", *bounds, "status")
+        .agg(F.count("*").alias("flight_count"))
+        .drop("closes_at")
+    )
     counts = MergedTable(spark, f"{folder}/live_counts", LIVE_COUNTS.schema, part=window_number("window_start", DAY))
     others = reports.where(~on_time).select("message_id", "published_at", "event_time", F.col("message").alias("value"))
 
     def newest_counts(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        windows = stored.unionByName(changed).groupBy("window_start", "window_end", "status")
+        windows = stored.unionByName(changed).groupBy(*bounds, "status")
         return windows.agg(F.max("flight_count").alias("flight_count"))
 
     def upsert(changed: DataFrame, label: str) -> None:
@@ -53,7 +72,7 @@ def bounded_counts(
 
     return LiveTable(
         counts.read,
-        runner.for_each_batch("bounded_counts", figure_rows(watermarked, LIVE_COUNTS), upsert, mode="update"),
+        runner.for_each_batch("bounded_counts", open_windows, upsert, mode="update"),
         runner.for_each_batch("set_aside", others, BatchFolder(spark, f"{folder}/set_aside", others.schema).append),
     )
 
@@ -92,7 +111,7 @@ def flight_sessions(messages: DataFrame, folder: str, runner: Runner, gap: timed
     sessions = (
         decode_reports(messages, ["flight_id", "altitude_ft"])
         .where(present("flight_id", "event_time"))
-        .groupBy("flight_id", F.session_window("event_time", f"{micros(gap)} microseconds"))
+        .groupBy("flight_id", F.session_window("event_time", interval(gap)))
         .agg(
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("ended_at"),

@@ -46,7 +46,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` now and keep them for the length of a block. Lost blocks are recomputed."""
     try:
-        rows.persist().write.format("noop").mode("append").save()
+        rows.persist().select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
