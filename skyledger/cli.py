@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import os
+from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.live_map import DETAILS, in_flight_order, latest_positions
 from skyledger.plans import jobs
 from skyledger.session import build_session
+from skyledger.sinks.archive import DailyArchive, LoadedFiles
 from skyledger.sinks.outputs import backfill
-from skyledger.sinks.topics import Topic
-from skyledger.sources.feeds import read_snapshot_files
+from skyledger.sinks.topics import FolderTopic, KafkaTopic, Topic
+from skyledger.sources.feeds import read_csv_lines, read_snapshot_files
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.streaming.consumer import SINKS, ConsumerSettings, open_sinks, run_consumer
 from skyledger.streaming.producers import start_live_feed, start_route_feed
@@ -29,52 +31,88 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
         return
+    try:
+        _check(options)
+    except ValueError as mistake:
+        parser.error(str(mistake))
+    options.action(build_session(options.local_cores), options)
+
+
+def _check(options: Namespace) -> None:
+    """Find mistakes before a session is started."""
     if options.command == "run":
         if options.work_dir and "work_dir" not in inspect.signature(jobs()[options.job]).parameters:
-            parser.error(f"{options.job} stores nothing and takes no --work-dir")
-    else:
-        chosen = {field.name: getattr(options, field.name) for field in fields(ConsumerSettings) if field.name in options}
-        try:
-            options.settings = ConsumerSettings.from_environment(os.environ, **chosen)
-        except ValueError as problem:
-            parser.error(str(problem))
-    options.action(build_session(options.local_cores), options)
+            raise ValueError(f"{options.job} stores nothing and takes no --work-dir")
+    elif options.command != "import-csv":
+        sink = _settings(options).sink.lower()
+        if options.command == "archive" and sink == "csv":
+            raise ValueError("archive needs the typed history, whose rows have ids; choose the sink postgres or both")
 
 
-def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_consumer(spark, options.settings)
+def _consume(spark: SparkSession, options: Namespace) -> None:
+    run_consumer(spark, _settings(options))
 
 
-def _publish_live(spark: SparkSession, options: argparse.Namespace) -> None:
+def _publish_live(spark: SparkSession, options: Namespace) -> None:
+    settings = _settings(options)
     if options.snapshot_files:
         snapshots = read_snapshot_files(spark, options.snapshot_files, streaming=True)
     else:
         snapshots = stream_table(spark, options.data_dir, "feed_snapshots")
-    wait_for(start_live_feed(snapshots, _topic(options.settings), options.settings.runner))
+    wait_for(start_live_feed(snapshots, _topic(spark, settings), settings.runner))
 
 
-def _publish_routes(spark: SparkSession, options: argparse.Namespace) -> None:
+def _publish_routes(spark: SparkSession, options: Namespace) -> None:
+    settings = _settings(options)
     progress = stream_table(spark, options.data_dir, "route_progress")
     airports = read_table(spark, options.data_dir, "airports")
-    wait_for(start_route_feed(progress, airports, _topic(options.settings), options.settings.runner))
+    wait_for(start_route_feed(progress, airports, _topic(spark, settings), settings.runner))
 
 
-def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    sinks = open_sinks(spark, options.settings)
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Read the CSV history if there is one: like the figures, it includes the reports that the table refused."""
+    sinks = open_sinks(spark, _settings(options))
+    sinks[0].prepare(history=True, figures=())
     backfill(sinks[0].read_history(), sinks)
 
 
-def _live_map(spark: SparkSession, options: argparse.Namespace) -> None:
-    history = open_sinks(spark, options.settings)[-1].read_history()
+def _live_map(spark: SparkSession, options: Namespace) -> None:
+    history = _history(spark, _settings(options))
     tiebreak = ["id"] if "id" in history.columns else DETAILS
     _deliver(in_flight_order(latest_positions(history, tiebreak)), options.save_to)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    DailyArchive(spark, options.to).write(_history(spark, _settings(options)), options.day)
+
+
+def _import_csv(spark: SparkSession, options: Namespace) -> None:
+    LoadedFiles(spark, options.to).load(read_csv_lines(spark, options.csv_dir))
+
+
+def _run(spark: SparkSession, options: Namespace) -> None:
     resume = {"work_dir": options.work_dir} if options.work_dir else {}
     _deliver(jobs()[options.job](spark, options.data_dir, **resume), options.save_to)
 
 
+def _settings(options: Namespace) -> ConsumerSettings:
+    chosen = {field.name: getattr(options, field.name) for field in fields(ConsumerSettings) if field.name in options}
+    return ConsumerSettings.from_environment(os.environ, **chosen)
+
+
+def _history(spark: SparkSession, settings: ConsumerSettings) -> DataFrame:
+    """The consumer's history: the typed table if it keeps one, otherwise the CSV folder."""
+    sink = open_sinks(spark, settings)[-1]
+    sink.prepare(history=True, figures=())
+    return sink.read_history()
+
+
+def _topic(spark: SparkSession, settings: ConsumerSettings) -> Topic:
+    if settings.messages_path:
+        return FolderTopic(spark, settings.messages_path)
+    return KafkaTopic(settings.brokers, settings.topic)
+
+
 def _deliver(result: DataFrame, path: str | None) -> None:
     if path:
         result.write.parquet(path)
@@ -82,14 +120,8 @@ def _deliver(result: DataFrame, path: str | None) -> None:
         result.show(truncate=False)
 
 
-def _topic(settings: ConsumerSettings) -> Topic:
-    if settings.messages_path:
-        return Topic.folder(settings.messages_path)
-    return Topic.kafka(settings.brokers, settings.topic)
-
-
-def _parser() -> argparse.ArgumentParser:
-    deployment = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
+def _parser() -> ArgumentParser:
+    deployment = ArgumentParser(add_help=False, argument_default=SUPPRESS)
     deployment.add_argument("--messages-path", help="a folder of message records to use instead of a broker")
     deployment.add_argument("--brokers", help="overrides KAFKA_BROKER")
     deployment.add_argument("--topic", help="overrides KAFKA_TOPIC")
@@ -101,14 +133,14 @@ def _parser() -> argparse.ArgumentParser:
     deployment.add_argument(
         "--once", dest="trigger_interval", action="store_const", const=None, help="take what is there, then end"
     )
-    result = argparse.ArgumentParser(add_help=False)
+    result = ArgumentParser(add_help=False)
     result.add_argument("--save-to", help="write the result to this new Parquet folder instead of showing its top")
 
-    parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
+    parser = ArgumentParser(prog="skyledger", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of where spark-submit says")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action: Callable, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, purpose: str, *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         subparser.set_defaults(action=action)
         return subparser
@@ -122,6 +154,12 @@ def _parser() -> argparse.ArgumentParser:
     routes.add_argument("--data-dir", required=True, help="the folder that holds route_progress and airports")
     command("backfill", _backfill, "rebuild the three figures from the consumer's history", deployment)
     command("live-map", _live_map, "each flight's newest row in the consumer's history", deployment, result)
+    archive = command("archive", _archive, "compact the consumer's history into one folder per event day", deployment)
+    archive.add_argument("--to", required=True, help="the archive; the days that are written replace those in it")
+    archive.add_argument("--day", action="append", type=date.fromisoformat, help="write only this UTC day; repeatable")
+    imported = command("import-csv", _import_csv, "load CSV history files into a typed table, each file once")
+    imported.add_argument("--csv-dir", required=True, help="the folder that holds the files")
+    imported.add_argument("--to", required=True, help="the folder of the typed table")
     run = command("run", _run, "run one job over the input tables", result)
     run.add_argument("job", choices=list(jobs()), metavar="job", help="see the command jobs")
     run.add_argument("--data-dir", required=True, help="the folder that holds the input tables")

@@ -126,6 +126,13 @@ def bearing_deg(a: Point, b: Point) -> Column:
     return F.degrees(F.atan2(F.cos(lat_b) * F.sin(east), northward))
 
 
+def course_deg(position: Vector, velocity: Vector) -> Column:
+    """The direction of ``velocity`` over the ground at ``position``, clockwise from north, from 0 to 360."""
+    spin = position.cross(velocity)
+    eastward, northward = spin.z * position.length(), spin.cross(position).z
+    return F.pmod(F.degrees(F.atan2(eastward, northward)), F.lit(360.0))
+
+
 def turn_deg(before: Column, after: Column) -> Column:
     """The shorter turn between two headings: at least -180 and below 180."""
     return F.pmod(after - before + 180, F.lit(360)) - 180

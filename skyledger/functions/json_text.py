@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.evaluation import evaluated_once
-from skyledger.schemas import struct
+from skyledger.schemas import FLAG, struct
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, kind: T.StructType | T.MapType) -> Column:
-    """Parse ``text`` as one JSON object; ``parsed_object`` takes the value out of the result.
+def with_json_object(rows: DataFrame, name: str, text: Column, kind: T.StructType | T.MapType) -> DataFrame:
+    """Add the column ``name``: ``text`` parsed as ``kind``, or null unless it is one well-formed JSON object.
 
-    The text is parsed inside an envelope with a closing marker. On its own, ``from_json`` ignores
-    whatever trails an object and cannot tell an empty object from garbage.
+    The text is parsed as the only entry of a list that a marker follows. On its own, ``from_json``
+    ignores whatever trails an object and cannot tell an empty object from garbage.
     """
-    envelope = F.concat(F.lit('{"object":'), text, F.lit(',"closed":true}'))
-    return evaluated_once(F.from_json(envelope, struct(object=kind, closed=T.BooleanType()), _STANDARD_JSON))
-
-
-def parsed_object(column: str) -> Column:
-    """The object that ``parse_object`` left in ``column``; null unless its text was well-formed."""
-    return F.when(F.col(f"{column}.closed"), F.col(f"{column}.object"))
+    envelope = F.concat(F.lit('{"entries":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
+    parsed = F.from_json(envelope, struct(entries=T.ArrayType(kind), closed=FLAG), _STANDARD_JSON)
+    entries, closed = F.col(name)["entries"], F.col(name)["closed"]
+    only_entry = F.when(closed & (F.size(entries) == 1), entries[0])
+    return rows.withColumn(name, evaluated_once(parsed)).withColumn(name, only_entry)
 
 
 def text_element(array: Column, index: int) -> Column:

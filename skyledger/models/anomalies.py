@@ -65,10 +65,11 @@ def _journey_sections(history: DataFrame, airports: DataFrame) -> DataFrame:
         F.col("altitude_ft").cast("double").alias("altitude"),
         F.col("speed_kmh").cast("double").alias("speed"),
     )
+    medians = (F.percentile_approx(name, 0.5, 100).alias(name) for name in _LEAST_SPREAD)
     return (
-        with_session(described, ["flight_id", *_ROUTE], JOURNEY_GAP)
+        with_session(described, ["flight_id", *_ROUTE], JOURNEY_GAP, history.count())
         .groupBy(*_JOURNEY, "section")
-        .agg(F.count("*").alias("reports"), *(F.percentile_approx(name, 0.5, 100).alias(name) for name in _LEAST_SPREAD))
+        .agg(F.count("*").alias("reports"), *medians)
     )
 
 

@@ -70,8 +70,9 @@ def _fit(train: DataFrame, airports: DataFrame) -> _Model | None:
     if len(listed) > MAX_CLASSES:
         raise ValueError(f"the destination model tells at most {MAX_CLASSES} airports apart")
     here, there = Point.of(), Point.of(*DESTINATION)
+    off_aim = F.abs(turn_deg(F.col("heading_deg"), bearing_deg(here, there)))
     bands = {
-        "aim": band(F.sqrt(F.abs(turn_deg(F.col("heading_deg"), bearing_deg(here, there)))) * _AIM_SCALE, 0, _AIM_BANDS - 1),
+        "aim": band(F.sqrt(off_aim) * _AIM_SCALE, 0, _AIM_BANDS - 1),
         "range": band(F.sqrt(distance_km(here, there)) * _RANGE_SCALE, 0, _RANGE_BANDS - 1),
         "sector": band((bearing_deg(there, here) / 360 + 0.5) * _SECTORS, 0, _SECTORS - 1),
     }
@@ -110,7 +111,8 @@ def _predict(batches: Iterator[pa.RecordBatch], model: _Model) -> Iterator[pa.Re
             batch = whole.slice(start, step)
             up, east, north = _local_axes(batch["latitude"].to_numpy(), batch["longitude"].to_numpy())
             heading = np.radians(batch["heading_deg"].to_numpy())[:, None]
-            ahead, right = north * np.cos(heading) + east * np.sin(heading), east * np.cos(heading) - north * np.sin(heading)
+            ahead = north * np.cos(heading) + east * np.sin(heading)
+            right = east * np.cos(heading) - north * np.sin(heading)
             aim = np.sqrt(np.degrees(np.abs(np.arctan2(right @ airport, ahead @ airport)))) * _AIM_SCALE
             distance = np.sqrt(np.arccos(np.clip(up @ airport, -1, 1)) * EARTH_RADIUS_KM) * _RANGE_SCALE
             sector = (np.arctan2(up @ airport_east, up @ airport_north) / (2 * np.pi) + 0.5) * _SECTORS

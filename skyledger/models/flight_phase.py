@@ -23,29 +23,33 @@ def predict_phases(history: DataFrame, train_until: datetime) -> DataFrame:
 
     Each phase carries the same total weight, so that cruise does not drown out the other two.
     """
-    label = F.when(F.col("source") == ROUTE_FEED, F.nullif(F.array_position(F.lit(list(PHASES)), F.col("status")), F.lit(0)))
+    phases, status = F.lit(list(PHASES)), F.col("status")
+    label = F.when((F.col("source") == ROUTE_FEED) & status.isin(*PHASES), F.array_position(phases, status) - 1)
     reports = history.where(is_identified() & present("event_time", "altitude_ft")).select(
-        "flight_id", "event_time", "id", "altitude_ft", "speed_kmh", (label - 1).alias("label")
+        "flight_id", "event_time", "id", "altitude_ft", "speed_kmh", label.alias("label")
     )
     order = KeyOrder(reports, ["flight_id"], ["event_time", "id"], total=history.count())
+    track = order.window()
 
     def climb_rate(direction: int) -> Column:
         rates = []
         for offset in _RATE_OFFSETS:
-            time, feet = (F.lead(name, direction * offset).over(order.window()) for name in ("event_time", "altitude_ft"))
+            time, feet = (F.lead(name, direction * offset).over(track) for name in ("event_time", "altitude_ft"))
             minutes = elapsed("event_time", time, MINUTE)
             rate = F.try_divide(feet.cast("long") - F.col("altitude_ft"), minutes)
             rates.append(F.when(F.abs(minutes) <= JOURNEY_GAP / MINUTE, rate))
         return F.coalesce(*rates)
 
+    climb_rates = {"rate_before": climb_rate(-1), "rate_after": climb_rate(1)}
     features = {
         "altitude": band(F.col("altitude_ft") / 2000, 0, 22),
         "speed": band(F.col("speed_kmh") / 100, 0, 10),
-        **{name: band(F.asinh(F.col(name) / 50) * 2 + 0.5, -10, 10) for name in ("rate_before", "rate_after")},
+        **{name: band(F.asinh(F.col(name) / 50) * 2 + 0.5, -10, 10) for name in climb_rates},
     }
-    rated = order.with_overlap(max(_RATE_OFFSETS)).withColumns({"rate_before": climb_rate(-1), "rate_after": climb_rate(1)})
+    rated = order.with_overlap(max(_RATE_OFFSETS)).withColumns(climb_rates)
     described = order.without_overlap(rated).withColumns(features)
-    rows = stage(described.select("id", split(present("label"), "event_time", train_until), "label", *features), "phases")
+    role = split(present("label"), "event_time", train_until)
+    rows = stage(described.select("id", role, "label", *features), "phases")
     cells = (
         rows.where(F.col("split") == TRAIN)
         .groupBy(*features, "label")
@@ -53,5 +57,5 @@ def predict_phases(history: DataFrame, train_until: datetime) -> DataFrame:
         .withColumn("weight", F.col("count") / F.sum("count").over(Window.partitionBy("label")))
     )
     tree = DecisionTreeClassifier(maxDepth=5, seed=0, probabilityCol="", rawPredictionCol="")
-    predicted = F.get(F.lit(list(PHASES)), F.col("prediction").cast("int"))
+    predicted = F.get(phases, F.col("prediction").cast("int"))
     return with_prediction(rows, tree, cells, list(features)).select("id", "split", predicted.alias("predicted_status"))

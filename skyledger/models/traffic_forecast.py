@@ -26,7 +26,8 @@ def forecast_traffic(history: DataFrame, airports: DataFrame, day: date, days_ba
     recent = (F.col("event_time") >= F.lit(midnight - days_back * DAY)) & (F.col("event_time") < F.lit(midnight + DAY))
     hour_no = floor_div(micros_between(F.lit(midnight), "event_time"), micros(HOUR))
     counts = history.where(recent).groupBy(F.col("origin").alias("code"), hour_no.alias("hour_no")).count()
-    hours = airports.select("code", F.explode(F.sequence(F.lit(-days_back * _HOURS), F.lit(_HOURS - 1))).alias("hour_no"))
+    every_hour = F.sequence(F.lit(-days_back * _HOURS), F.lit(_HOURS - 1))
+    hours = airports.select("code", F.explode(every_hour).alias("hour_no"))
     is_past, departures = F.col("hour_no") < 0, F.coalesce("count", F.lit(0))
     series = hours.join(counts, ["code", "hour_no"], "left").withColumns(
         {

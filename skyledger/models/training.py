@@ -38,4 +38,7 @@ def with_prediction(rows: DataFrame, learner: Estimator, cells: DataFrame, featu
     if cells.isEmpty():
         return rows.withColumn("prediction", F.lit(None).cast("double"))
     assemble = VectorAssembler(inputCols=list(features), outputCol="features").transform
-    return learner.setWeightCol("weight").fit(assemble(cells)).transform(assemble(rows))
+    model = learner.setWeightCol("weight").fit(assemble(cells))
+    # The model runs once per combination of bands, so the bands bound the size of this lookup table.
+    lookup = model.transform(assemble(rows.select(*features).distinct())).select(*features, "prediction")
+    return rows.join(F.broadcast(lookup), list(features))

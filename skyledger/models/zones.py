@@ -18,7 +18,9 @@ _SEED_CELL_DEGREES = 0.25
 _NO_DISTANCE = 1e-18
 
 
-def traffic_zones(history: DataFrame, zones: int = 12, region: Box = WATCHED_REGION, min_gain: float = 0.005) -> DataFrame:
+def traffic_zones(
+    history: DataFrame, zones: int = 12, region: Box = WATCHED_REGION, min_gain: float = 0.005
+) -> DataFrame:
     """The zone of every report in ``region``, with the zone's centre.
 
     Centres are first found on a grid of weighted cells, whose size does not grow with the history.
@@ -41,7 +43,7 @@ def _seed_centres(points: DataFrame, zones: int) -> np.ndarray:
     means = (F.round(F.avg(axis), 9).alias(axis) for axis in Vector._fields)
     cells = points.groupBy(*cell).agg(F.count("*").alias("weight"), *means).select("weight", *Vector._fields)
     cells = stage(cells.sortWithinPartitions(*Vector._fields), "zone-cells")
-    if cells.isEmpty():
+    if len(cells.take(2)) < 2:
         return np.array([[1.0, 0.0, 0.0]])
     learner = KMeans(k=zones, weightCol="weight", maxIter=40, tol=2e-3, seed=0)
     model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*Vector._fields))))

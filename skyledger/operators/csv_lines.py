@@ -17,15 +17,20 @@ _WHOLE_LINE = rf"(?s)\A{_FIELD}(?:,{_FIELD}){{{len(REPORT_COLUMNS) - 1}}}\z"
 _LINE = T.StructType([*WIRE_REPORT, T.StructField("malformed", TEXT)])
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per data line of each file's ``content``: ``file_name``, ``line``, ``good`` and the report.
+def data_lines(files: DataFrame) -> DataFrame:
+    """The ``file_name`` and each ``line`` after the header of each file's ``content``."""
+    lines = files.select("file_name", F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
+    return lines.where(F.col("line_no") > 0).drop("line_no")
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """One row per line that is not empty: ``file_name``, ``line``, ``good`` and the report.
 
     A line is good if it has exactly the report's fields, closes all its quotes, and holds a time
     and numbers that parse. Empty fields are null.
     """
-    lines = files.select("file_name", F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
     parsed = (
-        lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
+        lines.where(F.col("line") != "")
         .withColumn("fields", evaluated_once(F.from_csv("line", _LINE.simpleString(), _DIALECT)))
         .select("file_name", "line", "fields.*")
         .withColumn("event_time", evaluated_once(parse_instant(F.col("timestamp"))))

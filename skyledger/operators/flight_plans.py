@@ -69,8 +69,9 @@ def departure_delays(routes: DataFrame, history: DataFrame) -> DataFrame:
     )
     steps, is_report = reports.unionByName(boundaries), F.col("side") == 0
     walk = KeyOrder(steps, TRIP, ["backwards", "side", "id"], total=history.count() + 2 * routes.count())
+    report_time = F.when(is_report, -F.col("backwards"))
     per_plan = (
-        walk.with_running(steps, passed=total(is_report.cast("int")), last=lowest(F.when(is_report, -F.col("backwards"))))
+        walk.with_running(steps, passed=total(is_report.cast("int")), last=lowest(report_time))
         .where(~is_report)
         .groupBy(F.col("id").alias("route_id"))
         .agg(F.sum(F.col("side") * F.col("passed")).alias("matched"), F.min("last").alias("earliest"))

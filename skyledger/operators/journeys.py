@@ -45,13 +45,17 @@ def flight_journeys(history: DataFrame, gap: timedelta = JOURNEY_GAP) -> DataFra
     )
 
 
-def airport_movements(history: DataFrame, gap: timedelta = JOURNEY_GAP) -> DataFrame:
-    """Per airport and hour, the trips that began climbing there and those that ended descending there."""
+def trips(history: DataFrame, gap: timedelta = JOURNEY_GAP) -> DataFrame:
+    """One row per journey of a flight along one named route, with the status of its ``first`` and ``last`` report."""
     route = ["flight_id", "origin", "destination"]
     routed = history.where(present("event_time"))
     for name in route:
         routed = routed.where(F.col(name) != "")
-    trips = sessions(routed, route, gap, first=lowest(in_time_order("status")), last=highest(in_time_order("status")))
+    return sessions(routed, route, gap, first=lowest(in_time_order("status")), last=highest(in_time_order("status")))
+
+
+def airport_movements(history: DataFrame, gap: timedelta = JOURNEY_GAP) -> DataFrame:
+    """Per airport and hour, the trips that began climbing there and those that ended descending there."""
 
     def movement(airport: str, report: str, status: str) -> Column:
         return F.struct(
@@ -62,7 +66,8 @@ def airport_movements(history: DataFrame, gap: timedelta = JOURNEY_GAP) -> DataF
 
     both_ends = F.array(movement("origin", "first", CLIMBING), movement("destination", "last", DESCENDING))
     return (
-        trips.select(F.inline(both_ends))
+        trips(history, gap)
+        .select(F.inline(both_ends))
         .where(present("status"))
         .groupBy("airport", "hour_start")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.clock import MINUTE, window_start
-from skyledger.functions.json_text import number_element, parse_object, parsed_object, text_element
+from skyledger.functions.json_text import number_element, text_element, with_json_object
 from skyledger.functions.reports import EN_ROUTE, LIVE_FEED, UNKNOWN_FLIGHT, WATCHED_REGION, Box, non_empty, present
 from skyledger.schemas import struct
 
@@ -99,8 +99,7 @@ def _succeeded() -> Column:
 
 
 def _parse_bodies(snapshots: DataFrame) -> DataFrame:
-    parsed = snapshots.withColumn("parsed", parse_object(F.col("body"), _BODY))
-    return parsed.withColumn("answer", parsed_object("parsed"))
+    return with_json_object(snapshots, "answer", F.col("body"), _BODY)
 
 
 def _whole_measure(value: Column) -> Column:

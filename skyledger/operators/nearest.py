@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import KM_PER_DEGREE, Point, Vector, distance_km
+from skyledger.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, Point, Vector, angle_between, distance_km
 from skyledger.operators.skew import broadcast_if_small, task_count
 from skyledger.workspace import stage
 
@@ -27,30 +27,30 @@ class AirportIndex:
 
     def __init__(self, airports: DataFrame, within_km: float = math.inf) -> None:
         self._within_km = within_km
-        entry = F.struct("code", "latitude", "longitude", *Point.of().vector().named())
+        by_code = F.sort_array(F.collect_list(F.struct("code", *Point.of().vector().named())))
         cells = _candidates(airports, within_km).groupBy("sector", "row", "column")
-        index = stage(cells.agg(F.collect_list(entry).alias("candidates")).drop("sector"), "airport-index")
+        index = stage(cells.agg(by_code.alias("candidates")).drop("sector"), "airport-index")
         self._cells = broadcast_if_small(index, entries=F.size("candidates"))
 
     def with_nearest(self, rows: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
         """Set ``airport`` and ``distance_km``; equally near airports go to the smallest code."""
-        point, here = Point.of(lat, lon), Vector.of("here.")
-        located = rows.withColumns(
-            {"row": _cell(point.lat, 90), "column": _cell(point.lon, 180), "here": F.struct(*point.vector().named())}
-        )
+        point, here = Point.of(lat, lon), Vector.of("here_")
+        cell = (_cell(point.lat, 90).alias("row"), _cell(point.lon, 180).alias("column"))
 
-        def ranked(airport: Column) -> Column:
-            chord = here.minus(Vector(airport.x, airport.y, airport.z)).length()
-            return F.struct(F.rint(chord / _TIE).alias("rank"), airport.alias("airport"))
+        def chord(airport: Column) -> Column:
+            return F.rint(here.minus(Vector(airport.x, airport.y, airport.z)).length() / _TIE)
 
-        nearest = F.array_min(F.transform("candidates", ranked))["airport"]
-        distance = distance_km(point, Point.of("nearest.latitude", "nearest.longitude"))
-        in_reach = distance <= self._within_km
+        km = F.col("km")
+        in_reach = km <= self._within_km
         return (
-            located.join(self._cells, ["row", "column"], "left")
-            .withColumn("nearest", nearest)
-            .withColumns({"airport": F.when(in_reach, F.col("nearest.code")), "distance_km": F.when(in_reach, distance)})
-            .drop("row", "column", "here", "candidates", "nearest")
+            rows.select("*", *cell, *point.vector().named("here_"))
+            .join(self._cells, ["row", "column"], "left")
+            .withColumn("chords", F.transform("candidates", chord))
+            .withColumn("best", F.array_position("chords", F.array_min("chords")).cast("int") - 1)
+            .withColumn("nearest", F.get("candidates", "best"))
+            .withColumn("km", angle_between(here, Vector.of("nearest.")) * EARTH_RADIUS_KM)
+            .withColumns({"airport": F.when(in_reach, F.col("nearest.code")), "distance_km": F.when(in_reach, km)})
+            .select(*dict.fromkeys([*rows.columns, "airport", "distance_km"]))
         )
 
 

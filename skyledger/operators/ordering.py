@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import floor_div
 from skyledger.functions.evaluation import evaluated_once
 from skyledger.operators.measures import Measure, over_parts, over_rows
-from skyledger.operators.skew import PROBES_PER_SLICE, pinned, probe
+from skyledger.operators.skew import PROBES_PER_SLICE, most_probes, pinned, probe
 
 
 class KeyOrder:
@@ -37,7 +37,6 @@ class KeyOrder:
         self.rows, self.total = rows, total
         self._keys, self._order, self._keep_highest = list(keys), list(order), keep_highest
         self._marks = self._find_marks()
-        self._most_marks = self._marks.select(F.max(F.size("marks"))).first()[0] if self.is_sliced else 0
 
     @property
     def is_sliced(self) -> bool:
@@ -149,12 +148,11 @@ class KeyOrder:
 
     def _with_place(self, rows: DataFrame) -> DataFrame:
         """Add ``place``, the number of the key's marks at or before the row, by binary search."""
-        rows = rows.join(self._marks, self._keys, "left").withColumn("place", F.lit(0))
-        for power in reversed(range(self._most_marks.bit_length())):
-            further = F.col("place") + 2**power
-            passed = F.get("marks", further - 1)["at"] <= self._sort_key()
-            rows = rows.withColumn("place", F.when(passed, further).otherwise(F.col("place")))
-        return rows.withColumn("place", evaluated_once(F.col("place")))
+        rows = rows.join(self._marks, self._keys, "left").withColumns({"place": F.lit(0), "sought": self._sort_key()})
+        for power in reversed(range(most_probes(rows.sparkSession).bit_length())):
+            further = f"place + {2**power}"
+            rows = rows.withColumn("place", F.expr(f"if(get(marks, {further} - 1).at <= sought, {further}, place)"))
+        return rows.withColumn("place", evaluated_once(F.col("place"))).drop("sought")
 
     def _outranked_by_mark(self) -> Column:
         """Marks are real rows, so most of a huge group of copies is known to lose before it is shuffled."""

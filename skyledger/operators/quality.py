@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.clock import HOUR, MINUTE, SECOND, micros, micros_between, window_start
-from skyledger.functions.json_text import parse_object, parsed_object
+from skyledger.functions.json_text import with_json_object
 from skyledger.functions.reports import non_empty, present
 from skyledger.operators.measures import highest, lowest, over_parts, over_rows, row_count, total
 from skyledger.operators.ordering import KeyOrder
@@ -26,35 +28,33 @@ def field_quality(messages: DataFrame) -> DataFrame:
     """
     outcomes = ("unreadable", "absent", "sent_null", "invalid", "usable")
     unreadable, absent, sent_null, invalid, usable = range(len(outcomes))
-    sent = parsed_object("sent")
+    decoded_as = dict(zip(WIRE_REPORT.names, REPORT_COLUMNS))
 
-    def outcome(field: str, decoded: str) -> Column:
+    def outcome(field: str) -> Column:
         return (
-            F.when(present(decoded), usable)
-            .when(sent.isNull(), unreadable)
-            .when(~F.map_contains_key(sent, field), absent)
-            .when(F.try_element_at(sent, F.lit(field)).isNull(), sent_null)
+            F.when(present(decoded_as[field]), usable)
+            .when(~F.col("doubtful") | ~F.map_contains_key("sent", field), absent)
+            .when(~present("sent"), unreadable)
+            .when(F.try_element_at("sent", F.lit(field)).isNull(), sent_null)
             .otherwise(invalid)
-            .alias(field)
         )
 
-    # A message whose fields all decoded needs no second look at its text.
-    doubtful = F.when(~present(*REPORT_COLUMNS), F.col("text"))
-    combinations = (
-        decode_reports(messages.select("published_at", "value", F.col("value").cast("string").alias("text")))
-        .withColumn("sent", parse_object(doubtful, T.MapType(TEXT, TEXT)))
-        .groupBy(window_start("published_at", HOUR).alias("hour_start"), *map(outcome, WIRE_REPORT.names, REPORT_COLUMNS))
-        .count()
+    # A null field whose name is nowhere in a readable message, not even escaped, is simply absent.
+    # Only the other messages are parsed a second time, to see what was sent.
+    text = F.col("text")
+    mentioned = (~present(column) & text.contains(f'"{field}"') for field, column in decoded_as.items())
+    doubtful = reduce(operator.or_, mentioned, ~present("event_time") | text.contains("\\u00"))
+    reports = decode_reports(messages.select("published_at", "value", F.col("value").cast("string").alias("text")))
+    inspected = with_json_object(
+        reports.withColumn("doubtful", doubtful), "sent", F.when(F.col("doubtful"), text), T.MapType(TEXT, TEXT)
     )
+    hour = window_start("published_at", HOUR).alias("hour_start")
+    combinations = inspected.groupBy(hour, F.array(*map(outcome, decoded_as)).alias("outcomes")).count()
+    counts = (F.sum(F.when(F.col("outcome") == code, F.col("count")).otherwise(0)) for code in range(len(outcomes)))
     return (
-        combinations.unpivot(["hour_start", "count"], WIRE_REPORT.names, "field_name", "outcome")
-        .groupBy("hour_start", "field_name")
-        .agg(
-            *(
-                F.sum(F.when(F.col("outcome") == code, F.col("count")).otherwise(0)).alias(name)
-                for code, name in enumerate(outcomes)
-            )
-        )
+        combinations.select("hour_start", "count", F.posexplode("outcomes").alias("field_no", "outcome"))
+        .groupBy("hour_start", F.get(F.lit(WIRE_REPORT.names), "field_no").alias("field_name"))
+        .agg(*(count.alias(name) for count, name in zip(counts, outcomes)))
     )
 
 

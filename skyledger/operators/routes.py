@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +78,8 @@ def profile_altitude(share: Column, cruise_ft: Column) -> Column:
     return F.when(share.between(TOP_OF_CLIMB, TOP_OF_DESCENT), cruise_ft).otherwise(on_ramp.cast("int"))
 
 
-def waypoints(routes: DataFrame, airports: DataFrame) -> DataFrame:
-    """One placed row per multiple of a route's ``step`` strictly between 0 and 1.
+def waypoints(routes: DataFrame, airports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One placed row per multiple of a route's ``step`` strictly between 0 and 1, with the columns in ``carry``.
 
     Routes are dealt out in blocks of waypoints, so a tiny step neither builds one huge array nor
     keeps one task busy.
@@ -94,9 +96,8 @@ def waypoints(routes: DataFrame, airports: DataFrame) -> DataFrame:
         .withColumn("fraction", F.col("waypoint_no") * step)
         .where(F.col("fraction") < 1)
     )
-    return with_route_position(numbered, F.col("fraction")).select(
-        "route_id", "waypoint_no", "fraction", "latitude", "longitude", phase(F.col("fraction")).alias("status")
-    )
+    placed = with_route_position(numbered, F.col("fraction")).withColumn("status", phase(F.col("fraction")))
+    return placed.select("route_id", "waypoint_no", "fraction", "latitude", "longitude", "status", *carry)
 
 
 def route_reports(progress: DataFrame, airports: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import follows_within, micros_between
+from skyledger.functions.clock import floor_div, follows_within, micros_between
 from skyledger.functions.geo import DEGENERATE_ANGLE, EARTH_RADIUS_KM, Point, Vector, along_arc, angle_between
 from skyledger.functions.reports import JOURNEY_GAP, has_fix, is_identified
 from skyledger.operators.live_map import greatest_per_key
@@ -28,6 +28,9 @@ from skyledger.workspace import stage
 
 _COLUMNS = ["id", "flight_id", "event_time", "latitude", "longitude"]
 
+# Errors that agree to this angle, a few micrometres on the ground, are a tie.
+_TIE = 1e-12
+
 
 def simplify_tracks(history: DataFrame, tolerance_km: float = 2.0, rows_per_task: int = 250_000) -> DataFrame:
     """The fixes needed to draw every journey within ``tolerance_km`` of where the flight was at each time."""
@@ -64,45 +67,59 @@ def _split_until_short(fixes: DataFrame, tolerance: float, limit: int) -> DataFr
     point = F.struct("row_no", "event_time", *Point.of().vector().named())
     points = stage(numbered.select(*_COLUMNS, point.alias("point")), "numbered-tracks")
 
-    def members(stretches: DataFrame) -> DataFrame:
-        first, last, own = (F.col(f"{name}.row_no") for name in ("first", "last", "point"))
-        blocks = stretches.withColumn("block", F.explode(F.sequence(F.floor(first / limit), F.floor(last / limit))))
-        met = points.withColumn("block", F.floor(own / limit)).join(broadcast_if_small(blocks), ["flight_id", "block"])
-        return met.where(own.between(first, last))
-
-    def stretch(first: str, last: str, follows_split, straight: bool):
-        ends = (F.col(first).alias("first"), F.col(last).alias("last"))
-        return F.struct(*ends, F.lit(follows_split).alias("follows_split"), F.lit(straight).alias("straight"))
-
     journeys = sessions(points, ["flight_id"], JOURNEY_GAP, first=lowest("point"), last=highest("point"))
-    stretches = stage(journeys.select("flight_id", F.inline(F.array(stretch("first", "last", False, False)))), "stretches")
+    whole_journey = F.array(_stretch("first", "last", follows_split=False))
+    stretches = stage(journeys.select("flight_id", F.inline(whole_journey)), "stretches")
     too_long = ~F.col("straight") & (F.col("last.row_no") - F.col("first.row_no") >= max(limit, 2))
-    is_inner = (F.col("point.row_no") > F.col("first.row_no")) & (F.col("point.row_no") < F.col("last.row_no"))
-    start, end = Vector.of("first."), Vector.of("last.")
-    share = micros_between("first.event_time", "event_time") / micros_between("first.event_time", "last.event_time")
-    error = angle_between(Vector.of("point."), Vector.of("expected_"))
-    worst = F.struct(error.alias("error"), (-F.col("point.row_no")).alias("earliness"), "point")
-    halves = F.array(stretch("first", "worst.point", F.col("follows_split"), False), stretch("worst.point", "last", True, False))
-    whole = F.array(stretch("first", "last", F.col("follows_split"), True))
     while not stretches.where(too_long).isEmpty():
-        refined = (
-            members(stretches.where(too_long).withColumn("angle", angle_between(start, end)))
-            .where(is_inner)
-            .select("*", *along_arc(start, end, F.col("angle"), share).named("expected_"))
-            .groupBy("flight_id", "first", "last", "follows_split")
-            .agg(F.max(worst).alias("worst"))
-            .select("flight_id", F.inline(F.when(F.col("worst.error") > tolerance, halves).otherwise(whole)))
-        )
-        stretches = stage(stretches.where(~too_long).unionByName(refined), "stretches")
+        halved = _split_at_worst(_members(points, stretches.where(too_long), limit), tolerance)
+        stretches = stage(stretches.where(~too_long).unionByName(halved), "stretches")
 
     borrowed = F.col("follows_split") & (F.col("point.row_no") == F.col("first.row_no"))
-    needed = members(stretches).where(~(F.col("straight") & is_inner))
+    needed = _members(points, stretches, limit).where(~(F.col("straight") & _is_inner()))
     return needed.select(*_COLUMNS, F.col("first.row_no").alias("stretch"), borrowed.alias("borrowed"))
 
 
+def _stretch(first: str, last: str, follows_split: Column | bool, straight: bool = False) -> Column:
+    """A stretch between two points. It is ``straight`` once it is known to need none of its inner rows."""
+    ends = (F.col(first).alias("first"), F.col(last).alias("last"))
+    return F.struct(*ends, F.lit(follows_split).alias("follows_split"), F.lit(straight).alias("straight"))
+
+
+def _members(points: DataFrame, stretches: DataFrame, block_rows: int) -> DataFrame:
+    """Each point beside the stretches that it lies in, which it meets through blocks of row numbers."""
+    first, last, own = (F.col(f"{name}.row_no") for name in ("first", "last", "point"))
+    covered = F.sequence(floor_div(first, block_rows), floor_div(last, block_rows))
+    blocks = broadcast_if_small(stretches.withColumn("block", F.explode(covered)))
+    met = points.withColumn("block", floor_div(own, block_rows)).join(blocks, ["flight_id", "block"])
+    return met.where(own.between(first, last))
+
+
+def _is_inner() -> Column:
+    return (F.col("point.row_no") > F.col("first.row_no")) & (F.col("point.row_no") < F.col("last.row_no"))
+
+
+def _split_at_worst(members: DataFrame, tolerance: float) -> DataFrame:
+    """Each stretch as two halves or, if no row strays beyond ``tolerance``, as one straight stretch."""
+    start, end, follows_split = Vector.of("first."), Vector.of("last."), F.col("follows_split")
+    share = micros_between("first.event_time", "event_time") / micros_between("first.event_time", "last.event_time")
+    error = F.rint(angle_between(Vector.of("point."), Vector.of("expected_")) / _TIE) * _TIE
+    worst = F.struct(error.alias("error"), (-F.col("point.row_no")).alias("earliness"), "point")
+    halves = F.array(_stretch("first", "worst.point", follows_split), _stretch("worst.point", "last", True))
+    whole = F.array(_stretch("first", "last", follows_split, straight=True))
+    return (
+        members.where(_is_inner())
+        .withColumn("angle", angle_between(start, end))
+        .select("*", *along_arc(start, end, F.col("angle"), share).named("expected_"))
+        .groupBy("flight_id", "first", "last", "follows_split")
+        .agg(F.max(worst).alias("worst"))
+        .select("flight_id", F.inline(F.when(F.col("worst.error") > tolerance, halves).otherwise(whole)))
+    )
+
+
 def _thin(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     for table in _whole_stretches(batches):
-        position = np.column_stack([table[axis].to_numpy() for axis in "xyz"])
+        position = np.stack([table[axis].to_numpy() for axis in "xyz"])
         kept = _needed(table["opens"].to_numpy(), table["time"].to_numpy(), position, tolerance)
         yield from table.select(_COLUMNS).filter(kept & ~table["borrowed"].to_numpy()).to_batches()
 
@@ -122,26 +139,37 @@ def _whole_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _needed(opens: np.ndarray, time: np.ndarray, position: np.ndarray, tolerance: float) -> np.ndarray:
     """Which rows to keep. All stretches of a batch are split side by side, one level at a time."""
-    kept = opens | np.append(opens[1:], True)
-    undecided = np.flatnonzero(~kept)
-    while undecided.size:
-        anchors = np.flatnonzero(kept)
-        slots, offsets, sizes = np.unique(np.searchsorted(anchors, undecided), return_index=True, return_counts=True)
-        first, last = anchors[slots - 1], anchors[slots]
-        angle = np.repeat(_angle(position[first], position[last]), sizes)
-        first, last = np.repeat(first, sizes), np.repeat(last, sizes)
-        share = (time[undecided] - time[first]) / (time[last] - time[first])
-        degenerate = np.minimum(angle, np.pi - angle) < DEGENERATE_ANGLE
-        expected = np.where(degenerate, 1.0, np.sin(angle * (1 - share)))[:, None] * position[first]
-        expected += np.where(degenerate, 0.0, np.sin(angle * share))[:, None] * position[last]
-        error = _angle(position[undecided], expected)
-        worst = np.repeat(np.maximum.reduceat(error, offsets), sizes)
-        strays = worst > tolerance
-        tied = np.flatnonzero(strays & (error == worst))
-        kept[undecided[tied[np.unique(first[tied], return_index=True)[1]]]] = True
-        undecided = undecided[strays & ~kept[undecided]]
+    closes = np.append(opens[1:], True)
+    kept, first, last = opens | closes, np.flatnonzero(opens), np.flatnonzero(closes)
+    while (has_inner := last - first > 1).any():
+        first, last = first[has_inner], last[has_inner]
+        worst, error = _worst_rows(first, last, time, position)
+        first, split, last = (rows[error > tolerance] for rows in (first, worst, last))
+        kept[split] = True
+        first, last = np.append(first, split), np.append(split, last)
     return kept
 
 
+def _worst_rows(
+    first: np.ndarray, last: np.ndarray, time: np.ndarray, position: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Between each ``first`` and ``last`` row, the earliest row with the greatest error, and that error."""
+    sizes = last - first - 1
+    offsets, per_row = np.cumsum(sizes) - sizes, partial(np.repeat, repeats=sizes, axis=-1)
+    inner = np.arange(sizes.sum()) + per_row(first + 1 - offsets)
+    start, end = position[:, first], position[:, last]
+    angle = _angle(start, end)
+    has_arc = np.minimum(angle, np.pi - angle) >= DEGENERATE_ANGLE
+    share = (time[inner] - per_row(time[first])) / per_row(time[last] - time[first]) * per_row(has_arc)
+    angle = per_row(np.where(has_arc, angle, np.pi / 2))
+    expected = np.sin(angle * (1 - share)) * per_row(start) + np.sin(angle * share) * per_row(end)
+    error = np.rint(_angle(position.take(inner, axis=1), expected) / _TIE) * _TIE
+    greatest = np.maximum.reduceat(error, offsets)
+    tied = np.flatnonzero(error == per_row(greatest))
+    return inner[tied[np.searchsorted(tied, offsets)]], greatest
+
+
 def _angle(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.arctan2(np.linalg.norm(np.cross(a, b), axis=1), np.einsum("ij,ij->i", a, b))
+    """The angles between the columns of two arrays whose rows are x, y and z."""
+    sine_squared = sum((a[axis - 1] * b[axis] - a[axis] * b[axis - 1]) ** 2 for axis in range(3))
+    return np.arctan2(np.sqrt(sine_squared), (a * b).sum(axis=0))

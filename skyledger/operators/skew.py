@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import SHUFFLE_PARTITIONS, is_local
+
 # Session settings, with their defaults.
 MAX_BROADCAST_ROWS = "spark.skyledger.maxBroadcastRows"
 MIN_SLICE_ROWS = "spark.skyledger.minSliceRows"
@@ -24,8 +26,9 @@ def setting(spark: SparkSession, name: str) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to spread work over. Spark's default number of partitions is too high for one machine."""
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS, "1") if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def is_small(rows: DataFrame, entries: Column | None = None) -> bool:
@@ -39,6 +42,11 @@ def broadcast_if_small(rows: DataFrame, entries: Column | None = None) -> DataFr
     return F.broadcast(rows) if is_small(rows, entries) else rows.hint("merge")
 
 
+def most_probes(spark: SparkSession) -> int:
+    """The number of rows that a probe aims for in the largest of tables."""
+    return PROBES_PER_SLICE * min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
+
+
 def probe(rows: DataFrame, total: int | None = None) -> DataFrame | None:
     """A sample of bounded size that reveals hot keys; None if ``rows`` fit in one slice anyway.
 
@@ -47,8 +55,7 @@ def probe(rows: DataFrame, total: int | None = None) -> DataFrame | None:
     """
     spark = rows.sparkSession
     total = rows.count() if total is None else total
-    slices = min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
-    slice_rows = max(total / slices, setting(spark, MIN_SLICE_ROWS), PROBES_PER_SLICE)
+    slice_rows = max(total * PROBES_PER_SLICE / most_probes(spark), setting(spark, MIN_SLICE_ROWS), PROBES_PER_SLICE)
     return rows.sample(PROBES_PER_SLICE / slice_rows, seed=0) if total > slice_rows else None
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, MINUTE, elapsed, micros, micros_between
-from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector, bearing_deg, distance_km
+from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector, angle_between, course_deg
 from skyledger.functions.reports import MAX_PLAUSIBLE_KMH, has_fix, is_identified, present
 from skyledger.operators.tracks import flight_tracks
 
@@ -31,12 +31,12 @@ def smooth_tracks(history: DataFrame, noise_km: float = 0.25, max_gap: timedelta
     tracks = flight_tracks(history, is_identified() & has_fix(), "latitude", "longitude", "speed_kmh")
     in_km = Point.of().vector().times(EARTH_RADIUS_KM)
     fixes = tracks.with_overlap(1 + _WITNESSES + 2 * _BRIDGE).withColumn("fix", F.struct("event_time", *in_km.named()))
+    fixes = fixes.withColumn("fix_no", F.row_number().over(tracks.window()))
     judged = _with_verdict(fixes, tracks.window(), noise_km, max_gap)
     filtered = _with_trusted_state(judged, tracks.window(), noise_km, max_gap)
     estimated = tracks.without_overlap(_with_bridged_state(filtered, tracks.window(), max_gap))
 
     position, velocity = Vector.of("state."), Vector.of("state.v")
-    course = bearing_deg(position.point(), position.plus(velocity.times(1e-3)).point())
     return estimated.select(
         "id",
         "flight_id",
@@ -44,9 +44,9 @@ def smooth_tracks(history: DataFrame, noise_km: float = 0.25, max_gap: timedelta
         position.point().lat.alias("latitude"),
         position.point().lon.alias("longitude"),
         velocity.length().alias("speed_kmh"),
-        F.pmod(course, F.lit(360.0)).alias("course_deg"),
+        course_deg(position, velocity).alias("course_deg"),
         "verdict",
-        distance_km(Point.of(), position.point()).alias("correction_km"),
+        (angle_between(Vector.of("fix."), position) * EARTH_RADIUS_KM).alias("correction_km"),
     )
 
 
@@ -110,13 +110,18 @@ def _with_bridged_state(fixes: DataFrame, track: WindowSpec, max_gap: timedelta)
 
 
 def _with_trusted_neighbours(fixes: DataFrame, column: str, track: WindowSpec, max_gap: timedelta) -> DataFrame:
-    trusted = F.when(F.col("verdict") == _TRUSTED, F.col(column))
-    nearest = {
-        "before": F.last(trusted, ignorenulls=True).over(track.rowsBetween(-_BRIDGE, -1)),
-        "after": F.first(trusted, ignorenulls=True).over(track.rowsBetween(1, _BRIDGE)),
-    }
-    recent = {side: F.when(_is_near(F.col(side), max_gap), F.col(side)) for side in nearest}
-    return fixes.withColumns(nearest).withColumns(recent)
+    """Set ``before`` and ``after`` to ``column`` of the nearest trusted fix on that side, if one is in reach."""
+
+    def in_reach(other: Column) -> Column:
+        near = (F.abs(other["fix_no"] - F.col("fix_no")) <= _BRIDGE) & _is_near(other[column], max_gap)
+        return F.when(near, other[column])
+
+    looks = {"before": "lag", "after": "lead"}
+    return (
+        fixes.withColumn("trusted", F.when(F.col("verdict") == _TRUSTED, F.struct("fix_no", column)))
+        .withColumns({side: F.expr(f"{look}(trusted) IGNORE NULLS").over(track) for side, look in looks.items()})
+        .withColumns({side: in_reach(F.col(side)) for side in looks})
+    )
 
 
 def _between(before: Vector, after: Vector) -> Vector:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from skyledger.functions.clock import format_instant, parse_instant
 from skyledger.functions.evaluation import evaluated_once
-from skyledger.functions.json_text import parse_object, parsed_object
+from skyledger.functions.json_text import with_json_object
 from skyledger.schemas import REPORT_COLUMNS, WIRE_REPORT
 
 
@@ -25,8 +25,8 @@ def decode_reports(messages: DataFrame, fields: Sequence[str] = WIRE_REPORT.name
     wanted = T.StructType([field for field in WIRE_REPORT if field.name in {"timestamp", *fields}])
     carried = [name for name in messages.columns if name != "value"]
     return (
-        messages.select(*carried, parse_object(F.col("value").cast("string"), wanted).alias("parsed"))
-        .select(*carried, *(parsed_object("parsed")[name].alias(name) for name in wanted.names))
+        with_json_object(messages, "report", F.col("value").cast("string"), wanted)
+        .select(*carried, "report.*")
         .withColumn("event_time", evaluated_once(parse_instant(F.col("timestamp"))))
     )
 

@@ -11,10 +11,6 @@ from skyledger.plans import sql_parts as sql
 from skyledger.schemas import REPORT_COLUMNS
 from skyledger.sources.tables import read_table, read_tables
 
-_BOX_HOLDS = """coalesce(latitude BETWEEN lat_min AND lat_max AND CASE
-    WHEN lon_min > lon_max THEN longitude >= lon_min OR longitude <= lon_max
-    WHEN lon_min <= lon_max THEN longitude BETWEEN lon_min AND lon_max END, false)"""
-
 
 def reports_within_box(spark: SparkSession, data_dir: str, box: Box = WATCHED_REGION) -> DataFrame:
     """The stored reports inside a box, by default the watched region."""
@@ -32,7 +28,7 @@ def box_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 BOX_OCCUPANCY_SQL = f"""
     SELECT box_id, {sql.window(60)} AS hour_start, count(*) AS reports, count(DISTINCT flight_id) AS flights,
            min(altitude_ft) AS min_altitude_ft, max(altitude_ft) AS max_altitude_ft
-    FROM flight_history JOIN watch_boxes ON {_BOX_HOLDS} WHERE {sql.HAS_FIX} GROUP BY box_id, hour_start
+    FROM flight_history JOIN watch_boxes ON {sql.BOX_HOLDS} WHERE {sql.HAS_FIX} GROUP BY box_id, hour_start
 """
 
 
@@ -48,7 +44,7 @@ _INSIDE = f"""(
         SELECT *, row_number() OVER track AS place, lead(event_time) OVER track AS next_time FROM {sql.TRACKS}
         WINDOW track AS (PARTITION BY flight_id ORDER BY event_time)
     )
-    JOIN watch_boxes ON {_BOX_HOLDS}
+    JOIN watch_boxes ON {sql.BOX_HOLDS}
 )"""
 
 BOX_VISITS_SQL = f"""

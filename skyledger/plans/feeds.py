@@ -10,7 +10,7 @@ from skyledger.plans import sql_parts as sql
 from skyledger.plans.routes import ROUTE_REPORTS_SQL
 from skyledger.schemas import REPORT_COLUMNS
 from skyledger.sinks.folders import BatchFolder
-from skyledger.sinks.topics import Topic
+from skyledger.sinks.topics import FolderTopic
 from skyledger.sources.tables import read_table, stream_parquet, stream_table
 from skyledger.streaming.producers import LIVE_RECORD, start_live_feed
 from skyledger.streaming.runner import Runner, wait_for
@@ -27,10 +27,10 @@ DECODE_REPORTS_SQL = f"SELECT * EXCLUDE (topic_partition, topic_offset, publishe
 
 def encode_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the history as messages again, so that another consumer can replay it; return what was published."""
-    topic = f"{work_dir or new_folder(spark, 'republish')}/topic"
+    topic = FolderTopic(spark, f"{work_dir or new_folder(spark, 'republish')}/topic")
     messages = wire.encode_reports(read_table(spark, data_dir, "flight_history"), carry=["id", "timestamp"])
-    Topic.folder(topic).publish(messages)
-    published = spark.read.schema(messages.schema).parquet(topic)
+    topic.publish(messages, "history")
+    published = topic.read(messages.schema)
     return published.select("id", F.col("timestamp").alias("timestamp_text"), F.col("value").cast("string"))
 
 
@@ -45,7 +45,7 @@ EXPLODE_STATES_SQL = f"SELECT * FROM {sql.STATES}"
 def feed_publish_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the live-feed producer over the landed snapshots; return the messages it published, decoded."""
     topic, _ = _publish_live_feed(spark, data_dir, work_dir or new_folder(spark, "live-feed"))
-    reports = wire.decode_reports(spark.read.schema(LIVE_RECORD).parquet(topic))
+    reports = wire.decode_reports(topic.read(LIVE_RECORD))
     return reports.select(*REPORT_COLUMNS).drop("origin", "destination")
 
 
@@ -77,7 +77,7 @@ def feed_to_live_map(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     folder = work_dir or new_folder(spark, "live-path")
     topic, runner = _publish_live_feed(spark, data_dir, folder)
-    reports = wire.decode_reports(stream_parquet(spark, topic, LIVE_RECORD)).drop("timestamp")
+    reports = wire.decode_reports(stream_parquet(spark, topic.path, LIVE_RECORD)).drop("timestamp")
     history = BatchFolder(spark, f"{folder}/flight_events", reports.schema)
     wait_for(runner.for_each_batch("flight_events", reports, history.append))
     return live_map.latest_positions(history.read(), tiebreak=live_feed.FEED_PLACE)
@@ -100,7 +100,7 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_FEEDS_SQL = f"SELECT {sql.REPORT} FROM {_LIVE_REPORTS} UNION ALL SELECT {sql.REPORT} FROM ({ROUTE_REPORTS_SQL})"
 
 
-def _publish_live_feed(spark: SparkSession, data_dir: str, folder: str) -> tuple[str, Runner]:
-    topic, runner = f"{folder}/topic", Runner(f"{folder}/checkpoints")
-    wait_for(start_live_feed(stream_table(spark, data_dir, "feed_snapshots"), Topic.folder(topic), runner))
+def _publish_live_feed(spark: SparkSession, data_dir: str, folder: str) -> tuple[FolderTopic, Runner]:
+    topic, runner = FolderTopic(spark, f"{folder}/topic"), Runner(f"{folder}/checkpoints")
+    wait_for(start_live_feed(stream_table(spark, data_dir, "feed_snapshots"), topic, runner))
     return topic, runner

@@ -12,10 +12,14 @@ from skyledger.operators.figures import AIRLINE_PERF, AIRPORT_TRAFFIC, FIGURES,
 from skyledger.operators.reconcile import reconcile_histories
 from skyledger.plans import sql_parts as sql
 from skyledger.plans.quality import REJECTED_REPORTS_SQL
+from skyledger.plans.routes import ROUTE_REPORTS_SQL
 from skyledger.schemas import FLIGHT_EVENTS
 from skyledger.sinks.outputs import Outputs
-from skyledger.sources.tables import table_path
+from skyledger.sinks.topics import FolderTopic
+from skyledger.sources.tables import read_table, stream_table, table_path
 from skyledger.streaming.consumer import ConsumerSettings, run_consumer
+from skyledger.streaming.producers import start_route_feed
+from skyledger.streaming.runner import wait_for
 from skyledger.workspace import new_folder
 
 
@@ -112,6 +116,20 @@ STREAM_BOTH_SINKS_SQL = f"""
 """
 
 
+def routes_to_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The whole route-feed path: publish the progress readings, consume them, and return the three figures stacked."""
+    folder = work_dir or new_folder(spark, "route-path")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    settings = _settings(folder, topic.path, "csv")
+    progress, airports = stream_table(spark, data_dir, "route_progress"), read_table(spark, data_dir, "airports")
+    wait_for(start_route_feed(progress, airports, topic, settings.runner))
+    (csv,) = run_consumer(spark, settings)
+    return restack(csv.read_figure)
+
+
+ROUTES_TO_DASHBOARD_SQL = sql.stacked_figures(f"({ROUTE_REPORTS_SQL})")
+
+
 def _consume(
     spark: SparkSession,
     data_dir: str,
@@ -120,14 +138,17 @@ def _consume(
     history: bool = False,
     figures: Sequence[Figure] = (),
 ) -> list[Outputs]:
-    """Take the stored messages and stop. Typed tables go to a catalog database that belongs to the work folder."""
-    folder = work_dir or new_folder(spark, "consumer")
-    settings = ConsumerSettings(
+    settings = _settings(work_dir or new_folder(spark, "consumer"), table_path(data_dir, "report_messages"), sink)
+    return run_consumer(spark, settings, history, figures)
+
+
+def _settings(folder: str, messages_path: str, sink: str) -> ConsumerSettings:
+    """Take the landed messages and stop. Typed tables go to a catalog database that belongs to the work folder."""
+    return ConsumerSettings(
         output_dir=f"{folder}/output",
         checkpoint_dir=f"{folder}/checkpoints",
-        messages_path=table_path(data_dir, "report_messages"),
+        messages_path=messages_path,
         sink=sink,
         database=f"skyledger_{sha256(folder.encode()).hexdigest()[:16]}",
         trigger_interval=None,
     )
-    return run_consumer(spark, settings, history, figures)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import live_map
-from skyledger.operators.csv_lines import parse_files
+from skyledger.operators.csv_lines import data_lines, parse_lines
 from skyledger.plans import sql_parts as sql
 from skyledger.plans.maintenance import LOAD_CSV_HISTORY_SQL
 from skyledger.sources.tables import read_table, read_tables, sql_relation
@@ -24,7 +24,7 @@ LATEST_POSITIONS_SQL = f"""
 
 def csv_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map over CSV history files. Their lines have no id, so the shown values break ties."""
-    reports = parse_files(read_table(spark, data_dir, "history_files")).where("good")
+    reports = parse_lines(data_lines(read_table(spark, data_dir, "history_files"))).where("good")
     return live_map.latest_positions(reports, tiebreak=live_map.DETAILS)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.csv_lines import data_lines
 from skyledger.operators.figures import AIRLINE_PERF, AIRPORT_TRAFFIC, LIVE_COUNTS, Figure
 from skyledger.operators.quality import without_copies
 from skyledger.operators.wire import decode_reports
@@ -84,7 +85,7 @@ ARCHIVE_HISTORY_BY_DAY_SQL = f"""
 def load_csv_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load each CSV history file once into a typed table, quarantining the lines that cannot be read."""
     loaded = LoadedFiles(spark, f"{work_dir or new_folder(spark, 'csv-load')}/loaded_files")
-    loaded.load(read_table(spark, data_dir, "history_files"))
+    loaded.load(data_lines(read_table(spark, data_dir, "history_files")))
     return loaded.reports()
 
 

@@ -9,7 +9,7 @@ from skyledger.operators import flight_plans, routes
 from skyledger.operators.wire import decode_reports, encode_reports
 from skyledger.plans import sql_parts as sql
 from skyledger.schemas import REPORT_COLUMNS
-from skyledger.sinks.topics import Topic
+from skyledger.sinks.topics import FolderTopic
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.workspace import new_folder
 
@@ -78,11 +78,11 @@ ROUTE_WAYPOINTS_SQL = f"""
 
 def route_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish a full position report for each progress reading; return the published messages, decoded."""
-    topic = f"{work_dir or new_folder(spark, 'route-feed')}/topic"
+    topic = FolderTopic(spark, f"{work_dir or new_folder(spark, 'route-feed')}/topic")
     reports = routes.route_reports(*read_tables(spark, data_dir, "route_progress", "airports"))
     messages = encode_reports(reports, carry=["progress_id"])
-    Topic.folder(topic).publish(messages)
-    return decode_reports(spark.read.schema(messages.schema).parquet(topic)).select("progress_id", *REPORT_COLUMNS)
+    topic.publish(messages, "readings")
+    return decode_reports(topic.read(messages.schema)).select("progress_id", *REPORT_COLUMNS)
 
 
 ROUTE_REPORTS_SQL = f"""

@@ -14,6 +14,10 @@ IN_PHASE = "status IN ('climbing', 'en_route', 'descending')"
 AIRLINE = "substring(flight_id, 1, 2)"
 EVENT_DATE = "CAST(make_timestamp(epoch_us(event_time)) AS DATE)"
 
+BOX_HOLDS = """coalesce(latitude BETWEEN lat_min AND lat_max AND CASE
+    WHEN lon_min > lon_max THEN longitude >= lon_min OR longitude <= lon_max
+    WHEN lon_min <= lon_max THEN longitude BETWEEN lon_min AND lon_max END, false)"""
+
 # The mean speed to one decimal, half away from zero, in whole numbers so that ties are exact.
 MEAN_SPEED = """CAST(sign(sum(speed_kmh)) * ((20 * abs(sum(speed_kmh)) + count(speed_kmh))
     // nullif(2 * count(speed_kmh), 0)) AS DOUBLE) / 10"""
@@ -155,15 +159,21 @@ def airport_traffic(reports: str) -> str:
     """
 
 
+def stacked_figures(reports: str) -> str:
+    return f"""
+        SELECT * FROM (
+            SELECT 'airline_perf', * FROM ({airline_perf(reports)})
+            UNION ALL SELECT 'live_counts', *, NULL, NULL FROM ({live_counts(reports)})
+            UNION ALL SELECT 'airport_traffic', *, NULL, NULL FROM ({airport_traffic(reports)})
+        ) AS stacked(figure, window_start, window_end, dimension, messages, avg_speed_kmh, max_altitude_ft)
+    """
+
+
 STACKED_FIGURES = f"""(
     SELECT *, CASE WHEN dimension IS NULL THEN 'null_key'
                    WHEN length(dimension) > if(figure = 'live_counts', 20, 5) THEN 'too_long'
                    WHEN messages > 2147483647 OR abs(avg_speed_kmh) >= 100000 THEN 'overflow' END AS reason
-    FROM (
-        SELECT 'airline_perf', * FROM ({airline_perf(DECODED)})
-        UNION ALL SELECT 'live_counts', *, NULL, NULL FROM ({live_counts(DECODED)})
-        UNION ALL SELECT 'airport_traffic', *, NULL, NULL FROM ({airport_traffic(DECODED)})
-    ) AS stacked(figure, window_start, window_end, dimension, messages, avg_speed_kmh, max_altitude_ft)
+    FROM ({stacked_figures(DECODED)})
 )"""
 
 POLLS = f"(SELECT *, {json_object('body')} AS document FROM feed_snapshots)"

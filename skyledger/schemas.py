@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 TEXT, INT, LONG = T.StringType(), T.IntegerType(), T.LongType()
-DOUBLE, TIME = T.DoubleType(), T.TimestampType()
+DOUBLE, TIME, FLAG = T.DoubleType(), T.TimestampType(), T.BooleanType()
 DEGREES = T.DecimalType(8, 4)
 
 

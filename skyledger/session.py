@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session that spark-submit configured, or a local one sized for ``local_cores``."""
@@ -16,7 +18,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
+            .config(SHUFFLE_PARTITIONS, local_cores)
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.ui.enabled", False)
             .config("spark.ui.showConsoleProgress", False)
@@ -25,6 +27,11 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the caller's back."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.clock import utc_date
-from skyledger.operators.csv_lines import parse_files
-from skyledger.schemas import FLIGHT_EVENTS, REPORT, REPORT_COLUMNS, TEXT, struct
+from skyledger.operators.csv_lines import parse_lines
+from skyledger.schemas import FLAG, FLIGHT_EVENTS, REPORT, REPORT_COLUMNS, TEXT, struct
 from skyledger.sinks.folders import BatchFolder
 
 
@@ -63,14 +63,15 @@ class LoadedFiles:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = T.StructType([*struct(file_name=TEXT, good=T.BooleanType(), line=TEXT), *REPORT])
+        schema = T.StructType([*struct(file_name=TEXT, good=FLAG, line=TEXT), *REPORT])
         self._lines = BatchFolder(spark, path, schema)
 
-    def load(self, files: DataFrame) -> None:
+    def load(self, lines: DataFrame) -> None:
+        """Store each ``line`` whose ``file_name`` is new."""
         if self._lines.batches():
-            files = files.join(self._lines.read().select("file_name").distinct(), "file_name", "left_anti")
-        lines = parse_files(files).withColumn("line", F.when(~F.col("good"), F.col("line")))
-        self._lines.append(lines, uuid4().hex)
+            lines = lines.join(self._lines.read().select("file_name").distinct(), "file_name", "left_anti")
+        parsed = parse_lines(lines).withColumn("line", F.when(~F.col("good"), F.col("line")))
+        self._lines.append(parsed, uuid4().hex)
 
     def reports(self) -> DataFrame:
         return self._lines.read().where("good").select("file_name", *REPORT_COLUMNS)

@@ -71,7 +71,8 @@ class CatalogDatabase:
         return absent
 
     def _show_batches(self, *labels: str) -> None:
-        partitions = (f"PARTITION (batch = '{name}') LOCATION {_literal(self._history.folder(name))}" for name in labels)
+        folders = {label: _literal(self._history.folder(label)) for label in labels}
+        partitions = (f"PARTITION (batch = '{label}') LOCATION {folder}" for label, folder in folders.items())
         self.spark.sql(f"ALTER TABLE {self._table(FLIGHT_EVENTS)} ADD IF NOT EXISTS {' '.join(partitions)}")
 
 

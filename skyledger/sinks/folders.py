@@ -83,8 +83,11 @@ class BatchFolder:
         """The folder of each committed batch, by label."""
         return {folder.rpartition("=")[2]: folder for folder in committed(self.spark, f"{self.path}/batch=*")}
 
+    def has(self, label: str) -> bool:
+        return bool(committed(self.spark, self.folder(label)))
+
     def append(self, rows: DataFrame, label: str) -> None:
-        if not committed(self.spark, self.folder(label)):
+        if not self.has(label):
             self.file_format.replace(rows.select(*self.schema.names), self.folder(label))
 
     def read(self, without: str | None = None) -> DataFrame:

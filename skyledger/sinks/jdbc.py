@@ -80,8 +80,8 @@ class JdbcDatabase:
         writer = rows.select(*table.schema.names).write.options(numPartitions=self.max_connections, batchsize=10_000)
         writer.jdbc(self.url, staging, mode="overwrite", properties=dict(self.properties))
         typed = ", ".join(f'CAST("{f.name}" AS {self._sql_type(f.dataType)}) AS {f.name}' for f in table.columns)
-        names = ", ".join(columns)
-        return f"INSERT INTO {table.name} ({names}) SELECT {names} FROM (SELECT DISTINCT {typed} FROM {staging}) AS staged"
+        names, staged = ", ".join(columns), f"SELECT DISTINCT {typed} FROM {staging}"
+        return f"INSERT INTO {table.name} ({names}) SELECT {names} FROM ({staged}) AS staged"
 
     def _create(self, table: TypedTable, **overrides: str) -> None:
         parts = [f"{f.name} {overrides.get(f.name) or self._sql_type(f.dataType)}" for f in table.columns]
@@ -110,10 +110,10 @@ class JdbcDatabase:
     @contextmanager
     def _connection(self) -> Iterator:
         """A connection opened the way Spark opens its own, so jars given to spark-submit are found."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(dict(self.properties))
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, FLIGHT_EVENTS.name, settings)
-        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        spark_sql = self.spark._jvm.org.apache.spark.sql
+        settings = self.spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = spark_sql.execution.datasources.jdbc.JDBCOptions(self.url, FLIGHT_EVENTS.name, settings)
+        connection = spark_sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection

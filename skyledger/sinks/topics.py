@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from skyledger.sinks.folders import BatchFolder
+
+
+class Topic(Protocol):
+    """Takes one unkeyed message per row, from the column ``value``. Several producers may share a topic."""
+
+    def publish(self, messages: DataFrame, label: str) -> None: ...
 
 
 @dataclass(frozen=True)
-class Topic:
-    """Takes one unkeyed message per row, from the column ``value``. A folder also keeps the other columns."""
+class KafkaTopic:
+    """A broker has no use for the label, so a retried batch is published again."""
 
-    format: str
-    options: Mapping[str, str]
+    brokers: str
+    name: str
+
+    def publish(self, messages: DataFrame, label: str) -> None:
+        writer = messages.select("value").write.format("kafka").mode("append")
+        writer.option("kafka.bootstrap.servers", self.brokers).option("topic", self.name).save()
+
+
+@dataclass(frozen=True)
+class FolderTopic:
+    """Takes each label once and keeps the columns beside ``value`` too.
 
-    @classmethod
-    def kafka(cls, brokers: str, name: str) -> Topic:
-        return cls("kafka", {"kafka.bootstrap.servers": brokers, "topic": name})
+    Spark's own file sink would not do: it has one log per folder, and skips a batch of a second
+    producer if the first has used the same batch number.
+    """
 
-    @classmethod
-    def folder(cls, path: str) -> Topic:
-        return cls("parquet", {"path": path})
+    spark: SparkSession
+    path: str
 
-    def publish(self, messages: DataFrame) -> None:
-        messages.write.format(self.format).options(**self.options).mode("append").save()
+    def publish(self, messages: DataFrame, label: str) -> None:
+        BatchFolder(self.spark, self.path, messages.schema).append(messages, label)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format(self.format).options(**self.options)
+    def read(self, schema: StructType) -> DataFrame:
+        return BatchFolder(self.spark, self.path, schema).read()

@@ -15,6 +15,11 @@ from skyledger import filesystem
 from skyledger.sinks.folders import PARQUET, checked_label, committed
 
 
+def _number_and_label(version: str) -> tuple[int, str]:
+    number, _, label = version.rpartition("/v")[2].partition("-")
+    return int(number), label
+
+
 class _Versions:
     """The numbered and labelled subfolders of one table."""
 
@@ -27,11 +32,11 @@ class _Versions:
         return committed(self.spark, f"{self.path}/v*")
 
     def has_applied(self, label: str) -> bool:
-        return any(folder.rpartition("/")[2].partition("-")[2] == label for folder in self.versions())
+        return any(_number_and_label(folder)[1] == label for folder in self.versions())
 
     def _add_version(self, writer: DataFrameWriter, label: str) -> None:
-        begun = [folder.rpartition("/v")[2].partition("-")[0] for folder in filesystem.glob(self.spark, f"{self.path}/v*")]
-        number = max(map(int, begun), default=0) + 1
+        begun = filesystem.glob(self.spark, f"{self.path}/v*")
+        number = max((_number_and_label(folder)[0] for folder in begun), default=0) + 1
         folder = filesystem.OwnFolder(self.spark, f"{self.path}/v{number:012d}-{checked_label(label)}")
         self._written.append(folder)
         writer.mode("append").save(folder.path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import task_count
-from skyledger.schemas import INPUT_TABLES
+from skyledger.schemas import INPUT_TABLES, REPORT_COLUMNS
 from skyledger.sources.tables import stream_parquet
 
 _MAX_TOPIC_PARTITIONS = 2**16
@@ -57,3 +57,10 @@ def read_snapshot_files(spark: SparkSession, path: str, streaming: bool = False)
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
     )
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and each data ``line`` of a folder of CSV history files. Large files are split over tasks."""
+    lines = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    is_header = F.col("value") == ",".join(REPORT_COLUMNS)
+    return lines.where(~is_header).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))

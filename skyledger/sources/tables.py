@@ -27,11 +27,12 @@ def sql_relation(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's declared columns, without any that the names of its subfolders add."""
+    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
     # Row groups are still skipped by their statistics. Testing a coordinate range against every
     # entry of a dictionary as well takes many times longer than reading the rows.
-    reader = spark.read.schema(INPUT_TABLES[name]).option("parquet.filter.dictionary.enabled", False)
-    path = table_path(data_dir, name)
-    return _spread_for_parsing(reader.parquet(path), path)
+    reader = spark.read.schema(schema).option("parquet.filter.dictionary.enabled", False)
+    return _spread_for_parsing(reader.parquet(path).select(*schema.names), path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

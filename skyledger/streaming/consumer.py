@@ -159,4 +159,4 @@ def start_figures(
 
     reports = decode_reports(messages, fields_of(figures))
     name = "-".join(sorted(figure.name for figure in figures))
-    return runner.for_each_batch(name, stacked_figures(reports, figures), replace, mode="complete")
+    return runner.for_each_batch(name, stacked_figures(reports, figures), replace, mode="complete", cache=True)

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MINUTE, micros
-from skyledger.functions.geo import Point
 from skyledger.functions.reports import PHASES, is_identified, present
 from skyledger.operators.flight_plans import EARLIEST, LATEST, TRIP, match_plans
 from skyledger.operators.live_map import MAP_COLUMNS, greatest_per_key
@@ -23,7 +22,7 @@ from skyledger.operators.measures import highest
 from skyledger.operators.ordering import KeyOrder
 from skyledger.operators.sessions import sessions
 from skyledger.operators.wire import decode_reports
-from skyledger.schemas import LONG, TEXT, TIME, struct
+from skyledger.schemas import FLAG, LONG, REPORT, TEXT, TIME, struct
 from skyledger.sinks.folders import BatchFolder
 from skyledger.sinks.versioned import MergedTable, SnapshotTable
 from skyledger.streaming.runner import LiveTable, Runner
@@ -40,22 +39,24 @@ def current_positions(
 
     At equal times a message beats a history row, and then the higher id wins.
     """
+    schema = struct(**{name: REPORT[name].dataType for name in MAP_COLUMNS}, streamed=FLAG, row_id=LONG)
+    table = MergedTable(messages.sparkSession, f"{folder}/latest_positions", schema, _bucket(buckets))
 
     def candidates(reports: DataFrame, row_id: str, streamed: bool) -> DataFrame:
-        timed = reports.where(present("flight_id", "event_time"))
-        typed = timed.withColumns(dict(zip(("latitude", "longitude"), Point.of())))
-        return typed.select(*MAP_COLUMNS, F.lit(streamed).alias("streamed"), F.col(row_id).alias("row_id"))
+        timed = reports.where(present("flight_id", "event_time")).select(*MAP_COLUMNS, F.col(row_id).alias("row_id"))
+        winners = greatest_per_key(timed, ["flight_id"], ["event_time", "row_id"])
+        return winners.withColumn("streamed", F.lit(streamed)).to(table.schema)
 
     def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
         return greatest_per_key(stored.unionByName(new), ["flight_id"], ["event_time", "streamed", "row_id"])
 
-    updates = candidates(decode_reports(messages, MAP_COLUMNS), "message_id", streamed=True)
-    table = MergedTable(messages.sparkSession, f"{folder}/latest_positions", updates.schema, _bucket(buckets))
+    def upsert(reports: DataFrame, label: str) -> None:
+        with cached(candidates(reports, "message_id", streamed=True)) as changes:
+            table.merge(changes, newest, label)
+
     if not table.versions():
-        table.merge(candidates(history, "id", streamed=False), newest, "seed")
-    query = runner.for_each_batch(
-        "latest_positions", updates, lambda batch, label: table.merge(batch, newest, label), cache=True
-    )
+        table.merge(candidates(history, "id", streamed=False), lambda _, seed: seed, "seed")
+    query = runner.for_each_batch("latest_positions", decode_reports(messages, MAP_COLUMNS), upsert)
     return LiveTable(lambda: table.read().select(*MAP_COLUMNS), query)
 
 
@@ -84,7 +85,7 @@ def status_changes(messages: DataFrame, folder: str, runner: Runner, buckets: in
         order = KeyOrder(rows, ["flight_id"], ["is_new", "published_at", "message_id"])
         fresh = (
             order.with_running(rows, inclusive=False, freshest=freshest)
-            .where(F.col("is_new") & (F.col("freshest").isNull() | (F.col("event_time") > F.col("freshest.event_time"))))
+            .where(F.col("is_new") & (~present("freshest") | (F.col("event_time") > F.col("freshest.event_time"))))
             .select(*memory.names, F.col("freshest.status").alias("previous_status"))
         )
         with cached(fresh):
@@ -133,19 +134,24 @@ def plan_matches(messages: DataFrame, routes: DataFrame, folder: str, runner: Ru
     report shows without a plan for as long as none has been filed.
     """
     spark = messages.sparkSession
-    reports = decode_reports(messages, TRIP).where(present(*TRIP, "event_time")).select("message_id", *TRIP, "event_time")
-    plans = routes.where(present(*TRIP, "planned_at")).select("route_id", *TRIP, "planned_at")
+    reports = decode_reports(messages, TRIP).select("message_id", *TRIP, "event_time").dropna()
+    plans = routes.select("route_id", *TRIP, "planned_at").dropna()
     report_log = BatchFolder(spark, f"{folder}/routed_reports", reports.schema)
     plan_log = BatchFolder(spark, f"{folder}/filed_plans", plans.schema)
     matches = BatchFolder(spark, f"{folder}/plan_matches", struct(message_id=LONG, route_id=LONG, planned_at=TIME))
 
+    def new_matches(new_reports: DataFrame, new_plans: DataFrame, label: str) -> DataFrame:
+        if not plan_log.batches():
+            return match_plans(new_reports, new_plans)
+        reach_of_reports = _span(new_reports, "event_time", -LATEST, -EARLIEST)
+        reach_of_plans = _span(new_plans, "planned_at", EARLIEST, LATEST)
+        old_plans = plan_log.read(without=label).where(F.col("planned_at").between(*reach_of_reports))
+        old_reports = report_log.read(without=label).where(F.col("event_time").between(*reach_of_plans))
+        return match_plans(old_reports, new_plans).union(match_plans(new_reports, old_plans.union(new_plans)))
+
     def match(batch: DataFrame, label: str) -> None:
-        new_reports, new_plans = batch.where(present("event_time")), batch.where(present("planned_at"))
-        new_reports, new_plans = new_reports.select(*reports.columns), new_plans.select(*plans.columns)
-        old_plans = _within_reach(plan_log.read(without=label), "planned_at", new_reports, "event_time", -LATEST, -EARLIEST)
-        old_reports = _within_reach(report_log.read(without=label), "event_time", new_plans, "planned_at", EARLIEST, LATEST)
-        found = match_plans(old_reports, new_plans).unionByName(match_plans(new_reports, old_plans.unionByName(new_plans)))
-        matches.append(found, label)
+        new_reports, new_plans = (batch.select(*side.columns).dropna() for side in (reports, plans))
+        matches.append(new_matches(new_reports, new_plans, label), label)
         plan_log.append(new_plans, label)
         report_log.append(new_reports, label)
 
@@ -161,10 +167,8 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("flight_id"), F.lit(buckets))
 
 
-def _within_reach(old: DataFrame, time: str, new: DataFrame, new_time: str, low: timedelta, high: timedelta) -> DataFrame:
-    """The ``old`` rows from ``low`` after the first ``new`` one to ``high`` after the last, as a scan filter."""
-    first, last = new.agg(F.min(F.unix_micros(new_time)), F.max(F.unix_micros(new_time))).first()
-    if first is None:
-        return old.where(F.lit(False))
-    bounds = (F.timestamp_micros(F.lit(bound)) for bound in (first + micros(low), last + micros(high)))
-    return old.where(F.col(time).between(*bounds))
+def _span(rows: DataFrame, time: str, low: timedelta, high: timedelta) -> list[Column]:
+    """The first ``time`` plus ``low`` and the last plus ``high``, as constants that can reach a scan."""
+    instant = F.unix_micros(time)
+    bounds = rows.agg(F.min(instant) + micros(low), F.max(instant) + micros(high)).first()
+    return [F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds]

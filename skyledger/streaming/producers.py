@@ -21,10 +21,10 @@ LIVE_RECORD = struct(snapshot_id=LONG, state_index=INT, value=BinaryType())
 def start_live_feed(snapshots: DataFrame, topic: Topic, runner: Runner, region: Box = WATCHED_REGION) -> StreamingQuery:
     """Publish an 11-field report for every state vector inside ``region``."""
     messages = encode_reports(live_reports(snapshots, region), carry=FEED_PLACE)
-    return runner.start("live_feed", topic.stream_writer(messages))
+    return runner.for_each_batch("live_feed", messages, topic.publish)
 
 
 def start_route_feed(progress: DataFrame, airports: DataFrame, topic: Topic, runner: Runner) -> StreamingQuery:
     """Publish a 13-field report for every progress reading of a flight under way."""
     messages = encode_reports(route_reports(progress, airports), carry=["progress_id"])
-    return runner.start("route_feed", topic.stream_writer(messages))
+    return runner.for_each_batch("route_feed", messages, topic.publish)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.session import overridden
+from skyledger.operators.skew import task_count
+from skyledger.session import SHUFFLE_PARTITIONS, overridden
 from skyledger.workspace import cached
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -27,10 +29,6 @@ class Runner:
     checkpoint_dir: str
     trigger_interval: str | None = None
 
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint_dir}/{name}").start()
-
     def for_each_batch(
         self,
         name: str,
@@ -44,21 +42,24 @@ class Runner:
 
         A label is the same when a batch is delivered again. It includes the checkpoint's own id,
         because batch numbers start over under a new checkpoint.
+
+        An aggregation commits its state as its batch is computed, which must happen exactly once.
+        It therefore also needs ``cache`` if ``write`` may skip a batch that it has seen before.
         """
         checkpoint_id: Future[str] = Future()
 
         def write_labelled(batch: DataFrame, number: int) -> None:
             label = f"{checkpoint_id.result()}-{number:010d}"
-            if cache or mode != "append":
-                # An aggregation commits its state as its batch is computed. That must happen
-                # exactly once, even if `write` has seen this label before and reads nothing.
-                with cached(batch):
-                    write(batch, label)
-            else:
+            with cached(batch) if cache else nullcontext():
                 write(batch, label)
 
-        with overridden(rows.sparkSession, settings or {}):
-            query = self.start(name, rows.writeStream.outputMode(mode).foreachBatch(write_labelled))
+        trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode(mode).foreachBatch(write_labelled).trigger(**trigger)
+        # Spark cannot resize the shuffle behind streaming state, and the checkpoint fixes it for good.
+        spark = rows.sparkSession
+        partitions = spark.conf.get(SHUFFLE_PARTITIONS, str(task_count(spark)))
+        with overridden(spark, {SHUFFLE_PARTITIONS: partitions, **(settings or {})}):
+            query = writer.option("checkpointLocation", f"{self.checkpoint_dir}/{name}").start()
         checkpoint_id.set_result(query.id)
         return query
 

@@ -30,6 +30,7 @@ from skyledger.schemas import REPORT, REPORT_COLUMNS
 from skyledger.sinks.folders import BatchFolder
 from skyledger.sinks.versioned import MergedTable, SnapshotTable
 from skyledger.streaming.runner import LiveTable, Runner, large_state
+from skyledger.workspace import compute
 
 
 def bounded_counts(
@@ -72,7 +73,7 @@ def bounded_counts(
 
     return LiveTable(
         counts.read,
-        runner.for_each_batch("bounded_counts", open_windows, upsert, mode="update"),
+        runner.for_each_batch("bounded_counts", open_windows, upsert, mode="update", cache=True),
         runner.for_each_batch("set_aside", others, BatchFolder(spark, f"{folder}/set_aside", others.schema).append),
     )
 
@@ -92,8 +93,15 @@ def distinct_reports(messages: DataFrame, folder: str, runner: Runner) -> LiveTa
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
     output = BatchFolder(spark, f"{folder}/distinct_reports", REPORT)
+
+    def append(new: DataFrame, label: str) -> None:
+        if output.has(label):
+            compute(new)
+        else:
+            output.append(new, label)
+
     query = runner.for_each_batch(
-        "distinct_reports", sightings.where("is_new"), output.append, mode="update", settings=large_state(spark)
+        "distinct_reports", sightings.where("is_new"), append, mode="update", settings=large_state(spark)
     )
     return LiveTable(output.read, query)
 

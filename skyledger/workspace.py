@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.filesystem import OwnFolder
+from skyledger.session import is_local
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -18,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()
@@ -42,11 +43,16 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(scratch.path)
 
 
+def compute(rows: DataFrame) -> None:
+    """Run the plan of ``rows`` for its side effects, such as filling a cache or committing streaming state."""
+    rows.select().write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` now and keep them for the length of a block. Lost blocks are recomputed."""
     try:
-        rows.persist().select().write.format("noop").mode("append").save()
+        compute(rows.persist())
         yield rows
     finally:
         rows.unpersist()
