@@ -80,8 +80,11 @@ def _reports(draw: random.Random, count: int) -> list[dict]:
         began = datetime(1969, 12, 31, 23, tzinfo=UTC) if flight == "X" else at(hours=22)
         report = dict(last.get(flight) or {"flight_id": flight, "event_time": began, "heading_deg": 0})
         report["event_time"] += timedelta(seconds=draw.choice(PAUSE_SECONDS))
-        report["heading_deg"] = (report["heading_deg"] + draw.choice([0, 90, 90, 90, 180])) % 360 or draw.choice([0, 360])
-        report |= {name: draw.choice(values) for name, values in choices.items() if name not in report or draw.random() < 0.2}
+        turned = report["heading_deg"] + draw.choice([0, 90, 90, 90, 180])
+        report["heading_deg"] = turned % 360 or draw.choice([0, 360])
+        for name, values in choices.items():
+            if name not in report or draw.random() < 0.2:
+                report[name] = draw.choice(values)
         if "latitude" not in report or draw.random() < 0.3:
             report["latitude"], report["longitude"] = draw.choice(PLACES)
         elif draw.random() < 0.4:

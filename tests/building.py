@@ -12,6 +12,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.schemas import INPUT_TABLES
@@ -43,7 +44,10 @@ def land(data_dir: Path | str, name: str, rows: Iterable[Mapping] | pa.Table) ->
     """Add one file to an input table."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), folder / f"{uuid4().hex}.parquet")
+    # A running stream must not see a half-written file, and it skips hidden ones.
+    hidden = folder / ".landing"
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(name, rows), hidden)
+    hidden.rename(folder / f"{uuid4().hex}.parquet")
 
 
 def stored(data_dir: str, name: str) -> pa.Table:
@@ -68,3 +72,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     chosen = result.select(*(columns or result.columns))
     rows = (tuple(row.values()) for row in chosen.toArrow().to_pylist())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` with the same columns, but any task that computes them fails."""
+    return rows.repartition(1).where(F.assert_true(F.spark_partition_id() < 0, "made to fail").isNull())

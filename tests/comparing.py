@@ -1,7 +1,10 @@
-"""Compare results as unordered tables."""
+"""Compare results as unordered tables, and look at the plans behind them."""
 
 from __future__ import annotations
 
+import inspect
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,9 +13,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from skyledger.plans import jobs
 from skyledger.schemas import INPUT_TABLES
+from skyledger.session import overridden
 from skyledger.sources.tables import table_path
 
+JOBS = jobs()
+STATEMENTS = {
+    name: statement
+    for name, job in JOBS.items()
+    if (statement := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
+}
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables under ``data_dir``."""
@@ -40,6 +52,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
 
 
+def physical_plan(rows: DataFrame) -> str:
+    unabridged = {"spark.sql.maxMetadataStringLength": "10000"}
+    with overridden(rows.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def _kind(kind: pa.DataType) -> str:
     return "instant" if pa.types.is_timestamp(kind) and kind.tz else str(kind)
 

@@ -47,6 +47,11 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def at_scale(spark):
     """Make small inputs take the paths meant for huge ones: sliced keys, shuffled joins, many batches."""

@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import inspect
+import re
 
 import pytest
 
-from skyledger.plans import jobs
-from tests.comparing import assert_same_rows, run_sql
-
-JOBS = jobs()
-STATEMENTS = {
-    name: statement
-    for name, job in JOBS.items()
-    if (statement := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
-}
+from tests.comparing import JOBS, STATEMENTS, assert_same_rows, physical_plan, run_sql
 
 # The jobs that choose another plan when a key is hot or a lookup table is large.
 ADAPTIVE = [
@@ -29,6 +21,7 @@ ADAPTIVE = [
     "ingest_delay",
     "nearest_airport",
     "phase_segments",
+    "planned_box_demand",
     "position_jumps",
     "resample_tracks",
     "route_deviation",
@@ -41,7 +34,9 @@ ADAPTIVE = [
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_tables(spark, small_dir, name):
-    assert_same_rows(JOBS[name](spark, small_dir), run_sql(STATEMENTS[name], small_dir))
+    result = JOBS[name](spark, small_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_rows(result, run_sql(STATEMENTS[name], small_dir))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
