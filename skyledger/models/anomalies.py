@@ -25,13 +25,16 @@ _NETWORK_WEIGHT = 3
 _QUARTILES_PER_SIGMA = 1.349
 
 
-def unusual_journeys(history: DataFrame, airports: DataFrame, threshold: float = 3.0) -> DataFrame:
+def unusual_journeys(
+    history: DataFrame, airports: DataFrame, threshold: float = 3.0, min_reports: int = 5
+) -> DataFrame:
     """One row per journey between listed airports, with a score for its path, its altitude and its speed.
 
     Each route is cut into sections. The norm of a section is the median and spread over the
     journeys through it, leaning on the whole network's where the route has few. An aspect's score
     is the root mean square of the journey's distances from those norms, in spreads; ``score`` is
-    the greatest of the three and ``main_cause`` names it.
+    the greatest of the three and ``main_cause`` names it. A fragment of fewer than ``min_reports``,
+    such as a wrong clock leaves behind, is scored but never called ``unusual``.
     """
     sections = stage(_journey_sections(history, airports), "journey-sections")
     on = [*_ROUTE, "section"]
@@ -43,10 +46,11 @@ def unusual_journeys(history: DataFrame, airports: DataFrame, threshold: float =
 
     worst = F.greatest(*(f"{aspect}_score" for aspect in _LEAST_SPREAD))
     cause = F.coalesce(*(F.when(F.col(f"{aspect}_score") == worst, aspect) for aspect in _LEAST_SPREAD))
+    unusual = (worst > threshold) & (F.col("reports") >= min_reports)
     return (
         compared.groupBy(*_JOURNEY)
         .agg(F.sum("reports").alias("reports"), *map(score, _LEAST_SPREAD))
-        .withColumns({"score": worst, "main_cause": cause, "unusual": worst > threshold})
+        .withColumns({"score": worst, "main_cause": cause, "unusual": F.coalesce(unusual, F.lit(False))})
     )
 
 

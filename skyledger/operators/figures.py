@@ -56,6 +56,9 @@ AIRPORT_TRAFFIC = Figure(
 )
 FIGURES = (LIVE_COUNTS, AIRLINE_PERF, AIRPORT_TRAFFIC)
 
+# A figure grows with time and not with traffic, so more partitions would only mean more tiny files per batch.
+FIGURE_PARTITIONS = 64
+
 
 def figure_rows(reports: DataFrame, figure: Figure, slide: timedelta | None = None) -> DataFrame:
     """One figure in its table's columns. Windows tumble, or overlap if ``slide`` is given."""

@@ -21,12 +21,16 @@ class _Check(NamedTuple):
     fails: Column
 
 
-def with_refusal(rows: DataFrame, table: TypedTable) -> DataFrame:
+def with_refusal(rows: DataFrame, table: TypedTable, stores_nul: bool = True) -> DataFrame:
     """Add the first ``reason`` for which ``table`` refuses each row, and its ``column_name``; null if none.
 
-    Reasons come in the order null_key, too_long, overflow, duplicate_key.
+    Reasons come in the order null_key, too_long, overflow, nul_character, duplicate_key. The fourth
+    is for databases whose text cannot hold the character with code 0.
     """
     checks = list(_checks(table))
+    if not stores_nul:
+        texts = (field.name for field in table.columns if isinstance(field.dataType, T.VarcharType))
+        checks += [_Check(name, "nul_character", F.col(name).contains("\0")) for name in texts]
     if table.key:
         rows = rows.withColumn("key_uses", F.count("*").over(Window.partitionBy(*table.key)))
         checks.append(_Check(",".join(table.key), "duplicate_key", F.col("key_uses") > 1))

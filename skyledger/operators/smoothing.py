@@ -25,8 +25,8 @@ def smooth_tracks(history: DataFrame, noise_km: float = 0.25, max_gap: timedelta
 
     ``verdict`` says whether the fix was trusted, stale or a jump, and ``correction_km`` how far the
     estimate lies from it. Velocity comes from positions alone, because the feeds send zeros for
-    missing speeds and headings. A fix with no trusted neighbour within ``max_gap`` stays where it is
-    and has no velocity.
+    missing speeds and headings. Fixes too far apart for one aircraft, as under a shared id, are never
+    blended. A fix with no usable neighbour within ``max_gap`` stays where it is and has no velocity.
     """
     tracks = flight_tracks(history, is_identified() & has_fix(), "latitude", "longitude", "speed_kmh")
     in_km = Point.of().vector().times(EARTH_RADIUS_KM)
@@ -34,7 +34,7 @@ def smooth_tracks(history: DataFrame, noise_km: float = 0.25, max_gap: timedelta
     fixes = fixes.withColumn("fix_no", F.row_number().over(tracks.window()))
     judged = _with_verdict(fixes, tracks.window(), noise_km, max_gap)
     filtered = _with_trusted_state(judged, tracks.window(), noise_km, max_gap)
-    estimated = tracks.without_overlap(_with_bridged_state(filtered, tracks.window(), max_gap))
+    estimated = tracks.without_overlap(_with_bridged_state(filtered, tracks.window(), noise_km, max_gap))
 
     position, velocity = Vector.of("state."), Vector.of("state.v")
     return estimated.select(
@@ -59,9 +59,8 @@ def _with_verdict(fixes: DataFrame, track: WindowSpec, noise_km: float, max_gap:
     witnesses = {f"witness_{index}": F.lag(fresh_fix, offset).over(track) for index, offset in enumerate(offsets)}
 
     def vote(witness: str) -> Column:
-        apart = Vector.of("fix.").minus(Vector.of(f"{witness}.")).length()
-        reach = F.abs(elapsed(f"{witness}.event_time", "event_time", HOUR)) * MAX_PLAUSIBLE_KMH + 4 * noise_km
-        return F.when(_is_near(F.col(witness), max_gap), F.when(apart <= reach, 1).otherwise(-1)).otherwise(0)
+        opinion = F.when(_can_be_flown("fix", witness, noise_km), 1).otherwise(-1)
+        return F.when(_is_near(F.col(witness), max_gap), opinion).otherwise(0)
 
     verdict = F.when(F.col("stale"), "stale").when(sum(map(vote, witnesses)) < 0, "jump").otherwise(_TRUSTED)
     marked = fixes.withColumn("stale", repeated & (F.col("speed_kmh") > _MOVING_KMH))
@@ -79,15 +78,19 @@ def _with_trusted_state(fixes: DataFrame, track: WindowSpec, noise_km: float, ma
     miss = _between(before, after).minus(own)
     pull = noise_km**2 / (1.5 * noise_km**2 + Vector.of("miss_").dot(Vector.of("miss_")) / 4)
     state = F.struct("event_time", *own.plus(Vector.of("miss_").times(pull)).named(), *velocity.named("v"))
+    neighbour_or_own = {
+        side: F.when(_can_be_flown("fix", side, noise_km), F.col(side)).otherwise(F.col("fix"))
+        for side in ("before", "after")
+    }
     return (
         _with_trusted_neighbours(fixes, "fix", track, max_gap)
-        .withColumns({side: F.coalesce(side, "fix") for side in ("before", "after")})
+        .withColumns(neighbour_or_own)
         .select("*", *miss.named("miss_"))
         .withColumn("state", state)
     )
 
 
-def _with_bridged_state(fixes: DataFrame, track: WindowSpec, max_gap: timedelta) -> DataFrame:
+def _with_bridged_state(fixes: DataFrame, track: WindowSpec, noise_km: float, max_gap: timedelta) -> DataFrame:
     """Replace each untrusted fix: interpolate between trusted states, or carry on from the only one."""
 
     def state(position: Vector, velocity: Vector) -> Column:
@@ -101,7 +104,7 @@ def _with_bridged_state(fixes: DataFrame, track: WindowSpec, max_gap: timedelta)
     between = state(*(_between(Vector.of(f"before.{part}"), Vector.of(f"after.{part}")) for part in ("", "v")))
     best = F.coalesce(
         F.when(F.col("verdict") == _TRUSTED, F.col("state")),
-        F.when(present("before", "after"), between),
+        F.when(_can_be_flown("before", "after", noise_km), between),
         carried_on("before"),
         carried_on("after"),
         state(Vector.of("fix."), Vector(*[F.lit(None).cast("double")] * 3)),
@@ -130,5 +133,11 @@ def _between(before: Vector, after: Vector) -> Vector:
     return before.plus(after.minus(before).times(F.coalesce(share, F.lit(0.0))))
 
 
+def _can_be_flown(a: str, b: str, noise_km: float) -> Column:
+    """Whether one aircraft can have been at both timed positions."""
+    reach = F.abs(elapsed(f"{a}.event_time", f"{b}.event_time", HOUR)) * MAX_PLAUSIBLE_KMH + 4 * noise_km
+    return Vector.of(f"{a}.").minus(Vector.of(f"{b}.")).length() <= reach
+
+
 def _is_near(other: Column, max_gap: timedelta) -> Column:
     return F.abs(micros_between(other["event_time"], "event_time")) <= micros(max_gap)

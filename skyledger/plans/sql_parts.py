@@ -24,7 +24,8 @@ MEAN_SPEED = """CAST(sign(sum(speed_kmh)) * ((20 * abs(sum(speed_kmh)) + count(s
 
 
 def window(minutes: int, time: str = "event_time") -> str:
-    return f"to_timestamp(floor(epoch_us({time}) / {minutes * 60}e6) * {minutes * 60})"
+    length = minutes * 60_000_000
+    return f"make_timestamptz(epoch_us({time}) - (epoch_us({time}) % {length} + {length}) % {length})"
 
 
 def seconds(start: str, end: str) -> str:

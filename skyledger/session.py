@@ -16,10 +16,13 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """The session that spark-submit configured, or a local one sized for ``local_cores``."""
     builder = SparkSession.builder.appName("skyledger")
     if local_cores:
+        # Without isolation, streaming queries share their generated code instead of each compiling it again.
         builder = (
             builder.master(f"local[{local_cores}]")
             .config(SHUFFLE_PARTITIONS, local_cores)
             .config("spark.sql.session.timeZone", "UTC")
+            .config("spark.sql.codegen.cache.maxEntries", 2000)
+            .config("spark.sql.artifact.isolation.enabled", False)
             .config("spark.ui.enabled", False)
             .config("spark.ui.showConsoleProgress", False)
             .config("spark.python.sql.dataFrameDebugging.enabled", False)

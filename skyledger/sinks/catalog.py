@@ -20,6 +20,8 @@ class CatalogDatabase:
     a batch or a replacement wholly or not at all.
     """
 
+    stores_nul = True
+
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
         if not (name.isascii() and name.isidentifier()):
             raise ValueError(f"not a database name: {name!r}")

@@ -37,6 +37,7 @@ class JdbcDatabase:
     properties: Mapping[str, str]
     dialect: Dialect = Dialect()
     max_connections: int = 32
+    stores_nul: bool = False
 
     def ensure_history(self) -> None:
         """Create the history table if absent and declare the live-map view."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.operators.figures import FIGURES, Figure, figure_rows
+from skyledger.operators.figures import FIGURE_PARTITIONS, FIGURES, Figure, figure_rows
 from skyledger.operators.limits import accepted, refused, with_refusal
 from skyledger.schemas import FLIGHT_EVENTS, LONG, REPORT, TEXT, struct
 from skyledger.sinks.catalog import CatalogDatabase
@@ -81,14 +81,14 @@ class TableOutputs:
             self.database.ensure_snapshot(figure.table)
 
     def append_history(self, reports: DataFrame, label: str) -> None:
-        checked = with_refusal(reports, FLIGHT_EVENTS)
+        checked = with_refusal(reports, FLIGHT_EVENTS, self.database.stores_nul)
         if not refused(checked).isEmpty():
             self._refused_reports.append(refused(checked), label)
         audited = checked.withColumn("ingested_at", F.current_timestamp())
         self.database.append_history(accepted(audited, FLIGHT_EVENTS), label)
 
     def replace_figure(self, figure: Figure, rows: DataFrame, label: str) -> None:
-        checked = with_refusal(rows, figure.table)
+        checked = with_refusal(rows, figure.table, self.database.stores_nul)
         self._refused_rows_of(figure).replace(refused(checked), label)
         self.database.replace(figure.table, accepted(checked, figure.table), label)
 
@@ -117,4 +117,4 @@ def backfill(history: DataFrame, sinks: Sequence[Outputs], figures: Sequence[Fig
         with cached(figure_rows(history, figure)) as rows:
             for sink in sinks:
                 sink.prepare(history=False, figures=[figure])
-                sink.replace_figure(figure, rows, "backfill")
+                sink.replace_figure(figure, rows.coalesce(FIGURE_PARTITIONS), "backfill")

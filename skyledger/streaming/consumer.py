@@ -16,7 +16,7 @@ from skyledger.sinks.catalog import CatalogDatabase
 from skyledger.sinks.jdbc import JdbcDatabase
 from skyledger.sinks.outputs import CsvOutputs, Outputs, TableOutputs
 from skyledger.sources.feeds import stream_kafka, stream_landed_messages
-from skyledger.streaming.runner import Runner, wait_for
+from skyledger.streaming.runner import Runner, small_state, wait_for
 
 SINKS = ("csv", "postgres", "both")
 
@@ -157,6 +157,6 @@ def start_figures(
             for figure in figures:
                 sink.replace_figure(figure, unstack(stacked, figure), label)
 
-    reports = decode_reports(messages, fields_of(figures))
+    rows = stacked_figures(decode_reports(messages, fields_of(figures)), figures)
     name = "-".join(sorted(figure.name for figure in figures))
-    return runner.for_each_batch(name, stacked_figures(reports, figures), replace, mode="complete", cache=True)
+    return runner.for_each_batch(name, rows, replace, "complete", cache=True, settings=small_state(rows.sparkSession))

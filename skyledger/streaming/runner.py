@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.operators.figures import FIGURE_PARTITIONS
 from skyledger.operators.skew import task_count
 from skyledger.session import SHUFFLE_PARTITIONS, overridden
 from skyledger.workspace import cached
@@ -64,6 +65,11 @@ class Runner:
         return query
 
 
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that has a row per window and dimension, however many messages there are."""
+    return {SHUFFLE_PARTITIONS: str(min(task_count(spark), FIGURE_PARTITIONS))}
+
+
 def large_state(spark: SparkSession) -> dict[str, str]:
     """Settings that keep state which grows with the input off the heap, unless the session chose a store."""
     if spark.conf.get(_STATE_STORE, None):

@@ -29,7 +29,7 @@ from skyledger.operators.wire import decode_reports
 from skyledger.schemas import REPORT, REPORT_COLUMNS
 from skyledger.sinks.folders import BatchFolder
 from skyledger.sinks.versioned import MergedTable, SnapshotTable
-from skyledger.streaming.runner import LiveTable, Runner, large_state
+from skyledger.streaming.runner import LiveTable, Runner, large_state, small_state
 from skyledger.workspace import compute
 
 
@@ -71,9 +71,10 @@ def bounded_counts(
         if not changed.isEmpty():
             counts.merge(changed, newest_counts, label)
 
+    state = small_state(spark)
     return LiveTable(
         counts.read,
-        runner.for_each_batch("bounded_counts", open_windows, upsert, mode="update", cache=True),
+        runner.for_each_batch("bounded_counts", open_windows, upsert, "update", cache=True, settings=state),
         runner.for_each_batch("set_aside", others, BatchFolder(spark, f"{folder}/set_aside", others.schema).append),
     )
 
@@ -111,7 +112,7 @@ def sliding_speed(
 ) -> LiveTable:
     """The airline figures over overlapping windows."""
     figures = figure_rows(decode_reports(messages, AIRLINE_PERF.fields), replace(AIRLINE_PERF, window=window), slide)
-    return _keep_whole("sliding_speed", figures, folder, runner)
+    return _keep_whole("sliding_speed", figures, folder, runner, small_state(messages.sparkSession))
 
 
 def flight_sessions(messages: DataFrame, folder: str, runner: Runner, gap: timedelta = 5 * MINUTE) -> LiveTable:
@@ -154,11 +155,9 @@ def inbound_traffic(
             F.min("km").alias("min_distance_km"),
         )
     )
-    return _keep_whole("inbound_traffic", inbound, folder, runner)
+    return _keep_whole("inbound_traffic", inbound, folder, runner, small_state(messages.sparkSession))
 
 
-def _keep_whole(
-    name: str, aggregate: DataFrame, folder: str, runner: Runner, settings: dict[str, str] | None = None
-) -> LiveTable:
+def _keep_whole(name: str, aggregate: DataFrame, folder: str, runner: Runner, settings: dict[str, str]) -> LiveTable:
     table = SnapshotTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema)
     return LiveTable(table.read, runner.for_each_batch(name, aggregate, table.replace, "complete", settings=settings))

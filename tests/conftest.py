@@ -12,6 +12,9 @@ from tests.awkward import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# On tiny inputs the JVM's optimising compiler costs more time than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {_QUICK_START}",
         "spark.sql.shuffle.partitions": "4",
         # Results are defined in UTC. A zone with a half-hour offset and summer time shows any slip.
         "spark.sql.session.timeZone": "America/St_Johns",

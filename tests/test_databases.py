@@ -85,6 +85,12 @@ def test_a_figure_is_replaced_as_a_whole(spark, tables):
     assert rows_of(tables.read_figure(LIVE_COUNTS)) == rows_of(tables.read_refused_figure(LIVE_COUNTS)) == []
 
 
+def test_a_character_that_postgresql_cannot_store_is_quarantined(spark, jdbc):
+    jdbc.append_history(reports(spark, "AAA", "A\0A"), "first")
+    assert rows_of(jdbc.read_history(), "origin") == [("AAA",)]
+    assert rows_of(jdbc.read_refused_reports(), "origin", "reason") == [("A\0A", "nul_character")]
+
+
 def test_a_violated_key_rolls_the_replacement_back(spark, jdbc):
     jdbc.replace_figure(LIVE_COUNTS, counts(spark, "climbing"), "first")
     twice = counts(spark, "en_route").withColumn("flight_count", F.explode(F.lit([1, 2])))

@@ -120,7 +120,7 @@ def test_zones_are_all_used_even_if_the_positions_lie_metres_apart(spark, places
     assert (len(found), len(set(found))) == (len(fixes), zones)
 
 
-def test_corridors_part_by_ends_direction_and_detour(spark):
+def test_corridors_part_by_ends_direction_and_detour_despite_a_gap_in_coverage(spark):
     shapes = {"A": (WEST, EAST, 0.0), "B": (EAST, WEST, 0.0), "C": (WEST, NORTH, 0.0), "D": (WEST, EAST, 4.0)}
     reports = [
         report
@@ -128,6 +128,7 @@ def test_corridors_part_by_ends_direction_and_detour(spark):
         for number in range(5)
         for report in journey(f"{name}{number}", np.add(start, number * 0.03), end, detour + number * 0.02)
     ]
+    del reports[15:42]
     found = corridors(frame(spark, "flight_history", [*reports, {**reports[0], "flight_id": "LONE"}]))
     ids = F.sort_array(F.collect_list("flight_id")).alias("ids")
     members = found.groupBy("corridor_id", "corridor_journeys").agg(ids)
@@ -147,9 +148,10 @@ def test_unusual_journeys_are_found_with_their_cause(spark):
     ]
     usual[40] |= {"latitude": 0.0, "altitude_ft": 99999}
     odd = [*journey("FAR", WEST, EAST, 2.0), *journey("LOW", WEST, EAST, altitude_ft=9000)]
-    history = frame(spark, "flight_history", [*usual, *odd, *journey("SLOW", WEST, EAST, speed_kmh=400)])
+    odd += [*journey("SLOW", WEST, EAST, speed_kmh=400), journey("FRAGMENT", WEST, EAST, altitude_ft=0)[45]]
+    history = frame(spark, "flight_history", usual + odd)
     listed = [{"code": code, "latitude": lat, "longitude": lon} for code, (lat, lon) in (("WST", WEST), ("EST", EAST))]
     scored = unusual_journeys(history, frame(spark, "airports", listed))
-    assert scored.count() == 23
+    assert scored.count() == 24
     causes = dict(rows_of(scored.where("unusual"), "flight_id", "main_cause"))
     assert causes == {"FAR": "path", "LOW": "altitude", "SLOW": "speed"}

@@ -89,6 +89,17 @@ def test_smoothing_recovers_a_path_from_noisy_stale_and_jumping_fixes(spark):
     assert smooth["course_deg"].to_numpy() == pytest.approx(90, abs=3)
 
 
+def test_smoothing_does_not_blend_two_aircraft_under_one_id(spark):
+    latitudes = [0] * 10 + [30, 30, 0, 30, 0, 0] + [30] * 10
+    reports = [
+        {"flight_id": "AI101", "event_time": at(minutes=minute), "latitude": latitude, "longitude": minute * 0.12}
+        for minute, latitude in enumerate(latitudes)
+    ]
+    for latitude, speed in rows_of(smooth_tracks(frame(spark, "flight_history", reports)), "latitude", "speed_kmh"):
+        assert round(latitude, 1) in (0, 30)
+        assert speed is None or 650 < speed < 850
+
+
 def test_smoothing_estimates_every_fix_and_does_not_depend_on_slices(spark, awkward_dir):
     whole = tracks.smooth_tracks(spark, awkward_dir).toArrow()
     assert sorted(whole["id"].to_pylist()) == sorted(row["id"] for piece in journeys(awkward_dir) for row in piece)
