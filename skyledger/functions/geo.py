@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 
 # Endpoints this close to coincident or antipodal, in radians, define no single great circle.
 DEGENERATE_ANGLE = 1e-6

@@ -1,4 +1,4 @@
-"""Pairs of flights that came close, found with equi-joins on a grid over space, altitude and time."""
+"""Pairs of flights that came close, found with an equi-join on a grid over space, altitude and time."""
 
 from __future__ import annotations
 
@@ -9,12 +9,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import SECOND, micros
+from skyledger.functions.clock import SECOND, floor_div, micros
 from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector
 from skyledger.functions.reports import has_fix, is_identified
 from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.operators.tracks import flight_tracks
 
+# A cell's side in multiples of the distance sought. Larger cells mean fewer copies to shuffle but more comparisons.
+_CELL_REACHES = 16
+
+# A flight with more fixes than this in one cell gets several bundles.
+_BUNDLE_FIXES = 4096
+
 
 class _Axis(NamedTuple):
     """A partner lies from ``back`` before to ``ahead`` after a fix. Cell numbers repeat after ``cycle``."""
@@ -38,31 +44,34 @@ def close_encounters(
 ) -> DataFrame:
     """One row per pair of airborne flights with fixes that are close in all three respects.
 
-    A fix first meets the extent of each *other* flight in the cells it can reach, and only then the
-    fixes inside the extents it touches. So the fixes of one flight are never paired with each
-    other, however dense they are, and crowded cells are dealt out to several tasks.
+    A fix meets the other flights in the cells it can reach as bundles, which are unpacked only then.
+    So the fixes of one flight are never paired with each other, however dense they are. Crowded
+    cells are dealt out to several tasks.
     """
     axes = [
-        _Axis("time", 0, micros(within), 8 * micros(max(within, SECOND)), 2**24),
-        _Axis("feet", under_ft - 1, under_ft - 1, 8 * under_ft, 2**4),
-        *(_Axis(name, within_km, within_km, 8 * within_km, 2**11) for name in Vector._fields),
+        _Axis("time", 0, micros(within), _CELL_REACHES * micros(max(within, SECOND)), 2**24),
+        _Axis("feet", under_ft - 1, under_ft - 1, _CELL_REACHES * under_ft, 2**4),
+        *(_Axis(name, within_km, within_km, _CELL_REACHES * within_km, 2**11) for name in Vector._fields),
     ]
     airborne = is_identified() & has_fix() & (F.col("altitude_ft") >= floor_ft)
     tracks = flight_tracks(history, airborne, "latitude", "longitude", "altitude_ft")
-    fixes = _on_grid(tracks.without_overlap(tracks.with_overlap(0)), axes)
-    crowded = hot_keys(_on_grid(tracks.rows, axes), ["cell"], tracks.total)
-
-    near = salted_join(_reaching(fixes, axes), _extents(fixes, axes), ["cell"], crowded, "time")
-    near = near.where(F.col("flight_id") != F.col("other_id"))
-    for axis in axes:
-        near = near.where(_reaches(axis, f"low_{axis.name}", f"high_{axis.name}"))
-
+    fixes = tracks.without_overlap(tracks.with_overlap(0))
     coordinates = [axis.name for axis in axes]
-    others = fixes.select("cell", F.col("flight_id").alias("other_id"), F.struct(*coordinates).alias("other"))
-    near = near.select("cell", "other_id", "flight_id", *coordinates)
-    pairs = salted_join(near, others, ["cell", "other_id"], crowded, "time")
+    bundles = (
+        _on_grid(fixes, axes)
+        .withColumn("bundle_no", floor_div(F.row_number().over(tracks.window()), _BUNDLE_FIXES))
+        .groupBy(*tracks.partition, "cell", "bundle_no")
+        .agg(F.collect_list(F.struct(*coordinates)).alias("bundle"))
+        .select("cell", F.col("flight_id").alias("other_id"), "bundle")
+    )
+    crowded = hot_keys(_on_grid(tracks.rows, axes), ["cell"], tracks.total)
+    pairs = (
+        salted_join(_reaching(_on_grid(fixes, axes), axes), bundles, ["cell"], crowded, spread_by="id")
+        .where(F.col("flight_id") != F.col("other_id"))
+        .select("flight_id", "other_id", *coordinates, F.explode("bundle").alias("other"))
+    )
     for axis in axes:
-        pairs = pairs.where(_reaches(axis, f"other.{axis.name}", f"other.{axis.name}"))
+        pairs = pairs.where((F.col("other")[axis.name] - F.col(axis.name)).between(-axis.back, axis.ahead))
 
     chord = Vector.of().minus(Vector.of("other.")).length()
     counted_once = (F.col("time") < F.col("other.time")) | (F.col("flight_id") < F.col("other_id"))
@@ -82,7 +91,7 @@ def close_encounters(
 
 def _on_grid(reports: DataFrame, axes: Sequence[_Axis]) -> DataFrame:
     placed = reports.select(
-        "flight_id",
+        "*",
         F.unix_micros("event_time").alias("time"),
         F.col("altitude_ft").cast("long").alias("feet"),
         *Point.of().vector().times(EARTH_RADIUS_KM).named(),
@@ -99,20 +108,9 @@ def _cell_id(axes: Sequence[_Axis], numbers: Sequence[Column]) -> Column:
 
 
 def _reaching(fixes: DataFrame, axes: Sequence[_Axis]) -> DataFrame:
-    """A copy of each fix for every cell that may hold a partner: under three on average."""
+    """A copy of each fix for every cell that may hold a partner: under two on average."""
     for axis in axes:
         reached = F.sequence(axis.cell(-axis.back), axis.cell(axis.ahead))
         fixes = fixes.withColumn(f"cell_{axis.name}", F.explode(reached))
     cell = _cell_id(axes, [F.col(f"cell_{axis.name}") for axis in axes])
-    return fixes.select(cell.alias("cell"), "flight_id", *(axis.name for axis in axes))
-
-
-def _extents(fixes: DataFrame, axes: Sequence[_Axis]) -> DataFrame:
-    """The bounds of each flight's fixes in each cell."""
-    lows = (F.min(axis.name).alias(f"low_{axis.name}") for axis in axes)
-    highs = (F.max(axis.name).alias(f"high_{axis.name}") for axis in axes)
-    return fixes.groupBy(F.col("flight_id").alias("other_id"), "cell").agg(*lows, *highs)
-
-
-def _reaches(axis: _Axis, low: str, high: str) -> Column:
-    return (F.col(low) <= F.col(axis.name) + axis.ahead) & (F.col(high) >= F.col(axis.name) - axis.back)
+    return fixes.select(cell.alias("cell"), "id", "flight_id", *(axis.name for axis in axes))

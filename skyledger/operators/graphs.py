@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import hot_keys, is_small, salted_join
+from skyledger.operators.skew import broadcast_if_small, hot_keys, is_small, salted_join, task_count
 from skyledger.schemas import DOUBLE, LONG, struct
 from skyledger.session import shipped
 from skyledger.workspace import stage
 
+_STEPS_PER_WRITE = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``a``, ``b`` with a ``component``, one of its nodes.
@@ -58,28 +60,31 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 def shortest_paths(legs: DataFrame) -> DataFrame:
     """``min_legs`` and ``min_km`` for each pair that the legs ``origin``, ``destination``, ``km`` connect.
 
-    Each iteration extends by one leg only those pairs that the iteration before improved.
+    Paths stay partitioned by origin, so while the legs can be broadcast, extending them takes no
+    shuffle. Staying put is a step of no length; it carries the best path so far to the next step.
     """
     pair = ["origin", "destination"]
-    best = stage(legs.select(*pair, F.lit(1).alias("min_legs"), F.col("km").alias("min_km")), "paths")
-    onward = best.select(F.col("origin").alias("via"), "destination", F.col("min_km").alias("km"))
-    improved = best
-    while not improved.isEmpty():
-        extended = (
-            improved.withColumnRenamed("destination", "via")
-            .join(onward, "via")
-            .where(F.col("origin") != F.col("destination"))
-            .select(*pair, (F.col("min_legs") + 1).alias("min_legs"), (F.col("min_km") + F.col("km")).alias("min_km"))
-        )
-        merged = (
-            best.withColumn("known_km", F.col("min_km"))
-            .unionByName(extended, allowMissingColumns=True)
-            .groupBy(*pair)
-            .agg(*(F.min(name).alias(name) for name in ("min_legs", "min_km", "known_km")))
-        )
-        best = stage(merged, "paths")
-        improved = best.where(F.col("known_km").isNull() | (F.col("min_km") < F.col("known_km")))
-    return best.select(*pair, "min_legs", "min_km")
+    paths = stage(legs.select(*pair, F.lit(1).alias("min_legs"), F.col("km").alias("min_km")), "paths")
+    stays = paths.select("destination", "destination", F.lit(0), F.lit(0.0))
+    steps = stage(paths.union(stays).toDF("via", "destination", "legs", "km").distinct(), "steps")
+    steps = broadcast_if_small(steps)
+    while True:
+        paths = paths.repartition(task_count(legs.sparkSession), "origin")
+        for _ in range(_STEPS_PER_WRITE):
+            paths = (
+                paths.withColumnRenamed("destination", "via")
+                .join(steps, "via")
+                .where(F.col("origin") != F.col("destination"))
+                .groupBy(*pair)
+                .agg(
+                    F.min(F.col("min_legs") + F.col("legs")).alias("min_legs"),
+                    F.min(F.col("min_km") + F.col("km")).alias("min_km"),
+                    F.min(F.when(F.col("legs") == 0, F.col("min_km"))).alias("km_before"),
+                )
+            )
+        paths = stage(paths, "paths")
+        if paths.where(~F.col("min_km").eqNullSafe(F.col("km_before"))).isEmpty():
+            return paths.drop("km_before")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, stored: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, Point, Vector, angle_between, distance_km
+from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector, angle_between
 from skyledger.operators.skew import broadcast_if_small, task_count
 from skyledger.workspace import stage
 
 # The grid starts as two hemispheres of 180 degrees; each level splits the side of a cell this often.
-_SPLITS = (4, 4, 4, 2)
+_SPLITS = (4, 8, 4)
 _CELL_DEGREES = 180 / math.prod(_SPLITS)
 
 # Chords that agree to this share of the Earth's radius, a few micrometres, count as equally long.
@@ -27,7 +27,7 @@ class AirportIndex:
 
     def __init__(self, airports: DataFrame, within_km: float = math.inf) -> None:
         self._within_km = within_km
-        by_code = F.sort_array(F.collect_list(F.struct("code", *Point.of().vector().named())))
+        by_code = F.sort_array(F.collect_list(F.struct("code", *Vector.of())))
         cells = _candidates(airports, within_km).groupBy("sector", "row", "column")
         index = stage(cells.agg(by_code.alias("candidates")).drop("sector"), "airport-index")
         self._cells = broadcast_if_small(index, entries=F.size("candidates"))
@@ -61,11 +61,12 @@ def _cell(degrees: Column, limit: int) -> Column:
 def _candidates(airports: DataFrame, within_km: float) -> DataFrame:
     """Refine the grid level by level, passing on only the airports that can still win in a cell.
 
-    No point of a cell is farther than ``reach`` from its centre. An airport that is more than twice
-    that farther from the centre than the nearest one therefore loses everywhere in the cell.
+    No point of a cell is farther than ``reach`` from its centre. An airport can therefore beat the
+    one nearest to the centre only if the plane halfway between the two passes within that reach.
     """
-    pairs = airports.withColumn("row", F.lit(0)).withColumn("column", F.explode(F.lit([0, 1])))
-    size = 180.0
+    airport, centre = Vector.of(), Vector.of("centre_")
+    pairs = airports.select("code", *Point.of().vector().named(), F.lit(0).alias("row"))
+    pairs, size = pairs.withColumn("column", F.explode(F.lit([0, 1]))), 180.0
     for level, split in enumerate(_SPLITS):
         size /= split
         for axis in ("row", "column"):
@@ -73,11 +74,14 @@ def _candidates(airports: DataFrame, within_km: float) -> DataFrame:
         if level == 0:
             pairs = pairs.withColumn("sector", F.col("row") * 2 * split + F.col("column"))
             pairs = pairs.repartition(min(task_count(airports.sparkSession), 2 * split**2), "sector")
-        centre = Point((F.col("row") + 0.5) * size - 90, (F.col("column") + 0.5) * size - 180)
-        reach = size / math.sqrt(2) * KM_PER_DEGREE
+        middle = Point((F.col("row") + 0.5) * size - 90, (F.col("column") + 0.5) * size - 180)
+        reach, cell = math.radians(size) / math.sqrt(2), Window.partitionBy("sector", "row", "column")
+        toward_best = Vector.of("best.").minus(airport)
         pairs = (
-            pairs.withColumn("km", distance_km(centre, Point.of()))
-            .withColumn("best_km", F.min("km").over(Window.partitionBy("sector", "row", "column")))
-            .where(F.col("km") <= F.least(F.col("best_km") + reach, F.lit(within_km)) + reach)
+            pairs.select("*", *middle.vector().named("centre_"))
+            .withColumn("best", F.max_by(F.struct(*airport), centre.dot(airport)).over(cell))
+            .where(centre.dot(toward_best) <= reach * toward_best.length() + _TIE)
+            .where(centre.minus(airport).length() <= reach + within_km / EARTH_RADIUS_KM)
+            .select(*pairs.columns)
         )
     return pairs

@@ -102,15 +102,14 @@ def ingest_delay(history: DataFrame, late_after: timedelta = MINUTE) -> DataFram
         F.struct(window_start("ingested_at", HOUR).alias("hour_start"), "source").alias("feed_hour"),
         micros_between("event_time", "ingested_at").alias("delay"),
     )
-    counts = delays.groupBy("feed_hour").agg(
-        F.count("*").alias("reports"),
-        F.count_if(F.col("delay") < 0).alias("early"),
-        F.count_if(F.col("delay") > micros(late_after)).alias("late"),
-        F.max("delay").alias("max"),
-    )
-    return counts.join(exact_percentiles(delays, "feed_hour", "delay", (50, 99)), "feed_hour").select(
+    measures = {
+        "early": total((F.col("delay") < 0).cast("int")),
+        "late": total((F.col("delay") > micros(late_after)).cast("int")),
+        "max": highest("delay"),
+    }
+    return exact_percentiles(delays, "feed_hour", "delay", (50, 99), **measures).select(
         "feed_hour.*",
-        "reports",
+        F.col("size").alias("reports"),
         "early",
         "late",
         *((F.col(name) / micros(SECOND)).alias(f"{name}_seconds") for name in ("p50", "p99", "max")),

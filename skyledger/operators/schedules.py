@@ -16,6 +16,7 @@ from skyledger.operators.boxes import with_boxes
 from skyledger.operators.flight_plans import TRIP, departure_delays
 from skyledger.operators.journeys import infer_routes, trips
 from skyledger.operators.live_map import greatest_per_key
+from skyledger.operators.measures import total
 from skyledger.operators.routes import waypoints
 from skyledger.operators.summaries import exact_percentiles
 from skyledger.workspace import stage
@@ -26,10 +27,11 @@ def trip_times(history: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> Da
     whole = trips(history).where((F.col("first.status") == CLIMBING) & (F.col("last.status") == DESCENDING))
     route, took = F.struct("origin", "destination"), micros_between("started_at", "ended_at")
     times = stage(whole.select(route.alias("route"), took.alias("took")), "trip-times")
-    means = times.groupBy("route").agg(F.count("*").alias("trips"), F.avg("took").alias("mean"))
-    statistics = ["mean", *(f"p{percent}" for percent in percents)]
-    return means.join(exact_percentiles(times, "route", "took", percents), "route").select(
-        "route.*", "trips", *((F.col(name) / micros(MINUTE)).alias(f"{name}_minutes") for name in statistics)
+    return exact_percentiles(times, "route", "took", percents, minutes=total(F.col("took") / micros(MINUTE))).select(
+        "route.*",
+        F.col("size").alias("trips"),
+        (F.col("minutes") / F.col("size")).alias("mean_minutes"),
+        *((F.col(f"p{percent}") / micros(MINUTE)).alias(f"p{percent}_minutes") for percent in percents),
     )
 
 

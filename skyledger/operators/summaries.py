@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import floor_div, utc_date
 from skyledger.functions.reports import airline, present
+from skyledger.operators.measures import Measure, over_rows, row_count
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.workspace import stage
 
@@ -72,29 +73,30 @@ def heavy_flight_ids(history: DataFrame, one_in: int = 200) -> DataFrame:
     )
 
 
-def exact_percentiles(rows: DataFrame, group: str, value: str, percents: Sequence[int]) -> DataFrame:
-    """Per ``group``, which must not be null, the nearest-rank percentiles ``p<percent>`` of a whole number.
+def exact_percentiles(
+    rows: DataFrame, group: str, value: str, percents: Sequence[int], **measures: Measure
+) -> DataFrame:
+    """Per non-null ``group``: its ``size``, the measures, and nearest-rank percentiles ``p<n>`` of a whole number.
 
     No group is ever sorted or held in memory. A first pass counts values per bin and finds the bin
     that holds each rank; a second counts the distinct values in those bins alone. Bins widen with
     the square root of the value, which keeps both their number and their width small.
     """
-    binned = rows.select(group, value, F.floor(F.signum(value) * F.sqrt(F.abs(value)) / 16).alias("bin"))
+    binned = rows.withColumn("bin", F.floor(F.signum(value) * F.sqrt(F.abs(value)) / 16))
+    measures, whole_group = {"size": row_count(), **measures}, Window.partitionBy(group)
 
-    def holding_rank(counts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
-        before = F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+    def holding_rank(counts: DataFrame, order: str) -> DataFrame:
+        before = F.sum("count").over(Window.partitionBy(group, "percent").orderBy(order)) - F.col("count")
         return counts.withColumn("rank", F.col("rank") - before).where(F.col("rank").between(1, F.col("count")))
 
     histogram = (
         binned.groupBy(group, "bin")
-        .count()
-        .withColumn("size", F.sum("count").over(Window.partitionBy(group)))
+        .agg(F.count("*").alias("count"), *over_rows(measures))
+        .withColumns({name: measure.aggregate(name).over(whole_group) for name, measure in measures.items()})
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank", floor_div(F.col("size") * F.col("percent") + 99, 100))
     )
-    targets = stage(holding_rank(histogram, [group, "percent"], "bin").drop("count", "size"), "percentile-bins")
-    inside = binned.join(broadcast_if_small(targets), [group, "bin"]).groupBy(group, "percent", "rank", value).count()
-    found = holding_rank(inside, [group, "percent"], value)
-    return found.groupBy(group).agg(
-        *(F.max(F.when(F.col("percent") == percent, F.col(value))).alias(f"p{percent}") for percent in percents)
-    )
+    targets = stage(holding_rank(histogram, "bin").drop("count"), "percentile-bins")
+    inside = binned.join(broadcast_if_small(targets), [group, "bin"]).groupBy(*targets.columns, value).count()
+    found = (F.max(F.when(F.col("percent") == percent, F.col(value))).alias(f"p{percent}") for percent in percents)
+    return holding_rank(inside, value).groupBy(group, *measures).agg(*found)

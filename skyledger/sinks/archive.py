@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.clock import utc_date
+from skyledger.functions.clock import HOUR, utc_date, window_number
 from skyledger.operators.csv_lines import parse_lines
 from skyledger.schemas import FLAG, FLIGHT_EVENTS, REPORT, REPORT_COLUMNS, TEXT, struct
 from skyledger.sinks.folders import BatchFolder
@@ -27,12 +27,14 @@ class DailyArchive:
     def write(self, history: DataFrame, days: Sequence[date] | None = None) -> None:
         """Rewrite the days that ``history`` has rows for, or only ``days`` among them; others are untouched.
 
-        Rebalancing gathers a small day into one file and still spreads a large one over many tasks.
+        Rows are gathered by the hour, so readers of a large day can skip most of its files by their
+        statistics. Rebalancing merges quiet hours and spreads a busy one over many tasks.
         """
         dated = history.withColumn("event_date", utc_date("event_time"))
         if days is not None:
             dated = dated.where(F.col("event_date").isin(*days))
-        writer = dated.hint("rebalance", "event_date").write.partitionBy("event_date")
+        by_hour = dated.withColumn("hour", window_number("event_time", HOUR)).hint("rebalance", "hour").drop("hour")
+        writer = by_hour.write.partitionBy("event_date")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
     def read(self) -> DataFrame:

@@ -19,6 +19,9 @@ from skyledger.workspace import cached
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _POLL_SECONDS = 0.05
 
+# A cached batch is read two or three times and then dropped, which does not repay compressing it.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -59,7 +62,7 @@ class Runner:
         # Spark cannot resize the shuffle behind streaming state, and the checkpoint fixes it for good.
         spark = rows.sparkSession
         partitions = spark.conf.get(SHUFFLE_PARTITIONS, str(task_count(spark)))
-        with overridden(spark, {SHUFFLE_PARTITIONS: partitions, **(settings or {})}):
+        with overridden(spark, {SHUFFLE_PARTITIONS: partitions, **_PLAIN_CACHE, **(settings or {})}):
             query = writer.option("checkpointLocation", f"{self.checkpoint_dir}/{name}").start()
         checkpoint_id.set_result(query.id)
         return query

@@ -95,5 +95,6 @@ def test_exact_percentiles_equal_those_of_a_sort(spark):
     values = np.random.default_rng(3).standard_cauchy(5000) * 1e6
     groups = {"spread": values.astype(int), "equal": np.full(300, 7), "single": np.array([-1])}
     rows = spark.createDataFrame([(name, int(v)) for name, own in groups.items() for v in own], "name string, v long")
-    expected = [(name, *np.percentile(own, (1, 50, 99, 100), method="inverted_cdf")) for name, own in groups.items()]
-    assert rows_of(exact_percentiles(rows, "name", "v", (1, 50, 99, 100))) == sorted(expected)
+    percents = (1, 50, 99, 100)
+    expected = [(name, len(own), *np.percentile(own, percents, method="inverted_cdf")) for name, own in groups.items()]
+    assert rows_of(exact_percentiles(rows, "name", "v", percents)) == sorted(expected)
