@@ -38,7 +38,7 @@ def predict_minutes_to_go(history: DataFrame, airports: DataFrame, train_until:
     trip = ["flight_id", "destination"]
     described = routed.withColumns(features).select(*trip, "event_time", "id", "status", *features)
     finished = F.col("last.status") == DESCENDING
-    in_trips = with_session(described, trip, JOURNEY_GAP, history.count(), last=highest(in_time_order("status")))
+    in_trips = with_session(described, trip, JOURNEY_GAP, last=highest(in_time_order("status")))
     labelled = in_trips.select(
         "id",
         split(finished, "ended_at", train_until),

@@ -25,10 +25,9 @@ def predict_phases(history: DataFrame, train_until: datetime) -> DataFrame:
     """
     phases, status = F.lit(list(PHASES)), F.col("status")
     label = F.when((F.col("source") == ROUTE_FEED) & status.isin(*PHASES), F.array_position(phases, status) - 1)
-    reports = history.where(is_identified() & present("event_time", "altitude_ft")).select(
-        "flight_id", "event_time", "id", "altitude_ft", "speed_kmh", label.alias("label")
-    )
-    order = KeyOrder(reports, ["flight_id"], ["event_time", "id"], total=history.count())
+    usable = is_identified() & present("event_time", "altitude_ft")
+    reports = history.select("flight_id", "event_time", "id", "altitude_ft", "speed_kmh", label.alias("label"))
+    order = KeyOrder(reports, ["flight_id"], ["event_time", "id"], prepare=lambda rows: rows.where(usable))
     track = order.window()
 
     def climb_rate(direction: int) -> Column:

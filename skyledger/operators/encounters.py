@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import SECOND, floor_div, micros
 from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector
 from skyledger.functions.reports import has_fix, is_identified
-from skyledger.operators.skew import hot_keys, salted_join
+from skyledger.operators.skew import hot_in_probe, salted_join
 from skyledger.operators.tracks import flight_tracks
 
 # A cell's side in multiples of the distance sought. Larger cells mean fewer copies to shuffle but more comparisons.
@@ -64,7 +64,7 @@ def close_encounters(
         .agg(F.collect_list(F.struct(*coordinates)).alias("bundle"))
         .select("cell", F.col("flight_id").alias("other_id"), "bundle")
     )
-    crowded = hot_keys(_on_grid(tracks.rows, axes), ["cell"], tracks.total)
+    crowded = None if tracks.probed is None else hot_in_probe(_on_grid(tracks.probed, axes), ["cell"])
     pairs = (
         salted_join(_reaching(_on_grid(fixes, axes), axes), bundles, ["cell"], crowded, spread_by="id")
         .where(F.col("flight_id") != F.col("other_id"))

@@ -61,17 +61,18 @@ def departure_delays(routes: DataFrame, history: DataFrame) -> DataFrame:
         backwards = -(F.unix_micros("planned_at") + micros(offset))
         return F.struct(backwards.alias("backwards"), F.lit(side).alias("side"))
 
-    reports = history.where(present(*TRIP, "event_time")).select(
+    reports = history.select(
         *TRIP, "id", (-F.unix_micros("event_time")).alias("backwards"), F.lit(0).alias("side")
     )
-    boundaries = routes.where(present(*TRIP, "planned_at")).select(
+    boundaries = routes.select(
         *TRIP, F.col("route_id").alias("id"), F.inline(F.array(boundary(LATEST, -1), boundary(EARLIEST, 1)))
     )
     steps, is_report = reports.unionByName(boundaries), F.col("side") == 0
-    walk = KeyOrder(steps, TRIP, ["backwards", "side", "id"], total=history.count() + 2 * routes.count())
+    usable = present(*TRIP, "backwards")
+    walk = KeyOrder(steps, TRIP, ["backwards", "side", "id"], prepare=lambda rows: rows.where(usable))
     report_time = F.when(is_report, -F.col("backwards"))
     per_plan = (
-        walk.with_running(steps, passed=total(is_report.cast("int")), last=lowest(report_time))
+        walk.with_running(walk.rows, passed=total(is_report.cast("int")), last=lowest(report_time))
         .where(~is_report)
         .groupBy(F.col("id").alias("route_id"))
         .agg(F.sum(F.col("side") * F.col("passed")).alias("matched"), F.min("last").alias("earliest"))

@@ -8,7 +8,7 @@ from a summary of each slice. Where the cuts fall never changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,20 +23,22 @@ class KeyOrder:
     """The rows of each of ``keys``, which must not be null, sorted by ``order``.
 
     With ``keep_highest``, only the row with the highest value in that column stays among rows of
-    equal order. ``total`` is an upper bound on the number of rows, if one is at hand.
+    equal order. ``prepare`` turns ``table``, and likewise its probe, into the rows to be ordered; it
+    must treat each row on its own.
     """
 
     def __init__(
         self,
-        rows: DataFrame,
+        table: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
         keep_highest: str | None = None,
-        total: int | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        self.rows, self.total = rows, total
+        probed = probe(table)
+        self.rows, self.probed = prepare(table), None if probed is None else prepare(probed)
         self._keys, self._order, self._keep_highest = list(keys), list(order), keep_highest
-        self._marks = self._find_marks()
+        self._marks = None if probed is None else self._find_marks()
 
     @property
     def is_sliced(self) -> bool:
@@ -139,11 +141,8 @@ class KeyOrder:
         """Per hot key, the sorted ``marks``: probed rows of distinct order."""
         rank = F.col(self._keep_highest) if self._keep_highest else F.lit(0)
         mark = F.struct(self._sort_key().alias("at"), rank.alias("rank"))
-        probed = probe(self.rows.select(*self._keys, mark.alias("mark")), self.total)
-        if probed is None:
-            return None
         distinct = F.filter("marks", lambda mark, index: ~F.get("marks", index + 1)["at"].eqNullSafe(mark["at"]))
-        per_key = probed.groupBy(*self._keys).agg(F.sort_array(F.collect_list("mark")).alias("marks"))
+        per_key = self.probed.groupBy(*self._keys).agg(F.sort_array(F.collect_list(mark)).alias("marks"))
         return pinned(per_key.where(F.size("marks") > PROBES_PER_SLICE).withColumn("marks", distinct))
 
     def _with_place(self, rows: DataFrame) -> DataFrame:

@@ -47,16 +47,20 @@ def most_probes(spark: SparkSession) -> int:
     return PROBES_PER_SLICE * min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
 
 
-def probe(rows: DataFrame, total: int | None = None) -> DataFrame | None:
+def slice_rows(spark: SparkSession, total: int) -> float:
+    """How many of ``total`` rows belong in one slice."""
+    return max(total * PROBES_PER_SLICE / most_probes(spark), setting(spark, MIN_SLICE_ROWS), PROBES_PER_SLICE)
+
+
+def probe(rows: DataFrame) -> DataFrame | None:
     """A sample of bounded size that reveals hot keys; None if ``rows`` fit in one slice anyway.
 
-    It only steers how work is split and never changes a result. ``total`` is an upper bound on the
-    number of rows, for callers that can get one more cheaply than by counting ``rows``.
+    It only steers how work is split and never changes a result. A stored table is best probed
+    before it is filtered: it is then counted from its footers, and filters see only the sample.
     """
-    spark = rows.sparkSession
-    total = rows.count() if total is None else total
-    slice_rows = max(total * PROBES_PER_SLICE / most_probes(spark), setting(spark, MIN_SLICE_ROWS), PROBES_PER_SLICE)
-    return rows.sample(PROBES_PER_SLICE / slice_rows, seed=0) if total > slice_rows else None
+    total = rows.count()
+    size = slice_rows(rows.sparkSession, total)
+    return rows.sample(PROBES_PER_SLICE / size, seed=0) if total > size else None
 
 
 def pinned(findings: DataFrame) -> DataFrame | None:
@@ -65,13 +69,26 @@ def pinned(findings: DataFrame) -> DataFrame | None:
     return F.broadcast(findings.sparkSession.createDataFrame(table, findings.schema)) if table.num_rows else None
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], total: int | None = None) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that need more than one slice, with the number of ``slices``; None if there are none."""
-    probed = probe(rows.select(*keys), total)
-    if probed is None:
-        return None
-    sized = probed.groupBy(*keys).agg(F.ceil(F.count("*") / PROBES_PER_SLICE).alias("slices"))
-    return pinned(sized.where(F.col("slices") > 1))
+    probed = probe(rows.select(*keys))
+    return None if probed is None else hot_in_probe(probed, keys)
+
+
+def hot_in_probe(probed: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """``hot_keys`` from a probe that has already been drawn."""
+    return _larger_than(probed.groupBy(*keys).count(), keys, PROBES_PER_SLICE)
+
+
+def hot_in_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """``hot_keys`` without a probe, from a stored ``count`` of rows per key."""
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return _larger_than(counts, keys, slice_rows(counts.sparkSession, total))
+
+
+def _larger_than(counts: DataFrame, keys: Sequence[str], one_slice: float) -> DataFrame | None:
+    slices = F.ceil(F.col("count") / one_slice).alias("slices")
+    return pinned(counts.where(F.col("count") > one_slice).select(*keys, slices))
 
 
 def salted_join(

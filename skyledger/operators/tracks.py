@@ -30,8 +30,11 @@ _PREVIOUS = ("previous.latitude", "previous.longitude")
 
 def flight_tracks(history: DataFrame, condition: Column, *columns: Column | str) -> KeyOrder:
     """Each flight's reports that meet ``condition`` in time order; of those at one instant, the highest id."""
-    rows = history.where(condition).select("flight_id", "event_time", "id", *columns)
-    return KeyOrder(rows, ["flight_id"], ["event_time"], keep_highest="id", total=history.count())
+
+    def reports(rows: DataFrame) -> DataFrame:
+        return rows.where(condition).select("flight_id", "event_time", "id", *columns)
+
+    return KeyOrder(history, ["flight_id"], ["event_time"], keep_highest="id", prepare=reports)
 
 
 def legs(history: DataFrame) -> DataFrame:
@@ -102,9 +105,8 @@ def resample(history: DataFrame, every: timedelta = MINUTE, max_gap: timedelta =
 
 def frozen_positions(history: DataFrame, min_span: timedelta = MINUTE, moving_kmh: int = 100) -> DataFrame:
     """Runs in which an aircraft kept reporting one position although its speed says it moved."""
-    rows = history.where((F.col("icao24") != "") & present("event_time", "latitude", "longitude"))
-    rows = rows.select("icao24", "event_time", "id", "latitude", "longitude", "speed_kmh")
-    order = KeyOrder(rows, ["icao24"], ["event_time", "id"], total=history.count())
+    placed = (F.col("icao24") != "") & present("event_time", "latitude", "longitude")
+    order = KeyOrder(history, ["icao24"], ["event_time", "id"], prepare=lambda rows: rows.where(placed))
     joins_previous, joins_next = _unchanged("latitude", "longitude")
     runs = order.collapse_runs(
         order.with_neighbours("event_time", "latitude", "longitude").where(joins_previous | joins_next),

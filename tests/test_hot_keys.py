@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import MINUTE
+from skyledger.operators.encounters import close_encounters
 from skyledger.operators.measures import highest, lowest, row_count, total
 from skyledger.operators.ordering import KeyOrder
+from skyledger.operators.sessions import with_session
 from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.operators.summaries import exact_percentiles
 from tests.building import rows_of
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 ROWS = 30_000
 
@@ -91,6 +94,29 @@ def test_a_salted_join_is_a_plain_join_in_even_parts(spark, rows, how):
     assert largest_group(joined.select(F.spark_partition_id().alias("task")), "task") < 0.45 * joined.count()
 
 
+def test_rows_meet_their_session_although_one_block_holds_a_third_of_them(rows):
+    timed = rows.withColumn("event_time", F.timestamp_seconds("time"))
+    opens = F.col("time") - F.lag("time").over(whole_key()) > 60
+    numbered = timed.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(whole_key()))
+    plain = numbered.withColumn("started_at", F.min("event_time").over(Window.partitionBy("key", "session")))
+    joined = with_session(timed, ["key"], MINUTE)
+    assert "salt" in physical_plan(joined)
+    assert_same_rows(joined.select("id", "started_at"), plain.select("id", "started_at"))
+
+
+def test_a_flight_with_dense_fixes_meets_others_through_every_one_of_them(spark):
+    """AI101 reports every millisecond for 100 seconds, and QZ1 once in the middle."""
+    history = spark.range(100_001).selectExpr(
+        "id",
+        "if(id < 100000, 'AI101', 'QZ1') AS flight_id",
+        "timestamp_millis(if(id < 100000, id, 50000)) AS event_time",
+        "20.0 AS latitude",
+        "80.0 AS longitude",
+        "30000 AS altitude_ft",
+    )
+    assert rows_of(close_encounters(history), "flight_a", "flight_b", "close_pairs") == [("AI101", "QZ1", 60_001)]
+
+
 def test_exact_percentiles_equal_those_of_a_sort(spark):
     values = np.random.default_rng(3).standard_cauchy(5000) * 1e6
     groups = {"spread": values.astype(int), "equal": np.full(300, 7), "single": np.array([-1])}

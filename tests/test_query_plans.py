@@ -56,6 +56,7 @@ def test_the_box_reaches_the_scan(spark, small_dir):
     [
         ("busiest_origins", {"event_time", "origin"}),
         ("position_jumps", {"id", "flight_id", "event_time", "latitude", "longitude"}),
+        ("frozen_positions", {"id", "icao24", "event_time", "latitude", "longitude", "speed_kmh"}),
         ("nearest_airport", {"id", "latitude", "longitude"}),
     ],
 )
