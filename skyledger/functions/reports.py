@@ -21,6 +21,9 @@ JOURNEY_GAP = timedelta(minutes=30)
 # No airliner covers the ground faster than this.
 MAX_PLAUSIBLE_KMH = 1500.0
 
+# The least and the greatest value that a civil aircraft can report for each measure.
+PLAUSIBLE_MEASURES = {"altitude_ft": (-1500, 60_000), "speed_kmh": (0, MAX_PLAUSIBLE_KMH), "heading_deg": (0, 360)}
+
 
 class Box(NamedTuple):
     """Latitude and longitude bounds, edges included; ``lon_min`` above ``lon_max`` crosses the date line."""

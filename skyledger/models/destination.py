@@ -66,9 +66,9 @@ def predict_destinations(history: DataFrame, airports: DataFrame, train_until: d
 
 def _fit(train: DataFrame, airports: DataFrame) -> _Model | None:
     """Count the three histograms in one aggregation; their size is fixed by the bands and the airports."""
-    listed = airports.orderBy("code").limit(MAX_CLASSES + 1).toArrow().to_pandas()
-    if len(listed) > MAX_CLASSES:
+    if airports.count() > MAX_CLASSES:
         raise ValueError(f"the destination model tells at most {MAX_CLASSES} airports apart")
+    listed = airports.toArrow().sort_by("code").to_pandas()
     here, there = Point.of(), Point.of(*DESTINATION)
     off_aim = F.abs(turn_deg(F.col("heading_deg"), bearing_deg(here, there)))
     bands = {

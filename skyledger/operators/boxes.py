@@ -44,11 +44,11 @@ def occupancy(history: DataFrame, boxes: DataFrame) -> DataFrame:
 def visits(history: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each unbroken stay of a flight in a box; ``left_at`` is null if the journey ended inside."""
     tracks = flight_tracks(history, is_identified() & has_fix(), "latitude", "longitude")
-    came_from, goes_on = same_journey()
+    _, goes_on = same_journey()
     return tracks.collapse_runs(
         with_boxes(tracks.with_neighbours("event_time", "latitude", "longitude"), boxes),
         ["box_id"],
-        came_from & _box_holds(Point.of("previous.latitude", "previous.longitude")),
+        _was_inside(),
         goes_on & _box_holds(Point.of("next.latitude", "next.longitude")),
         entered_at=lowest("event_time"),
         last_inside_at=highest("event_time"),
@@ -57,6 +57,16 @@ def visits(history: DataFrame, boxes: DataFrame) -> DataFrame:
     ).select("box_id", "flight_id", "entered_at", "last_inside_at", "left_at", "reports")
 
 
+def entries(fixes: DataFrame, boxes: DataFrame) -> DataFrame:
+    """One row per fix and box that it begins a visit to. Each fix comes with its flight's ``previous`` one."""
+    return with_boxes(fixes, boxes).where(~F.coalesce(_was_inside(), F.lit(False)))
+
+
+def _was_inside() -> Column:
+    came_from, _ = same_journey()
+    return came_from & _box_holds(Point.of("previous.latitude", "previous.longitude"))
+
+
 def _box_holds(point: Point) -> Column:
     east_of_min, west_of_max = point.lon >= F.col("lon_min"), point.lon <= F.col("lon_max")
     in_span = F.when(_crosses_date_line(), east_of_min | west_of_max).otherwise(east_of_min & west_of_max)

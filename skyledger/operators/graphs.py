@@ -1,4 +1,4 @@
-"""Connected components, PageRank and shortest paths. Every iteration ends in a written table."""
+"""Connected components, PageRank and shortest paths. Written tables keep their lineage short."""
 
 from __future__ import annotations
 
@@ -7,16 +7,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import broadcast_if_small, hot_keys, is_small, salted_join, task_count
-from skyledger.schemas import DOUBLE, LONG, struct
-from skyledger.session import shipped
+from skyledger.operators.skew import broadcast_if_small, hot_keys, salted_join, task_count
+from skyledger.schemas import LONG, struct
+from skyledger.session import SHUFFLE_PARTITIONS, overridden, shipped
 from skyledger.workspace import stage
 
-_STEPS_PER_WRITE = 4
+_PATH_STEPS_PER_WRITE = 4
+_RANK_STEPS_PER_WRITE = 10
+_LINKS_PER_TASK = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,18 +43,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The ``score`` of each ``node`` under the weighted links ``source``, ``target``, ``weight``.
 
     Scores are the normalised solution of mass = 1 + damping * inflow; spreading the mass of nodes
-    without links evenly would only scale that solution. A graph small enough to broadcast is
-    solved in memory, a larger one by joins. ``links`` is read several times and should be stored.
+    without links evenly would only scale that solution. ``links`` is read several times and should
+    be stored.
     """
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    passed_on = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = links.join(outflow, "source").select("source", "target", passed_on)
-    solve = _mass_in_memory if is_small(nodes) and is_small(links) else _mass_by_joins
-    mass = solve(nodes, shares, math.ceil(math.log(tolerance, damping)))
+    shares = links.join(outflow, "source").select("source", "target", damping * F.col("weight") / F.col("outflow"))
+    linked = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    stays = linked.select("node", "node", F.lit(0.0))
+    steps = stage(shares.union(stays).toDF("source", "target", "share"), "link-shares")
+    # The steps are many and alike, so they are planned once, for the size of the graph.
+    partitions = min(steps.count() // _LINKS_PER_TASK + 1, task_count(links.sparkSession))
+    fixed_plan = {SHUFFLE_PARTITIONS: str(partitions), "spark.sql.adaptive.enabled": "false"}
+    hubs, steps = hot_keys(steps, ["source"]), broadcast_if_small(steps)
+
+    mass, error = linked.withColumn("mass", F.lit(1.0)), math.inf
+    while error > tolerance:
+        series = mass.select("node", F.array("mass").alias("masses"))
+        for _ in range(_RANK_STEPS_PER_WRITE):
+            series = _pass_on(series, steps, hubs)
+        with overridden(links.sparkSession, fixed_plan):
+            mass, error = _extrapolated(stage(series, "masses"))
+    mass = nodes.join(mass, "node", "left").select("node", F.coalesce("mass", F.lit(1.0)).alias("mass"))
     return mass.select("node", (F.col("mass") / mass.agg(F.sum("mass")).scalar()).alias("score"))
 
 
@@ -70,7 +84,7 @@ def shortest_paths(legs: DataFrame) -> DataFrame:
     steps = broadcast_if_small(steps)
     while True:
         paths = paths.repartition(task_count(legs.sparkSession), "origin")
-        for _ in range(_STEPS_PER_WRITE):
+        for _ in range(_PATH_STEPS_PER_WRITE):
             paths = (
                 paths.withColumnRenamed("destination", "via")
                 .join(steps, "via")
@@ -111,22 +125,33 @@ def _lowest_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": nodes[by_rank], "target": nodes[by_rank[root]], "rank": ranks[by_rank[root]]})
 
 
-def _mass_in_memory(nodes: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
-    table, links = nodes.toArrow().to_pandas(), shares.toArrow().to_pandas()
-    source, target = (pd.Index(table["node"]).get_indexer(links[end]) for end in ("source", "target"))
-    mass = np.ones(len(table))
-    for _ in range(steps):
-        mass = 1.0 + np.bincount(target, mass[source] * links["share"].to_numpy(), len(table))
-    schema = struct(node=nodes.schema["node"].dataType, mass=DOUBLE)
-    return nodes.sparkSession.createDataFrame(pa.Table.from_pandas(table.assign(mass=mass)), schema)
-
-
-def _mass_by_joins(nodes: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
-    shares = stage(shares, "link-shares")
-    hubs = hot_keys(shares, ["source"])
-    mass = own = nodes.select("node", F.lit(1.0).alias("mass"))
-    for _ in range(steps):
-        sent = salted_join(shares, mass.withColumnRenamed("node", "source"), ["source"], hubs, spread_by="target")
-        inflow = sent.select(F.col("target").alias("node"), (F.col("mass") * F.col("share")).alias("mass"))
-        mass = stage(own.unionByName(inflow).groupBy("node").agg(F.sum("mass").alias("mass")), "mass")
-    return mass
+def _pass_on(series: DataFrame, steps: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """Append one step of PageRank to each node's ``masses``, which travel along its step to itself."""
+    sent = salted_join(steps, series.withColumnRenamed("node", "source"), ["source"], hubs, spread_by="target")
+    so_far, following = "max(if(source = target, masses, NULL))", "1 + sum(element_at(masses, -1) * share)"
+    return sent.groupBy(F.col("target").alias("node")).agg(F.expr(f"array_append({so_far}, {following}) AS masses"))
+
+
+def _extrapolated(series: DataFrame) -> tuple[DataFrame, float]:
+    """The ``mass`` that the steps are heading for, and the share of it that another step would still move.
+
+    Reduced-rank extrapolation blends the steps so that their changes cancel as far as possible. Should
+    the blend be no better than the last step, that is taken, so the iteration always converges.
+    """
+    size = _RANK_STEPS_PER_WRITE
+    earlier, later = F.slice("masses", 1, size), F.slice("masses", 2, size)
+    series = series.select("node", later.alias("masses"), F.zip_with(later, earlier, lambda a, b: a - b).alias("moves"))
+    products = F.flatten(F.transform("moves", lambda a: F.transform("moves", lambda b: a * b)))
+    gram = np.zeros((size, size))
+    for cell, value in series.select(F.posexplode(products)).groupBy("pos").sum("col").collect():
+        gram.flat[cell] = value
+    scale = np.sqrt(gram.diagonal()) + 1e-30
+    blend = np.linalg.solve(gram / np.outer(scale, scale) + 1e-14 * np.eye(size), 1 / scale) / scale
+
+    def weighted(column: str, weights: np.ndarray) -> Column:
+        return F.expr(" + ".join(f"{column}[{step}] * {weight:.17e}D" for step, weight in enumerate(weights)))
+
+    options = [np.eye(size)[-1], blend / blend.sum()]
+    moved = (F.sum(F.abs(weighted("moves", weights))) / F.sum(F.element_at("masses", -1)) for weights in options)
+    errors = [error or 0.0 for error in series.agg(*moved).first()]
+    return series.select("node", weighted("masses", options[np.argmin(errors)]).alias("mass")), min(errors)

@@ -10,11 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.clock import HOUR, MINUTE, SECOND, micros, micros_between, window_start
+from skyledger.functions.clock import HOUR, MINUTE, SECOND, micros, micros_between, utc_date, window_start
 from skyledger.functions.json_text import with_json_object
-from skyledger.functions.reports import non_empty, present
+from skyledger.functions.reports import (
+    PHASES,
+    PLAUSIBLE_MEASURES,
+    WATCHED_REGION,
+    Box,
+    has_position,
+    is_identified,
+    non_empty,
+    present,
+)
 from skyledger.operators.measures import highest, lowest, over_parts, over_rows, row_count, total
 from skyledger.operators.ordering import KeyOrder
+from skyledger.operators.routes import with_airports
 from skyledger.operators.summaries import exact_percentiles
 from skyledger.operators.wire import decode_reports
 from skyledger.schemas import REPORT_COLUMNS, TEXT, WIRE_REPORT
@@ -116,6 +126,36 @@ def ingest_delay(history: DataFrame, late_after: timedelta = MINUTE) -> DataFram
     )
 
 
+def history_faults(history: DataFrame, airports: DataFrame, region: Box = WATCHED_REGION) -> DataFrame:
+    """Per day of ingestion, source and kind of fault, the stored reports that have it and their share.
+
+    A report can have several faults. Coordinates count as swapped if only that puts them in ``region``.
+    """
+    latitude, longitude, flight_id = F.col("latitude"), F.col("longitude"), F.col("flight_id")
+    mirrored = Box(region.lon_min, region.lat_min, region.lon_max, region.lat_max)
+    unlisted = (present(end) & ~present(f"{end}_lat") for end in ("origin", "destination"))
+    faults = {
+        "no_time": ~present("event_time"),
+        "timed_after_storage": F.col("event_time") > F.col("ingested_at"),
+        "no_flight_id": ~is_identified(),
+        "padded_flight_id": flight_id != F.trim(flight_id),
+        "no_position": ~present("latitude", "longitude"),
+        "off_the_globe": ~has_position(),
+        "zero_position": (latitude == 0) & (longitude == 0),
+        "swapped_position": mirrored.holds_position() & ~region.holds_position(),
+        **{f"absurd_{name}": ~F.col(name).between(*limits) for name, limits in PLAUSIBLE_MEASURES.items()},
+        "unknown_status": ~F.col("status").isin(*PHASES),
+        "unlisted_airport": reduce(operator.or_, unlisted),
+    }
+    return (
+        with_airports(history, airports, "origin", "destination")
+        .groupBy(utc_date("ingested_at").alias("ingested_date"), "source")
+        .agg(F.count("*").alias("stored"), *(F.count_if(found).alias(name) for name, found in faults.items()))
+        .unpivot(["ingested_date", "source", "stored"], list(faults), "fault", "reports")
+        .select("ingested_date", "source", "fault", "reports", (F.col("reports") / F.col("stored")).alias("share"))
+    )
+
+
 def shared_flight_ids(history: DataFrame) -> DataFrame:
     """The flight ids that within one minute came with several addresses or several routes."""
     minutes = (

@@ -31,15 +31,13 @@ def task_count(spark: SparkSession) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
-def is_small(rows: DataFrame, entries: Column | None = None) -> bool:
-    """Whether a narrow table is small enough to broadcast; ``entries`` weighs rows that hold arrays."""
-    size = rows.count() if entries is None else rows.agg(F.sum(entries)).first()[0] or 0
-    return size <= setting(rows.sparkSession, MAX_BROADCAST_ROWS)
-
-
 def broadcast_if_small(rows: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Count a lookup table; mark it for broadcast if it is small and for a shuffled join if not."""
-    return F.broadcast(rows) if is_small(rows, entries) else rows.hint("merge")
+    """Count a narrow lookup table; mark it for broadcast if it is small and for a shuffled join if not.
+
+    ``entries`` weighs rows that hold arrays.
+    """
+    size = rows.count() if entries is None else rows.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(rows) if size <= setting(rows.sparkSession, MAX_BROADCAST_ROWS) else rows.hint("merge")
 
 
 def most_probes(spark: SparkSession) -> int:

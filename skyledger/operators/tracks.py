@@ -19,11 +19,12 @@ from skyledger.functions.clock import (
     window_number,
     window_time,
 )
+from skyledger.functions.evaluation import evaluated_once
 from skyledger.functions.geo import Point, central_angle, distance_km, turn_deg
 from skyledger.functions.reports import JOURNEY_GAP, MAX_PLAUSIBLE_KMH, PHASES, airline, has_fix, is_identified, present
 from skyledger.operators.measures import highest, lowest, row_count, total
 from skyledger.operators.ordering import KeyOrder
-from skyledger.operators.routes import with_arc_position
+from skyledger.operators.routes import DESTINATION, with_airports, with_arc_position
 
 _PREVIOUS = ("previous.latitude", "previous.longitude")
 
@@ -73,6 +74,31 @@ def distance_flown(history: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> Da
     )
 
 
+def route_efficiency(history: DataFrame, airports: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFrame:
+    """Per route, the distance flown beside the distance by which it brought the flights closer to their destination.
+
+    Both are added up leg by leg, so partly covered trips count for the part that was seen and jumps
+    do not count at all. ``extra_share`` is the detour per kilometre gained, once at least one has been.
+    """
+    route = ["origin", "destination"]
+    tracks = flight_tracks(history, is_identified() & has_fix() & present(*route), "latitude", "longitude", *route)
+    pairs = tracks.with_neighbours("event_time", "latitude", "longitude", *route).where(_unchanged(*route)[0])
+    before, here, goal = Point.of(*_PREVIOUS), Point.of(), Point.of(*DESTINATION)
+    flown, gained = F.col("flown_km"), F.col("gained_km")
+    return (
+        with_airports(pairs, airports, "destination", how="inner")
+        .withColumn("flown_km", evaluated_once(distance_km(before, here)))
+        .where(flown <= max_kmh * elapsed("previous.event_time", "event_time", HOUR))
+        .groupBy(*route)
+        .agg(
+            F.count("*").alias("legs"),
+            F.sum(flown).alias("flown_km"),
+            F.sum(distance_km(before, goal) - distance_km(here, goal)).alias("gained_km"),
+        )
+        .withColumn("extra_share", F.when(gained >= 1, flown / gained - 1))
+    )
+
+
 def resample(history: DataFrame, every: timedelta = MINUTE, max_gap: timedelta = 10 * MINUTE) -> DataFrame:
     """Tracks on a regular clock. Each fix yields the ticks after the previous fix up to its own time."""
     tracks = flight_tracks(history, is_identified() & has_fix(), "latitude", "longitude", "altitude_ft")

@@ -77,16 +77,36 @@ def stream_status_changes(spark: SparkSession, data_dir: str, work_dir: str | No
     return _run(per_flight.status_changes, work_dir, stream_table(spark, data_dir, "report_messages", in_order=True))
 
 
-STREAM_STATUS_CHANGES_SQL = f"""
-    SELECT message_id, flight_id, event_time,
-           lag(status) OVER (PARTITION BY flight_id ORDER BY published_at, message_id) AS previous_status, status
-    FROM (
-        SELECT * FROM {_TIMED} WHERE {sql.IN_PHASE}
+def _fresh(condition: str) -> str:
+    return f"""(
+        SELECT * FROM {_TIMED} WHERE {condition}
         QUALIFY coalesce(event_time > max(event_time) OVER (
             PARTITION BY flight_id ORDER BY published_at, message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ), true)
-    )
-    QUALIFY previous_status IS DISTINCT FROM status
+    )"""
+
+
+STREAM_STATUS_CHANGES_SQL = f"""
+    SELECT message_id, flight_id, event_time,
+           lag(status) OVER (PARTITION BY flight_id ORDER BY published_at, message_id) AS previous_status, status
+    FROM {_fresh(sql.IN_PHASE)} QUALIFY previous_status IS DISTINCT FROM status
+"""
+
+
+def stream_box_entries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """An alert whenever a flight enters a watched box, or turns up in one after half an hour of silence."""
+    messages = stream_table(spark, data_dir, "report_messages", in_order=True)
+    return _run(per_flight.box_entries, work_dir, messages, read_table(spark, data_dir, "watch_boxes"))
+
+
+STREAM_BOX_ENTRIES_SQL = f"""
+    WITH fixes AS (
+        SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY event_time) AS place
+        FROM {_fresh(f"{sql.IDENTIFIED} AND {sql.HAS_POSITION}")}
+    ), inside AS (SELECT * FROM fixes JOIN watch_boxes ON {sql.BOX_HOLDS})
+    SELECT b.message_id, b.box_id, b.flight_id, b.event_time, b.latitude, b.longitude
+    FROM inside b ANTI JOIN inside a ON a.box_id = b.box_id AND a.flight_id = b.flight_id AND a.place + 1 = b.place
+     AND {sql.seconds("a.event_time", "b.event_time")} <= 1800
 """
 
 

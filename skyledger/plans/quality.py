@@ -11,7 +11,7 @@ from skyledger.operators.limits import offending_values, refused, with_refusal
 from skyledger.operators.wire import decode_reports
 from skyledger.plans import sql_parts as sql
 from skyledger.schemas import FLIGHT_EVENTS, WIRE_REPORT
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_table, read_tables
 from skyledger.workspace import stage
 
 
@@ -118,6 +118,31 @@ FEED_POLL_HEALTH_SQL = f"""
 """
 
 
+def history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and feed, how many stored reports lack values or hold impossible ones, by kind of fault."""
+    return quality.history_faults(*read_tables(spark, data_dir, "flight_history", "airports"))
+
+
+HISTORY_FAULTS_SQL = f"""
+    SELECT ingested_date, source, fault, count(*) FILTER (found) AS reports, reports / count(*) AS share
+    FROM (
+        SELECT CAST(make_timestamp(epoch_us(ingested_at)) AS DATE) AS ingested_date, source,
+               event_time IS NULL AS no_time, event_time > ingested_at AS timed_after_storage,
+               ({sql.IDENTIFIED}) IS NOT TRUE AS no_flight_id, regexp_matches(flight_id, '^ | $') AS padded_flight_id,
+               latitude IS NULL OR longitude IS NULL AS no_position, NOT ({sql.HAS_POSITION}) AS off_the_globe,
+               latitude = 0 AND longitude = 0 AS zero_position,
+               latitude BETWEEN 68 AND 98 AND longitude BETWEEN 6 AND 37 AS swapped_position,
+               altitude_ft NOT BETWEEN -1500 AND 60000 AS absurd_altitude_ft,
+               speed_kmh NOT BETWEEN 0 AND 1500 AS absurd_speed_kmh,
+               heading_deg NOT BETWEEN 0 AND 360 AS absurd_heading_deg, NOT ({sql.IN_PHASE}) AS unknown_status,
+               origin NOT IN (SELECT code FROM airports) OR destination NOT IN (SELECT code FROM airports)
+                   AS unlisted_airport
+        FROM flight_history
+    ) UNPIVOT INCLUDE NULLS (found FOR fault IN (COLUMNS(* EXCLUDE (ingested_date, source))))
+    GROUP BY ingested_date, source, fault
+"""
+
+
 def shared_flight_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight ids that several aircraft use at once, which the live map shows as one flight."""
     return quality.shared_flight_ids(read_table(spark, data_dir, "flight_history"))

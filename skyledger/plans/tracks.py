@@ -118,6 +118,25 @@ PHASE_SEGMENTS_SQL = f"""
 """
 
 
+def route_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much farther than necessary the flights on each route flew, through detours and holding."""
+    return tracks.route_efficiency(*read_tables(spark, data_dir, "flight_history", "airports"))
+
+
+_ROUTED_FIXES = sql.one_per_instant(f"{sql.IDENTIFIED} AND {sql.HAS_POSITION} AND origin || destination IS NOT NULL")
+
+ROUTE_EFFICIENCY_SQL = f"""
+    SELECT b.origin, b.destination, count(*) AS legs, sum({sql.km("a", "b")}) AS flown_km,
+           sum({sql.km("a", "goal")} - {sql.km("b", "goal")}) AS gained_km,
+           CASE WHEN gained_km >= 1 THEN flown_km / gained_km - 1 END AS extra_share
+    FROM (SELECT lag(b) OVER (PARTITION BY flight_id ORDER BY event_time) AS a, b FROM {_ROUTED_FIXES} b)
+    JOIN airports goal ON code = b.destination
+    WHERE a.origin = b.origin AND a.destination = b.destination
+      AND {sql.seconds("a.event_time", "b.event_time")} BETWEEN {sql.km("a", "b")} / 1500 * 3600 AND 1800
+    GROUP BY b.origin, b.destination
+"""
+
+
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Irregular tracks put on a one-minute clock by interpolating along great circles."""
     return tracks.resample(read_table(spark, data_dir, "flight_history"))

@@ -9,20 +9,24 @@ Each takes a stream of messages, keeps its tables under ``folder`` and returns a
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import MINUTE, micros
-from skyledger.functions.reports import PHASES, is_identified, present
+from skyledger.functions.reports import PHASES, has_position, is_identified, present
+from skyledger.operators.boxes import entries
 from skyledger.operators.flight_plans import EARLIEST, LATEST, TRIP, match_plans
 from skyledger.operators.live_map import MAP_COLUMNS, greatest_per_key
 from skyledger.operators.measures import highest
 from skyledger.operators.ordering import KeyOrder
 from skyledger.operators.sessions import sessions
 from skyledger.operators.wire import decode_reports
-from skyledger.schemas import FLAG, LONG, REPORT, TEXT, TIME, struct
+from skyledger.schemas import DOUBLE, FLAG, LONG, REPORT, TEXT, TIME, struct
 from skyledger.sinks.folders import BatchFolder
 from skyledger.sinks.versioned import MergedTable, SnapshotTable
 from skyledger.streaming.runner import LiveTable, Runner
@@ -61,40 +65,26 @@ def current_positions(
 
 
 def status_changes(messages: DataFrame, folder: str, runner: Runner, buckets: int = BUCKETS) -> LiveTable:
-    """Append an event whenever a flight enters another phase. Batches must come in publication order.
+    """Append an event whenever a flight enters another phase. Batches must come in publication order."""
+
+    def changes(fresh: DataFrame) -> DataFrame:
+        previous = F.col("previous.status")
+        return fresh.where(~F.col("status").eqNullSafe(previous)).withColumn("previous_status", previous)
 
-    Only fresh messages count: those timed later than every message of their flight before them.
-    """
-    spark = messages.sparkSession
     event = struct(message_id=LONG, flight_id=TEXT, event_time=TIME, previous_status=TEXT, status=TEXT)
-    changes = BatchFolder(spark, f"{folder}/status_changes", event)
-    memory = struct(flight_id=TEXT, event_time=TIME, status=TEXT, published_at=TIME, message_id=LONG)
-    phases = MergedTable(spark, f"{folder}/flight_phases", memory, _bucket(buckets))
-    # Of messages with one event time, the first to be published is the fresh one.
-    earliness = (F.bitwise_not(F.unix_micros("published_at")), F.bitwise_not("message_id"))
-    freshest = highest(F.struct("event_time", *earliness, "status"))
+    reports = decode_reports(messages, ["flight_id", "status"]).where(F.col("status").isin(*PHASES))
+    return _follow_flights("status_changes", reports, ["status"], changes, event, folder, runner, buckets)
 
-    def newest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return greatest_per_key(stored.unionByName(fresh.select(*memory.names)), ["flight_id"], ["event_time"])
 
-    def detect(batch: DataFrame, label: str) -> None:
-        if phases.has_applied(label):
-            return
-        known = phases.read_parts_of(batch).withColumn("is_new", F.lit(False))
-        rows = known.unionByName(batch.withColumn("is_new", F.lit(True)))
-        order = KeyOrder(rows, ["flight_id"], ["is_new", "published_at", "message_id"])
-        fresh = (
-            order.with_running(rows, inclusive=False, freshest=freshest)
-            .where(F.col("is_new") & (~present("freshest") | (F.col("event_time") > F.col("freshest.event_time"))))
-            .select(*memory.names, F.col("freshest.status").alias("previous_status"))
-        )
-        with cached(fresh):
-            changes.append(fresh.where(~F.col("status").eqNullSafe(F.col("previous_status"))), label)
-            phases.merge(fresh, newest, label)
-
-    reports = decode_reports(messages, ["flight_id", "status"]).select(*memory.names)
-    in_phase = reports.where(present("flight_id", "event_time") & F.col("status").isin(*PHASES))
-    return LiveTable(changes.read, runner.for_each_batch("status_changes", in_phase, detect, cache=True))
+def box_entries(
+    messages: DataFrame, boxes: DataFrame, folder: str, runner: Runner, buckets: int = BUCKETS
+) -> LiveTable:
+    """Append an event whenever a flight enters a watched box. Batches must come in publication order."""
+    position = {"latitude": DOUBLE, "longitude": DOUBLE}
+    event = struct(message_id=LONG, box_id=LONG, flight_id=TEXT, event_time=TIME, **position)
+    fixes = decode_reports(messages, ["flight_id", *position]).where(is_identified() & has_position())
+    entered = partial(entries, boxes=boxes)
+    return _follow_flights("box_entries", fixes, list(position), entered, event, folder, runner, buckets)
 
 
 def signal_lost(
@@ -163,6 +153,46 @@ def plan_matches(messages: DataFrame, routes: DataFrame, folder: str, runner: Ru
     return LiveTable(read, runner.for_each_batch("plan_matches", both, match, cache=True))
 
 
+def _follow_flights(
+    name: str,
+    reports: DataFrame,
+    state: Sequence[str],
+    events: Callable[[DataFrame], DataFrame],
+    event: StructType,
+    folder: str,
+    runner: Runner,
+    buckets: int,
+) -> LiveTable:
+    """Append the ``events`` of each batch's fresh reports, which come with the ``state`` of the ``previous`` one.
+
+    A report is fresh if it is timed later than every report of its flight before it in the stream.
+    """
+    timed = reports.where(present("flight_id", "event_time"))
+    timed = timed.select("flight_id", "event_time", "published_at", "message_id", *state)
+    output = BatchFolder(reports.sparkSession, f"{folder}/{name}", event)
+    memory = MergedTable(reports.sparkSession, f"{folder}/{name}_memory", timed.schema, _bucket(buckets))
+    # Of reports with one event time, the first to be published is the fresh one.
+    earliness = (F.bitwise_not(F.unix_micros("published_at")), F.bitwise_not("message_id"))
+    freshest = highest(F.struct("event_time", *earliness, *state))
+    is_fresh = ~present("previous") | (F.col("event_time") > F.col("previous.event_time"))
+
+    def newest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return greatest_per_key(stored.unionByName(fresh.drop("previous")), ["flight_id"], ["event_time"])
+
+    def detect(batch: DataFrame, label: str) -> None:
+        if memory.has_applied(label):
+            return
+        known = memory.read_parts_of(batch).withColumn("is_new", F.lit(False))
+        rows = known.unionByName(batch.withColumn("is_new", F.lit(True)))
+        order = KeyOrder(rows, ["flight_id"], ["is_new", "published_at", "message_id"])
+        compared = order.with_running(rows, inclusive=False, previous=freshest)
+        with cached(compared.where(F.col("is_new") & is_fresh).drop("is_new")) as fresh:
+            output.append(events(fresh), label)
+            memory.merge(fresh, newest, label)
+
+    return LiveTable(output.read, runner.for_each_batch(name, timed, detect, cache=True))
+
+
 def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("flight_id"), F.lit(buckets))
 

@@ -56,6 +56,15 @@ def test_page_rank_of_a_graph_too_large_to_broadcast(spark, at_scale):
     assert [score for _, score in scores] == pytest.approx(exact_page_rank(weights, 0.2), abs=1e-7)
 
 
+def test_page_rank_settles_on_closed_loops_of_several_lengths(spark):
+    pairs = [(0, 1), (1, 2), (2, 1), (0, 3), (3, 4), (4, 5), (5, 6), (6, 3), (0, 7), (7, 7)]
+    weights = np.zeros((8, 8))
+    weights[tuple(zip(*pairs))] = 1
+    links = spark.createDataFrame([(*pair, 1) for pair in pairs], "source long, target long, weight long")
+    scores = rows_of(page_rank(spark.range(8).toDF("node"), links))
+    assert [score for _, score in scores] == pytest.approx(exact_page_rank(weights, 0.85), abs=1e-10)
+
+
 def test_airport_rank(spark, any_dir):
     airports, routed = listed_routes(any_dir)
     timed = (route for route in routed if route[2]["flight_id"] is not None and route[2]["event_time"])

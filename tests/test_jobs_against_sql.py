@@ -25,6 +25,8 @@ ADAPTIVE = [
     "position_jumps",
     "resample_tracks",
     "route_deviation",
+    "route_efficiency",
+    "stream_box_entries",
     "stream_inbound_traffic",
     "stream_plan_match",
     "stream_status_changes",

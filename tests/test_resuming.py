@@ -20,6 +20,7 @@ STREAMING = [
     "stream_aggregate_tables",
     "stream_both_sinks",
     "stream_bounded_counts",
+    "stream_box_entries",
     "stream_dedup_messages",
     "stream_flight_sessions",
     "stream_inbound_traffic",
