@@ -73,7 +73,7 @@ def test_destinations_are_recognised_from_earlier_days_alone(spark, medium_dir):
     assert len(tested) >= 1000
     assert (tested["predicted_destination"] == tested["destination"]).mean() >= 0.6
     history, airports = read_tables(spark, medium_dir, "flight_history", "airports")
-    misled = predict_destinations(rewritten_later(history, "destination", "DEL"), airports, TRAIN_UNTIL)
+    misled = predict_destinations(rewritten_later(history, "destination", airports.first().code), airports, TRAIN_UNTIL)
     assert rows_of(misled, "id", "predicted_destination") == rows_of(predicted, "id", "predicted_destination")
 
 
@@ -84,7 +84,7 @@ def test_the_forecast_beats_the_flat_mean_without_seeing_its_day(spark, medium_d
     assert len(rows) == 24 * stored(medium_dir, "airports").num_rows and (rows["forecast"] >= 0).all()
     assert error <= 0.8 * flat_error
     history, airports = read_tables(spark, medium_dir, "flight_history", "airports")
-    misled = forecast_traffic(rewritten_later(history, "origin", "DEL"), airports, FORECAST_DAY)
+    misled = forecast_traffic(rewritten_later(history, "origin", airports.first().code), airports, FORECAST_DAY)
     assert rows_of(misled.drop("departures")) == rows_of(forecast.drop("departures"))
 
 
