@@ -19,6 +19,7 @@ _DEFAULTS = {MAX_BROADCAST_ROWS: 500_000, MIN_SLICE_ROWS: 8192}
 PROBES_PER_SLICE = 64
 _SLICES_PER_TASK = 8
 _MAX_SLICES = 16_384
+_STREAM_SLICES = 16
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -31,13 +32,37 @@ def task_count(spark: SparkSession) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
+def is_small(rows: DataFrame, entries: Column | None = None) -> bool:
+    """Count a narrow lookup table to see whether it may be broadcast. ``entries`` weighs rows that hold arrays."""
+    size = rows.count() if entries is None else rows.agg(F.sum(entries)).first()[0] or 0
+    return size <= setting(rows.sparkSession, MAX_BROADCAST_ROWS)
+
+
 def broadcast_if_small(rows: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Count a narrow lookup table; mark it for broadcast if it is small and for a shuffled join if not.
+    """Mark a lookup table for broadcast if it is small and for a shuffled join if not.
 
-    ``entries`` weighs rows that hold arrays.
+    The shuffled join is not salted: where the other side may have hot keys, use ``lookup_join``.
     """
-    size = rows.count() if entries is None else rows.agg(F.sum(entries)).first()[0] or 0
-    return F.broadcast(rows) if size <= setting(rows.sparkSession, MAX_BROADCAST_ROWS) else rows.hint("merge")
+    return F.broadcast(rows) if is_small(rows, entries) else rows.hint("merge")
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | Column,
+    how: str = "inner",
+    entries: Column | None = None,
+) -> DataFrame:
+    """An inner or left equi-join that broadcasts ``lookup`` if it is small, and salts the hot keys of ``rows`` if not.
+
+    A stream cannot be probed, so there every key is dealt out to a fixed number of tasks.
+    """
+    if is_small(lookup, entries):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    if rows.isStreaming:
+        return _join_in_slices(rows, lookup.hint("merge"), keys, F.lit(_STREAM_SLICES), spread_by, how)
+    return salted_join(rows, lookup.hint("merge"), keys, hot_keys(rows, keys), spread_by, how)
 
 
 def most_probes(spark: SparkSession) -> int:
@@ -90,7 +115,12 @@ def _larger_than(counts: DataFrame, keys: Sequence[str], one_slice: float) -> Da
 
 
 def salted_join(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame | None, spread_by: str, how: str = "inner"
+    skewed: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    spread_by: str | Column,
+    how: str = "inner",
 ) -> DataFrame:
     """An inner or left equi-join that deals each of the ``hot`` keys of ``skewed`` out to several tasks.
 
@@ -98,7 +128,14 @@ def salted_join(
     """
     if hot is None:
         return skewed.join(other, list(keys), how)
-    slices, hot_on = F.coalesce("slices", F.lit(1)), [name for name in keys if name in hot.columns]
-    dealt = skewed.join(hot, hot_on, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), slices))
-    copied = other.join(hot, hot_on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    hot_on = [name for name in keys if name in hot.columns]
+    skewed, other = skewed.join(hot, hot_on, "left"), other.join(hot, hot_on, "left")
+    return _join_in_slices(skewed, other, keys, F.coalesce("slices", F.lit(1)), spread_by, how)
+
+
+def _join_in_slices(
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], slices: Column, spread_by: str | Column, how: str
+) -> DataFrame:
+    dealt = skewed.withColumn("salt", F.pmod(F.xxhash64(spread_by), slices))
+    copied = other.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.drop("slices").join(copied.drop("slices"), [*keys, "salt"], how).drop("salt")
