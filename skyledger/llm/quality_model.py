@@ -181,4 +181,4 @@ def _fit_network(features: np.ndarray, good: np.ndarray) -> Network:
         ]
 
     minimise([hidden, hidden_bias, output, output_bias], gradients, _STEPS, _LEARNING_RATE)
-    return Network(hidden / scale, hidden_bias - centre @ hidden / scale, output, output_bias)
+    return Network(hidden / scale[:, None], hidden_bias - (centre / scale) @ hidden, output, output_bias)
