@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.columns import text_results, with_text_results
-from skyledger.llm.training import fit_temperature, gathered, labelled_sample, softmax
+from skyledger.llm.training import fit_temperature, labelled_sample, softmax
 
 UNDETERMINED = "und"
 
@@ -23,8 +23,8 @@ _PIECE_BYTES = 2**16
 _ANSWER = "lang_pred string, score double, rejected boolean"
 _LETTERS_ONLY = bytes(value if value > 127 or chr(value).isalpha() else ord(" ") for value in range(256))
 
-# The buckets of a text's subwords, and the share of the text that each makes up.
-Bag = tuple[np.ndarray, np.ndarray]
+# The buckets of a text's subwords, and the share of the text that each makes up. Training holds all bags at once.
+_BAG = np.dtype([("bucket", "<u2"), ("share", "<f2")])
 
 
 @dataclass(frozen=True)
@@ -67,10 +67,8 @@ def fit_language_model(docs: DataFrame, max_rows: int = 6000, false_rejections:
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = labelled_sample(docs, labels, max_rows, balanced=True)
-    examples = gathered(with_text_results(sample, _bags, "buckets array<int>, shares array<float>"))
-    rows = zip(examples["label"].to_pylist(), examples["buckets"], examples["shares"])
-    rows = [(label, (buckets.values.to_numpy(), shares.values.to_numpy())) for label, buckets, shares in rows]
-    rows = [(label, bag) for label, bag in rows if len(bag[0])]
+    examples = with_text_results(sample, _bags, "bag binary").select("draw", "label", "bag").collect()
+    rows = [(label, np.frombuffer(bag, _BAG)) for _, label, bag in sorted(examples) if bag]
     if not rows:
         return LanguageModel((), np.zeros((0, 0), np.float32), 1.0)
     names, bags = zip(*rows)
@@ -79,7 +77,8 @@ def fit_language_model(docs: DataFrame, max_rows: int = 6000, false_rejections:
     every = slice(_CALIBRATE_ON_EVERY - 1, None, _CALIBRATE_ON_EVERY)
     unseen = np.concatenate([np.flatnonzero(classes == number)[every] for number in range(len(languages))])
     logits = _descend(bags, classes, np.setdiff1d(np.arange(len(bags)), unseen))
-    trial = np.array([bags[row][1] @ logits[bags[row][0]] for row in unseen], float).reshape(-1, len(languages))
+    trial = [bags[row]["share"] @ logits[bags[row]["bucket"]] for row in unseen]
+    trial = np.array(trial, float).reshape(-1, len(languages))
     temperature = fit_temperature(trial, classes[unseen])
     right = softmax(trial / temperature).max(axis=1)[trial.argmax(axis=1) == classes[unseen]]
     tolerated = np.quantile(right, false_rejections, method="lower") if len(right) else 1.0
@@ -118,17 +117,17 @@ def _subwords(text: str) -> Iterator[np.ndarray]:
         yield (runs * np.uint32(0x9E3779B1)) >> (32 - _BUCKET_BITS)
 
 
-def _bags(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    buckets, shares = [], []
+def _bags(texts: pa.Array) -> list[list[bytes]]:
+    bags = []
     for text in texts.to_pylist():
         pieces = _subwords(text if _has_letter(text) else "")
         counts = sum(np.bincount(piece, minlength=2**_BUCKET_BITS) for piece in pieces)
-        buckets.append(np.flatnonzero(counts > 0).astype(np.int32))
-        shares.append((counts[buckets[-1]] / max(counts.sum(), 1)).astype(np.float32))
-    return buckets, shares
+        buckets = np.flatnonzero(counts > 0)
+        bags.append(np.rec.fromarrays([buckets, counts[buckets] / max(counts.sum(), 1)], _BAG).tobytes())
+    return [bags]
 
 
-def _descend(bags: Sequence[Bag], classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _descend(bags: Sequence[np.ndarray], classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Fit embeddings and output layer to ``rows``, one at a time, and return their product.
 
     Embeddings start at zero, so subwords that training never met pull a text towards no language.
@@ -140,7 +139,7 @@ def _descend(bags: Sequence[Bag], classes: np.ndarray, rows: np.ndarray) -> np.n
     order = np.concatenate([random.permutation(rows) for _ in range(epochs)])
     for step, row in enumerate(order):
         rate = _LEARNING_RATE * (1 - step / len(order))
-        buckets, shares = bags[row]
+        buckets, shares = bags[row]["bucket"].astype(int), bags[row]["share"].astype(np.float32)
         used = embeddings.take(buckets, axis=0)
         average = shares @ used
         error = softmax(average @ output)
