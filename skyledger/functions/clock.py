@@ -13,6 +13,9 @@ SECOND, MINUTE, HOUR, DAY = timedelta(seconds=1), timedelta(minutes=1), timedelt
 _TO_THE_MINUTE = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# The same in its basic form, up to the seconds.
+_BASIC = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)"
+_EXTENDED = "$1-$2-$3T$4:$5:$6"
 
 
 def micros(duration: timedelta) -> int:
@@ -79,6 +82,8 @@ def parse_instant(text: Column) -> Column:
         .when(text.rlike(rf"{_TO_THE_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"{_TO_THE_MINUTE}{_OFFSET}\z"), F.regexp_replace(text, _TO_THE_MINUTE, "$0:00"))
         .when(text.rlike(rf"{_TO_THE_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"{_BASIC}{_OFFSET}\z"), F.regexp_replace(text, _BASIC, _EXTENDED))
+        .when(text.rlike(rf"{_BASIC}\z"), F.regexp_replace(text, _BASIC, f"{_EXTENDED}Z"))
     )
     return complete.try_cast("timestamp")
 

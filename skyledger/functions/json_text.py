@@ -16,9 +16,13 @@ def with_json_object(rows: DataFrame, name: str, text: Column, kind: T.StructTyp
     """Add the column ``name``: ``text`` parsed as ``kind``, or null unless it is one well-formed JSON object.
 
     The text is parsed as the only entry of a list that a marker follows. On its own, ``from_json``
-    ignores whatever trails an object and cannot tell an empty object from garbage.
+    ignores whatever trails an object and cannot tell an empty object from garbage. The rare
+    text that might close that list itself must also be valid as a field's value, where it cannot.
     """
-    envelope = F.concat(F.lit('{"entries":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
+    may_close_list = text.contains("]") & text.rlike(r"\}\s*\]")
+    is_a_value = F.json_object_keys(F.concat(F.lit('{"entry":'), text, F.lit("}"))).isNotNull()
+    entry = F.when(~may_close_list | is_a_value, F.try_validate_utf8(text))
+    envelope = F.concat(F.lit('{"entries":['), entry, F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, struct(entries=T.ArrayType(kind), closed=FLAG), _STANDARD_JSON)
     entries, closed = F.col(name)["entries"], F.col(name)["closed"]
     only_entry = F.when(closed & (F.size(entries) == 1), entries[0])

@@ -49,6 +49,8 @@ def test_anything_but_one_object_is_an_empty_report(spark):
     whole = b'{"flight_id": "AI101"}'
     broken = [None, b"", b"null", b"plain text", b"\xff\xfe", whole[:-1], b"[%b]" % whole, whole + b"x", whole + whole]
     broken += [whole + b"}", whole + b', "status": "x"', whole.replace(b'"', b"'"), whole.replace(b"101", b"\xc3(")]
+    broken += [whole + ending for ending in (b'],"x":[', b' ],"closed":true}', b'],"entries":[' + whole)]
+    assert decoded(spark, b'{"extra": [{"a": 1}], "origin": "}]"}') == [{"origin": "}]"}]
     assert decoded(spark, *broken) == [{}] * len(broken)
 
 
@@ -59,6 +61,9 @@ def test_times_are_read_as_instants(spark):
         "2025-03-05T01:00:00.5Z": at(hours=1, milliseconds=500),
         "2025-03-05T01:00:00": at(hours=1),
         "2025-03-05T01:00Z": at(hours=1),
+        "20250305T010000Z": at(hours=1),
+        "20250305T010000.5": at(hours=1, milliseconds=500),
+        "20250305T063000+0530": at(hours=1),
         "2025-02-30T01:00:00Z": None,
         "2025": None,
         "01:00:00": None,
