@@ -11,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ from skyledger.functions.geo import EARTH_RADIUS_KM, Point, bearing_deg, distanc
 from skyledger.functions.reports import has_fix, present
 from skyledger.models.training import TRAIN, band, split
 from skyledger.operators.routes import DESTINATION, with_airports
-from skyledger.schemas import LONG, TEXT, struct
 from skyledger.session import shipped
+from skyledger.workspace import stage
 
 # Aim is banded by the root of its degrees and range by the root of its kilometres, to be finest
 # where most of the evidence is.
@@ -32,8 +34,8 @@ _RANGE_BANDS, _RANGE_SCALE = 48, 1 / 3
 _ALTITUDE_BANDS, _ALTITUDE_BAND_FT = 12, 4000
 _SECTORS = 120
 
-# The model has one class per airport; there are 17,576 three-letter codes.
-MAX_CLASSES = 20_000
+# A block of the model takes about 20 MB. Every further block costs another pass over the reports.
+_AIRPORTS_PER_BLOCK = 20_000
 _SCORES_AT_ONCE = 2**17
 
 
@@ -57,18 +59,17 @@ def predict_destinations(history: DataFrame, airports: DataFrame, train_until: d
         "destination",
         *DESTINATION,
     )
-    model = _fit(rows.where(F.col("split") == TRAIN), airports)
-    if model is None:
-        return rows.select("id", "split", F.lit(None).cast("string").alias("predicted_destination"))
-    result = struct(id=LONG, split=TEXT, predicted_destination=TEXT)
-    return rows.drop("destination", *DESTINATION).mapInArrow(partial(shipped(_predict), model=model), result)
-
-
-def _fit(train: DataFrame, airports: DataFrame) -> _Model | None:
-    """Count the three histograms in one aggregation; their size is fixed by the bands and the airports."""
-    if airports.count() > MAX_CLASSES:
-        raise ValueError(f"the destination model tells at most {MAX_CLASSES} airports apart")
-    listed = airports.toArrow().sort_by("code").to_pandas()
+    blocks = _fit(rows.where(F.col("split") == TRAIN), airports)
+    unscored = {"predicted_destination": F.lit(None).cast("string"), "score": F.lit(-np.inf)}
+    best = rows.drop("destination", *DESTINATION).withColumns(unscored)
+    for number, model in enumerate(blocks):
+        best = stage(best, "destinations") if number else best
+        best = best.mapInArrow(partial(shipped(_improve), model=model), best.schema)
+    return best.select("id", "split", "predicted_destination")
+
+
+def _fit(train: DataFrame, airports: DataFrame) -> Iterator[_Model]:
+    """Count the three histograms in one aggregation, and yield the model a block of airports at a time."""
     here, there = Point.of(), Point.of(*DESTINATION)
     off_aim = F.abs(turn_deg(F.col("heading_deg"), bearing_deg(here, there)))
     bands = {
@@ -78,32 +79,40 @@ def _fit(train: DataFrame, airports: DataFrame) -> _Model | None:
     }
     histograms = [["aim"], ["altitude", "range"], ["destination", "sector"]]
     columns = [name for histogram in histograms for name in histogram]
-    counts = train.withColumns(bands).groupingSets(histograms, *columns).count().toArrow().to_pandas()
-    if counts.empty:
-        return None
-    counts["destination"] = counts["destination"].map({code: index for index, code in enumerate(listed["code"])})
+    counts = stage(train.withColumns(bands).groupingSets(histograms, *columns).count(), "histograms")
+    shared = counts.where(F.col("destination").isNull()).toArrow().to_pandas()
+    if shared.empty:
+        return
 
     def histogram(names: list[str], *shape: int) -> np.ndarray:
-        table, own = np.zeros(shape), counts.dropna(subset=names)
+        table, own = np.zeros(shape), shared.dropna(subset=names)
         table[tuple(own[name].astype(int) for name in names)] = own["count"]
         return table
 
     aim = histogram(histograms[0], _AIM_BANDS)
     ranges = histogram(histograms[1], _ALTITUDE_BANDS, _RANGE_BANDS)
-    approach = histogram(histograms[2], len(listed), _SECTORS)
-    # Some of the probability is spread over unseen directions and airports.
-    approach += 0.2 * approach.mean(axis=1, keepdims=True) + 0.05 * approach.mean()
-    # Dividing by a band's width, or by a ring's area, makes counts from different bands comparable.
-    return _Model(
-        codes=list(listed["code"]),
-        positions=listed[["latitude", "longitude"]].to_numpy(),
-        log_aim=np.log((aim + 1) / np.diff(np.arange(_AIM_BANDS + 1) ** 2)),
-        log_range=np.log((ranges + 1) / np.diff(np.arange(_RANGE_BANDS + 1) ** 4)),
-        log_approach=np.log(approach),
-    )
-
-
-def _predict(batches: Iterator[pa.RecordBatch], model: _Model) -> Iterator[pa.RecordBatch]:
+    mean_approaches = aim.sum() / (airports.count() * _SECTORS)
+    seen = counts.where(present("destination")).groupBy(F.col("destination").alias("code"))
+    listed = airports.join(seen.agg(F.collect_list(F.struct("sector", "count")).alias("seen")), "code", "left")
+    for block in batched(listed.orderBy("code").toLocalIterator(), _AIRPORTS_PER_BLOCK):
+        approach = np.zeros((len(block), _SECTORS))
+        for own, airport in zip(approach, block):
+            for sector, count in airport.seen or ():
+                own[sector] = count
+        # Some of the probability is spread over unseen directions and airports.
+        approach += 0.2 * approach.mean(axis=1, keepdims=True) + 0.05 * mean_approaches
+        # Dividing by a band's width, or by a ring's area, makes counts from different bands comparable.
+        yield _Model(
+            codes=[airport.code for airport in block],
+            positions=np.array([(airport.latitude, airport.longitude) for airport in block]),
+            log_aim=np.log((aim + 1) / np.diff(np.arange(_AIM_BANDS + 1) ** 2)),
+            log_range=np.log((ranges + 1) / np.diff(np.arange(_RANGE_BANDS + 1) ** 4)),
+            log_approach=np.log(approach),
+        )
+
+
+def _improve(batches: Iterator[pa.RecordBatch], model: _Model) -> Iterator[pa.RecordBatch]:
+    """Replace each report's prediction if an airport of this block scores higher."""
     codes, step = pa.array(model.codes), max(1, _SCORES_AT_ONCE // len(model.codes))
     airport, airport_east, airport_north = (axis.T for axis in _local_axes(*model.positions.T))
     for whole in batches:
@@ -119,7 +128,9 @@ def _predict(batches: Iterator[pa.RecordBatch], model: _Model) -> Iterator[pa.Re
             score = model.log_aim[aim.astype(int)]
             score += model.log_range[batch["altitude"].to_numpy()[:, None], distance.astype(int)]
             score += model.log_approach[np.arange(len(codes)), np.minimum(sector.astype(int), _SECTORS - 1)]
-            yield batch.select(["id", "split"]).append_column("predicted_destination", codes.take(score.argmax(axis=1)))
+            top, so_far = score.max(axis=1), batch["score"].to_numpy()
+            winner = pc.if_else(pa.array(top > so_far), codes.take(score.argmax(axis=1)), batch["predicted_destination"])
+            yield pa.record_batch([*batch.columns[:-2], winner, np.maximum(top, so_far)], batch.schema.names)
 
 
 def _local_axes(latitude: np.ndarray, longitude: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ from skyledger.functions.clock import floor_div
 from skyledger.functions.evaluation import evaluated_once
 from skyledger.operators.measures import Measure, over_parts, over_rows
 from skyledger.operators.skew import PROBES_PER_SLICE, most_probes, pinned, probe
+from skyledger.workspace import stage
 
 
 class KeyOrder:
@@ -80,6 +81,33 @@ class KeyOrder:
         neighbours = {"previous": F.lag(values).over(window), "next": F.lead(values).over(window)}
         return self.without_overlap(self.with_overlap(1).withColumns(neighbours))
 
+    def with_nearest(self, rows: DataFrame, value: Column) -> DataFrame:
+        """Set ``before`` and ``after`` to the key's nearest non-null ``value`` on that side, however far away.
+
+        ``rows`` come from ``without_overlap``, and ``value`` is a struct that begins with the order.
+        """
+        sides = {"before": "lag", "after": "lead"}
+        in_slice = {side: F.expr(f"{look}(sought) IGNORE NULLS").over(self.window()) for side, look in sides.items()}
+        rows = rows.drop(*sides).withColumn("sought", value)
+        if not self.is_sliced:
+            return rows.withColumns(in_slice).drop("sought")
+
+        rows, slices = stage(rows, "slices"), Window.partitionBy(*self._keys).orderBy("slice")
+        beyond = F.struct(
+            F.max("last").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+            F.expr("lead(first) IGNORE NULLS").over(slices).alias("after"),
+        )
+        # One row per slice of a hot key, so the probe bounds its size.
+        carried = (
+            rows.join(self._marks.select(*self._keys), self._keys, "left_semi")
+            .groupBy(*self.partition)
+            .agg(F.min("sought").alias("first"), F.max("sought").alias("last"))
+            .select(*self.partition, beyond.alias("beyond"))
+        )
+        whole = {side: F.coalesce(side, f"beyond.{side}") for side in sides}
+        partial = rows.withColumns(in_slice).join(F.broadcast(carried), self.partition, "left")
+        return partial.withColumns(whole).drop("sought", "beyond")
+
     def with_running(
         self, rows: DataFrame, then_by: Sequence[str] = (), inclusive: bool = True, **measures: Measure
     ) -> DataFrame:

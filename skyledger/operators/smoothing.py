@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, MINUTE, elapsed, micros, micros_between
 from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector, angle_between, course_deg
 from skyledger.functions.reports import MAX_PLAUSIBLE_KMH, has_fix, is_identified, present
+from skyledger.operators.ordering import KeyOrder
 from skyledger.operators.tracks import flight_tracks
 
-# How many fixes on each side vouch for a fix, and across how many untrusted ones an estimate reaches.
+# How many fixes on each side vouch for a fix.
 _WITNESSES = 2
-_BRIDGE = 12
 
 _MOVING_KMH = 100
 _TRUSTED = "trusted"
+_SIDES = ("before", "after")
 
 
 def smooth_tracks(history: DataFrame, noise_km: float = 0.25, max_gap: timedelta = 15 * MINUTE) -> DataFrame:
@@ -30,11 +31,10 @@ def smooth_tracks(history: DataFrame, noise_km: float = 0.25, max_gap: timedelta
     """
     tracks = flight_tracks(history, is_identified() & has_fix(), "latitude", "longitude", "speed_kmh")
     in_km = Point.of().vector().times(EARTH_RADIUS_KM)
-    fixes = tracks.with_overlap(1 + _WITNESSES + 2 * _BRIDGE).withColumn("fix", F.struct("event_time", *in_km.named()))
-    fixes = fixes.withColumn("fix_no", F.row_number().over(tracks.window()))
-    judged = _with_verdict(fixes, tracks.window(), noise_km, max_gap)
-    filtered = _with_trusted_state(judged, tracks.window(), noise_km, max_gap)
-    estimated = tracks.without_overlap(_with_bridged_state(filtered, tracks.window(), noise_km, max_gap))
+    fixes = tracks.with_overlap(1 + _WITNESSES).withColumn("fix", F.struct("event_time", *in_km.named()))
+    judged = tracks.without_overlap(_with_verdict(fixes, tracks.window(), noise_km, max_gap))
+    filtered = _with_trusted_state(judged, tracks, noise_km, max_gap)
+    estimated = _with_bridged_state(filtered, tracks, noise_km, max_gap)
 
     position, velocity = Vector.of("state."), Vector.of("state.v")
     return estimated.select(
@@ -64,10 +64,10 @@ def _with_verdict(fixes: DataFrame, track: WindowSpec, noise_km: float, max_gap:
 
     verdict = F.when(F.col("stale"), "stale").when(sum(map(vote, witnesses)) < 0, "jump").otherwise(_TRUSTED)
     marked = fixes.withColumn("stale", repeated & (F.col("speed_kmh") > _MOVING_KMH))
-    return marked.withColumns(witnesses).withColumn("verdict", verdict)
+    return marked.withColumns(witnesses).withColumn("verdict", verdict).drop(*witnesses)
 
 
-def _with_trusted_state(fixes: DataFrame, track: WindowSpec, noise_km: float, max_gap: timedelta) -> DataFrame:
+def _with_trusted_state(fixes: DataFrame, tracks: KeyOrder, noise_km: float, max_gap: timedelta) -> DataFrame:
     """Pull each trusted fix toward the line between its trusted neighbours, weighing both by their variance.
 
     The farther the fix is from that line, the likelier a real turn is, and the less it moves.
@@ -80,17 +80,17 @@ def _with_trusted_state(fixes: DataFrame, track: WindowSpec, noise_km: float, ma
     state = F.struct("event_time", *own.plus(Vector.of("miss_").times(pull)).named(), *velocity.named("v"))
     neighbour_or_own = {
         side: F.when(_can_be_flown("fix", side, noise_km), F.col(side)).otherwise(F.col("fix"))
-        for side in ("before", "after")
+        for side in _SIDES
     }
     return (
-        _with_trusted_neighbours(fixes, "fix", track, max_gap)
+        _with_trusted_neighbours(fixes, "fix", tracks, max_gap)
         .withColumns(neighbour_or_own)
         .select("*", *miss.named("miss_"))
         .withColumn("state", state)
     )
 
 
-def _with_bridged_state(fixes: DataFrame, track: WindowSpec, noise_km: float, max_gap: timedelta) -> DataFrame:
+def _with_bridged_state(fixes: DataFrame, tracks: KeyOrder, noise_km: float, max_gap: timedelta) -> DataFrame:
     """Replace each untrusted fix: interpolate between trusted states, or carry on from the only one."""
 
     def state(position: Vector, velocity: Vector) -> Column:
@@ -109,22 +109,13 @@ def _with_bridged_state(fixes: DataFrame, track: WindowSpec, noise_km: float, ma
         carried_on("after"),
         state(Vector.of("fix."), Vector(*[F.lit(None).cast("double")] * 3)),
     )
-    return _with_trusted_neighbours(fixes, "state", track, max_gap).withColumn("state", best)
+    return _with_trusted_neighbours(fixes, "state", tracks, max_gap).withColumn("state", best)
 
 
-def _with_trusted_neighbours(fixes: DataFrame, column: str, track: WindowSpec, max_gap: timedelta) -> DataFrame:
+def _with_trusted_neighbours(fixes: DataFrame, column: str, tracks: KeyOrder, max_gap: timedelta) -> DataFrame:
     """Set ``before`` and ``after`` to ``column`` of the nearest trusted fix on that side, if one is in reach."""
-
-    def in_reach(other: Column) -> Column:
-        near = (F.abs(other["fix_no"] - F.col("fix_no")) <= _BRIDGE) & _is_near(other[column], max_gap)
-        return F.when(near, other[column])
-
-    looks = {"before": "lag", "after": "lead"}
-    return (
-        fixes.withColumn("trusted", F.when(F.col("verdict") == _TRUSTED, F.struct("fix_no", column)))
-        .withColumns({side: F.expr(f"{look}(trusted) IGNORE NULLS").over(track) for side, look in looks.items()})
-        .withColumns({side: in_reach(F.col(side)) for side in looks})
-    )
+    nearest = tracks.with_nearest(fixes, F.when(F.col("verdict") == _TRUSTED, F.col(column)))
+    return nearest.withColumns({side: F.when(_is_near(F.col(side), max_gap), F.col(side)) for side in _SIDES})
 
 
 def _between(before: Vector, after: Vector) -> Vector:

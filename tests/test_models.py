@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.reports import PHASES
+from skyledger.models import destination
 from skyledger.models.anomalies import unusual_journeys
 from skyledger.models.corridors import corridors
 from skyledger.models.destination import predict_destinations
@@ -155,3 +156,9 @@ def test_unusual_journeys_are_found_with_their_cause(spark):
     assert scored.count() == 24
     causes = dict(rows_of(scored.where("unusual"), "flight_id", "main_cause"))
     assert causes == {"FAR": "path", "LOW": "altitude", "SLOW": "speed"}
+
+
+def test_destinations_do_not_depend_on_how_many_airports_are_scored_at_once(spark, small_dir, monkeypatch):
+    at_once = rows_of(learning.learn_destination(spark, small_dir))
+    monkeypatch.setattr(destination, "_AIRPORTS_PER_BLOCK", 25)
+    assert rows_of(learning.learn_destination(spark, small_dir)) == at_once

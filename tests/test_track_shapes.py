@@ -106,3 +106,18 @@ def test_smoothing_estimates_every_fix_and_does_not_depend_on_slices(spark, awkw
     assert np.isfinite(whole["latitude"].to_numpy()).all()
     with overridden(spark, {MIN_SLICE_ROWS: "1"}):
         assert_same_rows(tracks.smooth_tracks(spark, awkward_dir), whole)
+
+
+@pytest.mark.parametrize("slice_rows", ["1", "100000"])
+def test_smoothing_bridges_a_long_freeze_whether_or_not_the_track_is_sliced(spark, slice_rows):
+    truth = np.arange(400) * 0.02
+    sent = truth.copy()
+    sent[100:136], sent[200:350] = sent[99], sent[199]
+    reports = [
+        {"flight_id": "AI101", "event_time": at(seconds=10 * step), "latitude": 0, "longitude": lon, "speed_kmh": 800}
+        for step, lon in enumerate(sent)
+    ]
+    with overridden(spark, {MIN_SLICE_ROWS: slice_rows}):
+        smooth = smooth_tracks(frame(spark, "flight_history", reports)).toArrow().sort_by("id").to_pandas()
+    assert smooth["longitude"].to_numpy() == pytest.approx(truth, abs=0.02)
+    assert smooth["speed_kmh"].to_numpy() == pytest.approx(800, rel=0.01)
