@@ -9,7 +9,7 @@ from skyledger.functions.clock import HOUR, window_start
 from skyledger.functions.geo import Point
 from skyledger.functions.reports import WATCHED_REGION, Box, has_fix, is_identified, present
 from skyledger.operators.measures import highest, lowest, row_count
-from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.skew import lookup_join
 from skyledger.operators.tracks import flight_tracks, same_journey
 
 _CELL_DEGREES = 2
@@ -23,7 +23,7 @@ def with_boxes(fixes: DataFrame, boxes: DataFrame) -> DataFrame:
     """One row per fix and box that holds it. Boxes meet only the fixes in the grid cells they cover."""
     here = Point.of()
     located = fixes.withColumns({"row": _cell(here.lat), "column": _cell(here.lon)})
-    met = located.join(broadcast_if_small(_covered_cells(boxes)), ["row", "column"])
+    met = lookup_join(located, _covered_cells(boxes), ["row", "column"], spread_by=F.struct(*fixes.columns))
     return met.where(_box_holds(here)).drop("row", "column")
 
 

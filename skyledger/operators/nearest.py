@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector, angle_between
-from skyledger.operators.skew import broadcast_if_small, task_count
+from skyledger.operators.skew import lookup_join, task_count
 from skyledger.workspace import stage
 
 # The grid starts as two hemispheres of 180 degrees; each level splits the side of a cell this often.
@@ -29,8 +29,7 @@ class AirportIndex:
         self._within_km = within_km
         by_code = F.sort_array(F.collect_list(F.struct("code", *Vector.of())))
         cells = _candidates(airports, within_km).groupBy("sector", "row", "column")
-        index = stage(cells.agg(by_code.alias("candidates")).drop("sector"), "airport-index")
-        self._cells = broadcast_if_small(index, entries=F.size("candidates"))
+        self._cells = stage(cells.agg(by_code.alias("candidates")).drop("sector"), "airport-index")
 
     def with_nearest(self, rows: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
         """Set ``airport`` and ``distance_km``; equally near airports go to the smallest code."""
@@ -42,9 +41,9 @@ class AirportIndex:
 
         km = F.col("km")
         in_reach = km <= self._within_km
+        placed = rows.select("*", *cell, *point.vector().named("here_"))
         return (
-            rows.select("*", *cell, *point.vector().named("here_"))
-            .join(self._cells, ["row", "column"], "left")
+            lookup_join(placed, self._cells, ["row", "column"], F.struct(*rows.columns), "left", F.size("candidates"))
             .withColumn("chords", F.transform("candidates", chord))
             .withColumn("best", F.array_position("chords", F.array_min("chords")).cast("int") - 1)
             .withColumn("nearest", F.get("candidates", "best"))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_date
 from skyledger.functions.geo import Point, Vector, along_arc, central_angle, cross_track_km, is_antipodal, is_coincident
 from skyledger.functions.reports import CLIMBING, DESCENDING, EN_ROUTE, ROUTE_FEED, has_fix
-from skyledger.operators.skew import broadcast_if_small, task_count
+from skyledger.operators.skew import lookup_join, task_count
 from skyledger.schemas import REPORT_COLUMNS
 
 # The flight profile: the shares of a route at which the climb ends and the descent begins, and the
@@ -28,9 +26,9 @@ _WAYPOINTS_PER_BLOCK = 4096
 
 def with_airports(rows: DataFrame, airports: DataFrame, *codes: str, how: str = "left") -> DataFrame:
     """Add ``<code>_lat`` and ``<code>_lon`` for each column of airport codes; codes match exactly."""
-    listed = broadcast_if_small(airports.select("code", "latitude", "longitude"))
+    listed = airports.select("code", "latitude", "longitude")
     for code in codes:
-        rows = rows.join(listed.toDF(code, f"{code}_lat", f"{code}_lon"), code, how)
+        rows = lookup_join(rows, listed.toDF(code, f"{code}_lat", f"{code}_lon"), [code], F.struct(*rows.columns), how)
     return rows
 
 
@@ -78,8 +76,8 @@ def profile_altitude(share: Column, cruise_ft: Column) -> Column:
     return F.when(share.between(TOP_OF_CLIMB, TOP_OF_DESCENT), cruise_ft).otherwise(on_ramp.cast("int"))
 
 
-def waypoints(routes: DataFrame, airports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One placed row per multiple of a route's ``step`` strictly between 0 and 1, with the columns in ``carry``.
+def waypoints(routes: DataFrame, airports: DataFrame) -> DataFrame:
+    """One placed row per multiple of a route's ``step`` strictly between 0 and 1.
 
     Routes are dealt out in blocks of waypoints, so a tiny step neither builds one huge array nor
     keeps one task busy.
@@ -97,7 +95,7 @@ def waypoints(routes: DataFrame, airports: DataFrame, carry: Sequence[str] = ())
         .where(F.col("fraction") < 1)
     )
     placed = with_route_position(numbered, F.col("fraction")).withColumn("status", phase(F.col("fraction")))
-    return placed.select("route_id", "waypoint_no", "fraction", "latitude", "longitude", "status", *carry)
+    return placed.select("route_id", "waypoint_no", "fraction", "latitude", "longitude", "status")
 
 
 def route_reports(progress: DataFrame, airports: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from skyledger.functions.reports import CLIMBING, DESCENDING, airline, present
 from skyledger.operators.boxes import with_boxes
 from skyledger.operators.flight_plans import TRIP, departure_delays
 from skyledger.operators.journeys import infer_routes, trips
-from skyledger.operators.live_map import greatest_per_key
-from skyledger.operators.measures import total
-from skyledger.operators.routes import waypoints
+from skyledger.operators.measures import highest, total
+from skyledger.operators.routes import with_endpoints, with_route_position
+from skyledger.operators.sessions import sessions
+from skyledger.operators.skew import task_count
 from skyledger.operators.summaries import exact_percentiles
 from skyledger.workspace import stage
 
@@ -55,10 +56,13 @@ def turnarounds(history: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def current_plans(routes: DataFrame) -> DataFrame:
-    """The plans that name a flight, a route and a time. Of a plan that was filed again, the last filing stays."""
-    identity = [*TRIP, "planned_at"]
-    return greatest_per_key(routes.where(present(*identity)), identity, ["route_id"])
+def current_plans(routes: DataFrame, refiled_within: timedelta = HOUR) -> DataFrame:
+    """The plans that name a flight, a route and a time. Of a plan that was filed again, the last filing stays.
+
+    Filings of one flight and route are one plan as long as their times lie at most ``refiled_within`` apart.
+    """
+    filings, last = routes.where(present(*TRIP, "planned_at")), highest(F.struct("route_id", "planned_at"))
+    return sessions(filings, TRIP, refiled_within, time="planned_at", last=last).select(*TRIP, "last.*")
 
 
 def punctuality(routes: DataFrame, history: DataFrame, grace: timedelta = 15 * MINUTE) -> DataFrame:
@@ -77,12 +81,24 @@ def punctuality(routes: DataFrame, history: DataFrame, grace: timedelta = 15 * M
     )
 
 
-def planned_demand(routes: DataFrame, airports: DataFrame, boxes: DataFrame, speed_kmh: float = 800.0) -> DataFrame:
-    """Per box and hour, the plans with a waypoint inside if all left on time and flew at ``speed_kmh``."""
+def planned_demand(
+    routes: DataFrame, airports: DataFrame, boxes: DataFrame, speed_kmh: float = 800.0, spacing_km: float = 10.0
+) -> DataFrame:
+    """Per box and hour, the plans that pass through if all leave on time and fly at ``speed_kmh``.
+
+    Each route is cut into equal pieces of at most ``spacing_km``, and the middle of every piece is placed.
+    """
+    pieces = F.greatest(F.ceil(F.col("angle_rad") * EARTH_RADIUS_KM / spacing_km), F.lit(1))
+    walked = (
+        with_endpoints(current_plans(routes), airports, how="inner")
+        .repartition(task_count(routes.sparkSession), "route_id")
+        .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+        .withColumn("fraction", (F.col("piece") - 0.5) / pieces)
+    )
     hours_flown = F.col("fraction") * F.col("angle_rad") * EARTH_RADIUS_KM / speed_kmh
     passed_at = F.timestamp_micros(F.unix_micros("planned_at") + F.floor(hours_flown * micros(HOUR)))
     points = (
-        waypoints(current_plans(routes), airports, carry=["planned_at", "angle_rad"])
+        with_route_position(walked, F.col("fraction"))
         .withColumn("place", evaluated_once(F.struct("latitude", "longitude")))
         .select("route_id", window_start(passed_at, HOUR).alias("hour_start"), "place.*")
     )

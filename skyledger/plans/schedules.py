@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import schedules
 from skyledger.plans import sql_parts as sql
-from skyledger.plans.routes import DEPARTURE_DELAYS_SQL, ROUTE_ENDPOINTS_SQL, ROUTE_WAYPOINTS_SQL
+from skyledger.plans.routes import DEPARTURE_DELAYS_SQL
 from skyledger.plans.tracks import INFER_LIVE_ROUTES_SQL
 from skyledger.sources.tables import read_table, read_tables
 
-_IS_CURRENT_PLAN = """route_id IN (
-    SELECT max(route_id) FROM flight_routes
+_FILINGS = """(
+    SELECT *, planned_at AS event_time, route_id AS id FROM flight_routes
     WHERE flight_id IS NOT NULL AND origin IS NOT NULL AND destination IS NOT NULL AND planned_at IS NOT NULL
-    GROUP BY flight_id, origin, destination, planned_at
+)"""
+_IS_CURRENT_PLAN = f"""route_id IN (
+    SELECT max(route_id) FROM {sql.in_runs(_FILINGS, "flight_id, origin, destination", minutes=60)}
+    GROUP BY flight_id, origin, destination, run
 )"""
 
 
@@ -73,13 +76,20 @@ def planned_box_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedules.planned_demand(*read_tables(spark, data_dir, "flight_routes", "airports", "watch_boxes"))
 
 
+_PIECES = f"""(
+    SELECT *, (unnest(range(pieces)) + 0.5e0) / pieces AS f
+    FROM (
+        SELECT *, greatest(CAST(ceil({sql.km("a", "b")} / 10) AS BIGINT), 1) AS pieces
+        FROM {sql.with_airports(f"(SELECT * FROM flight_routes WHERE {_IS_CURRENT_PLAN})")}
+    )
+)"""
+
 PLANNED_BOX_DEMAND_SQL = f"""
     SELECT box_id, {sql.window(60, "passed_at")} AS hour_start, count(DISTINCT route_id) AS plans
     FROM (
-        SELECT route_id, latitude, longitude, fraction * angle_rad * 6371 / 800 AS hours_flown,
+        SELECT route_id, arc_lat AS latitude, arc_lon AS longitude, f * d * 6371 / 800 AS hours_flown,
                planned_at + to_microseconds(CAST(floor(hours_flown * 36e8) AS BIGINT)) AS passed_at
-        FROM ({ROUTE_WAYPOINTS_SQL}) JOIN ({ROUTE_ENDPOINTS_SQL}) USING (route_id) JOIN flight_routes USING (route_id)
-        WHERE {_IS_CURRENT_PLAN}
+        FROM {sql.on_arc(_PIECES)}
     ) JOIN watch_boxes ON {sql.BOX_HOLDS}
     GROUP BY box_id, hour_start
 """
