@@ -33,6 +33,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _resolve(spark, source)
+    if not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 class OwnFolder:
     """A folder that this process has just created, and therefore the only kind it may remove."""
 

@@ -27,9 +27,10 @@ DECODE_REPORTS_SQL = f"SELECT * EXCLUDE (topic_partition, topic_offset, publishe
 
 def encode_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the history as messages again, so that another consumer can replay it; return what was published."""
-    topic = FolderTopic(spark, f"{work_dir or new_folder(spark, 'republish')}/topic")
-    messages = wire.encode_reports(read_table(spark, data_dir, "flight_history"), carry=["id", "timestamp"])
-    topic.publish(messages, "history")
+    folder = work_dir or new_folder(spark, "republish")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    messages = wire.encode_reports(stream_table(spark, data_dir, "flight_history"), carry=["id", "timestamp"])
+    wait_for(Runner(f"{folder}/checkpoints").for_each_batch("history", messages, topic.publish))
     published = topic.read(messages.schema)
     return published.select("id", F.col("timestamp").alias("timestamp_text"), F.col("value").cast("string"))
 

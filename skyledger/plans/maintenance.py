@@ -13,7 +13,8 @@ from skyledger.sinks.airline_figures import AirlineFigures
 from skyledger.sinks.archive import DailyArchive, LoadedFiles
 from skyledger.sinks.outputs import CsvOutputs, backfill
 from skyledger.sinks.versioned import SnapshotTable
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_table, stream_table
+from skyledger.streaming.runner import Runner, wait_for
 from skyledger.workspace import new_folder
 
 
@@ -43,9 +44,11 @@ BACKFILL_AIRPORT_TRAFFIC_SQL = sql.airport_traffic("flight_history")
 
 def merge_airline_perf(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the history's airline figures, then merge the unconsumed messages in without reading the history again."""
-    figures = AirlineFigures(spark, f"{work_dir or new_folder(spark, 'merge')}/airline_totals")
-    figures.merge(read_table(spark, data_dir, "flight_history"), load="history")
-    figures.merge(decode_reports(read_table(spark, data_dir, "report_messages"), AIRLINE_PERF.fields), load="messages")
+    folder = work_dir or new_folder(spark, "merge")
+    figures, runner = AirlineFigures(spark, f"{folder}/airline_totals"), Runner(f"{folder}/checkpoints")
+    messages = decode_reports(stream_table(spark, data_dir, "report_messages"), AIRLINE_PERF.fields)
+    for name, reports in ("history", stream_table(spark, data_dir, "flight_history")), ("messages", messages):
+        wait_for(runner.for_each_batch(name, reports.select("event_time", *AIRLINE_PERF.fields), figures.merge))
     return figures.read()
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import flight_plans, routes
-from skyledger.operators.wire import decode_reports, encode_reports
+from skyledger.operators.wire import decode_reports
 from skyledger.plans import sql_parts as sql
 from skyledger.schemas import REPORT_COLUMNS
 from skyledger.sinks.topics import FolderTopic
-from skyledger.sources.tables import read_table, read_tables
+from skyledger.sources.tables import read_table, read_tables, stream_table
+from skyledger.streaming.producers import ROUTE_RECORD, start_route_feed
+from skyledger.streaming.runner import Runner, wait_for
 from skyledger.workspace import new_folder
 
 _READINGS = "(SELECT *, if(fraction >= 0 AND NOT isnan(fraction), least(fraction, 1), NULL) AS f FROM route_progress)"
@@ -78,11 +80,11 @@ ROUTE_WAYPOINTS_SQL = f"""
 
 def route_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish a full position report for each progress reading; return the published messages, decoded."""
-    topic = FolderTopic(spark, f"{work_dir or new_folder(spark, 'route-feed')}/topic")
-    reports = routes.route_reports(*read_tables(spark, data_dir, "route_progress", "airports"))
-    messages = encode_reports(reports, carry=["progress_id"])
-    topic.publish(messages, "readings")
-    return decode_reports(topic.read(messages.schema)).select("progress_id", *REPORT_COLUMNS)
+    folder = work_dir or new_folder(spark, "route-feed")
+    topic, progress = FolderTopic(spark, f"{folder}/topic"), stream_table(spark, data_dir, "route_progress")
+    airports = read_table(spark, data_dir, "airports")
+    wait_for(start_route_feed(progress, airports, topic, Runner(f"{folder}/checkpoints")))
+    return decode_reports(topic.read(ROUTE_RECORD)).select("progress_id", *REPORT_COLUMNS)
 
 
 ROUTE_REPORTS_SQL = f"""

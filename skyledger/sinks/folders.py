@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger import filesystem
+from skyledger.functions.clock import DAY, window_number
 
 # Spark leaves this file in a folder once the whole write has been committed.
-_MARKER = "_SUCCESS"
+MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -46,14 +48,15 @@ _CSV = {
 }
 CSV = FileFormat(
     "csv",
-    write_options={**_CSV, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+    # Files with line breaks in fields cannot be split over tasks, so they are kept to about 128 MB.
+    write_options={**_CSV, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "maxRecordsPerFile": 1_000_000},
     read_options={**_CSV, "multiLine": True, "nullValue": "\ufdd0null\ufdd1"},
 )
 
 
 def committed(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching ``pattern`` whose write has finished."""
-    return [marker.removesuffix(f"/{_MARKER}") for marker in filesystem.glob(spark, f"{pattern}/{_MARKER}")]
+    return [marker.removesuffix(f"/{MARKER}") for marker in filesystem.glob(spark, f"{pattern}/{MARKER}")]
 
 
 def checked_label(label: str) -> str:
@@ -91,6 +94,29 @@ class BatchFolder:
             self.file_format.replace(rows.select(*self.schema.names), self.folder(label))
 
     def read(self, without: str | None = None) -> DataFrame:
-        """All committed batches, but for the one labelled ``without``."""
-        folders = [folder for label, folder in self.batches().items() if label != without]
+        """All committed batches, but for those whose label begins with ``without``."""
+        folders = [folder for label, folder in self.batches().items() if not (without and label.startswith(without))]
         return self.file_format.read(self.spark, self.schema, folders)
+
+
+@dataclass(frozen=True)
+class DailyLog:
+    """One stream's rows in a subfolder per UTC day of ``time``, so that a reader lists only the days it needs.
+
+    Writing a label again replaces its rows. Only the stream's current batch can be incomplete.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    time: str
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        places = {"day": window_number(self.time, DAY), "batch": F.lit(checked_label(label))}
+        placed = rows.select(*self.schema.names).withColumns(places).hint("rebalance", "day")
+        placed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(places))
+
+    def read(self, days: Iterable[int | str] = ("*",), without: str | None = None) -> DataFrame:
+        """The rows of ``days``, counted from the epoch, but for the batch labelled ``without``."""
+        folders = (folder for day in days for folder in filesystem.glob(self.spark, f"{self.path}/day={day}/batch=*"))
+        return PARQUET.read(self.spark, self.schema, [name for name in folders if not name.endswith(f"={without}")])

@@ -8,7 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyledger.sinks.folders import BatchFolder
+from skyledger import filesystem
+from skyledger.sinks.folders import MARKER, PARQUET, BatchFolder, committed
 
 
 class Topic(Protocol):
@@ -41,7 +42,18 @@ class FolderTopic:
     path: str
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        BatchFolder(self.spark, self.path, messages.schema).append(messages, label)
+        """Write the batch out of sight and move it in once committed, because consumers take any file they see.
+
+        Where moving a folder is not atomic and was cut short, a retry moves the remaining files.
+        """
+        target, pending = BatchFolder(self.spark, self.path, messages.schema).folder(label), f"{self.path}/_{label}"
+        if not filesystem.glob(self.spark, target):
+            PARQUET.replace(messages, pending)
+            filesystem.move(self.spark, pending, target)
+        elif committed(self.spark, pending):
+            for file in [*filesystem.glob(self.spark, f"{pending}/part-*"), f"{pending}/{MARKER}"]:
+                if not filesystem.is_file(self.spark, moved := f"{target}/{file.rpartition('/')[2]}"):
+                    filesystem.move(self.spark, file, moved)
 
     def read(self, schema: StructType) -> DataFrame:
         return BatchFolder(self.spark, self.path, schema).read()

@@ -60,6 +60,55 @@ class SnapshotTable(_Versions):
         return PARQUET.read(self.spark, self.schema, self.versions()[-1:])
 
 
+class LayeredTable(_Versions):
+    """A table that takes changes by appending them, so that a write costs what it brings and not what is stored.
+
+    ``resolve`` reduces any rows of the table to the ones that matter; it is applied on reading. Every
+    ``fan_in`` layers of one generation are resolved into one of the next, which keeps the layers few
+    and rewrites a row only once per generation.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        resolve: Callable[[DataFrame], DataFrame],
+        fan_in: int = 16,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._resolve, self._fan_in = resolve, fan_in
+
+    def has_applied(self, label: str) -> bool:
+        return any(_number_and_label(folder)[1].partition(".")[2] == label for folder in self.versions())
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``keys``, only those that agree with one of its rows."""
+        rows = PARQUET.read(self.spark, self.schema, list(self._layers()))
+        return self._resolve(rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi"))
+
+    def add(self, changes: DataFrame, label: str) -> None:
+        """Store ``changes``, unless ``label`` is among the latest, which is all that a stream can deliver again."""
+        if self.has_applied(label):
+            return
+        layers, generation = self._layers(), 0
+        while list(layers.values()).count(generation) >= self._fan_in - 1:
+            generation += 1
+        if generation:
+            absorbed = [folder for folder, own in layers.items() if own < generation]
+            changes = self._resolve(PARQUET.read(self.spark, self.schema, absorbed).unionByName(changes))
+        self._add_version(PARQUET.writer(changes.select(*self.schema.names)), f"{generation}.{label}")
+        self._remove_own_versions([*layers, *self._layers()])
+
+    def _layers(self) -> dict[str, int]:
+        """The generation of each version that no later one has absorbed."""
+        layers: dict[str, int] = {}
+        for folder in self.versions():
+            generation = int(_number_and_label(folder)[1].partition(".")[0])
+            layers = {older: own for older, own in layers.items() if own >= generation} | {folder: generation}
+        return layers
+
+
 class MergedTable(_Versions):
     """A table that takes changes by rewriting only the parts they touch.
 
@@ -77,7 +126,7 @@ class MergedTable(_Versions):
     def read(self) -> DataFrame:
         return PARQUET.read(self.spark, self.schema, list(self._current_parts().values()))
 
-    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+    def _read_parts_of(self, rows: DataFrame) -> DataFrame:
         """The stored parts that ``rows`` fall into."""
         current = self._current_parts()
         touched = rows.where(self._part.isin(*current)).select(self._part).distinct().collect() if current else []
@@ -88,7 +137,7 @@ class MergedTable(_Versions):
         if self.has_applied(label):
             return
         in_use = [folder.rpartition("/")[0] for folder in self._current_parts().values()]
-        merged = combine(self.read_parts_of(changes), changes).select(*self.schema.names, self._part.alias("part"))
+        merged = combine(self._read_parts_of(changes), changes).select(*self.schema.names, self._part.alias("part"))
         self._add_version(PARQUET.writer(merged.hint("rebalance", "part")).partitionBy("part"), label)
         if not self._keep_versions:
             self._remove_own_versions(in_use + self.versions()[-1:])

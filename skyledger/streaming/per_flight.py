@@ -13,11 +13,11 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.clock import MINUTE, micros
+from skyledger.functions.clock import DAY, MINUTE, floor_div, micros
 from skyledger.functions.reports import PHASES, has_position, is_identified, present
 from skyledger.operators.boxes import entries
 from skyledger.operators.flight_plans import EARLIEST, LATEST, TRIP, match_plans
@@ -27,44 +27,36 @@ from skyledger.operators.ordering import KeyOrder
 from skyledger.operators.sessions import sessions
 from skyledger.operators.wire import decode_reports
 from skyledger.schemas import DOUBLE, FLAG, LONG, REPORT, TEXT, TIME, struct
-from skyledger.sinks.folders import BatchFolder
-from skyledger.sinks.versioned import MergedTable, SnapshotTable
+from skyledger.sinks.folders import BatchFolder, DailyLog
+from skyledger.sinks.versioned import LayeredTable, SnapshotTable
+from skyledger.streaming.backlog import in_time_ranges
 from skyledger.streaming.runner import LiveTable, Runner
 from skyledger.workspace import cached
 
-# Per-flight tables are stored in this many parts. A table keeps the number it was first written with.
-BUCKETS = 8
 
-
-def current_positions(
-    messages: DataFrame, history: DataFrame, folder: str, runner: Runner, buckets: int = BUCKETS
-) -> LiveTable:
+def current_positions(messages: DataFrame, history: DataFrame, folder: str, runner: Runner) -> LiveTable:
     """Each flight's newest timed report: seeded once from ``history``, then kept current from the stream.
 
     At equal times a message beats a history row, and then the higher id wins.
     """
     schema = struct(**{name: REPORT[name].dataType for name in MAP_COLUMNS}, streamed=FLAG, row_id=LONG)
-    table = MergedTable(messages.sparkSession, f"{folder}/latest_positions", schema, _bucket(buckets))
+    newest = partial(greatest_per_key, keys=["flight_id"], order=["event_time", "streamed", "row_id"])
+    table = LayeredTable(messages.sparkSession, f"{folder}/latest_positions", schema, newest)
 
-    def candidates(reports: DataFrame, row_id: str, streamed: bool) -> DataFrame:
+    def winners(reports: DataFrame, row_id: str, streamed: bool) -> DataFrame:
         timed = reports.where(present("flight_id", "event_time")).select(*MAP_COLUMNS, F.col(row_id).alias("row_id"))
-        winners = greatest_per_key(timed, ["flight_id"], ["event_time", "row_id"])
-        return winners.withColumn("streamed", F.lit(streamed)).to(table.schema)
-
-    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return greatest_per_key(stored.unionByName(new), ["flight_id"], ["event_time", "streamed", "row_id"])
+        return newest(timed.withColumn("streamed", F.lit(streamed))).to(schema)
 
     def upsert(reports: DataFrame, label: str) -> None:
-        with cached(candidates(reports, "message_id", streamed=True)) as changes:
-            table.merge(changes, newest, label)
+        table.add(winners(reports, "message_id", streamed=True), label)
 
     if not table.versions():
-        table.merge(candidates(history, "id", streamed=False), lambda _, seed: seed, "seed")
+        table.add(winners(history, "id", streamed=False), "seed")
     query = runner.for_each_batch("latest_positions", decode_reports(messages, MAP_COLUMNS), upsert)
     return LiveTable(lambda: table.read().select(*MAP_COLUMNS), query)
 
 
-def status_changes(messages: DataFrame, folder: str, runner: Runner, buckets: int = BUCKETS) -> LiveTable:
+def status_changes(messages: DataFrame, folder: str, runner: Runner) -> LiveTable:
     """Append an event whenever a flight enters another phase. Batches must come in publication order."""
 
     def changes(fresh: DataFrame) -> DataFrame:
@@ -73,18 +65,16 @@ def status_changes(messages: DataFrame, folder: str, runner: Runner, buckets: in
 
     event = struct(message_id=LONG, flight_id=TEXT, event_time=TIME, previous_status=TEXT, status=TEXT)
     reports = decode_reports(messages, ["flight_id", "status"]).where(F.col("status").isin(*PHASES))
-    return _follow_flights("status_changes", reports, ["status"], changes, event, folder, runner, buckets)
+    return _follow_flights("status_changes", reports, ["status"], changes, event, folder, runner)
 
 
-def box_entries(
-    messages: DataFrame, boxes: DataFrame, folder: str, runner: Runner, buckets: int = BUCKETS
-) -> LiveTable:
+def box_entries(messages: DataFrame, boxes: DataFrame, folder: str, runner: Runner) -> LiveTable:
     """Append an event whenever a flight enters a watched box. Batches must come in publication order."""
     position = {"latitude": DOUBLE, "longitude": DOUBLE}
     event = struct(message_id=LONG, box_id=LONG, flight_id=TEXT, event_time=TIME, **position)
     fixes = decode_reports(messages, ["flight_id", *position]).where(is_identified() & has_position())
     entered = partial(entries, boxes=boxes)
-    return _follow_flights("box_entries", fixes, list(position), entered, event, folder, runner, buckets)
+    return _follow_flights("box_entries", fixes, list(position), entered, event, folder, runner)
 
 
 def signal_lost(
@@ -103,8 +93,6 @@ def signal_lost(
 
     def detect(batch: DataFrame, label: str) -> None:
         now = batch.agg(F.max(F.unix_micros("last_heard_at"))).first()[0]
-        if now is None or watched.has_applied(label):
-            return
         last = highest(F.struct("last_heard_at", "message_id", *state))
         rows = watched.read().unionByName(batch.where(is_identified()))
         ends = sessions(rows, ["flight_id"], silence, time="last_heard_at", last=last).select("flight_id", "last.*")
@@ -113,30 +101,27 @@ def signal_lost(
             alerts.append(airborne.where(overdue), label)
             watched.replace(airborne.where(~overdue), label)
 
-    return LiveTable(alerts.read, runner.for_each_batch("signal_lost", heard, detect, cache=True))
+    in_order = in_time_ranges(detect, "last_heard_at", watched.has_applied)
+    return LiveTable(alerts.read, runner.for_each_batch("signal_lost", heard, in_order))
 
 
 def plan_matches(messages: DataFrame, routes: DataFrame, folder: str, runner: Runner) -> LiveTable:
     """Match the streams of routed reports and of filed plans, whichever comes first and however late.
 
     An outer stream-stream join needs a watermark and would drop late rows. Here both sides are
-    logged, each batch is matched against the part of the logs that its times can reach, and a
+    logged, each batch is matched against the days of the logs that its times can reach, and a
     report shows without a plan for as long as none has been filed.
     """
     spark = messages.sparkSession
     reports = decode_reports(messages, TRIP).select("message_id", *TRIP, "event_time").dropna()
     plans = routes.select("route_id", *TRIP, "planned_at").dropna()
-    report_log = BatchFolder(spark, f"{folder}/routed_reports", reports.schema)
-    plan_log = BatchFolder(spark, f"{folder}/filed_plans", plans.schema)
+    report_log = DailyLog(spark, f"{folder}/routed_reports", reports.schema, "event_time")
+    plan_log = DailyLog(spark, f"{folder}/filed_plans", plans.schema, "planned_at")
     matches = BatchFolder(spark, f"{folder}/plan_matches", struct(message_id=LONG, route_id=LONG, planned_at=TIME))
 
     def new_matches(new_reports: DataFrame, new_plans: DataFrame, label: str) -> DataFrame:
-        if not plan_log.batches():
-            return match_plans(new_reports, new_plans)
-        reach_of_reports = _span(new_reports, "event_time", -LATEST, -EARLIEST)
-        reach_of_plans = _span(new_plans, "planned_at", EARLIEST, LATEST)
-        old_plans = plan_log.read(without=label).where(F.col("planned_at").between(*reach_of_reports))
-        old_reports = report_log.read(without=label).where(F.col("event_time").between(*reach_of_plans))
+        old_plans = plan_log.read(_days_in_reach(new_reports, "event_time", -LATEST, -EARLIEST), without=label)
+        old_reports = report_log.read(_days_in_reach(new_plans, "planned_at", EARLIEST, LATEST), without=label)
         return match_plans(old_reports, new_plans).union(match_plans(new_reports, old_plans.union(new_plans)))
 
     def match(batch: DataFrame, label: str) -> None:
@@ -161,7 +146,6 @@ def _follow_flights(
     event: StructType,
     folder: str,
     runner: Runner,
-    buckets: int,
 ) -> LiveTable:
     """Append the ``events`` of each batch's fresh reports, which come with the ``state`` of the ``previous`` one.
 
@@ -170,35 +154,27 @@ def _follow_flights(
     timed = reports.where(present("flight_id", "event_time"))
     timed = timed.select("flight_id", "event_time", "published_at", "message_id", *state)
     output = BatchFolder(reports.sparkSession, f"{folder}/{name}", event)
-    memory = MergedTable(reports.sparkSession, f"{folder}/{name}_memory", timed.schema, _bucket(buckets))
+    newest = partial(greatest_per_key, keys=["flight_id"], order=["event_time"])
+    memory = LayeredTable(reports.sparkSession, f"{folder}/{name}_memory", timed.schema, newest)
     # Of reports with one event time, the first to be published is the fresh one.
     earliness = (F.bitwise_not(F.unix_micros("published_at")), F.bitwise_not("message_id"))
     freshest = highest(F.struct("event_time", *earliness, *state))
     is_fresh = ~present("previous") | (F.col("event_time") > F.col("previous.event_time"))
 
-    def newest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return greatest_per_key(stored.unionByName(fresh.drop("previous")), ["flight_id"], ["event_time"])
-
     def detect(batch: DataFrame, label: str) -> None:
-        if memory.has_applied(label):
-            return
-        known = memory.read_parts_of(batch).withColumn("is_new", F.lit(False))
-        rows = known.unionByName(batch.withColumn("is_new", F.lit(True)))
-        order = KeyOrder(rows, ["flight_id"], ["is_new", "published_at", "message_id"])
-        compared = order.with_running(rows, inclusive=False, previous=freshest)
-        with cached(compared.where(F.col("is_new") & is_fresh).drop("is_new")) as fresh:
-            output.append(events(fresh), label)
-            memory.merge(fresh, newest, label)
-
-    return LiveTable(output.read, runner.for_each_batch(name, timed, detect, cache=True))
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("flight_id"), F.lit(buckets))
-
-
-def _span(rows: DataFrame, time: str, low: timedelta, high: timedelta) -> list[Column]:
-    """The first ``time`` plus ``low`` and the last plus ``high``, as constants that can reach a scan."""
-    instant = F.unix_micros(time)
-    bounds = rows.agg(F.min(instant) + micros(low), F.max(instant) + micros(high)).first()
-    return [F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds]
+        with cached(memory.read(batch.select("flight_id"))) as known:
+            rows = known.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+            order = KeyOrder(rows, ["flight_id"], ["is_new", "published_at", "message_id"])
+            compared = order.with_running(rows, inclusive=False, previous=freshest)
+            with cached(compared.where(F.col("is_new") & is_fresh).drop("is_new")) as fresh:
+                output.append(events(fresh), label)
+                memory.add(newest(fresh.drop("previous")), label)
+
+    in_order = in_time_ranges(detect, "published_at", memory.has_applied)
+    return LiveTable(output.read, runner.for_each_batch(name, timed, in_order))
+
+
+def _days_in_reach(rows: DataFrame, time: str, *offsets: timedelta) -> list[int]:
+    """The days on which some ``time`` falls when moved by one of ``offsets``, which lie less than a day apart."""
+    days = (floor_div(F.unix_micros(time) + micros(offset), micros(DAY)) for offset in offsets)
+    return [day for (day,) in rows.select(F.explode(F.array(*days))).distinct().collect()]

@@ -14,8 +14,9 @@ from skyledger.schemas import INT, LONG, struct
 from skyledger.sinks.topics import Topic
 from skyledger.streaming.runner import Runner
 
-# What the live feed writes to a folder: each message beside its place in the feed.
+# What the feeds write to a folder: each message beside its place in the feed.
 LIVE_RECORD = struct(snapshot_id=LONG, state_index=INT, value=BinaryType())
+ROUTE_RECORD = struct(progress_id=LONG, value=BinaryType())
 
 
 def start_live_feed(snapshots: DataFrame, topic: Topic, runner: Runner, region: Box = WATCHED_REGION) -> StreamingQuery:

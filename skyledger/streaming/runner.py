@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger import filesystem
 from skyledger.operators.figures import FIGURE_PARTITIONS
 from skyledger.operators.skew import task_count
 from skyledger.session import SHUFFLE_PARTITIONS, overridden
-from skyledger.workspace import cached
+from skyledger.workspace import cached, require_shared
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _POLL_SECONDS = 0.05
@@ -50,6 +51,7 @@ class Runner:
         An aggregation commits its state as its batch is computed, which must happen exactly once.
         It therefore also needs ``cache`` if ``write`` may skip a batch that it has seen before.
         """
+        require_shared(rows.sparkSession, self.checkpoint_dir)
         checkpoint_id: Future[str] = Future()
 
         def write_labelled(batch: DataFrame, number: int) -> None:
@@ -67,6 +69,11 @@ class Runner:
         checkpoint_id.set_result(query.id)
         return query
 
+    def label_prefix(self, spark: SparkSession, name: str) -> str | None:
+        """What all labels of the query ``name`` begin with; None if it has never run under this checkpoint."""
+        metadata = f"{self.checkpoint_dir}/{name}/metadata"
+        return spark.read.json(metadata, "id string").first().id if filesystem.is_file(spark, metadata) else None
+
 
 def small_state(spark: SparkSession) -> dict[str, str]:
     """Settings for state that has a row per window and dimension, however many messages there are."""

@@ -1,4 +1,4 @@
-"""Live jobs whose state Spark keeps: windowed aggregates, sessions and de-duplication.
+"""Live jobs that aggregate: windows, sessions and de-duplication.
 
 Each takes a stream of messages, keeps its output under ``folder`` and returns a ``LiveTable``.
 """
@@ -7,76 +7,50 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import (
-    DAY,
-    MINUTE,
-    interval,
-    micros,
-    micros_between,
-    window_end,
-    window_number,
-    window_start,
-)
+from skyledger.functions.clock import DAY, MINUTE, micros, micros_between, window_end, window_number, window_start
 from skyledger.functions.geo import Point, distance_km
 from skyledger.functions.reports import DESCENDING, has_fix, present
 from skyledger.operators.figures import AIRLINE_PERF, LIVE_COUNTS, figure_rows
+from skyledger.operators.measures import highest, row_count
 from skyledger.operators.routes import DESTINATION, with_airports
+from skyledger.operators.sessions import join_sessions, sessions
 from skyledger.operators.wire import decode_reports
-from skyledger.schemas import REPORT, REPORT_COLUMNS
+from skyledger.schemas import INT, LONG, REPORT, REPORT_COLUMNS, TEXT, TIME, struct
 from skyledger.sinks.folders import BatchFolder
-from skyledger.sinks.versioned import MergedTable, SnapshotTable
+from skyledger.sinks.versioned import LayeredTable, MergedTable, SnapshotTable
 from skyledger.streaming.runner import LiveTable, Runner, large_state, small_state
 from skyledger.workspace import compute
 
 
-def bounded_counts(
-    messages: DataFrame,
-    folder: str,
-    runner: Runner,
-    tolerance: timedelta = 10 * MINUTE,
-    disorder: timedelta = timedelta(),
-) -> LiveTable:
-    """Per-minute status counts for an endless stream, with state for recent windows only.
+def bounded_counts(messages: DataFrame, folder: str, runner: Runner, tolerance: timedelta = 10 * MINUTE) -> LiveTable:
+    """Per-minute status counts for an endless stream, which hold no state between batches.
 
-    Messages timed more than ``tolerance`` from their publication go to ``<folder>/set_aside``. Those
-    that remain cannot trail an earlier one by more than twice that, so the watermark never drops
-    one. ``disorder`` is how far out of publication order the source may deliver.
+    Messages timed more than ``tolerance`` from their publication go to ``<folder>/set_aside``. The
+    counts of all others are added to the stored days that they touch, in whatever order they come.
     """
     spark, window = messages.sparkSession, LIVE_COUNTS.window
     reports = decode_reports(messages.withColumn("message", F.col("value")), LIVE_COUNTS.fields)
-    on_time = present("event_time") & (F.abs(micros_between("published_at", "event_time")) <= micros(tolerance))
+    on_time = F.coalesce(F.abs(micros_between("published_at", "event_time")) <= micros(tolerance), F.lit(False))
+    value = F.when(~on_time, F.col("message")).alias("value")
+    reports = reports.select("message_id", "published_at", "event_time", value, "status")
     bounds = {"window_start": window_start("event_time", window), "window_end": window_end("event_time", window)}
-    # A watermark starts at the epoch and drops what lies before it, so no window may close that early.
-    open_windows = (
-        reports.where(on_time)
-        .withColumns(bounds)
-        .withColumn("closes_at", F.greatest("window_end", F.timestamp_seconds(F.lit(1))))
-        .withWatermark("closes_at", interval(window + 2 * tolerance + disorder))
-        .groupBy("closes_at", *bounds, "status")
-        .agg(F.count("*").alias("flight_count"))
-        .drop("closes_at")
-    )
     counts = MergedTable(spark, f"{folder}/live_counts", LIVE_COUNTS.schema, part=window_number("window_start", DAY))
-    others = reports.where(~on_time).select("message_id", "published_at", "event_time", F.col("message").alias("value"))
+    set_aside = BatchFolder(spark, f"{folder}/set_aside", reports.drop("status").schema)
 
-    def newest_counts(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        windows = stored.unionByName(changed).groupBy(*bounds, "status")
-        return windows.agg(F.max("flight_count").alias("flight_count"))
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy(*bounds, "status").agg(F.sum("flight_count").alias("flight_count"))
 
-    def upsert(changed: DataFrame, label: str) -> None:
-        if not changed.isEmpty():
-            counts.merge(changed, newest_counts, label)
+    def upsert(batch: DataFrame, label: str) -> None:
+        set_aside.append(batch.where(~on_time), label)
+        windows = batch.where(on_time).withColumns(bounds).groupBy(*bounds, "status")
+        counts.merge(windows.agg(F.count("*").alias("flight_count")), add_up, label)
 
-    state = small_state(spark)
-    return LiveTable(
-        counts.read,
-        runner.for_each_batch("bounded_counts", open_windows, upsert, "update", cache=True, settings=state),
-        runner.for_each_batch("set_aside", others, BatchFolder(spark, f"{folder}/set_aside", others.schema).append),
-    )
+    return LiveTable(counts.read, runner.for_each_batch("bounded_counts", reports, upsert, cache=True))
 
 
 def distinct_reports(messages: DataFrame, folder: str, runner: Runner) -> LiveTable:
@@ -117,21 +91,16 @@ def sliding_speed(
 
 def flight_sessions(messages: DataFrame, folder: str, runner: Runner, gap: timedelta = 5 * MINUTE) -> LiveTable:
     """Each flight's periods of contact with no silence over ``gap``. A late message can join two of them."""
-    sessions = (
-        decode_reports(messages, ["flight_id", "altitude_ft"])
-        .where(present("flight_id", "event_time"))
-        .groupBy("flight_id", F.session_window("event_time", interval(gap)))
-        .agg(
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").alias("messages"),
-            F.max("altitude_ft").alias("max_altitude_ft"),
-        )
-        .drop("session_window")
-    )
-    # Merging before the shuffle turns a hot flight's messages into a few sessions per input task.
-    merge_first = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return _keep_whole("flight_sessions", sessions, folder, runner, merge_first | large_state(messages.sparkSession))
+    heard = decode_reports(messages, ["flight_id", "altitude_ft"]).where(present("flight_id", "event_time"))
+    measures = {"messages": row_count(), "max_altitude_ft": highest("altitude_ft")}
+    schema = struct(flight_id=TEXT, started_at=TIME, ended_at=TIME, messages=LONG, max_altitude_ft=INT)
+    joined = partial(join_sessions, keys=["flight_id"], gap=gap, **measures)
+    table = LayeredTable(messages.sparkSession, f"{folder}/flight_sessions", schema, joined)
+
+    def add(batch: DataFrame, label: str) -> None:
+        table.add(sessions(batch, ["flight_id"], gap, **measures).drop("session_no"), label)
+
+    return LiveTable(table.read, runner.for_each_batch("flight_sessions", heard, add))
 
 
 def inbound_traffic(

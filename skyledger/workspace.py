@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.filesystem import OwnFolder
+from skyledger.filesystem import OwnFolder, qualified
 from skyledger.session import is_local
 
 
@@ -25,6 +25,14 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def require_shared(spark: SparkSession, path: str) -> None:
+    """On a cluster, refuse a path that would land on each machine's own disk. ``file://`` vouches for a shared mount."""
+    if is_local(spark) or path.startswith(("file:", spark.conf.get("spark.checkpoint.dir", None) or "file:")):
+        return
+    if qualified(spark, path).startswith("file:"):
+        raise ValueError(f"{path} is local to one machine; name a folder that every executor can reach")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{shared_root(spark)}/skyledger/{purpose}-{uuid4().hex}"
@@ -36,11 +44,24 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     The result has no lineage, survives the loss of any executor, and tells the optimiser its true
     size. The files go away when the application ends.
     """
-    spark = rows.sparkSession
-    scratch = OwnFolder(spark, new_folder(spark, purpose))
+    scratch = OwnFolder(rows.sparkSession, new_folder(rows.sparkSession, purpose))
     scratch.remove_at_exit()
-    rows.write.mode("append").parquet(scratch.path)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    return _stored(rows, scratch.path)
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block, as an endless stream needs."""
+    scratch = OwnFolder(rows.sparkSession, new_folder(rows.sparkSession, purpose))
+    try:
+        yield _stored(rows, scratch.path)
+    finally:
+        scratch.remove()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def compute(rows: DataFrame) -> None:

@@ -5,10 +5,15 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from skyledger.operators.skew import RANGE_ROWS
 from skyledger.plans import feeds, monitors
 from skyledger.schemas import WIRE_REPORT
+from skyledger.session import overridden
+from skyledger.sinks.folders import BatchFolder
 from skyledger.sources.tables import stream_table
 from skyledger.streaming.runner import Runner
 from skyledger.streaming.windows import bounded_counts
@@ -35,13 +40,13 @@ def test_the_live_feed_publishes_eleven_fields_with_the_time_as_text(spark, tmp_
     assert json.loads(value)["timestamp"] == "2025-03-05T00:00:00.000000+00:00"
 
 
-def test_bounded_counts_release_closed_windows_and_keep_what_they_set_aside(spark, tmp_path):
+def test_bounded_counts_hold_no_state_and_keep_what_they_set_aside(spark, tmp_path):
     on_time = [message(minute, at(minutes=minute)) for minute in range(200)]
     land(tmp_path, "report_messages", [*on_time, message(200, at(), published_at=at(minutes=11)), message(201)])
     messages = stream_table(spark, str(tmp_path), "report_messages")
     table = bounded_counts(messages, str(tmp_path / "output"), Runner(str(tmp_path / "checkpoints")))
     assert table.final().count() == len(on_time)
-    assert table.queries[0].lastProgress.stateOperators[0].numRowsTotal == 21
+    assert table.queries[0].lastProgress.stateOperators == []
     assert rows_of(spark.read.parquet(str(tmp_path / "output" / "set_aside")), "message_id") == [(200,), (201,)]
 
 
@@ -74,3 +79,55 @@ def test_a_plan_filed_after_its_report_replaces_the_unmatched_row(deliver, tmp_p
     assert rows_of(unmatched, "message_id", "route_id") == [(1, None)]
     land(tmp_path, "flight_routes", [{"route_id": 7, "planned_at": at(hours=-6), **trip}])
     assert rows_of(deliver(monitors.stream_plan_match), "message_id", "route_id") == [(1, 7)]
+
+
+def test_bounded_counts_lose_nothing_when_files_land_in_reverse_order(deliver):
+    for number, hours in enumerate((30, 2, 0, 2)):
+        counts = deliver(monitors.stream_bounded_counts, message(number, at(hours=hours)))
+    assert rows_of(counts, "window_start", "flight_count") == [(at(), 1), (at(hours=2), 2), (at(hours=30), 1)]
+
+
+@pytest.mark.parametrize(
+    "job", [monitors.upsert_latest_positions, monitors.stream_flight_sessions, monitors.stream_status_changes]
+)
+def test_a_small_batch_writes_little_however_much_is_stored(deliver, tmp_path, job):
+    def heard(flights, minute):
+        report = {"time": at(minutes=minute), "status": "climbing"}
+        return [message(minute * 10_000 + number, flight_id=f"AI{number}", **report) for number in range(flights)]
+
+    land(tmp_path, "flight_history", [])
+    deliver(job, *heard(5000, 0))
+    before = set(tmp_path.glob("work/**/*.parquet"))
+    assert deliver(job, *heard(100, 1)).count() == 5000
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("work/**/*.parquet")) - before) == 100
+
+
+def test_matching_reads_only_the_days_that_a_batch_can_reach(deliver, tmp_path):
+    trip = {"flight_id": "AI101", "origin": "AAA", "destination": "BBB"}
+    land(tmp_path, "flight_routes", [{"planned_at": at(days=day, hours=-1), **trip} for day in (0, 5, 10)])
+    deliver(monitors.stream_plan_match)
+    # The middle day's plans are corrupted on purpose, so reading them would fail.
+    sorted(tmp_path.glob("work/output/filed_plans/*/*/*.parquet"))[1].write_bytes(b"corrupt")
+    matched = deliver(monitors.stream_plan_match, message(1, at(), **trip), message(2, at(days=10), **trip))
+    assert rows_of(matched, "message_id", "route_id") == [(1, 1), (2, 3)]
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"), [(monitors.stream_status_changes, [0, 2, 4]), (monitors.stream_signal_lost, [1, 3])]
+)
+def test_a_backlog_is_committed_range_by_range_and_resumes_midway(spark, deliver, tmp_path, monkeypatch, job, expected):
+    timeline = [(0, "climbing"), (3, "climbing"), (9, "en_route"), (10, "en_route"), (20, "descending")]
+    flight = {"flight_id": "AI101", "altitude_ft": 9000}
+    backlog = [message(n, at(minutes=minute), status=status, **flight) for n, (minute, status) in enumerate(timeline)]
+    append = BatchFolder.append
+
+    def crash_in_the_fourth_range(folder, rows, label):
+        append(folder, rows, label)
+        assert len(folder.batches()) < 4, "made to fail"
+
+    with overridden(spark, {RANGE_ROWS: "1"}):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+            patch.setattr(BatchFolder, "append", crash_in_the_fourth_range)
+            deliver(job, *reversed(backlog))
+        assert [row[0] for row in rows_of(deliver(job), "message_id")] == expected
+    assert len(list(tmp_path.glob("work/output/*/batch=*"))) == len(timeline)

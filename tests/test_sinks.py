@@ -7,12 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger import filesystem
 from skyledger.operators.csv_lines import data_lines
 from skyledger.schemas import LONG, REPORT_COLUMNS, struct
 from skyledger.sinks.airline_figures import AirlineFigures
 from skyledger.sinks.archive import DailyArchive, LoadedFiles
 from skyledger.sinks.folders import BatchFolder
-from skyledger.sinks.versioned import MergedTable, SnapshotTable
+from skyledger.sinks.topics import FolderTopic
+from skyledger.sinks.versioned import LayeredTable, MergedTable, SnapshotTable
+from skyledger.sources.tables import stream_parquet
+from skyledger.streaming.runner import Runner, wait_for
 from skyledger.workspace import stage
 from tests.building import at, failing, frame, rows_of
 
@@ -121,3 +125,35 @@ def test_intermediate_results_go_to_the_shared_folder(spark, pairs):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert rows_of(staged) == [(1, 1)]
     assert all(name.startswith(shared) for name in staged.inputFiles())
+
+
+def test_layers_are_compacted_and_a_replay_after_that_adds_nothing(spark, tmp_path, pairs):
+    table = LayeredTable(spark, str(tmp_path), PAIRS, lambda rows: add_up(rows, pairs()), fan_in=2)
+    for label in "abbcdde":
+        table.add(pairs((1, 1), (ord(label), 1)), label)
+    assert rows_of(table.read()) == [(1, 5), (97, 1), (98, 1), (99, 1), (100, 1), (101, 1)]
+    assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) == 2
+
+
+@pytest.mark.parametrize("files_moved", [0, 1])
+def test_a_producer_that_dies_while_publishing_doubles_nothing(spark, tmp_path, pairs, monkeypatch, files_moved):
+    topic, consumed = FolderTopic(spark, str(tmp_path / "topic")), BatchFolder(spark, str(tmp_path / "out"), PAIRS)
+
+    def die_while_moving(_, source, target):
+        for file in sorted(Path(source).glob("part-*"), reverse=True)[:files_moved]:
+            Path(target).mkdir()
+            file.rename(Path(target, file.name))
+        raise OSError("made to fail")
+
+    def consume():
+        messages = stream_parquet(spark, topic.path, PAIRS)
+        wait_for(Runner(str(tmp_path / "checkpoints")).for_each_batch("copy", messages, consumed.append))
+        return rows_of(consumed.read())
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(filesystem, "move", die_while_moving)
+        topic.publish(pairs((1, 1), (2, 2)), "first")
+    assert len(consume()) == files_moved
+    for _ in range(2):
+        topic.publish(pairs((1, 1), (2, 2)), "first")
+    assert consume() == rows_of(topic.read(PAIRS)) == [(1, 1), (2, 2)]
