@@ -15,11 +15,10 @@ from skyledger.operators.live_map import DETAILS, in_flight_order, latest_positi
 from skyledger.plans import jobs
 from skyledger.session import build_session
 from skyledger.sinks.archive import DailyArchive, LoadedFiles
-from skyledger.sinks.outputs import backfill
 from skyledger.sinks.topics import FolderTopic, KafkaTopic, Topic
 from skyledger.sources.feeds import read_csv_lines, read_snapshot_files
 from skyledger.sources.tables import read_table, stream_table
-from skyledger.streaming.consumer import SINKS, ConsumerSettings, open_sinks, run_consumer
+from skyledger.streaming.consumer import SINKS, ConsumerSettings, open_sinks, rebuild_figures, run_consumer
 from skyledger.streaming.producers import start_live_feed, start_route_feed
 from skyledger.streaming.runner import wait_for
 
@@ -70,10 +69,7 @@ def _publish_routes(spark: SparkSession, options: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """Read the CSV history if there is one: like the figures, it includes the reports that the table refused."""
-    sinks = open_sinks(spark, _settings(options))
-    sinks[0].prepare(history=True, figures=())
-    backfill(sinks[0].read_history(), sinks)
+    rebuild_figures(spark, _settings(options))
 
 
 def _live_map(spark: SparkSession, options: Namespace) -> None:

@@ -14,8 +14,10 @@ from pyspark.sql.types import StructType
 from skyledger import schemas
 from skyledger.functions.clock import MINUTE, interval, window_end, window_start
 from skyledger.functions.reports import airline, present
+from skyledger.operators.measures import Measure, highest, over_parts, over_rows, total
 
 _MEASURES = {"avg_speed_kmh": schemas.DOUBLE, "max_altitude_ft": schemas.INT}
+_STACKED_KEY = ("figure", "window_start", "window_end", "dimension")
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,11 @@ def figure_rows(reports: DataFrame, figure: Figure, slide: timedelta | None = No
 
 def stacked_figures(reports: DataFrame, figures: Sequence[Figure] = FIGURES) -> DataFrame:
     """Several figures from one pass and one aggregation, told apart by the column ``figure``."""
+    return finished(stacked_totals(reports, figures))
+
+
+def stacked_totals(reports: DataFrame, figures: Sequence[Figure] = FIGURES) -> DataFrame:
+    """``stacked_figures`` with sums and counts, which unlike a rounded mean can be added up later."""
 
     def contribution(figure: Figure) -> Column:
         inputs = ("speed_kmh", "altitude_ft")
@@ -89,11 +96,21 @@ def stacked_figures(reports: DataFrame, figures: Sequence[Figure] = FIGURES) ->
     return (
         reports.select(F.inline(F.array(*map(contribution, figures))))
         .where("counts")
-        .groupBy("figure", "window_start", "window_end", "dimension")
-        .agg(F.count("*").alias("messages"), *_measures())
+        .groupBy(*_STACKED_KEY)
+        .agg(F.count("*").alias("messages"), *over_rows(_totals()))
     )
 
 
+def add_stacked_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    both = earlier.unionByName(later).groupBy(*_STACKED_KEY)
+    return both.agg(F.sum("messages").alias("messages"), *over_parts(_totals()))
+
+
+def finished(totals: DataFrame) -> DataFrame:
+    """``stacked_figures`` from ``stacked_totals``."""
+    return totals.select(*_STACKED_KEY, "messages", _mean_speed().alias("avg_speed_kmh"), "max_altitude_ft")
+
+
 def unstack(stacked: DataFrame, figure: Figure) -> DataFrame:
     """The rows of one figure out of ``stacked_figures``, in its table's columns."""
     own = stacked.where(F.col("figure") == figure.name)
@@ -121,28 +138,28 @@ def airline_totals(reports: DataFrame) -> DataFrame:
     return (
         reports.where(present("event_time"))
         .groupBy(window_start("event_time", AIRLINE_PERF.window).alias("window_start"), airline())
-        .agg(
-            F.count("*").alias("updates"),
-            F.sum("speed_kmh").alias("speed_total"),
-            F.count("speed_kmh").alias("speed_count"),
-            F.max("altitude_ft").alias("max_altitude_ft"),
-        )
+        .agg(F.count("*").alias("updates"), *over_rows(_totals()))
     )
 
 
 def add_airline_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The totals over the reports behind both ``stored`` and ``new``."""
-    sums = (F.sum(name).alias(name) for name in ("updates", "speed_total", "speed_count"))
     both = stored.unionByName(new).groupBy("window_start", "airline")
-    return both.agg(*sums, F.max("max_altitude_ft").alias("max_altitude_ft"))
+    return both.agg(F.sum("updates").alias("updates"), *over_parts(_totals()))
 
 
 def airline_perf_from_totals(totals: DataFrame) -> DataFrame:
-    finished = {
-        "window_end": window_end("window_start", AIRLINE_PERF.window),
-        "avg_speed_kmh": F.round(F.try_divide("speed_total", "speed_count"), 1),
-    }
-    return totals.withColumns(finished).select(*AIRLINE_PERF.table.columns.names)
+    derived = {"window_end": window_end("window_start", AIRLINE_PERF.window), "avg_speed_kmh": _mean_speed()}
+    return totals.withColumns(derived).select(*AIRLINE_PERF.table.columns.names)
+
+
+def _totals() -> dict[str, Measure]:
+    has_speed = present("speed_kmh").cast("int")
+    return {"speed_total": total("speed_kmh"), "speed_count": total(has_speed), "max_altitude_ft": highest("altitude_ft")}
+
+
+def _mean_speed() -> Column:
+    return F.round(F.try_divide("speed_total", "speed_count"), 1)
 
 
 def _dimension(figure: Figure) -> Column:

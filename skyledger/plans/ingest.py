@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from skyledger.operators.figures import AIRLINE_PERF, AIRPORT_TRAFFIC, FIGURES, LIVE_COUNTS, Figure, restack
 from skyledger.operators.reconcile import reconcile_histories
 from skyledger.plans import sql_parts as sql
+from skyledger.plans.feeds import MERGE_FEEDS_SQL
 from skyledger.plans.quality import REJECTED_REPORTS_SQL
 from skyledger.plans.routes import ROUTE_REPORTS_SQL
 from skyledger.schemas import FLIGHT_EVENTS
 from skyledger.sinks.outputs import Outputs
 from skyledger.sinks.topics import FolderTopic
 from skyledger.sources.tables import read_table, stream_table, table_path
-from skyledger.streaming.consumer import ConsumerSettings, run_consumer
-from skyledger.streaming.producers import start_route_feed
+from skyledger.streaming.consumer import ConsumerSettings, open_sinks, rebuild_figures, run_consumer
+from skyledger.streaming.producers import start_live_feed, start_route_feed
 from skyledger.streaming.runner import wait_for
 from skyledger.workspace import new_folder
 
@@ -26,9 +27,7 @@ from skyledger.workspace import new_folder
 def consumer_all_outputs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the whole consumer into CSV; return the three figures stacked, and a row with the history's size."""
     (csv,) = _consume(spark, data_dir, work_dir, "csv", history=True, figures=FIGURES)
-    size = csv.read_history().agg(F.lit(FLIGHT_EVENTS.name).alias("figure"), F.count("*").alias("messages"))
-    stacked = restack(csv.read_figure).unionByName(size, allowMissingColumns=True)
-    return stacked.withColumnRenamed("figure", "output_name")
+    return _all_outputs(csv)
 
 
 CONSUMER_ALL_OUTPUTS_SQL = f"""
@@ -130,6 +129,47 @@ def routes_to_dashboard(spark: SparkSession, data_dir: str, work_dir: str | None
 ROUTES_TO_DASHBOARD_SQL = sql.stacked_figures(f"({ROUTE_REPORTS_SQL})")
 
 
+def shared_topic_feeds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run both producers into one topic, and return the history in which one consumer stored all their reports."""
+    folder = work_dir or new_folder(spark, "shared-topic")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    settings, airports = _settings(folder, topic.path, "csv"), read_table(spark, data_dir, "airports")
+    snapshots, progress = (stream_table(spark, data_dir, name) for name in ("feed_snapshots", "route_progress"))
+    wait_for(
+        start_route_feed(progress, airports, topic, settings.runner), start_live_feed(snapshots, topic, settings.runner)
+    )
+    (csv,) = run_consumer(spark, settings, figures=())
+    return csv.read_history()
+
+
+SHARED_TOPIC_FEEDS_SQL = MERGE_FEEDS_SQL
+
+
+def recover_consumer(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring the consumer back from its surviving history alone: rebuild the figures, then consume on top of them."""
+    settings = _settings(work_dir or new_folder(spark, "recovery"), table_path(data_dir, "report_messages"), "csv")
+    (csv,) = open_sinks(spark, settings)
+    surviving = stream_table(spark, data_dir, "flight_history")
+    wait_for(settings.runner.for_each_batch("surviving_history", surviving, csv.append_history))
+    rebuild_figures(spark, settings)
+    run_consumer(spark, settings)
+    return _all_outputs(csv)
+
+
+_ALL_REPORTS = f"(SELECT {sql.REPORT} FROM flight_history UNION ALL SELECT {sql.REPORT} FROM {sql.DECODED})"
+
+RECOVER_CONSUMER_SQL = f"""
+    SELECT figure AS output_name, * EXCLUDE (figure) FROM ({sql.stacked_figures(_ALL_REPORTS)})
+    UNION ALL SELECT 'flight_events', NULL, NULL, NULL, count(*), NULL, NULL FROM {_ALL_REPORTS}
+"""
+
+
+def _all_outputs(sink: Outputs) -> DataFrame:
+    size = sink.read_history().agg(F.lit(FLIGHT_EVENTS.name).alias("figure"), F.count("*").alias("messages"))
+    stacked = restack(sink.read_figure).unionByName(size, allowMissingColumns=True)
+    return stacked.withColumnRenamed("figure", "output_name")
+
+
 def _consume(
     spark: SparkSession,
     data_dir: str,

@@ -52,8 +52,10 @@ class CatalogDatabase:
         files.replace(rows, label)
         self.spark.sql(f"ALTER TABLE {self._table(table)} SET LOCATION {_literal(files.versions()[-1])}")
 
-    def read(self, table: TypedTable) -> DataFrame:
-        return self.spark.table(self._table(table)).select(*table.schema.names)
+    def read(self, table: TypedTable, without: str | None = None) -> DataFrame:
+        """A table's rows; for the history, but for the batches whose label begins with ``without``."""
+        rows = self.spark.table(self._table(table))
+        return (rows.where(~rows["batch"].startswith(without)) if without else rows).select(*table.schema.names)
 
     def _table(self, table: TypedTable) -> str:
         return f"{self.name}.{table.name}"

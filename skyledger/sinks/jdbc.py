@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.operators.live_map import VIEW_NAME, latest_positions_sql
@@ -14,6 +15,9 @@ from skyledger.schemas import FLIGHT_EVENTS, TypedTable, struct
 from skyledger.sinks.folders import checked_label
 
 _STORED_BATCHES = TypedTable("stored_batches", struct(batch_label=T.VarcharType(200)), key=("batch_label",))
+_LABELLED_EVENTS = TypedTable(
+    FLIGHT_EVENTS.name, T.StructType([*FLIGHT_EVENTS.columns, *_STORED_BATCHES.columns]), key=("id", "batch_label")
+)
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class JdbcDatabase:
     def ensure_history(self) -> None:
         """Create the history table if absent and declare the live-map view."""
         self._create(_STORED_BATCHES)
-        self._create(FLIGHT_EVENTS, id="BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY")
+        self._create(_LABELLED_EVENTS)
         if self.dialect.has_window_functions:
             with self._transaction() as execute:
                 execute(f"CREATE OR REPLACE VIEW {VIEW_NAME} AS {latest_positions_sql(FLIGHT_EVENTS.name)}")
@@ -51,41 +55,51 @@ class JdbcDatabase:
         self._create(table)
 
     def append_history(self, rows: DataFrame, label: str) -> None:
-        """Add a batch and record its label in the same transaction. The database numbers the rows itself."""
-        insert = self._stage(FLIGHT_EVENTS, rows, [name for name in FLIGHT_EVENTS.schema.names if name != "id"])
+        """Add a batch and record its label in the same transaction.
+
+        A row keeps its message's id. A new checkpoint can deliver that message again, so the table's
+        key is the id together with the label of the batch.
+        """
+        known = f"SELECT 1 FROM {_STORED_BATCHES.name} WHERE batch_label = '{checked_label(label)}'"
+        with self._connection() as connection:
+            if connection.createStatement().executeQuery(known).next():
+                return
+        insert = self._stage(_LABELLED_EVENTS, rows.withColumn("batch_label", F.lit(label)))
         with self._transaction() as execute:
-            known = execute(f"DELETE FROM {_STORED_BATCHES.name} WHERE batch_label = '{checked_label(label)}'")
             execute(f"INSERT INTO {_STORED_BATCHES.name} VALUES ('{label}')")
-            if not known:
-                execute(insert)
+            execute(insert)
 
     def replace(self, table: TypedTable, rows: DataFrame, label: str) -> None:
-        insert = self._stage(table, rows, table.schema.names)
+        insert = self._stage(table, rows)
         with self._transaction() as execute:
             execute(f"DELETE FROM {table.name}")
             execute(insert)
 
-    def read(self, table: TypedTable) -> DataFrame:
-        """A table in its declared types. The history is read over several connections, split by id."""
+    def read(self, table: TypedTable, without: str | None = None) -> DataFrame:
+        """A table in its declared types.
+
+        The history is read over several connections, but for the batches whose label begins with ``without``.
+        """
         reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
         if table == FLIGHT_EVENTS:
             ids = f"(SELECT min(id) AS low, max(id) AS high FROM {table.name}) AS ids"
             low, high = reader.option("dbtable", ids).load().first()
             reader.options(partitionColumn="id", lowerBound=low or 0, upperBound=high or 0)
         rows = reader.options(dbtable=table.name, numPartitions=self.max_connections).load()
+        rows = rows.where(~rows["batch_label"].startswith(without)) if without else rows
         return rows.select(*(rows[field.name].cast(field.dataType).alias(field.name) for field in table.schema))
 
-    def _stage(self, table: TypedTable, rows: DataFrame, columns: Sequence[str]) -> str:
-        """Write ``rows`` to the staging table and return the statement that copies ``columns`` out of it."""
+    def _stage(self, table: TypedTable, rows: DataFrame) -> str:
+        """Write ``rows`` to the staging table and return the statement that copies them out of it."""
         staging = f"{table.name}_staging"
         writer = rows.select(*table.schema.names).write.options(numPartitions=self.max_connections, batchsize=10_000)
         writer.jdbc(self.url, staging, mode="overwrite", properties=dict(self.properties))
         typed = ", ".join(f'CAST("{f.name}" AS {self._sql_type(f.dataType)}) AS {f.name}' for f in table.columns)
-        names, staged = ", ".join(columns), f"SELECT DISTINCT {typed} FROM {staging}"
+        names, staged = ", ".join(table.schema.names), f"SELECT DISTINCT {typed} FROM {staging}"
         return f"INSERT INTO {table.name} ({names}) SELECT {names} FROM ({staged}) AS staged"
 
-    def _create(self, table: TypedTable, **overrides: str) -> None:
-        parts = [f"{f.name} {overrides.get(f.name) or self._sql_type(f.dataType)}" for f in table.columns]
+    def _create(self, table: TypedTable) -> None:
+        parts = [f"{f.name} {self._sql_type(f.dataType)}" for f in table.columns]
         if table.key:
             parts.append(f"PRIMARY KEY ({', '.join(table.key)})")
         if not self._exists(table):

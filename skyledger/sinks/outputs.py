@@ -34,6 +34,9 @@ class Outputs(Protocol):
 
     def read_history(self) -> DataFrame: ...
 
+    def read_reports(self, without: str | None = None) -> DataFrame:
+        """Every report appended, accepted or not, but for the batches whose label begins with ``without``."""
+
     def read_figure(self, figure: Figure) -> DataFrame: ...
 
 
@@ -58,6 +61,9 @@ class CsvOutputs:
     def read_history(self) -> DataFrame:
         return self.history.read()
 
+    def read_reports(self, without: str | None = None) -> DataFrame:
+        return self.history.read(without)
+
     def read_figure(self, figure: Figure) -> DataFrame:
         return CSV.read(self._spark, figure.schema, committed(self._spark, f"{self._folder}/{figure.name}"))
 
@@ -95,6 +101,10 @@ class TableOutputs:
     def read_history(self) -> DataFrame:
         return self.database.read(FLIGHT_EVENTS)
 
+    def read_reports(self, without: str | None = None) -> DataFrame:
+        stored, set_aside = self.database.read(FLIGHT_EVENTS, without), self._refused_reports.read(without)
+        return stored.select(*REPORT.names).union(set_aside.select(*REPORT.names))
+
     def read_figure(self, figure: Figure) -> DataFrame:
         return self.database.read(figure.table)
 

@@ -9,16 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.figures import FIGURES, Figure, fields_of, stacked_figures, unstack
+from skyledger.operators.figures import (
+    FIGURE_PARTITIONS,
+    FIGURES,
+    Figure,
+    add_stacked_totals,
+    fields_of,
+    finished,
+    stacked_totals,
+    unstack,
+)
 from skyledger.operators.wire import decode_reports
 from skyledger.schemas import FLIGHT_EVENTS, REPORT_COLUMNS
 from skyledger.sinks.catalog import CatalogDatabase
 from skyledger.sinks.jdbc import JdbcDatabase
 from skyledger.sinks.outputs import CsvOutputs, Outputs, TableOutputs
+from skyledger.sinks.versioned import SnapshotTable
 from skyledger.sources.feeds import stream_kafka, stream_landed_messages
 from skyledger.streaming.runner import Runner, small_state, wait_for
+from skyledger.workspace import cached, require_shared
 
 SINKS = ("csv", "postgres", "both")
+_BASELINE = "rebuilt_totals"
 
 # The environment variables that configure a deployment, with their defaults.
 ENVIRONMENT = {
@@ -97,6 +109,7 @@ def run_consumer(
 
 
 def open_sinks(spark: SparkSession, settings: ConsumerSettings) -> list[Outputs]:
+    require_shared(spark, settings.output_dir)
     sink, sinks = settings.sink.lower(), []
     if sink != "postgres":
         sinks.append(CsvOutputs(spark, settings.output_dir))
@@ -149,14 +162,39 @@ def start_figures(
     """Replace each figure as a whole after every batch. No window expires, so a message of any age counts.
 
     The figures share one query: messages are read and parsed once for all of them, and after each
-    batch they describe the same messages.
+    batch they describe the same messages. What ``rebuild_figures`` found in earlier history is added.
     """
+    spark = messages.sparkSession
+    totals = stacked_totals(decode_reports(messages, fields_of(figures)), figures)
+    baseline = SnapshotTable(spark, f"{runner.checkpoint_dir}/{_BASELINE}", totals.schema)
+
+    def replace(consumed: DataFrame, label: str) -> None:
+        if baseline.versions():
+            consumed = add_stacked_totals(consumed, baseline.read())
+        with cached(finished(consumed)) as stacked:
+            for sink in sinks:
+                for figure in figures:
+                    sink.replace_figure(figure, unstack(stacked, figure), label)
 
-    def replace(stacked: DataFrame, label: str) -> None:
-        for sink in sinks:
-            for figure in figures:
-                sink.replace_figure(figure, unstack(stacked, figure), label)
-
-    rows = stacked_figures(decode_reports(messages, fields_of(figures)), figures)
     name = "-".join(sorted(figure.name for figure in figures))
-    return runner.for_each_batch(name, rows, replace, "complete", cache=True, settings=small_state(rows.sparkSession))
+    return runner.for_each_batch(name, totals, replace, "complete", settings=small_state(spark))
+
+
+def rebuild_figures(spark: SparkSession, settings: ConsumerSettings) -> None:
+    """Rebuild the figures from the stored history while the consumer is stopped, so that it goes on from them.
+
+    The consumer's state covers the batches that it wrote under its present checkpoints. The totals
+    of all other batches are kept beside those checkpoints, so no report counts twice however often
+    this runs.
+    """
+    sinks = open_sinks(spark, settings)
+    for sink in sinks:
+        sink.prepare(history=True, figures=FIGURES)
+    present_run = settings.runner.label_prefix(spark, FLIGHT_EVENTS.name)
+    earlier = stacked_totals(sinks[0].read_reports(without=present_run))
+    baseline = SnapshotTable(spark, f"{settings.checkpoint_dir}/{_BASELINE}", earlier.schema)
+    baseline.replace(earlier, "rebuilt")
+    with cached(finished(stacked_totals(sinks[0].read_reports()) if present_run else baseline.read())) as stacked:
+        for sink in sinks:
+            for figure in FIGURES:
+                sink.replace_figure(figure, unstack(stacked, figure).coalesce(FIGURE_PARTITIONS), "rebuilt")

@@ -5,17 +5,20 @@ from __future__ import annotations
 import csv
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import MagicMock
 from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger import workspace
 from skyledger.operators.figures import LIVE_COUNTS
 from skyledger.plans import ingest
 from skyledger.sinks.outputs import CsvOutputs, TableOutputs, backfill
-from skyledger.sources.feeds import kafka_options, messages_from_kafka, stream_landed_messages
+from skyledger.sinks.topics import KafkaTopic
+from skyledger.sources.feeds import kafka_options, messages_from_kafka, stream_kafka, stream_landed_messages
 from skyledger.sources.tables import table_path
-from skyledger.streaming.consumer import ConsumerSettings, open_sinks, run_consumer, start_figures
+from skyledger.streaming.consumer import ConsumerSettings, open_sinks, rebuild_figures, run_consumer, start_figures
 from tests.building import at, failing, land, message, rows_of
 from tests.comparing import assert_same_rows, run_sql
 
@@ -123,3 +126,44 @@ def test_a_backfill_replaces_the_figures_unless_it_fails(spark, settings):
     with pytest.raises(Exception, match="made to fail"):
         backfill(failing(sink.read_history()), [sink], [LIVE_COUNTS])
     assert rows_of(sink.read_figure(LIVE_COUNTS), "status", "flight_count") == [(None, 1), ("climbing", 1)]
+
+
+@pytest.mark.parametrize("sink", ["csv", "postgres"])
+def test_rebuilt_windows_survive_later_batches_and_rebuilds(spark, settings, tmp_path, sink):
+    run_consumer(spark, replace(settings, sink=sink), figures=())
+    later = tmp_path / "later"
+    messages_path = table_path(str(later), "report_messages")
+    recovered = replace(settings, sink=sink, checkpoint_dir=str(later / "checkpoints"), messages_path=messages_path)
+    for number in 2, 3:
+        rebuild_figures(spark, recovered)
+        land(later, "report_messages", [message(10 + number, at(), status="climbing")])
+        (outputs,) = run_consumer(spark, recovered, figures=[LIVE_COUNTS])
+        assert rows_of(outputs.read_figure(LIVE_COUNTS).dropna(), "status", "flight_count") == [("climbing", number)]
+
+
+def test_a_cluster_refuses_folders_on_one_machine(spark, settings, monkeypatch):
+    monkeypatch.setattr(workspace, "is_local", lambda _: False)
+    for folders in {"output_dir": "./output"}, {"output_dir": f"file://{settings.output_dir}"}:
+        with pytest.raises(ValueError, match="local to one machine"):
+            run_consumer(spark, replace(settings, **folders))
+
+
+def options_set(recorder: MagicMock) -> dict:
+    """The format and options that a chain of calls gave to a reader or writer."""
+    options = {}
+    for path, arguments, named in recorder.mock_calls:
+        method = path.rpartition(".")[2]
+        if method in ("format", "option", "options"):
+            options |= named or dict([(method, *arguments)[-2:]])
+    return options
+
+
+def test_the_broker_is_read_from_its_newest_offsets_and_written_without_keys(spark):
+    session, messages = MagicMock(conf=spark.conf, sparkContext=spark.sparkContext), MagicMock()
+    stream_kafka(session, "broker:9092", "positions")
+    KafkaTopic("broker:9092", "positions").publish(messages, "label")
+    broker = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092"}
+    reading = {"subscribe": "positions", "startingOffsets": "latest", "minPartitions": 4}
+    assert options_set(session) == {**broker, **reading, "maxOffsetsPerTrigger": 8_000_000}
+    assert options_set(messages) == {**broker, "topic": "positions"}
+    messages.select.assert_called_once_with("value")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.figures import FIGURES, LIVE_COUNTS
-from skyledger.operators.live_map import latest_positions_sql
+from skyledger.operators.live_map import latest_positions, latest_positions_sql
 from skyledger.operators.wire import decode_reports
 from skyledger.plans.live_map import LATEST_POSITIONS_SQL
 from skyledger.sinks.catalog import CatalogDatabase
@@ -122,3 +122,13 @@ def test_a_lost_catalog_is_rebuilt_over_the_stored_files(spark, catalog, tmp_pat
 def test_the_view_means_the_same_in_another_sql_engine(awkward_dir):
     view = run_sql(latest_positions_sql("flight_history"), awkward_dir)
     assert_same_rows(view, run_sql(LATEST_POSITIONS_SQL, awkward_dir))
+
+
+def test_rows_keep_their_message_ids_which_settle_ties(spark, tables):
+    sent = [message(number, at(), flight_id="AI101", origin=origin) for number, origin in ((70, "AAA"), (30, "BBB"))]
+    tied = decode_reports(frame(spark, "report_messages", sent)).withColumnRenamed("message_id", "id")
+    for label in "old-0", "new-0":
+        tables.append_history(tied, label)
+    assert rows_of(tables.read_history(), "id", "origin") == [(30, "BBB")] * 2 + [(70, "AAA")] * 2
+    assert rows_of(latest_positions(tables.read_history()), "origin") == [("AAA",)]
+    assert rows_of(tables.read_reports(without="new"), "origin") == [("AAA",), ("BBB",)]

@@ -10,13 +10,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.schemas import INPUT_TABLES
-from tests.building import land, stored
+from tests.building import at, land, message, rows_of, stored
 from tests.comparing import JOBS, STATEMENTS, assert_same_rows, run_sql
 
 STREAMING = [
     "consumer_all_outputs",
     "feed_to_live_map",
+    "merge_airline_perf",
+    "recover_consumer",
+    "route_reports",
     "routes_to_dashboard",
+    "shared_topic_feeds",
     "stream_aggregate_tables",
     "stream_both_sinks",
     "stream_bounded_counts",
@@ -77,3 +81,15 @@ def test_stops_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypa
             assert written
         result = JOBS[name](spark, data_dir, work_dir)
     assert_same_rows(result, run_sql(STATEMENTS[name], awkward_dir))
+
+
+def test_resumed_merges_and_replays_take_new_input_exactly_once(spark, tmp_path):
+    def run(name, *columns):
+        return rows_of(JOBS[name](spark, str(tmp_path), str(tmp_path / name)), *columns)
+
+    for number, speed, merged in (1, 800, (2, 450.0)), (2, 600, (4, 400.0)), (None, None, (4, 400.0)):
+        if number:
+            land(tmp_path, "flight_history", [{"id": number, "flight_id": "AI1", "event_time": at(), "speed_kmh": speed}])
+            land(tmp_path, "report_messages", [message(number, at(), flight_id="AI2", speed_kmh=100)])
+        assert run("merge_airline_perf", "updates", "avg_speed_kmh") == [merged]
+        assert run("encode_reports", "id") == [(1,), (2,)][:number]
