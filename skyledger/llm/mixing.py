@@ -32,13 +32,16 @@ class Sources(Enum):
 
 Weights = Mapping[str | None | Sources, float]
 
+BLOCK_ROWS = 4
 MAX_CYCLE = 2**16
 _BUCKETS_PER_TASK = 2
 _PLAN = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
 
-def tempered_weights(docs: DataFrame, temperature: float = 2.0, min_share: float = 0.001) -> Weights:
-    """Weights that hold back the dominant sources and ask no source for more documents than it has.
+def tempered_weights(
+    docs: DataFrame, temperature: float = 2.0, min_share: float = 0.001, block_rows: int = BLOCK_ROWS
+) -> Weights:
+    """Weights, in whole blocks, that hold back the dominant sources and ask none for more than it has.
 
     A source of ``n`` times the average size is weighted as ``n ** (1 / temperature)`` times the average;
     smaller sources keep their size. Those under ``min_share`` of the corpus are taken together, so the
@@ -50,10 +53,13 @@ def tempered_weights(docs: DataFrame, temperature: float = 2.0, min_share: float
     if others := total - sum(counts.values()):
         counts[Sources.OTHERS] = others
     average = total / max(len(counts), 1)
-    return {name: min(size, round(average * (size / average) ** (1 / temperature))) for name, size in counts.items()}
+    quotas = {name: min(size, average * (size / average) ** (1 / temperature)) for name, size in counts.items()}
+    return {name: math.ceil(quota / block_rows) for name, quota in quotas.items()}
 
 
-def plan_mixture(docs: DataFrame, weights: Weights, block_rows: int = 4, epochs: int = 1, seed: int = 0) -> DataFrame:
+def plan_mixture(
+    docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, epochs: int = 1, seed: int = 0
+) -> DataFrame:
     """Give every document (``doc_id``, ``source``) its place in the mixture.
 
     Adds the normalised ``weight`` of its source, its ``epoch``, its ``block`` with that block's

@@ -41,7 +41,8 @@ def test_a_dominant_source_is_held_to_its_weight(spark, at_scale):
     assert_fair([slots[slot] for slot in range(len(slots))], weights)
     assert Counter(row.source for row in chosen) == {"web": 212, "books": 121, None: 84}
     assert all(row.release <= row.slot < row.deadline for row in chosen)
-    assert len({row.position for row in chosen}) == len(chosen) and len({row.doc_id for row in plan}) == len(plan) == 1151
+    assert len({row.position for row in chosen}) == len(chosen)
+    assert len({row.doc_id for row in plan}) == len(plan) == 1151
     assert {(row.weight, row.position) for row in plan if row.source == "spam"} == {(0.0, None)}
     with overridden(spark, {SHUFFLE_PARTITIONS: "9"}):
         assert set(plan_mixture(docs.repartition(3), weights).collect()) == set(plan)
@@ -57,12 +58,18 @@ def test_a_small_source_can_be_repeated(spark):
 
 def test_tempered_weights_hold_back_large_sources_and_pool_tiny_ones(spark):
     docs = corpus(spark, {"web": 400, "a": 30, "b": 30, "c": 20} | {f"host {number}": 1 for number in range(20)})
-    weights = tempered_weights(docs, min_share=0.01)
+    weights = tempered_weights(docs, min_share=0.01, block_rows=1)
     assert weights == {"web": 200, "a": 30, "b": 30, "c": 20, Sources.OTHERS: 20}
     left_out = plan_mixture(docs, weights, block_rows=1).where("NOT selected").groupBy("source").count()
     assert dict(left_out.collect()) == {"web": pytest.approx(200, abs=2)}
 
 
+def test_sources_below_the_average_size_are_used_in_full(spark):
+    docs = corpus(spark, {"web": 240, "books": 30, "news": 29, None: 6, "single": 1})
+    left_out = plan_mixture(docs, tempered_weights(docs)).where("NOT selected")
+    assert {row.source for row in left_out.collect()} == {"web"}
+
+
 def test_odd_rows_empty_tables_and_bad_weights(spark):
     docs, nothing = documents(spark, odd_rows()), documents(spark, [])
     assert plan_mixture(docs, {None: 1}).count() == len({row[0] for row in odd_rows()})

@@ -36,8 +36,9 @@ def test_each_stage_removes_what_it_is_meant_to(spark, tmp_path):
     assert {9000, 9001, 9002, 9003} <= removed["language_id"] <= set(range(9000, 9007))
     assert removed["near_dedup"] == {400, 401, 9050}
     assert removed["decontamination"] == {402}
-    # The web weighs 4.5 times as much as the books, so it gets that many blocks for each of their 8, but not for a ninth.
-    assert 8 * 4.5 - 1 < (240 - len(removed["mixing"])) / 4 < 9 * 4.5 + 1 and max(removed["mixing"]) < 240
+    # At 3.1 times the average of 77 documents, the web is held to the root of that: 34 blocks of 4.
+    # It also takes the first two slots of the next cycle, before the books run dry in the third.
+    assert len(removed["mixing"]) == 240 - (34 + 2) * 4 and max(removed["mixing"]) < 240
     assert not removed["sharding"] and docs.where("shard BETWEEN 0 AND 255").count() == docs.count()
 
 
