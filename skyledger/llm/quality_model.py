@@ -136,16 +136,17 @@ def _as_batches(bands: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def _pool(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Per text: the mean word vector, its length, and the mean cosine between each word and the next.
+    """Per text: the mean word vector, its length, and how closely words are echoed by one of the next two.
 
-    A long mean shows a narrow vocabulary, and a high cosine shows words that repeat.
+    A long mean shows a narrow vocabulary. The echo is a high power of the cosine, so only repeats count.
     """
     features = np.zeros((len(texts), _FEATURES))
     for row, hashes in zip(features, _tokens(texts).by_text()):
         for start in range(0, len(hashes), _POOLED_AT_ONCE):
-            block = vectors.take(_buckets(hashes[start : start + _POOLED_AT_ONCE + 1]), axis=0)
+            block = vectors.take(_buckets(hashes[start : start + _POOLED_AT_ONCE + 2]), axis=0)
             row[:_DIMENSIONS] += np.einsum("ij->j", block[:_POOLED_AT_ONCE])
-            row[-1] += np.vdot(block[:-1], block[1:])
+            cosines = (np.einsum("ij,ij->i", block[:-2], following) for following in (block[1:-1], block[2:]))
+            row[-1] += (np.maximum(*cosines).clip(0.5, 1) ** 64).sum()
         # Three imaginary zero vectors stop a text of a word or two from looking extreme.
         row /= len(hashes) + 3
     features[:, -2] = np.linalg.norm(features[:, :_DIMENSIONS], axis=1)
