@@ -28,7 +28,7 @@ COMPLEMENTS = {
 
 @dataclass(frozen=True)
 class Kind:
-    """Matches of ``pattern`` count if ``check`` is found in them. Texts without any of the ``cues`` are not searched."""
+    """Matches of ``pattern`` count if ``check`` is found in them. Only texts with one of the ``cues`` are searched."""
 
     name: str
     role: str
@@ -39,6 +39,7 @@ class Kind:
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_PASSPHRASE_NAMES = "pwd|pass(phrase|code)?|pin|(access|account|private|secret)_?key"
 _ASSIGNS = (":", "=")
 # Every link has an identifier or a secret at one end, and each of those holds one of these.
 _LINKS = (*_ASSIGNS, "AKIA")
@@ -64,7 +65,7 @@ KINDS = (
         "passphrase",
         SECRET,
         weak=True,
-        pattern=rf"(?i)(?<![a-z])(pwd|pass(phrase|code)?|pin|(access|account|private|secret)_?key){_IS}[^\s\"',;]{{4,}}",
+        pattern=rf"(?i)(?<![a-z])({_PASSPHRASE_NAMES}){_IS}[^\s\"',;]{{4,}}",
         cues=_ASSIGNS,
     ),
     Kind("url_login", SECRET, weak=True, pattern=r"(?<=://)[^\s:/@]+:[^\s/@]+(?=@)", cues=("://",)),
@@ -113,10 +114,8 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
 def _scan(docs: DataFrame) -> DataFrame:
     """Number the rows and list their matches."""
     text = F.col("text")
-    found = {
-        kind.name: F.when(reduce(or_, map(text.contains, kind.cues)), F.regexp_extract_all(text, F.lit(kind.pattern), 0))
-        for kind in KINDS
-    }
+    has_cue = {kind: reduce(or_, map(text.contains, kind.cues)) for kind in KINDS}
+    found = {kind.name: F.when(has_cue[kind], F.regexp_extract_all(text, F.lit(kind.pattern), 0)) for kind in KINDS}
     matches = F.concat(*(_measured(text, number, kind) for number, kind in enumerate(KINDS)))
     searched = docs.select("doc_id", whole_text().alias("text")).withColumns(found)
     return searched.select(F.monotonically_increasing_id().alias("row"), "doc_id", matches.alias("matches"))

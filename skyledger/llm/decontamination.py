@@ -151,9 +151,8 @@ def _cut_windows(window_words: int, shingle_words: int, texts: pa.Array) -> list
         width = min(shingle_words, length)
         tokens = shingles(hashes, width).view(np.int64)
         starts = range(len(hashes) - length + 1 if length else 0)
-        items.append(
-            [(words.passage(first + at, first + at + length), width, tokens[at:][: length - width + 1]) for at in starts]
-        )
+        passages = [words.passage(first + at, first + at + length) for at in starts]
+        items.append([(passages[at], width, tokens[at : at + length - width + 1]) for at in starts])
     return [items]
 
 

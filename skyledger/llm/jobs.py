@@ -10,8 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import credentials, decontamination, language, mixing, near_duplicates
-from skyledger.llm import quality_model, quality_rules, sharding, toxicity, warc
+from skyledger.llm import (
+    credentials,
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    quality_model,
+    quality_rules,
+    sharding,
+    toxicity,
+    warc,
+)
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.sources.tables import table_path
 from skyledger.workspace import new_folder
@@ -42,7 +52,8 @@ WITH words AS (
     SELECT id, is_item, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
-    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+          UNION ALL SELECT item_id, true, text FROM benchmark)
 ), ahead AS (
     SELECT id, is_item, first,
            list(word) OVER (PARTITION BY id, is_item ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
@@ -63,7 +74,7 @@ FROM words LEFT JOIN hits USING (id) WHERE NOT is_item
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of the secrets that stand on their own, and all spans, linked parts included."""
+    """Per document, counts and a digest of the secrets that stand on their own, and all spans, linked ones too."""
 
     def listed(findings: Column) -> Column:
         spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))

@@ -98,7 +98,8 @@ def _entries(nodes: DataFrame) -> DataFrame:
     """One row per node and tree. The ``tail`` extends the ``root`` by a byte of each of the next eight values."""
     following = [F.col("signature")[(F.col("tree") + step) % TREES].bitwiseAND(0x00FF00FF00FF00FF) for step in (1, 2)]
     rows = nodes.select("node", "size", "signature", F.posexplode("signature").alias("tree", "root"))
-    return rows.select("tree", "root", F.shiftleft(following[0], 8).bitwiseOR(following[1]).alias("tail"), "node", "size")
+    tail = F.shiftleft(following[0], 8).bitwiseOR(following[1])
+    return rows.select("tree", "root", tail.alias("tail"), "node", "size")
 
 
 def _runs(continues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

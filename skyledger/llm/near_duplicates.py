@@ -99,7 +99,7 @@ def _sketch(width: int, texts: pa.Array) -> tuple[list[int], list[bytes], list[n
 
 
 def _sets_of(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """``shingles`` by ``node``. Most documents resemble no other, so sets are rebuilt for the few, not stored for all."""
+    """``shingles`` by ``node``. Most documents resemble no other, so only the sets of the few that do are stored."""
     wanted = stage(nodes.select("row_key", "node", F.col("fingerprint").alias("expected")), "wanted")
     texts = docs.withColumn("row_key", _row_key()).join(broadcast_if_small(wanted), "row_key")
     texts = texts.select("node", "expected", "text").distinct()
@@ -188,4 +188,5 @@ def _smallest_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
     linked = members.where(F.col("component").isNotNull())
     smallest = stage(linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "smallest")
     alone = members.where(F.col("component").isNull()).select("fingerprint", "first_id")
-    return lookup_join(linked, smallest, ["component"], spread_by="node").select("fingerprint", "component_id").union(alone)
+    labelled = lookup_join(linked, smallest, ["component"], spread_by="node")
+    return labelled.select("fingerprint", "component_id").union(alone)

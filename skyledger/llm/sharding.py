@@ -50,7 +50,8 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 1_000_000
 
     Spark splits a large shard over several tasks and files.
     """
-    sharded.hint("rebalance", "shard").write.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy="shard")
+    writer = sharded.hint("rebalance", "shard").write.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(folder, partitionBy="shard")
     stored = sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
     return stored.groupBy("shard").agg(F.count("*").alias("rows"))
 

@@ -170,7 +170,7 @@ def _choose_cues(sample: DataFrame) -> tuple[pd.Index, np.ndarray]:
 
 
 def _cue_rates(cues: pd.Index, texts: pa.Array) -> SparseRows:
-    """Per text and cue, the logarithm of its rate. Lengths start at 100 words, so a word weighs alike in all sentences."""
+    """Per text and cue, the log of its rate. Lengths start at 100 words, so a cue weighs alike in all sentences."""
     terms, owners, lengths = _terms(texts)
     found, width = cues.get_indexer(terms), max(len(cues), 1)
     cells, counts = np.unique((owners * width + found)[found >= 0], return_counts=True)

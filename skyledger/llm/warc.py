@@ -106,7 +106,8 @@ def read_archive(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
 
 def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
     """One of the ``RECORDS`` for each of ``entries``, rows of the index. Only their frames are read, each once."""
-    places = entries.select("bundle", "frame", "offset").repartition(task_count(entries.sparkSession), "bundle", "frame")
+    places = entries.select("bundle", "frame", "offset")
+    places = places.repartition(task_count(entries.sparkSession), "bundle", "frame")
     fetch = partial(_fetch, _bundle_folder(entries, folder))
     return places.sortWithinPartitions("bundle", "frame").mapInArrow(fetch, from_arrow_schema(RECORDS))
 
@@ -135,7 +136,8 @@ def _frames(pages: Iterable[dict], date: str, frame_bytes: int) -> Iterator[tupl
     content, places = bytearray(), []
     for page in pages:
         record_id, record = format_record(page, date)
-        places.append({"record_id": record_id, "page_id": page["page_id"], "offset": len(content), "length": len(record)})
+        names = {"record_id": record_id, "page_id": page["page_id"]}
+        places.append({**names, "offset": len(content), "length": len(record)})
         content += record
         if len(content) >= frame_bytes:
             yield content, places

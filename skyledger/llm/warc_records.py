@@ -9,6 +9,7 @@ import uuid
 from urllib.parse import quote
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTML = "text/html; charset=utf-8"
 _NO_URL = "about:blank"
 _BLANK_LINE = b"\r\n\r\n"
 
@@ -19,7 +20,7 @@ def format_record(page: dict, date: str) -> tuple[str, bytes]:
     ``page`` also has ``page_id``, ``url``, ``sha1``, ``payload_bytes`` and, for a response, ``payload``.
     """
     digest, original = _base32(page["sha1"]), page["refers_to"]
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["payload_bytes"]})
+    http = _head("HTTP/1.1 200 OK", {"Content-Type": _HTML, "Content-Length": page["payload_bytes"]})
     block = http + page["payload"] if original is None else http
     fields = {
         "WARC-Type": "response" if original is None else "revisit",

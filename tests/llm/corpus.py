@@ -23,7 +23,9 @@ SYLLABLES = {
     "st": ["sch", "ung", "pf", "ö", "tz", "ber", "ein", "ach", "ge"],
 }
 # Names that the operators give to their own columns, inside or in their results.
-CLASHING = "a b bucket col count end kept label node pos position row score shard size slot start text_hash words".split()
+CLASHING = """
+    a b bucket col count end kept label node pos position row score shard size slot start text_hash words
+""".split()
 
 
 def table(spark: SparkSession, schema: pa.Schema, rows: Iterable[Sequence]) -> DataFrame:
@@ -44,7 +46,9 @@ def prose(seed: object, words: int, language: str = "ka") -> str:
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank, unusual and very long texts, a null id, a repeated row and a repeated id."""
-    texts = [None, "", " \t\r\n", "12 + 34", "one", "nul\0 nul 😀 ÀB c d İ", "x" * 700_000, prose("long", 130_000)]
+    texts = [
+        None, "", " \t\r\n", "12 + 34", "one", "nul\0 nul 😀 ÀB\xa0c\u2028d İ", "x" * 700_000, prose("long", 130_000)
+    ]
     rows = list(enumerate(texts, first_id))
     twice, shared = (first_id + 50, prose("twice", 60)), first_id + 51
     return [*rows, (None, prose("no id", 60)), twice, twice, (shared, prose("one", 60)), (shared, prose("other", 60))]

@@ -21,7 +21,8 @@ def labelled(spark, examples):
     """Documents and labels from pairs of text and label, with odd rows and odd labels mixed in."""
     docs = [*((number, text) for number, (text, _) in enumerate(examples)), *odd_rows()]
     labels = [(number, label) for number, (_, label) in enumerate(examples)]
-    return documents(spark, docs), table(spark, LABELS, [*labels, labels[0], (None, 1), (9004, None), (9003, 7), (-1, 1)])
+    labels += [labels[0], (None, 1), (9004, None), (9003, 7), (-1, 1)]
+    return documents(spark, docs), table(spark, LABELS, labels)
 
 
 def scores(spark, score, model, texts):
@@ -29,7 +30,8 @@ def scores(spark, score, model, texts):
 
 
 def held_out(spark, data_dir, job, truth):
-    return job(spark, data_dir).join(jobs.read_corpus_table(spark, data_dir, truth), "doc_id").where("held_out").toPandas()
+    answers = jobs.read_corpus_table(spark, data_dir, truth)
+    return job(spark, data_dir).join(answers, "doc_id").where("held_out").toPandas()
 
 
 def test_the_sample_is_bounded_repeatable_and_can_be_balanced(spark):
@@ -48,23 +50,33 @@ def test_the_temperature_undoes_overconfidence():
 
 
 def test_languages_are_identified_and_doubtful_texts_rejected(spark):
-    rows = [(100 * at + number, prose(number, 40, name), name) for at, name in enumerate(SYLLABLES) for number in range(40)]
-    model = fit_language_model(documents(spark, [*rows, rows[0], (900, "1 2 3", "digits"), (901, None, "ka"), *odd_rows()]))
+    rows = [
+        (100 * at + number, prose(number, 40, name), name) for at, name in enumerate(SYLLABLES) for number in range(40)
+    ]
+    model = fit_language_model(
+        documents(spark, [*rows, rows[0], (900, "1 2 3", "digits"), (901, None, "ka"), *odd_rows()])
+    )
     late = f"{prose(1, 3000, 'el')} {prose(1, 60_000, 'st')}"
-    texts = [*(prose("new", 15, name).upper() for name in SYLLABLES), late, None, "", "12 + ½ 😀", "совсем другой язык и письмо"]
+    texts = [prose("new", 15, name).upper() for name in SYLLABLES]
+    texts += [late, None, "", "12 + ½ 😀", "совсем другой язык и письмо"]
     answers = identify_language(documents(spark, enumerate(texts)), model).collect()
     assert model.languages == ("el", "ka", "st")
     assert [row.lang_pred for row in answers[:-1]] == [*SYLLABLES, "st", "und", "und", "und"]
     assert [row.rejected for row in answers] == [False] * 4 + [True] * 4 and answers[-1].lang_pred in SYLLABLES
-    assert_same_rows(drop_unidentified(documents(spark, enumerate(texts)), model), documents(spark, enumerate(texts[:4])))
-    assert identify_language(documents(spark, odd_rows()), model).where("score BETWEEN 0 AND 1").count() == len(odd_rows())
+    assert_same_rows(
+        drop_unidentified(documents(spark, enumerate(texts)), model), documents(spark, enumerate(texts[:4]))
+    )
+    expected = len(odd_rows())
+    assert identify_language(documents(spark, odd_rows()), model).where("score BETWEEN 0 AND 1").count() == expected
 
 
 def test_the_quality_network_learns_several_kinds_of_junk(spark):
     def examples(seeds):
         for seed in seeds:
             words = prose(seed, 80).split()
-            junk = [" | ".join(words), "!! ".join(words).upper(), " ".join(word for word in words[:8] for _ in range(10))]
+            junk = [
+                " | ".join(words), "!! ".join(words).upper(), " ".join(word for word in words[:8] for _ in range(10))
+            ]
             yield from [(prose(-seed, 20 + seed % 200), 1), (junk[seed % 3], 0)]
 
     docs, labels = labelled(spark, list(examples(range(1, 61))))

@@ -23,12 +23,15 @@ STANDALONE = {
 
 def standalone(text):
     matches = ((kind, least, match) for kind, (rule, least) in STANDALONE.items() for match in re.finditer(rule, text))
-    return sorted(((kind, *match.span()) for kind, least, match in matches if len(match[1]) >= least), key=lambda s: s[1])
+    return sorted(
+        ((kind, *match.span()) for kind, least, match in matches if len(match[1]) >= least), key=lambda s: s[1]
+    )
 
 
 def linked(text, reach):
     """The weak candidates that have a partner, by comparing all pairs of parts."""
-    parts = [(kind, *m.span()) for kind in KINDS for m in re.finditer(kind.pattern, text, re.A) if re.search(kind.check, m[0])]
+    matches = ((kind, match) for kind in KINDS for match in re.finditer(kind.pattern, text, re.ASCII))
+    parts = [(kind, *match.span()) for kind, match in matches if re.search(kind.check, match[0])]
     boundaries = [start for kind, start, _ in parts if kind.name == "boundary"]
     return {
         (kind.name, start, end)
@@ -65,8 +68,12 @@ def test_weak_candidates_need_a_complementary_part_nearby_in_their_scope(spark):
 
 
 def test_matches_regular_expressions_on_jumbled_fragments(spark, at_scale):
-    pieces = [KEY_ID, "AKIA12", SECRET_KEY, HEX, HEX[:23], "Token", "ſecret", "api_key", "secret: token: ", "=", " = ", ":"]
-    pieces += ['"', "abcde", "f", "😀", " ", " ", "\n", "\n\n", " user=ann ", " pwd=hunter2 ", " ftp://example.org ", "z" * 20]
+    pieces = [
+        KEY_ID, "AKIA12", SECRET_KEY, HEX, HEX[:23], "Token", "ſecret", "api_key", "secret: token: ", "=", " = ", ":"
+    ]
+    pieces += [
+        '"', "abcde", "f", "😀", " ", " ", "\n", "\n\n", " user=ann ", " pwd=hunter2 ", " ftp://example.org ", "z" * 20
+    ]
     draw = random.Random(1)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(400)]
     for text, findings in zip(texts, scan(spark, texts, reach=25), strict=True):
@@ -93,5 +100,6 @@ def test_the_job_digests_the_standalone_spans(spark, medium_dir):
         spans = standalone(row.text)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row.n_assign, row.n_access, row.n_hex] == [sum(span[0] == kind for span in spans) for kind in STANDALONE]
+        counts = [sum(span[0] == kind for span in spans) for kind in STANDALONE]
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
         assert set(listed) <= set(row.spans.split(","))

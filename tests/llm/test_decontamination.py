@@ -71,7 +71,9 @@ def test_empty_tables(spark):
 
 def test_only_the_contaminated_rows_are_dropped(spark):
     clean = [(1, "harmless"), (None, "fine"), (2, None), (3, "twice"), (3, "twice")]
-    kept = drop_contaminated(documents(spark, [(1, QUESTION), (None, QUESTION), *clean]), table(spark, ITEMS, [(1, QUESTION)]))
+    kept = drop_contaminated(
+        documents(spark, [(1, QUESTION), (None, QUESTION), *clean]), table(spark, ITEMS, [(1, QUESTION)])
+    )
     assert_same_rows(kept, documents(spark, clean))
 
 

@@ -81,7 +81,9 @@ def test_candidates_grow_linearly_in_a_group_of_near_copies(spark):
 
 
 def test_odd_rows_and_dropping(spark):
-    rows = [*odd_rows(), (9100, ""), (9101, prose("long", 120_000)), (None, prose("twice", 60)), (9102, prose("other", 60))]
+    rows = [
+        *odd_rows(), (9100, ""), (9101, prose("long", 120_000)), (None, prose("twice", 60)), (9102, prose("other", 60))
+    ]
     result = groups(spark, rows)
     assert len(result) == len(rows) and (9000, 0, 9000, True) in result and (None, 56, None, True) in result
     dropped = [(row.doc_id, row.component_id) for row in result if not row.kept]

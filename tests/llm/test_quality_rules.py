@@ -27,7 +27,7 @@ def brute_force(text):
 
 
 def test_counts_match_plain_python(spark):
-    draw, pieces = random.Random(1), ["a ", "A ", "b ", "#😀 ", "<|>", "\n", "\r\n", "\t", "\x0b", " ", "\0"]
+    draw, pieces = random.Random(1), ["a ", "A ", "b ", "#😀 ", "<|>", "\n", "\r\n", "\t", "\x0b", "\xa0", "\0"]
     rows = [(number, "".join(draw.choices(pieces, k=draw.randrange(150)))) for number in range(300)] + odd_rows()
     unique = [f"w{number}" for number in range(26)]
     rows += [(500, " ".join(["a"] * 25 + unique[:25])), (501, " ".join(["a"] * 26 + unique[:25])), (502, "a a a a")]

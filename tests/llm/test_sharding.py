@@ -38,7 +38,8 @@ def test_each_shard_is_written_to_its_own_folder(spark, tmp_path):
     sharded = assign_shards(documents(spark, [(number, "text") for number in range(2000)]), range(4))
     stored = dict(write_shards(sharded, str(tmp_path / "full")).collect())
     assert sum(stored.values()) == 2000 and all(420 < rows < 580 for rows in stored.values())
-    assert spark.read.parquet(str(tmp_path / "full" / "shard=2")).count() == stored[2] == sharded.where("shard = 2").count()
+    expected = sharded.where("shard = 2").count()
+    assert spark.read.parquet(str(tmp_path / "full" / "shard=2")).count() == stored[2] == expected
     assert write_shards(assign_shards(documents(spark, []), range(4)), str(tmp_path / "empty")).count() == 0
 
 
@@ -46,4 +47,5 @@ def test_the_job_only_broadcasts_the_table(spark, small_dir):
     sharded = jobs.sharded_documents(spark, small_dir)
     plan = physical_plan(sharded)
     assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1 and "Python" not in plan and "RDD" not in plan
-    assert sharded.where("shard BETWEEN 0 AND 255").count() == jobs.read_corpus_table(spark, small_dir, "documents").count()
+    expected = jobs.read_corpus_table(spark, small_dir, "documents").count()
+    assert sharded.where("shard BETWEEN 0 AND 255").count() == expected

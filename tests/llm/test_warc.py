@@ -26,8 +26,8 @@ def digest(html):
 @pytest.fixture
 def archive(spark, tmp_path):
     pages = table(spark, PAGES, [(number, URL, prose(number, 200)) for number in range(80)])
-    folder = tmp_path / "an archive"
-    return write_archive(pages, str(folder), datetime(2025, 3, 1, tzinfo=UTC), frame_bytes=4000, bundle_bytes=4000), folder
+    folder, captured_at = tmp_path / "an archive", datetime(2025, 3, 1, tzinfo=UTC)
+    return write_archive(pages, str(folder), captured_at, frame_bytes=4000, bundle_bytes=4000), folder
 
 
 def test_odd_pages_round_trip(spark, at_scale, tmp_path):
@@ -71,11 +71,13 @@ def test_seek_table_and_index_locate_every_record_without_this_library(archive):
         data = (folder / "bundles" / entry.bundle).read_bytes()
         frames, flags, magic = struct.unpack("<IBI", data[-9:])
         sizes = [size for size, _, _ in struct.iter_unpack("<III", data[-9 - 12 * frames : -9])]
-        assert (flags, magic, *struct.unpack_from("<II", data, sum(sizes))) == (128, 0x8F92EAB1, 0x184D2A5E, 12 * frames + 9)
+        expected = (128, 0x8F92EAB1, 0x184D2A5E, 12 * frames + 9)
+        assert (flags, magic, *struct.unpack_from("<II", data, sum(sizes))) == expected
         frame = zstandard.decompress(data[sum(sizes[: entry.frame]) :][: sizes[entry.frame]])
         record = frame[entry.offset :][: entry.length].decode()
         assert record.startswith(f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: {entry.record_id}\r\n")
-        assert "WARC-Date: 2025-03-01T00:00:00Z\r\n" in record and record.endswith(f"{prose(entry.page_id, 200)}\r\n\r\n")
+        assert "WARC-Date: 2025-03-01T00:00:00Z\r\n" in record
+        assert record.endswith(f"{prose(entry.page_id, 200)}\r\n\r\n")
 
 
 def test_damage_to_one_frame_is_noticed_and_leaves_the_others_readable(archive):
