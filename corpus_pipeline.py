@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is stored as Parquet, and the next stage reads that."""
+    """Apply all stages to the folder's ``documents``. Each result is stored as Parquet for the next to read."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
