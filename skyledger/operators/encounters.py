@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,27 +11,50 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import SECOND, floor_div, micros
 from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector
 from skyledger.functions.reports import has_fix, is_identified
-from skyledger.operators.skew import hot_in_probe, salted_join
+from skyledger.operators.skew import PROBES_PER_SLICE, hot_in_probe, probe, salted_join, slice_rows
+from skyledger.operators.surface_grid import SurfaceGrid
 from skyledger.operators.tracks import flight_tracks
+from skyledger.workspace import stage
 
 # A cell's side in multiples of the distance sought. Larger cells mean fewer copies to shuffle but more comparisons.
-_CELL_REACHES = 16
+_CELL_REACHES = (16, 8, 4, 2)
+_COMPARISONS_PER_COPY = 4
 
 # A flight with more fixes than this in one cell gets several bundles.
 _BUNDLE_FIXES = 4096
 
 
-class _Axis(NamedTuple):
-    """A partner lies from ``back`` before to ``ahead`` after a fix. Cell numbers repeat after ``cycle``."""
+@dataclass(frozen=True)
+class _Grid:
+    """Cells ``reaches`` times as large as the search for a later partner in distance, altitude and time."""
 
-    name: str
-    back: float
-    ahead: float
-    cell_size: float
-    cycle: int
+    km: float
+    feet: int
+    time: timedelta
+    reaches: int
 
-    def cell(self, shift: float = 0) -> Column:
-        return F.floor((F.col(self.name) + shift) / self.cell_size)
+    @property
+    def copies(self) -> float:
+        """The mean number of cells that a fix reaches."""
+        return (1 + 1 / self.reaches) * (1 + 2 / self.reaches) ** 3
+
+    def own_cell(self) -> Column:
+        """Two cells may share a number, which costs a comparison and nothing else."""
+        return F.xxhash64(self._period(0), self._layer(0), *SurfaceGrid(self.reaches * self.km).cell(Point.of()))
+
+    def with_reached_cells(self, fixes: DataFrame) -> DataFrame:
+        near = SurfaceGrid(self.reaches * self.km).with_cells_near(fixes, Point.of(), self.km)
+        return (
+            near.withColumn("period", F.explode(F.sequence(self._period(0), self._period(micros(self.time)))))
+            .withColumn("layer", F.explode(F.sequence(self._layer(1 - self.feet), self._layer(self.feet - 1))))
+            .withColumn("cell", F.xxhash64("period", "layer", "ring", "sector"))
+        )
+
+    def _period(self, shift: int) -> Column:
+        return floor_div(F.col("time") + shift, self.reaches * micros(max(self.time, SECOND)))
+
+    def _layer(self, shift: int) -> Column:
+        return floor_div(F.col("feet") + shift, self.reaches * self.feet)
 
 
 def close_encounters(
@@ -45,33 +67,33 @@ def close_encounters(
     """One row per pair of airborne flights with fixes that are close in all three respects.
 
     A fix meets the other flights in the cells it can reach as bundles, which are unpacked only then.
-    So the fixes of one flight are never paired with each other, however dense they are. Crowded
-    cells are dealt out to several tasks.
+    So the fixes of one flight are never paired with each other, however dense they are. Cells shrink
+    as traffic gets denser, and crowded ones are dealt out to several tasks.
     """
-    axes = [
-        _Axis("time", 0, micros(within), _CELL_REACHES * micros(max(within, SECOND)), 2**24),
-        _Axis("feet", under_ft - 1, under_ft - 1, _CELL_REACHES * under_ft, 2**4),
-        *(_Axis(name, within_km, within_km, _CELL_REACHES * within_km, 2**11) for name in Vector._fields),
-    ]
     airborne = is_identified() & has_fix() & (F.col("altitude_ft") >= floor_ft)
     tracks = flight_tracks(history, airborne, "latitude", "longitude", "altitude_ft")
-    fixes = tracks.without_overlap(tracks.with_overlap(0))
-    coordinates = [axis.name for axis in axes]
-    bundles = (
-        _on_grid(fixes, axes)
-        .withColumn("bundle_no", floor_div(F.row_number().over(tracks.window()), _BUNDLE_FIXES))
-        .groupBy(*tracks.partition, "cell", "bundle_no")
-        .agg(F.collect_list(F.struct(*coordinates)).alias("bundle"))
-        .select("cell", F.col("flight_id").alias("other_id"), "bundle")
-    )
-    crowded = None if tracks.probed is None else hot_in_probe(_on_grid(tracks.probed, axes), ["cell"])
+    bundle = F.xxhash64(*tracks.partition, floor_div(F.row_number().over(tracks.window()), _BUNDLE_FIXES))
+    derived = {"time": F.unix_micros("event_time"), "feet": F.col("altitude_ft").cast("long"), "bundle": bundle}
+    fixes = tracks.without_overlap(tracks.with_overlap(0)).withColumns(derived)
+    fixes = stage(fixes.select("id", "flight_id", "latitude", "longitude", *derived), "fixes")
+
+    grids, probed = [_Grid(within_km, under_ft, within, reaches) for reaches in _CELL_REACHES], probe(fixes)
+    grid, crowded = grids[0], None
+    if probed is not None:
+        grid = _cheapest(grids, probed, fixes.count())
+        crowded = hot_in_probe(probed.withColumn("cell", grid.own_cell()), ["cell"])
+
+    place = ["time", "feet", *Point.of().vector().times(EARTH_RADIUS_KM).named()]
+    bundles = fixes.groupBy(grid.own_cell().alias("cell"), F.col("flight_id").alias("other_id"), "bundle")
+    bundles = bundles.agg(F.collect_list(F.struct(*place)).alias("others")).drop("bundle")
+    reaching = grid.with_reached_cells(fixes).select("cell", "id", "flight_id", *place)
     pairs = (
-        salted_join(_reaching(_on_grid(fixes, axes), axes), bundles, ["cell"], crowded, spread_by="id")
+        salted_join(reaching, bundles, ["cell"], crowded, spread_by="id")
         .where(F.col("flight_id") != F.col("other_id"))
-        .select("flight_id", "other_id", *coordinates, F.explode("bundle").alias("other"))
+        .select("flight_id", "other_id", "time", "feet", *Vector._fields, F.explode("others").alias("other"))
+        .where((F.col("other.time") - F.col("time")).between(0, micros(within)))
+        .where(F.abs(F.col("other.feet") - F.col("feet")) < under_ft)
     )
-    for axis in axes:
-        pairs = pairs.where((F.col("other")[axis.name] - F.col(axis.name)).between(-axis.back, axis.ahead))
 
     chord = Vector.of().minus(Vector.of("other.")).length()
     counted_once = (F.col("time") < F.col("other.time")) | (F.col("flight_id") < F.col("other_id"))
@@ -89,28 +111,13 @@ def close_encounters(
     )
 
 
-def _on_grid(reports: DataFrame, axes: Sequence[_Axis]) -> DataFrame:
-    placed = reports.select(
-        "*",
-        F.unix_micros("event_time").alias("time"),
-        F.col("altitude_ft").cast("long").alias("feet"),
-        *Point.of().vector().times(EARTH_RADIUS_KM).named(),
-    )
-    return placed.withColumn("cell", _cell_id(axes, [axis.cell() for axis in axes]))
-
-
-def _cell_id(axes: Sequence[_Axis], numbers: Sequence[Column]) -> Column:
-    """One number per cell. Cells a whole cycle apart share it, which costs a comparison and nothing else."""
-    packed = F.lit(0)
-    for axis, number in zip(axes, numbers):
-        packed = packed * axis.cycle + F.pmod(number, F.lit(axis.cycle))
-    return packed
-
-
-def _reaching(fixes: DataFrame, axes: Sequence[_Axis]) -> DataFrame:
-    """A copy of each fix for every cell that may hold a partner: under two on average."""
-    for axis in axes:
-        reached = F.sequence(axis.cell(-axis.back), axis.cell(axis.ahead))
-        fixes = fixes.withColumn(f"cell_{axis.name}", F.explode(reached))
-    cell = _cell_id(axes, [F.col(f"cell_{axis.name}") for axis in axes])
-    return fixes.select(cell.alias("cell"), "id", "flight_id", *(axis.name for axis in axes))
+def _cheapest(grids: list[_Grid], probed: DataFrame, total: int) -> _Grid:
+    """The grid with the least work per fix, judged by how often probed fixes of different flights share a cell."""
+    options = F.array(*(grid.own_cell() for grid in grids))
+    cells = probed.select("flight_id", F.posexplode(options).alias("grid", "cell"))
+    per_cell = cells.groupBy("grid", "cell", "flight_id").count().groupBy("grid", "cell")
+    pairs = per_cell.agg((F.sum("count") ** 2 - F.sum(F.col("count") ** 2)).alias("pairs"))
+    probed_pairs = dict(pairs.groupBy("grid").sum("pairs").collect())
+    share = PROBES_PER_SLICE / slice_rows(probed.sparkSession, total)
+    companions = {grid: probed_pairs.get(number, 0) / share**2 / total for number, grid in enumerate(grids)}
+    return min(grids, key=lambda grid: grid.copies * (_COMPARISONS_PER_COPY + companions[grid]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import journeys, simplify, smoothing, tracks
+from skyledger.operators import anonymous, journeys, simplify, smoothing, tracks
 from skyledger.plans import sql_parts as sql
 from skyledger.sources.tables import read_table, read_tables
 
@@ -188,3 +188,8 @@ def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's estimated true position and velocity, with stale and jumping fixes replaced."""
     return smoothing.smooth_tracks(read_table(spark, data_dir, "flight_history"))
+
+
+def link_anonymous_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports without callsign or address, which the live map lumps together, as tracks of single aircraft."""
+    return anonymous.link_anonymous_tracks(read_table(spark, data_dir, "flight_history"))
