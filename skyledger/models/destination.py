@@ -129,7 +129,8 @@ def _improve(batches: Iterator[pa.RecordBatch], model: _Model) -> Iterator[pa.Re
             score += model.log_range[batch["altitude"].to_numpy()[:, None], distance.astype(int)]
             score += model.log_approach[np.arange(len(codes)), np.minimum(sector.astype(int), _SECTORS - 1)]
             top, so_far = score.max(axis=1), batch["score"].to_numpy()
-            winner = pc.if_else(pa.array(top > so_far), codes.take(score.argmax(axis=1)), batch["predicted_destination"])
+            leader = codes.take(score.argmax(axis=1))
+            winner = pc.if_else(pa.array(top > so_far), leader, batch["predicted_destination"])
             yield pa.record_batch([*batch.columns[:-2], winner, np.maximum(top, so_far)], batch.schema.names)
 
 

@@ -154,8 +154,8 @@ def airline_perf_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def _totals() -> dict[str, Measure]:
-    has_speed = present("speed_kmh").cast("int")
-    return {"speed_total": total("speed_kmh"), "speed_count": total(has_speed), "max_altitude_ft": highest("altitude_ft")}
+    speeds = total(present("speed_kmh").cast("int"))
+    return {"speed_total": total("speed_kmh"), "speed_count": speeds, "max_altitude_ft": highest("altitude_ft")}
 
 
 def _mean_speed() -> Column:

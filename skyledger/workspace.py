@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def require_shared(spark: SparkSession, path: str) -> None:
-    """On a cluster, refuse a path that would land on each machine's own disk. ``file://`` vouches for a shared mount."""
+    """On a cluster, refuse a path on each machine's own disk. ``file://`` vouches for a shared mount."""
     if is_local(spark) or path.startswith(("file:", spark.conf.get("spark.checkpoint.dir", None) or "file:")):
         return
     if qualified(spark, path).startswith("file:"):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.reports import PHASES
 from skyledger.models import destination
 from skyledger.models.anomalies import unusual_journeys
+from skyledger.models.arrival_time import predict_minutes_to_go
 from skyledger.models.corridors import corridors
 from skyledger.models.destination import predict_destinations
 from skyledger.models.flight_phase import predict_phases
@@ -162,3 +163,35 @@ def test_destinations_do_not_depend_on_how_many_airports_are_scored_at_once(spar
     at_once = rows_of(learning.learn_destination(spark, small_dir))
     monkeypatch.setattr(destination, "_AIRPORTS_PER_BLOCK", 25)
     assert rows_of(learning.learn_destination(spark, small_dir)) == at_once
+
+
+def test_forecast_rows_hold_the_counts_of_their_hours(spark, small_dir):
+    rows = learning.forecast_airport_traffic(spark, small_dir).toArrow().to_pandas()
+    history = stored(small_dir, "flight_history").to_pandas()
+    counts = history.groupby(["origin", history["event_time"].dt.floor("h")]).size()
+    expected = [counts.get(key, 0) for key in rows.iloc[:, :2].itertuples(index=False, name=None)]
+    assert sum(expected) > 0 and rows["departures"].tolist() == expected
+
+
+def test_the_journey_jobs_describe_each_journey_once(spark, small_dir):
+    for job in learning.cluster_corridors, learning.unusual_journeys:
+        rows = rows_of(job(spark, small_dir), "flight_id", "started_at")
+        assert len(rows) == len(set(rows)) > 0
+
+
+def test_minutes_to_go_are_labelled_by_whole_trips_and_learned_from_earlier_ones_alone(spark):
+    def trip(flight, last_status, *minutes):
+        report = {"flight_id": flight, "destination": "EST", "latitude": 20, "status": last_status}
+        return [{**report, "event_time": at(minutes=m), "longitude": lon} for m, lon in zip(minutes, (81, 84))]
+
+    airports = frame(spark, "airports", [{"code": "EST", "latitude": 20.0, "longitude": 84.0}])
+    for landing in 110, 120:
+        trips = trip("EARLY", "descending", 0, 25) + trip("LATE", "descending", 95, landing) + trip("LOST", None, 0)
+        predicted = predict_minutes_to_go(frame(spark, "flight_history", trips), airports, at(minutes=100))
+        assert rows_of(predicted)[:4] == [
+            (1, "train", 25, 25),
+            (2, "train", 0, 0),
+            (3, "test", landing - 95, 25),
+            (4, "test", 0, 0),
+        ]
+        assert rows_of(predicted)[4][:3] == (5, "unlabelled", None)

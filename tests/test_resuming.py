@@ -89,7 +89,8 @@ def test_resumed_merges_and_replays_take_new_input_exactly_once(spark, tmp_path)
 
     for number, speed, merged in (1, 800, (2, 450.0)), (2, 600, (4, 400.0)), (None, None, (4, 400.0)):
         if number:
-            land(tmp_path, "flight_history", [{"id": number, "flight_id": "AI1", "event_time": at(), "speed_kmh": speed}])
+            report = {"id": number, "flight_id": "AI1", "event_time": at(), "speed_kmh": speed}
+            land(tmp_path, "flight_history", [report])
             land(tmp_path, "report_messages", [message(number, at(), flight_id="AI2", speed_kmh=100)])
         assert run("merge_airline_perf", "updates", "avg_speed_kmh") == [merged]
         assert run("encode_reports", "id") == [(1,), (2,)][:number]
