@@ -19,6 +19,9 @@ from skyledger.operators.measures import Measure, over_parts, over_rows
 from skyledger.operators.skew import PROBES_PER_SLICE, most_probes, pinned, probe
 from skyledger.workspace import stage
 
+# Marks are searched as a tree with nodes of this many bits, so no row meets more than 128 of them at once.
+_NODE_BITS = 7
+
 
 class KeyOrder:
     """The rows of each of ``keys``, which must not be null, sorted by ``order``.
@@ -64,7 +67,7 @@ class KeyOrder:
             place = F.col("place")
             reached = F.sequence(_slice_at(F.greatest(place - reach, F.lit(0))), _slice_at(place + reach))
             rows = rows.withColumn("slice", F.explode(reached))
-            rows = rows.withColumn("borrowed", F.col("slice") != _slice_at(place)).drop("marks", "place")
+            rows = rows.withColumn("borrowed", F.col("slice") != _slice_at(place)).drop("mark", "place")
         if self._keep_highest:
             ranked = Window.partitionBy(*self.partition).orderBy(*self._order, self._keep_highest)
             outranked = F.lead(self._sort_key()).over(ranked).eqNullSafe(self._sort_key())
@@ -126,13 +129,13 @@ class KeyOrder:
         before = F.struct(*(measure.aggregate(name).over(earlier).alias(name) for name, measure in measures.items()))
         # One row per slice of a hot key, so the probe bounds its size.
         carried = (
-            placed.where(F.col("marks").isNotNull())
+            placed.where(F.col("mark").isNotNull())
             .groupBy(*self.partition)
             .agg(*over_rows(measures))
             .select(*self.partition, before.alias("before"))
         )
         whole = {name: measure.combine(F.col(name), F.col("before")[name]) for name, measure in measures.items()}
-        partial = placed.drop("marks", "place").withColumns(in_slice)
+        partial = placed.drop("mark", "place").withColumns(in_slice)
         return partial.join(F.broadcast(carried), self.partition, "left").withColumns(whole).drop("slice", "before")
 
     def collapse_runs(
@@ -165,26 +168,52 @@ class KeyOrder:
     def _sort_key(self) -> Column:
         return F.struct(*self._order) if len(self._order) > 1 else F.col(self._order[0])
 
+    def _strides(self) -> list[int]:
+        """How many marks lie between two entries of a node, for each level of the tree from its root down."""
+        bits = most_probes(self.rows.sparkSession).bit_length()
+        return [2**below for below in reversed(range(0, bits, _NODE_BITS))]
+
     def _find_marks(self) -> DataFrame | None:
-        """Per hot key, the sorted ``marks``: probed rows of distinct order."""
+        """The search trees of the hot keys over their marks, which are probed rows of distinct order.
+
+        A node holds every ``stride``-th of the sorted ``marks``, from the one numbered ``place`` on.
+        """
         rank = F.col(self._keep_highest) if self._keep_highest else F.lit(0)
         mark = F.struct(self._sort_key().alias("at"), rank.alias("rank"))
         distinct = F.filter("marks", lambda mark, index: ~F.get("marks", index + 1)["at"].eqNullSafe(mark["at"]))
         per_key = self.probed.groupBy(*self._keys).agg(F.sort_array(F.collect_list(mark)).alias("marks"))
-        return pinned(per_key.where(F.size("marks") > PROBES_PER_SLICE).withColumn("marks", distinct))
+        hot = per_key.where(F.size("marks") > PROBES_PER_SLICE).withColumn("marks", evaluated_once(distinct))
+        nodes = F.concat(*map(_level_of_nodes, self._strides()))
+        return pinned(hot.where(F.size("marks") > 0).select(*self._keys, F.inline(nodes)))
 
     def _with_place(self, rows: DataFrame) -> DataFrame:
-        """Add ``place``, the number of the key's marks at or before the row, by binary search."""
-        rows = rows.join(self._marks, self._keys, "left").withColumns({"place": F.lit(0), "sought": self._sort_key()})
-        for power in reversed(range(most_probes(rows.sparkSession).bit_length())):
-            further = f"place + {2**power}"
-            rows = rows.withColumn("place", F.expr(f"if(get(marks, {further} - 1).at <= sought, {further}, place)"))
-        return rows.withColumn("place", evaluated_once(F.col("place"))).drop("sought")
+        """Add the key's last ``mark`` at or before the row, or else its first, and that mark's number as ``place``."""
+        rows = rows.withColumns({"place": F.lit(0), "sought": self._sort_key()})
+        for stride in self._strides():
+            rows = rows.withColumns({"stride": F.lit(stride), "entry": F.lit(0)})
+            rows = rows.join(self._marks, [*self._keys, "stride", "place"], "left")
+            for power in reversed(range(_NODE_BITS)):
+                further = f"entry + {2**power}"
+                rows = rows.withColumn("entry", F.expr(f"if(get(marks, {further}).at <= sought, {further}, entry)"))
+            found = {"place": F.col("place") + F.col("entry") * stride, "mark": F.get("marks", "entry")}
+            rows = rows.withColumns(found).drop("marks")
+        rows = rows.withColumn("found", evaluated_once(F.struct(*found)))
+        return rows.drop(*found, "sought", "stride", "entry").select("*", "found.*").drop("found")
 
     def _outranked_by_mark(self) -> Column:
         """Marks are real rows, so most of a huge group of copies is known to lose before it is shuffled."""
-        mark = F.get("marks", F.col("place") - 1)
-        return mark["at"].eqNullSafe(self._sort_key()) & (F.col(self._keep_highest) < mark["rank"])
+        return F.col("mark.at").eqNullSafe(self._sort_key()) & (F.col(self._keep_highest) < F.col("mark.rank"))
+
+
+def _level_of_nodes(stride: int) -> Column:
+    last, span = F.size("marks") - 1, stride << _NODE_BITS
+
+    def node(first: Column) -> Column:
+        numbers = F.sequence(first, F.least(first + span - 1, last), F.lit(stride))
+        marks = F.transform(numbers, lambda number: F.get("marks", number))
+        return F.struct(F.lit(stride).alias("stride"), first.alias("place"), marks.alias("marks"))
+
+    return F.transform(F.sequence(F.lit(0), last, F.lit(span)), node)
 
 
 def _slice_at(place: Column) -> Column:

@@ -14,6 +14,7 @@ from skyledger.operators.ordering import KeyOrder
 from skyledger.operators.sessions import with_session
 from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.operators.summaries import exact_percentiles
+from skyledger.session import SHUFFLE_PARTITIONS, overridden
 from tests.building import rows_of
 from tests.comparing import assert_same_rows, physical_plan
 
@@ -124,3 +125,13 @@ def test_exact_percentiles_equal_those_of_a_sort(spark):
     percents = (1, 50, 99, 100)
     expected = [(name, len(own), *np.percentile(own, percents, method="inverted_cdf")) for name, own in groups.items()]
     assert rows_of(exact_percentiles(rows, "name", "v", percents)) == sorted(expected)
+
+
+def test_a_key_with_very_many_marks_is_sliced_without_generated_code(spark):
+    """Interpreted plans copy every joined column into every row, which all 60,000 marks would not survive."""
+    settings = {SHUFFLE_PARTITIONS: "128", "spark.sql.codegen.wholeStage": "false"}
+    with overridden(spark, {**settings, "spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        ordered = KeyOrder(spark.range(60_000).selectExpr("id", "0 * id AS key"), ["key"], ["id"])
+        rows = ordered.with_neighbours("id")
+        slices = rows.groupBy("slice").agg(F.count_if(F.col("previous.id") == F.col("id") - 1).alias("right"))
+        assert rows_of(slices.agg(F.sum("right"), F.max("right"))) == [(59_999, 64)]
