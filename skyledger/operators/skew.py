@@ -13,7 +13,8 @@ from skyledger.session import SHUFFLE_PARTITIONS, is_local
 MAX_BROADCAST_ROWS = "spark.skyledger.maxBroadcastRows"
 MIN_SLICE_ROWS = "spark.skyledger.minSliceRows"
 RANGE_ROWS = "spark.skyledger.backlogRangeRows"
-_DEFAULTS = {MAX_BROADCAST_ROWS: 500_000, MIN_SLICE_ROWS: 8192, RANGE_ROWS: 200_000_000}
+BATCHES_PER_MERGE = "spark.skyledger.batchesPerMerge"
+_DEFAULTS = {MAX_BROADCAST_ROWS: 500_000, MIN_SLICE_ROWS: 8192, RANGE_ROWS: 200_000_000, BATCHES_PER_MERGE: 0}
 
 # A slice is the part of a hot key that one task handles. Each is located by this many probe rows,
 # so a probe holds about a million rows at most, whatever the size of the table.

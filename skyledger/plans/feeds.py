@@ -9,7 +9,7 @@ from skyledger.operators import live_feed, live_map, routes, wire
 from skyledger.plans import sql_parts as sql
 from skyledger.plans.routes import ROUTE_REPORTS_SQL
 from skyledger.schemas import REPORT_COLUMNS
-from skyledger.sinks.folders import BatchFolder
+from skyledger.sinks.merging import MergingFolder
 from skyledger.sinks.topics import FolderTopic
 from skyledger.sources.tables import read_table, stream_parquet, stream_table
 from skyledger.streaming.producers import LIVE_RECORD, start_live_feed
@@ -79,7 +79,7 @@ def feed_to_live_map(spark: SparkSession, data_dir: str, work_dir: str | None =
     folder = work_dir or new_folder(spark, "live-path")
     topic, runner = _publish_live_feed(spark, data_dir, folder)
     reports = wire.decode_reports(stream_parquet(spark, topic.path, LIVE_RECORD)).drop("timestamp")
-    history = BatchFolder(spark, f"{folder}/flight_events", reports.schema)
+    history = MergingFolder(spark, f"{folder}/flight_events", reports.schema)
     wait_for(runner.for_each_batch("flight_events", reports, history.append))
     return live_map.latest_positions(history.read(), tiebreak=live_feed.FEED_PLACE)
 

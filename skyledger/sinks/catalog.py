@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import filesystem
 from skyledger.operators.live_map import VIEW_NAME, latest_positions_sql
 from skyledger.schemas import FLIGHT_EVENTS, TypedTable
-from skyledger.sinks.folders import BatchFolder
+from skyledger.sinks.merging import MergingFolder
 from skyledger.sinks.versioned import SnapshotTable
 
 
@@ -26,7 +27,8 @@ class CatalogDatabase:
         if not (name.isascii() and name.isidentifier()):
             raise ValueError(f"not a database name: {name!r}")
         self.spark, self.name, self.location = spark, name, filesystem.qualified(spark, location)
-        self._history = BatchFolder(spark, f"{self.location}/{FLIGHT_EVENTS.name}", FLIGHT_EVENTS.schema)
+        history = f"{self.location}/{FLIGHT_EVENTS.name}"
+        self._history = MergingFolder(spark, history, FLIGHT_EVENTS.schema, on_merge=self._swap_batches)
         self._snapshots: dict[str, SnapshotTable] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(self.location)}")
 
@@ -35,6 +37,9 @@ class CatalogDatabase:
         if self._create(FLIGHT_EVENTS, self._history.path, "PARTITIONED BY (batch STRING)"):
             for labels in batched(self._history.batches(), 1000):
                 self._show_batches(*labels)
+        else:
+            for merged, absorbed in self._history.interrupted_merges().items():
+                self._swap_batches(merged, absorbed)
         view = latest_positions_sql(self._table(FLIGHT_EVENTS))
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{VIEW_NAME} AS {view}")
 
@@ -45,7 +50,8 @@ class CatalogDatabase:
 
     def append_history(self, rows: DataFrame, label: str) -> None:
         self._history.append(rows, label)
-        self._show_batches(label)
+        if not self._history.is_merged(label):
+            self._show_batches(label)
 
     def replace(self, table: TypedTable, rows: DataFrame, label: str) -> None:
         files = self._snapshot(table)
@@ -79,6 +85,11 @@ class CatalogDatabase:
         partitions = (f"PARTITION (batch = '{label}') LOCATION {folder}" for label, folder in folders.items())
         self.spark.sql(f"ALTER TABLE {self._table(FLIGHT_EVENTS)} ADD IF NOT EXISTS {' '.join(partitions)}")
 
+    def _swap_batches(self, merged: str, absorbed: Sequence[str]) -> None:
+        self._show_batches(merged)
+        partitions = ", ".join(f"PARTITION (batch = '{label}')" for label in absorbed)
+        self.spark.sql(f"ALTER TABLE {self._table(FLIGHT_EVENTS)} DROP IF EXISTS {partitions}")
+
 
 def _literal(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

@@ -13,8 +13,9 @@ from skyledger.operators.figures import FIGURE_PARTITIONS, FIGURES, Figure, figu
 from skyledger.operators.limits import accepted, refused, with_refusal
 from skyledger.schemas import FLIGHT_EVENTS, LONG, REPORT, TEXT, struct
 from skyledger.sinks.catalog import CatalogDatabase
-from skyledger.sinks.folders import CSV, BatchFolder, committed
+from skyledger.sinks.folders import CSV, committed
 from skyledger.sinks.jdbc import JdbcDatabase
+from skyledger.sinks.merging import MergingFolder
 from skyledger.sinks.versioned import SnapshotTable
 from skyledger.workspace import cached
 
@@ -47,7 +48,7 @@ class CsvOutputs:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        self.history = BatchFolder(spark, f"{folder}/{FLIGHT_EVENTS.name}", REPORT, CSV)
+        self.history = MergingFolder(spark, f"{folder}/{FLIGHT_EVENTS.name}", REPORT, CSV)
 
     def prepare(self, history: bool, figures: Sequence[Figure]) -> None:
         """Folders appear with their first batch."""
@@ -76,7 +77,7 @@ class TableOutputs:
     def __init__(self, database: CatalogDatabase | JdbcDatabase, quarantine: str) -> None:
         self.database, self._quarantine = database, quarantine
         refused_report = T.StructType([*struct(id=LONG), *REPORT, *_REFUSAL])
-        self._refused_reports = BatchFolder(database.spark, f"{quarantine}/{FLIGHT_EVENTS.name}", refused_report)
+        self._refused_reports = MergingFolder(database.spark, f"{quarantine}/{FLIGHT_EVENTS.name}", refused_report)
         self._refused_figures: dict[str, SnapshotTable] = {}
 
     def prepare(self, history: bool, figures: Sequence[Figure]) -> None:
@@ -94,9 +95,9 @@ class TableOutputs:
         self.database.append_history(accepted(audited, FLIGHT_EVENTS), label)
 
     def replace_figure(self, figure: Figure, rows: DataFrame, label: str) -> None:
-        checked = with_refusal(rows, figure.table, self.database.stores_nul)
-        self._refused_rows_of(figure).replace(refused(checked), label)
-        self.database.replace(figure.table, accepted(checked, figure.table), label)
+        with cached(with_refusal(rows, figure.table, self.database.stores_nul), eagerly=False) as checked:
+            self._refused_rows_of(figure).replace(refused(checked), label)
+            self.database.replace(figure.table, accepted(checked, figure.table), label)
 
     def read_history(self) -> DataFrame:
         return self.database.read(FLIGHT_EVENTS)

@@ -27,7 +27,8 @@ from skyledger.operators.ordering import KeyOrder
 from skyledger.operators.sessions import sessions
 from skyledger.operators.wire import decode_reports
 from skyledger.schemas import DOUBLE, FLAG, LONG, REPORT, TEXT, TIME, struct
-from skyledger.sinks.folders import BatchFolder, DailyLog
+from skyledger.sinks.folders import DailyLog
+from skyledger.sinks.merging import MergingFolder
 from skyledger.sinks.versioned import LayeredTable, SnapshotTable
 from skyledger.streaming.backlog import in_time_ranges
 from skyledger.streaming.runner import LiveTable, Runner
@@ -88,7 +89,7 @@ def signal_lost(
     state = ("latitude", "longitude", "altitude_ft")
     heard = decode_reports(messages, ["flight_id", *state])
     heard = heard.select("message_id", "flight_id", F.col("published_at").alias("last_heard_at"), *state)
-    alerts = BatchFolder(messages.sparkSession, f"{folder}/signal_lost", heard.schema)
+    alerts = MergingFolder(messages.sparkSession, f"{folder}/signal_lost", heard.schema)
     watched = SnapshotTable(messages.sparkSession, f"{folder}/watched_flights", heard.schema)
 
     def detect(batch: DataFrame, label: str) -> None:
@@ -117,7 +118,7 @@ def plan_matches(messages: DataFrame, routes: DataFrame, folder: str, runner: Ru
     plans = routes.select("route_id", *TRIP, "planned_at").dropna()
     report_log = DailyLog(spark, f"{folder}/routed_reports", reports.schema, "event_time")
     plan_log = DailyLog(spark, f"{folder}/filed_plans", plans.schema, "planned_at")
-    matches = BatchFolder(spark, f"{folder}/plan_matches", struct(message_id=LONG, route_id=LONG, planned_at=TIME))
+    matches = MergingFolder(spark, f"{folder}/plan_matches", struct(message_id=LONG, route_id=LONG, planned_at=TIME))
 
     def new_matches(new_reports: DataFrame, new_plans: DataFrame, label: str) -> DataFrame:
         old_plans = plan_log.read(_days_in_reach(new_reports, "event_time", -LATEST, -EARLIEST), without=label)
@@ -153,7 +154,7 @@ def _follow_flights(
     """
     timed = reports.where(present("flight_id", "event_time"))
     timed = timed.select("flight_id", "event_time", "published_at", "message_id", *state)
-    output = BatchFolder(reports.sparkSession, f"{folder}/{name}", event)
+    output = MergingFolder(reports.sparkSession, f"{folder}/{name}", event)
     newest = partial(greatest_per_key, keys=["flight_id"], order=["event_time"])
     memory = LayeredTable(reports.sparkSession, f"{folder}/{name}_memory", timed.schema, newest)
     # Of reports with one event time, the first to be published is the fresh one.

@@ -21,7 +21,7 @@ from skyledger.operators.routes import DESTINATION, with_airports
 from skyledger.operators.sessions import join_sessions, sessions
 from skyledger.operators.wire import decode_reports
 from skyledger.schemas import INT, LONG, REPORT, REPORT_COLUMNS, TEXT, TIME, struct
-from skyledger.sinks.folders import BatchFolder
+from skyledger.sinks.merging import MergingFolder
 from skyledger.sinks.versioned import LayeredTable, MergedTable, SnapshotTable
 from skyledger.streaming.runner import LiveTable, Runner, large_state, small_state
 from skyledger.workspace import compute
@@ -40,7 +40,7 @@ def bounded_counts(messages: DataFrame, folder: str, runner: Runner, tolerance:
     reports = reports.select("message_id", "published_at", "event_time", value, "status")
     bounds = {"window_start": window_start("event_time", window), "window_end": window_end("event_time", window)}
     counts = MergedTable(spark, f"{folder}/live_counts", LIVE_COUNTS.schema, part=window_number("window_start", DAY))
-    set_aside = BatchFolder(spark, f"{folder}/set_aside", reports.drop("status").schema)
+    set_aside = MergingFolder(spark, f"{folder}/set_aside", reports.drop("status").schema)
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new).groupBy(*bounds, "status").agg(F.sum("flight_count").alias("flight_count"))
@@ -67,7 +67,7 @@ def distinct_reports(messages: DataFrame, folder: str, runner: Runner) -> LiveTa
         .groupBy(*REPORT_COLUMNS)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    output = BatchFolder(spark, f"{folder}/distinct_reports", REPORT)
+    output = MergingFolder(spark, f"{folder}/distinct_reports", REPORT)
 
     def append(new: DataFrame, label: str) -> None:
         if output.has(label):

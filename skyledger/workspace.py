@@ -70,10 +70,12 @@ def compute(rows: DataFrame) -> None:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` now and keep them for the length of a block. Lost blocks are recomputed."""
+def cached(rows: DataFrame, eagerly: bool = True) -> Iterator[DataFrame]:
+    """Compute ``rows`` now, or on first use, and keep them for the length of a block. Lost blocks are recomputed."""
+    rows.persist()
     try:
-        compute(rows.persist())
+        if eagerly:
+            compute(rows)
         yield rows
     finally:
         rows.unpersist()
