@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# On a local disk, Spark's default checkpoint writer starts several processes for every file that it renames.
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session that spark-submit configured, or a local one sized for ``local_cores``."""
@@ -23,6 +26,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.sql.codegen.cache.maxEntries", 2000)
             .config("spark.sql.artifact.isolation.enabled", False)
+            .config("spark.sql.streaming.checkpointFileManagerClass", _PLAIN_RENAMES)
+            .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
             .config("spark.ui.enabled", False)
             .config("spark.ui.showConsoleProgress", False)
             .config("spark.python.sql.dataFrameDebugging.enabled", False)
