@@ -72,19 +72,20 @@ def most_probes(spark: SparkSession) -> int:
     return PROBES_PER_SLICE * min(_SLICES_PER_TASK * task_count(spark), _MAX_SLICES)
 
 
-def slice_rows(spark: SparkSession, total: int) -> float:
-    """How many of ``total`` rows belong in one slice."""
-    return max(total * PROBES_PER_SLICE / most_probes(spark), setting(spark, MIN_SLICE_ROWS), PROBES_PER_SLICE)
+def slice_rows(spark: SparkSession, total: int, row_weight: int = 1) -> float:
+    """How many of ``total`` rows belong in one slice, if each is as much work as ``row_weight`` narrow rows."""
+    worth_a_task = setting(spark, MIN_SLICE_ROWS) / row_weight
+    return max(total * PROBES_PER_SLICE / most_probes(spark), worth_a_task, PROBES_PER_SLICE)
 
 
-def probe(rows: DataFrame) -> DataFrame | None:
+def probe(rows: DataFrame, row_weight: int = 1) -> DataFrame | None:
     """A sample of bounded size that reveals hot keys; None if ``rows`` fit in one slice anyway.
 
     It only steers how work is split and never changes a result. A stored table is best probed
     before it is filtered: it is then counted from its footers, and filters see only the sample.
     """
     total = rows.count()
-    size = slice_rows(rows.sparkSession, total)
+    size = slice_rows(rows.sparkSession, total, row_weight)
     return rows.sample(PROBES_PER_SLICE / size, seed=0) if total > size else None
 
 
@@ -94,9 +95,9 @@ def pinned(findings: DataFrame) -> DataFrame | None:
     return F.broadcast(findings.sparkSession.createDataFrame(table, findings.schema)) if table.num_rows else None
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame | None:
     """The keys that need more than one slice, with the number of ``slices``; None if there are none."""
-    probed = probe(rows.select(*keys))
+    probed = probe(rows.select(*keys), row_weight)
     return None if probed is None else hot_in_probe(probed, keys)
 
 

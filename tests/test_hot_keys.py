@@ -12,7 +12,7 @@ from skyledger.operators.encounters import close_encounters
 from skyledger.operators.measures import highest, lowest, row_count, total
 from skyledger.operators.ordering import KeyOrder
 from skyledger.operators.sessions import with_session
-from skyledger.operators.skew import hot_keys, salted_join
+from skyledger.operators.skew import MIN_SLICE_ROWS, hot_keys, salted_join
 from skyledger.operators.summaries import exact_percentiles
 from skyledger.session import SHUFFLE_PARTITIONS, overridden
 from tests.building import rows_of
@@ -95,6 +95,13 @@ def test_a_salted_join_is_a_plain_join_in_even_parts(spark, rows, how):
     assert largest_group(joined.select(F.spark_partition_id().alias("task")), "task") < 0.45 * joined.count()
 
 
+def test_a_key_of_heavy_rows_is_split_sooner(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    with overridden(spark, {MIN_SLICE_ROWS: "8192"}):
+        assert hot_keys(rows, ["key"]) is None
+        assert rows_of(hot_keys(rows, ["key"], row_weight=64), "key") == [(0,)]
+
+
 def test_rows_meet_their_session_although_one_block_holds_a_third_of_them(rows):
     timed = rows.withColumn("event_time", F.timestamp_seconds("time"))
     opens = F.col("time") - F.lag("time").over(whole_key()) > 60
