@@ -18,7 +18,8 @@ class CatalogDatabase:
     """Parquet tables under ``location``, registered in the catalog database ``name``.
 
     Files are written out of sight and then made visible by one catalog statement, so readers see
-    a batch or a replacement wholly or not at all.
+    a batch or a replacement wholly or not at all. Only merging batches, where it is turned on, takes
+    two statements, between which their rows show twice.
     """
 
     stores_nul = True
