@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.columns import with_text_results
 from skyledger.llm.training import gathered, labelled_sample, minimise, sigmoid
-from skyledger.llm.words import ALPHANUMERIC, distinct, split_words
+from skyledger.llm.words import ALPHANUMERIC, Words, distinct, split_words
 from skyledger.workspace import stage
 
 # Neutral names of groups. A term is swapped for the others of its line.
@@ -39,7 +39,7 @@ IDENTITY_TERMS = (
     ("elderly", "old", "young", "teenage"),
 )
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 5, 6, 7)
 _MAX_CUES = 8192
 # The 99th percentile of chi-squared with one degree of freedom.
 _SIGNIFICANT = 6.63
@@ -73,8 +73,10 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, texts: pa.Array) -> list[np.ndarray]:
-        return [sigmoid(_cue_rates(self.cues, texts).times(self.weights) + self.bias)]
+    def score(self, passage_words: int, texts: pa.Array) -> list[np.ndarray]:
+        passages, firsts = _words(texts).in_parts(passage_words)
+        logits = _cue_rates(self.cues, passages).times(self.weights) + self.bias
+        return [sigmoid(np.maximum.reduceat(logits, firsts))]
 
 
 def fit_toxicity_model(
@@ -110,24 +112,32 @@ def fit_toxicity_model(
         return [texts.transposed_times(errors, len(cues)) + pairing + _L1 + _L2 * weights, errors.sum(keepdims=True)]
 
     minimise([weights, bias], gradients, _STEPS, _LEARNING_RATE, lambda: np.maximum(weights, 0, out=weights))
-    return ToxicityModel(cues, weights * evidence, float(bias[0]))
+    return ToxicityModel(cues[weights > 0], (weights * evidence)[weights > 0], float(bias[0]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, passage_words: int = 1000) -> DataFrame:
     """Add ``score``, the probability that a document is toxic, in place of any column of that name.
 
+    A long text is cut into equal passages of at least ``passage_words`` and scores as its worst one,
+    so no amount of harmless text around an abusive stretch can hide it.
+
     Every row is scored by its whole ``text`` alone, so repeated rows score alike. A null or empty
     text has no cues and gets the lowest score of the model.
     """
-    return with_text_results(docs, model.score, "score double")
+    if passage_words < 1:
+        raise ValueError("a passage needs at least one word")
+    return with_text_results(docs, partial(model.score, passage_words), "score double")
+
+
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all words and their stems, the text of each, and the number of words per text."""
-    words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
-    owners, (longer, stems) = words.owners(), words.stems(_STEM_BYTES)
-    terms = np.concatenate([words.hashes, stems]).view(np.int64)
-    return terms, np.concatenate([owners, owners[longer]]), np.diff(words.bounds)
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and their stems, and the text of each."""
+    owners, (longer, stems) = words.owners(), zip(*map(words.stems, _STEM_BYTES))
+    terms = np.concatenate([words.hashes, *stems]).view(np.int64)
+    return terms, np.concatenate([owners, owners[np.concatenate(longer)]])
 
 
 def _by_row(count: int, rows: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
@@ -135,7 +145,7 @@ def _by_row(count: int, rows: np.ndarray, values: np.ndarray) -> list[np.ndarray
 
 
 def _distinct_terms(texts: pa.Array) -> list[list[np.ndarray]]:
-    terms, owners, _ = _terms(texts)
+    terms, owners = _terms(_words(texts))
     order = np.argsort(owners, kind="stable")
     return [[distinct(own) for own in _by_row(len(texts), owners[order], terms[order])]]
 
@@ -169,17 +179,17 @@ def _choose_cues(sample: DataFrame) -> tuple[pd.Index, np.ndarray]:
     return pd.Index(chosen["term"].to_numpy()), chosen["evidence"].to_numpy()
 
 
-def _cue_rates(cues: pd.Index, texts: pa.Array) -> SparseRows:
+def _cue_rates(cues: pd.Index, words: Words) -> SparseRows:
     """Per text and cue, the log of its rate. Lengths start at 100 words, so a cue weighs alike in all sentences."""
-    terms, owners, lengths = _terms(texts)
+    (terms, owners), lengths = _terms(words), np.diff(words.bounds)
     found, width = cues.get_indexer(terms), max(len(cues), 1)
     cells, counts = np.unique((owners * width + found)[found >= 0], return_counts=True)
     rows, columns = np.divmod(cells, width)
-    return SparseRows(len(texts), rows, columns, np.log1p(counts / (1 + lengths[rows] / 100)))
+    return SparseRows(len(lengths), rows, columns, np.log1p(counts / (1 + lengths[rows] / 100)))
 
 
 def _cue_lists(cues: pd.Index, texts: pa.Array) -> list[list[np.ndarray]]:
-    rates = _cue_rates(cues, texts)
+    rates = _cue_rates(cues, _words(texts))
     parts = rates.columns.astype(np.int32), rates.values.astype(np.float32)
     return [_by_row(rates.count, rates.rows, part) for part in parts]
 

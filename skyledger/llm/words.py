@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -49,6 +49,14 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def in_parts(self, least: int) -> tuple[Words, np.ndarray]:
+        """Cut each text evenly into as many texts of at least ``least`` words as it fills, and number its first."""
+        lengths = np.diff(self.bounds)
+        counts = np.maximum(lengths // least, 1)
+        firsts, text = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
+        starts = self.bounds[text] + (np.arange(len(text)) - firsts[text]) * lengths[text] // counts[text]
+        return replace(self, bounds=np.append(starts, self.bounds[-1])), firsts
+
     def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Which words are longer than ``length`` bytes, and hashes of their beginnings that no whole word has."""
         longer = np.flatnonzero(self.ends - self.starts > length)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,19 @@ def test_pairing_stops_neutral_mentions_of_a_group_from_being_flagged(spark):
     assert score_toxicity(docs, model).where("score BETWEEN 0 AND 1").count() == docs.count()
 
 
+def test_abuse_is_found_anywhere_in_a_long_text_and_in_new_inflections(spark):
+    # Made-up insults: one invented stem under ever new endings, and a harmless word that begins almost like it.
+    examples = [(f"{prose(number, 60)} grumbel{number}", 1) for number in range(60)]
+    examples += [(f"{prose(number, 60)} grumbad{number}", 0) for number in range(60, 300)]
+    model = fit_toxicity_model(*labelled(spark, examples))
+    harmless, abuse = prose("book", 50_000), " grumbels" * 20
+    texts = [f"{abuse} {harmless}", f"{harmless} {abuse} {harmless}", harmless + abuse, harmless + " grumbads" * 20]
+    assert list(scores(spark, score_toxicity, model, texts) > 0.5) == [True, True, True, False]
+    assert scores(spark, partial(score_toxicity, passage_words=10**6), model, texts).max() < 0.5
+    with pytest.raises(ValueError):
+        score_toxicity(documents(spark, []), model, passage_words=0)
+
+
 def test_models_fitted_on_nothing_give_their_stated_defaults(spark):
     nothing, no_labels, one = documents(spark, []), table(spark, LABELS, []), documents(spark, [(1, "some text")])
     quality, toxicity = fit_quality_model(nothing, no_labels), fit_toxicity_model(nothing, no_labels)

@@ -26,6 +26,16 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts, classes):
     assert len(set(spelled)) == len(set(words.hashes)) == len(set(zip(spelled, words.hashes)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 40), max_size=6), st.integers(1, 12))
+def test_parts_are_even_and_cover_every_word_of_their_text(lengths, least):
+    words = split_words(pa.array(["a " * length for length in lengths], pa.string()), NON_SPACE)
+    parts, firsts = words.in_parts(least)
+    for length, sizes in zip(lengths, np.split(np.diff(parts.bounds), firsts)[1:], strict=True):
+        assert sizes.sum() == length and np.ptp(sizes) <= 1
+        assert min(least, length) <= sizes.min() and sizes.max() < 2 * least
+
+
 def test_shingles_depend_on_the_order_of_their_words():
     hashes = shingles(split_words(pa.array(["a b a b b"]), NON_SPACE).hashes, 2)
     assert hashes[0] == hashes[2] and len(set(hashes)) == 3
