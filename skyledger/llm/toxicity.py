@@ -44,7 +44,8 @@ _MAX_CUES = 8192
 # The 99th percentile of chi-squared with one degree of freedom.
 _SIGNIFICANT = 6.63
 _SWAPS = 3
-_L1, _L2, _STEPS, _LEARNING_RATE = 0.1, 0.3, 400, 0.3
+_L1, _L2, _STEPS, _LEARNING_RATE = 0.1, 0.3, 200, 0.3
+_PASSES, _NEW_CUES = 5, 256
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _VECTOR_SCHEMA = "cues array<int>, values array<float>"
 
@@ -64,6 +65,11 @@ class SparseRows:
     def transposed_times(self, errors: np.ndarray, width: int) -> np.ndarray:
         return np.bincount(self.columns, self.values * errors[self.rows], width)
 
+    def only(self, wanted: np.ndarray) -> SparseRows:
+        """The matrix of the columns for which ``wanted`` is true."""
+        kept = wanted[self.columns]
+        return SparseRows(self.count, self.rows[kept], np.cumsum(wanted)[self.columns[kept]] - 1, self.values[kept])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -104,15 +110,8 @@ def fit_toxicity_model(
     # Scaling by the evidence makes the L1 and L2 penalties weigh least on the most telling cues.
     texts = _scaled_rows(examples["cues"].combine_chunks(), examples["values"].combine_chunks(), evidence)
     swaps = _scaled_rows(pairs.field("cues"), pairs.field("values"), evidence)
-    weights, bias = np.zeros(len(cues)), np.log([(toxic.sum() + 1) / (len(toxic) - toxic.sum() + 3)])
-
-    def gradients() -> list[np.ndarray]:
-        errors = sigmoid(texts.times(weights) + bias) - toxic
-        pairing = 2 * pairing_penalty / _SWAPS * swaps.transposed_times(swaps.times(weights), len(cues))
-        return [texts.transposed_times(errors, len(cues)) + pairing + _L1 + _L2 * weights, errors.sum(keepdims=True)]
-
-    minimise([weights, bias], gradients, _STEPS, _LEARNING_RATE, lambda: np.maximum(weights, 0, out=weights))
-    return ToxicityModel(cues[weights > 0], (weights * evidence)[weights > 0], float(bias[0]))
+    weights, bias = _fit_weights(texts, toxic, swaps, pairing_penalty, len(cues))
+    return ToxicityModel(cues[weights > 0], (weights * evidence)[weights > 0], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, passage_words: int = 1000) -> DataFrame:
@@ -129,6 +128,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, passage_words: int = 1
     return with_text_results(docs, partial(model.score, passage_words), "score double")
 
 
+def _fit_weights(
+    texts: SparseRows, toxic: np.ndarray, swaps: SparseRows, pairing_penalty: float, width: int
+) -> tuple[np.ndarray, float]:
+    """The weights and the bias of least penalised loss.
+
+    Few cues end up with a weight. Each pass therefore works only on those that have one, and on the
+    ``_NEW_CUES`` others along which the loss falls most steeply.
+    """
+    weights, bias = np.zeros(width), np.log([(toxic.sum() + 1) / (len(toxic) - toxic.sum() + 3)])
+
+    def gradients(rates: SparseRows, changes: SparseRows, at: np.ndarray) -> list[np.ndarray]:
+        errors = sigmoid(rates.times(at) + bias) - toxic
+        pairing = 2 * pairing_penalty / _SWAPS * changes.transposed_times(changes.times(at), len(at))
+        return [rates.transposed_times(errors, len(at)) + pairing + _L1 + _L2 * at, errors.sum(keepdims=True)]
+
+    for _ in range(_PASSES):
+        active = weights > 0
+        slopes = np.where(active, 0, gradients(texts, swaps, weights)[0])
+        steepest = np.argsort(slopes, kind="stable")[:_NEW_CUES]
+        active[steepest[slopes[steepest] < 0]] = True
+        part = weights[active]
+        of_part = partial(gradients, texts.only(active), swaps.only(active), part)
+        minimise([part, bias], of_part, _STEPS, _LEARNING_RATE, partial(np.maximum, part, 0, out=part))
+        weights[active] = part
+    return weights, float(bias[0])
+
+
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
