@@ -43,6 +43,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 _MAX_CUES = 8192
 # The 99th percentile of chi-squared with one degree of freedom.
 _SIGNIFICANT = 6.63
+# In a large sample, everyday words are significant on a slight excess. They tell nothing and would fill every row.
+_LEAST_RATIO = 1.5
 _SWAPS = 3
 _L1, _L2, _STEPS, _LEARNING_RATE = 0.1, 0.3, 200, 0.3
 _PASSES, _NEW_CUES = 5, 256
@@ -196,7 +198,7 @@ def _choose_cues(sample: DataFrame) -> tuple[pd.Index, np.ndarray]:
         terms.select("label", F.explode_outer("terms").alias("term"))
         .groupBy("term")
         .agg(*tally)
-        .where(F.col("term").isNotNull() & (ratio > 1) & (statistic > _SIGNIFICANT))
+        .where(F.col("term").isNotNull() & (ratio > _LEAST_RATIO) & (statistic > _SIGNIFICANT))
         .orderBy(statistic.desc(), "term")
         .limit(_MAX_CUES)
         .select("term", (F.log(ratio) ** 2).alias("evidence"))
