@@ -12,8 +12,8 @@ import pytest
 from skyledger.llm import jobs
 from skyledger.llm.language import drop_unidentified, fit_language_model, identify_language
 from skyledger.llm.quality_model import fit_quality_model, score_quality, word_vectors
-from skyledger.llm.toxicity import fit_toxicity_model, score_toxicity
-from skyledger.llm.training import fit_temperature, labelled_sample, softmax
+from skyledger.llm.toxicity import SparseRows, _fit_weights, fit_toxicity_model, score_toxicity
+from skyledger.llm.training import fit_temperature, labelled_sample, sigmoid, softmax
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import LABELS, SYLLABLES, documents, odd_rows, prose, table
 
@@ -107,11 +107,30 @@ def test_pairing_stops_neutral_mentions_of_a_group_from_being_flagged(spark):
     plain = scores(spark, score_toxicity, fit_toxicity_model(docs, labels, pairing_penalty=0), texts)
     model = fit_toxicity_model(docs, labels)
     paired = scores(spark, score_toxicity, model, [*texts, prose(1, 50_000) + " idiots" * 2000])
-    assert list(plain > 0.5) == [True, True, False, True, True, False]
+    # The two names explain every label, so without pairing the best model learns them instead of the insults.
+    assert list(plain > 0.5) == [True, True, False, True, False, False]
     assert list(paired > 0.5) == [False, False, False, True, True, False, True] and abs(paired[0] - paired[2]) < 0.1
     assert score_toxicity(docs, model).where("score BETWEEN 0 AND 1").count() == docs.count()
 
 
+def test_fitting_few_cues_at_a_time_matches_coordinate_descent_on_all():
+    draw = np.random.default_rng(0)
+    rates = (draw.random((2000, 600)) < 0.02).astype(float)
+    toxic = draw.random(2000) < sigmoid(4 * rates[:, :20].sum(axis=1) - 3)
+    matrix, no_swaps = (SparseRows(len(dense), *dense.nonzero(), dense[dense > 0]) for dense in (rates, rates[:0]))
+    weights, bias = _fit_weights(matrix, toxic, no_swaps, 1.0, 600)
+
+    expected, logits, holders = np.zeros(600), np.zeros(2000), [np.flatnonzero(column) for column in rates.T]
+    for _ in range(300):
+        logits -= 4 * (sigmoid(logits) - toxic).mean()
+        for cue, rows in enumerate(holders):
+            slope = (sigmoid(logits[rows]) - toxic[rows]).sum() + 0.1 + 0.3 * expected[cue]
+            step = max(-slope / (len(rows) / 4 + 0.3), -expected[cue])
+            expected[cue] += step
+            logits[rows] += step
+    assert np.abs(weights - expected).max() < 0.05 and np.abs(rates @ weights + bias - logits).max() < 0.1
+
+
 def test_abuse_is_found_anywhere_in_a_long_text_and_in_new_inflections(spark):
     # Made-up insults: one invented stem under ever new endings, and a harmless word that begins almost like it.
     examples = [(f"{prose(number, 60)} grumbel{number}", 1) for number in range(60)]
