@@ -6,23 +6,22 @@ with the earliest deadline. After any number of slots, each source is then less
 from its share, so training may stop anywhere and still has seen the intended mix.
 
 The schedule repeats after a cycle whose length depends only on the weights. One cycle is worked
-out, and a join with it gives every block of the corpus its slot.
+out in Spark, however long it is, and a join with it gives every block of the corpus its slot.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from enum import Enum
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.columns import integers
-from skyledger.operators.skew import broadcast_if_small, task_count
+from skyledger.llm.fair_slots import cycle_slots, quotient, slot_window
+from skyledger.operators.skew import broadcast_if_small, lookup_join, task_count
 from skyledger.workspace import stage
 
 
@@ -33,7 +32,7 @@ class Sources(Enum):
 Weights = Mapping[str | None | Sources, float]
 
 BLOCK_ROWS = 4
-MAX_CYCLE = 2**16
+_FLOAT_STEPS = 2**53
 _BUCKETS_PER_TASK = 2
 _PLAN = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
@@ -68,40 +67,42 @@ def plan_mixture(
     a source may be short. A source may be passed through ``epochs`` times, which adds a row for each
     selected repeat. Ties between deadlines go to the first source in text order.
 
-    Weights are exact if their ratios fit a cycle of ``MAX_CYCLE`` slots, and are otherwise rounded down
-    to whole slots of one. Weights of sources without documents are shared among the rest. A null
-    source is a source like any other. Documents of a source without weight are unselected and have
-    no place. Rows with the same id and source, null or not, are one document. No other column is read.
+    Weights count to the precision of a float, and every positive one gets slots, however small it is.
+    Weights of sources without documents are shared among the rest. A null source is a source like any
+    other. Documents of a source without weight are unselected and have no place. Rows with the same id
+    and source, null or not, are one document. No other column is read.
     """
     if min(block_rows, epochs) < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_rows and epochs must be at least 1, and weights finite and not negative")
-    names = sorted(weights, key=lambda name: (not isinstance(name, str), str(name)))
-    members = stage(_shuffled(_members(docs), names, seed), "members")
-    counts = stage(members.groupBy("stream", "bucket").count(), "bucket-sizes")
-    supply = dict(counts.groupBy("stream").sum("count").collect())
-    shares = _slots_per_cycle([weights[name] if stream in supply else 0 for stream, name in enumerate(names)])
-    turns, cycle = earliest_deadline_first(shares), max(sum(shares), 1)
-    blocks = {stream: -(-supply[stream] * epochs // block_rows) for stream, share in enumerate(shares) if share}
-    dry = (count // shares[stream] * cycle + turns[stream][count % shares[stream]] for stream, count in blocks.items())
+    members = stage(_shuffled(_with_streams(_members(docs), weights), seed), "members")
+    counts = stage(members.groupBy("stream", "share", "bucket").count(), "bucket-sizes")
 
     share, block, epoch = F.col("share"), F.col("block"), F.col("epoch")
+    first_missing = quotient(F.sum("count") * epochs + block_rows - 1, F.lit(block_rows))
+    streams = counts.where(share.isNotNull()).groupBy("stream", "share").agg(first_missing.alias("block"))
+    cycle = streams.agg(F.sum(share)).first()[0] or 1
+    # The mixture is over by a source's first missing block, so its later turns need no slots.
+    slots = stage(cycle_slots(streams.withColumn("turns", F.least(share, block + 1)), cycle), "cycle")
+    slot = quotient(block, share) * cycle + F.col("slot_in_cycle")
+    end = streams.withColumn("turn", block % share).join(slots, ["stream", "turn"]).agg(F.min(slot)).first()[0] or 0
+
     rank = epoch * F.col("supply") + F.col("rank")
-    slot = _quotient(block, share) * cycle + F.col("slot_in_cycle")
     places = {
         "weight": F.coalesce(share / cycle, F.lit(0.0)),
-        "release": _quotient(block * cycle, share),
-        "deadline": _quotient((block + 1) * cycle + share - 1, share),
+        **slot_window(block, share, cycle),
         "slot": slot,
         "position": slot * block_rows + rank % block_rows,
-        "selected": F.coalesce(slot < min(dry, default=0), F.lit(False)),
+        "selected": F.coalesce(slot < end, F.lit(False)),
     }
-    return (
+    # Documents without weight match no slot. Their rank stands in for the turn, to spread them over the tasks.
+    in_blocks = (
         _ranked(members, counts)
-        .withColumn("share", F.nullif(F.get(integers(shares or [0]), F.col("stream")), F.lit(0)))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("block", F.when(share.isNotNull(), _quotient(rank, F.lit(block_rows))))
-        .withColumn("turn", block % share)
-        .join(F.broadcast(_cycle_table(docs, turns)), ["stream", "turn"], "left")
+        .withColumn("block", F.when(share.isNotNull(), quotient(rank, F.lit(block_rows))))
+        .withColumn("turn", F.coalesce(block % share, rank))
+    )
+    return (
+        lookup_join(in_blocks, slots, ["stream", "turn"], spread_by="rank", how="left")
         .withColumns(places)
         .where((epoch == 0) | F.col("selected"))
         .select("doc_id", "source", *_PLAN)
@@ -116,55 +117,49 @@ def mix_documents(docs: DataFrame, weights: Weights, **options: int) -> DataFram
     return docs.join(broadcast_if_small(plan), same).orderBy(plan["position"]).select(docs["*"])
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """For each source, its slots in a cycle of which it is owed ``shares[source]``."""
-    cycle, turns = sum(shares), [[] for _ in shares]
-    waiting, released = [(0, source) for source, share in enumerate(shares) if share], []
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(turns[source]) + 1) * cycle // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        turns[source].append(slot)
-        heapq.heappush(waiting, (len(turns[source]) * cycle // shares[source], source))
-    return turns
-
-
 def _slots_per_cycle(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in the ratios of ``weights``, as far as a float can tell them apart."""
     if not any(weights):
         return [0] * len(weights)
-    exact = [Fraction(weight / max(weights)).limit_denominator() for weight in weights]
+    exact = [_as_fraction(float(weight)) for weight in weights]
     total = sum(exact)
-    cycle = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_CYCLE)
-    return [math.floor(weight / total * cycle) for weight in exact]
+    cycle = min(math.lcm(*((weight / total).denominator for weight in exact)), _FLOAT_STEPS)
+    return [math.ceil(weight / total * cycle) for weight in exact]
 
 
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend.cast("long"), divisor)
+def _as_fraction(weight: float) -> Fraction:
+    simple = Fraction(weight).limit_denominator()
+    return simple if math.isclose(simple, weight, rel_tol=1e-15) else Fraction(str(weight))
 
 
 def _members(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("source").cast("string")).distinct()
 
 
-def _shuffled(members: DataFrame, names: Sequence[str | None | Sources], seed: int) -> DataFrame:
-    """Add each document's ``stream`` (its place in ``names``), its random ``draw``, and a ``bucket`` of draws."""
-    spark, own = members.sparkSession, {name: stream for stream, name in enumerate(names)}
-    others = own.pop(Sources.OTHERS, None)
-    streams = pa.table({"name": pa.array(list(own), pa.string()), "stream": pa.array(list(own.values()), pa.int32())})
-    named = members.join(F.broadcast(spark.createDataFrame(streams)), F.col("source").eqNullSafe(F.col("name")), "left")
-    # Buckets are ranges of draws, so their number does not affect the order.
-    draw, bucket_bits = F.xxhash64("doc_id", F.lit(seed)), (_BUCKETS_PER_TASK * task_count(spark)).bit_length()
-    return named.select(
+def _with_streams(members: DataFrame, weights: Weights) -> DataFrame:
+    """Add each document's ``stream``, numbered in text order, and its ``share`` of a cycle, null if it has none."""
+    names = sorted(weights, key=lambda name: (not isinstance(name, str), str(name)))
+    own = dict(zip(names, enumerate(_slots_per_cycle([weights[name] for name in names]))))
+    other_stream, other_share = own.pop(Sources.OTHERS, (len(names), 0))
+    schema = pa.schema({"name": pa.string(), "stream": pa.int64(), "share": pa.int64()})
+    streams = pa.Table.from_pylist([dict(zip(schema.names, (name, *own[name]))) for name in own], schema)
+    streams = F.broadcast(members.sparkSession.createDataFrame(streams))
+    return members.join(streams, F.col("source").eqNullSafe(F.col("name")), "left").select(
         "doc_id",
         "source",
-        F.coalesce("stream", F.lit(len(names) if others is None else others)).alias("stream"),
-        F.shiftright(draw, 64 - bucket_bits).alias("bucket"),
-        draw.alias("draw"),
+        F.coalesce("stream", F.lit(other_stream)).alias("stream"),
+        F.nullif(F.coalesce("share", F.lit(other_share)), F.lit(0)).alias("share"),
     )
 
 
+def _shuffled(members: DataFrame, seed: int) -> DataFrame:
+    """Add each document's random ``draw``, and a ``bucket`` of draws."""
+    # Buckets are ranges of draws, so their number does not affect the order.
+    bucket_bits = (_BUCKETS_PER_TASK * task_count(members.sparkSession)).bit_length()
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    return members.withColumns({"bucket": F.shiftright(draw, 64 - bucket_bits), "draw": draw})
+
+
 def _ranked(members: DataFrame, counts: DataFrame) -> DataFrame:
     """Number each stream's documents from 0. Buckets are numbered apart and offset, so no task sorts a whole source."""
     stream = Window.partitionBy("stream")
@@ -172,10 +167,3 @@ def _ranked(members: DataFrame, counts: DataFrame) -> DataFrame:
     offsets = counts.select("stream", "bucket", before.alias("before"), F.sum("count").over(stream).alias("supply"))
     within = F.row_number().over(Window.partitionBy("stream", "bucket").orderBy("draw", "doc_id", "source"))
     return members.join(offsets, ["stream", "bucket"]).withColumn("rank", F.col("before") + within - 1)
-
-
-def _cycle_table(docs: DataFrame, turns: Sequence[Sequence[int]]) -> DataFrame:
-    """``slot_in_cycle`` by ``stream`` and ``turn``: at most ``MAX_CYCLE`` rows."""
-    slots = F.from_json(F.lit(str(turns)), "array<array<int>>")
-    streams = docs.sparkSession.range(1, numPartitions=1).select(F.posexplode(slots).alias("stream", "slots"))
-    return streams.select("stream", F.posexplode("slots").alias("turn", "slot_in_cycle"))

@@ -6,9 +6,11 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from skyledger.llm import jobs
-from skyledger.llm.mixing import Sources, earliest_deadline_first, mix_documents, plan_mixture, tempered_weights
+from skyledger.llm.fair_slots import Block, earliest_deadline_first
+from skyledger.llm.mixing import Sources, mix_documents, plan_mixture, tempered_weights
 from skyledger.session import SHUFFLE_PARTITIONS, overridden
 from tests.llm.corpus import documents, odd_rows
 
@@ -26,10 +28,20 @@ def assert_fair(order, weights):
             assert abs(taken[name] - elapsed * Fraction(weight) / sum(weights.values())) < 1
 
 
+def one_cycle(shares):
+    cycle = sum(shares)
+    blocks = [
+        Block(-(-(turn + 1) * cycle // share), source, turn, turn * cycle // share)
+        for source, share in enumerate(shares)
+        for turn in range(share)
+    ]
+    return earliest_deadline_first(blocks, range(cycle))
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(any))
 def test_a_cycle_fills_every_slot_fairly(shares):
-    owner = {slot: source for source, slots in enumerate(earliest_deadline_first(shares)) for slot in slots}
+    owner = {slot: block.stream for block, slot in one_cycle(shares).items()}
     assert_fair([owner[slot] for slot in range(sum(shares))], dict(enumerate(shares)))
 
 
@@ -48,6 +60,31 @@ def test_a_dominant_source_is_held_to_its_weight(spark, at_scale):
         assert set(plan_mixture(docs.repartition(3), weights).collect()) == set(plan)
 
 
+def test_ranges_of_slots_give_the_schedule_of_a_single_run(spark, at_scale):
+    shares = [1, 1201, 2, 397, 3, 1, 211, *range(1, 30), 5, 5, 1]
+    weights = {f"{source:02}": share for source, share in enumerate(shares)}
+    plan = plan_mixture(corpus(spark, weights), weights, block_rows=1).orderBy("slot").collect()
+    expected = {(block.stream, block.turn): slot for block, slot in one_cycle(shares).items()}
+    assert {(int(row.source), row.block): row.slot for row in plan} == expected
+    assert_fair([row.source for row in plan], weights)
+
+
+def test_a_long_cycle_keeps_a_tiny_source_and_all_last_blocks(spark):
+    sizes, number = {"tiny": 1, "books": 20_002, "web": 70_000}, F.col("id")
+    source = F.when(number < 1, "tiny").when(number < 20_003, "books").otherwise("web")
+    docs = spark.range(90_003).select(number.alias("doc_id"), source.alias("source"))
+    chosen = plan_mixture(docs, sizes, block_rows=1).where("selected").orderBy("slot").collect()
+    assert Counter(row.source for row in chosen) == sizes
+    assert all(row.release <= row.slot == slot < row.deadline for slot, row in enumerate(chosen))
+
+
+def test_any_positive_weight_gets_slots_and_unnamed_sources_can_share_one(spark):
+    docs, weights = corpus(spark, {"web": 40, "rare": 2, "a": 5, "b": 5}), {"web": 2**0.5, "rare": 1e-9}
+    plan = plan_mixture(docs, weights | {Sources.OTHERS: 1 / 3}, block_rows=1).collect()
+    assert len({row.position for row in plan}) == 52 and all(row.release <= row.slot < row.deadline for row in plan)
+    assert sorted(row.block for row in plan if row.source not in weights) == list(range(10))
+
+
 def test_a_small_source_can_be_repeated(spark):
     docs = corpus(spark, {"rare": 3, "web": 50})
     mixed = mix_documents(docs, {"rare": 1, "web": 1}, block_rows=1, epochs=2)
