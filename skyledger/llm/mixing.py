@@ -29,7 +29,7 @@ class Sources(Enum):
     OTHERS = "all sources that have no weight of their own, taken as one"
 
 
-Weights = Mapping[str | None | Sources, float]
+Weights = Mapping[str | None | Sources, float] | DataFrame
 
 BLOCK_ROWS = 4
 _FLOAT_STEPS = 2**53
@@ -37,23 +37,17 @@ _BUCKETS_PER_TASK = 2
 _PLAN = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
 
-def tempered_weights(
-    docs: DataFrame, temperature: float = 2.0, min_share: float = 0.001, block_rows: int = BLOCK_ROWS
-) -> Weights:
+def tempered_weights(docs: DataFrame, temperature: float = 2.0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Weights, in whole blocks, that hold back the dominant sources and ask none for more than it has.
 
     A source of ``n`` times the average size is weighted as ``n ** (1 / temperature)`` times the average;
-    smaller sources keep their size. Those under ``min_share`` of the corpus are taken together, so the
-    result has at most ``1 / min_share + 1`` entries however many sources there are.
+    smaller sources keep their size. Every ``source`` has a row with its own ``weight``, however many there are.
     """
-    sizes = stage(_members(docs).groupBy("source").count(), "source-sizes")
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    counts = dict(sizes.where(F.col("count") >= total * min_share).collect())
-    if others := total - sum(counts.values()):
-        counts[Sources.OTHERS] = others
-    average = total / max(len(counts), 1)
-    quotas = {name: min(size, average * (size / average) ** (1 / temperature)) for name, size in counts.items()}
-    return {name: math.ceil(quota / block_rows) for name, quota in quotas.items()}
+    sizes, size = stage(_members(docs).groupBy("source").count(), "source-sizes"), F.col("count")
+    average = sizes.agg(F.avg(size)).first()[0] or 1.0
+    # Rounding keeps floating-point error from lifting a whole quota by a block.
+    quota = F.least(size, F.round(average * (size / average) ** (1 / temperature), 9))
+    return sizes.select("source", F.ceil(quota / block_rows).alias("weight"))
 
 
 def plan_mixture(
@@ -67,14 +61,16 @@ def plan_mixture(
     a source may be short. A source may be passed through ``epochs`` times, which adds a row for each
     selected repeat. Ties between deadlines go to the first source in text order.
 
-    Weights count to the precision of a float, and every positive one gets slots, however small it is.
+    ``weights`` is a mapping, or a table with one row per ``source`` and a whole number as its ``weight``.
+    Fractional weights count to the precision of a float, and every positive one gets slots, however small.
     Weights of sources without documents are shared among the rest. A null source is a source like any
     other. Documents of a source without weight are unselected and have no place. Rows with the same id
     and source, null or not, are one document. No other column is read.
     """
-    if min(block_rows, epochs) < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_rows and epochs must be at least 1, and weights finite and not negative")
-    members = stage(_shuffled(_with_streams(_members(docs), weights), seed), "members")
+    if min(block_rows, epochs) < 1:
+        raise ValueError("block_rows and epochs must be at least 1")
+    with_streams = _with_listed_streams if isinstance(weights, DataFrame) else _with_named_streams
+    members = stage(_shuffled(with_streams(_members(docs), weights), seed), "members")
     counts = stage(members.groupBy("stream", "share", "bucket").count(), "bucket-sizes")
 
     share, block, epoch = F.col("share"), F.col("block"), F.col("epoch")
@@ -136,8 +132,24 @@ def _members(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("source").cast("string")).distinct()
 
 
-def _with_streams(members: DataFrame, weights: Weights) -> DataFrame:
+def _with_listed_streams(members: DataFrame, weights: DataFrame) -> DataFrame:
+    """``_with_named_streams`` for weights in a table, which is joined and never collected."""
+    # The key is never null, and puts the null source last.
+    key = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
+    listed, weight = weights.select(key.alias("key"), "weight"), F.col("weight")
+    sound = F.count_distinct(F.when((weight >= 0) & (weight == F.floor(weight)), F.col("key")))
+    if listed.agg(sound != F.count("*")).first()[0]:
+        raise ValueError("a table of weights needs one row per source, and whole weights that are not negative")
+    stream = F.row_number().over(Window.orderBy("key")).cast("long")
+    streams = listed.select("key", stream.alias("stream"), F.nullif(weight.cast("long"), F.lit(0)).alias("share"))
+    joined = lookup_join(members.withColumn("key", key), stage(streams, "streams"), ["key"], "doc_id", how="left")
+    return joined.select("doc_id", "source", F.coalesce("stream", F.lit(0)).alias("stream"), "share")
+
+
+def _with_named_streams(members: DataFrame, weights: Mapping[str | None | Sources, float]) -> DataFrame:
     """Add each document's ``stream``, numbered in text order, and its ``share`` of a cycle, null if it has none."""
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be finite and not negative")
     names = sorted(weights, key=lambda name: (not isinstance(name, str), str(name)))
     own = dict(zip(names, enumerate(_slots_per_cycle([weights[name] for name in names]))))
     other_stream, other_share = own.pop(Sources.OTHERS, (len(names), 0))

@@ -93,12 +93,36 @@ def test_a_small_source_can_be_repeated(spark):
     assert sorted(row.doc_id for row in rows[::2]) == [0, 0, 1, 1, 2, 2] and len(set(rows[1::2])) == 6
 
 
-def test_tempered_weights_hold_back_large_sources_and_pool_tiny_ones(spark):
-    docs = corpus(spark, {"web": 400, "a": 30, "b": 30, "c": 20} | {f"host {number}": 1 for number in range(20)})
-    weights = tempered_weights(docs, min_share=0.01, block_rows=1)
-    assert weights == {"web": 200, "a": 30, "b": 30, "c": 20, Sources.OTHERS: 20}
-    left_out = plan_mixture(docs, weights, block_rows=1).where("NOT selected").groupBy("source").count()
-    assert dict(left_out.collect()) == {"web": pytest.approx(200, abs=2)}
+def test_tempered_weights_hold_back_large_sources_and_weigh_tiny_ones_singly(spark):
+    hosts = {f"host {number}": 1 for number in range(20)}
+    docs = corpus(spark, {"web": 400, "a": 30, "b": 30, "c": 20} | hosts)
+    weights = tempered_weights(docs, block_rows=1)
+    # The average is 500 / 24 documents, and a larger source is held to the root of its size times that.
+    expected = {"web": 92, "a": 25, "b": 25, "c": 20} | hosts
+    assert dict(weights.collect()) == expected
+    kept = plan_mixture(docs, weights, block_rows=1).where("selected").groupBy("source").count()
+    # The next cycle begins web, web, a, web, b, web, before c runs dry.
+    assert dict(kept.collect()) == expected | {"web": 92 + 4, "a": 25 + 1, "b": 25 + 1}
+
+
+def test_a_long_tail_of_small_sources_is_kept_whole(spark):
+    tail = {f"host {number}": 5 for number in range(2000)}
+    docs = corpus(spark, {"web": 5000} | tail)
+    chosen = plan_mixture(docs, tempered_weights(docs)).where("selected").collect()
+    assert Counter(row.source for row in chosen) == {"web": 50 * 4} | tail
+    # The cycle has 49 slots for the web, which also takes the first of the next one, and 2 for each host.
+    assert {(row.release, row.deadline) for row in chosen if row.source in tail} == {(0, 2025), (2024, 4049)}
+    assert all(row.release <= row.slot < row.deadline for row in chosen)
+
+
+def test_a_table_of_weights_gives_the_plan_of_a_mapping(spark, at_scale):
+    docs = corpus(spark, {"web": 90, "": 21, None: 20, "spam": 3, "unlisted": 2})
+    weights, schema = {"web": 5, "": 2, None: 2, "spam": 0, "absent": 7}, "source string, weight long"
+    listed = spark.createDataFrame(list(weights.items()), schema)
+    assert set(plan_mixture(docs, listed).collect()) == set(plan_mixture(docs, weights).collect())
+    for rows in [("web", -1)], [("web", None)], [("web", 1), ("web", 2)]:
+        with pytest.raises(ValueError):
+            plan_mixture(docs, spark.createDataFrame(rows, schema))
 
 
 def test_sources_below_the_average_size_are_used_in_full(spark):
