@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -107,6 +108,20 @@ def along_arc(start: Vector, end: Vector, angle: Column, share: Column) -> Vecto
     return start.times(start_weight).plus(end.times(end_weight))
 
 
+def arc_crossings(start: Vector, ahead: Vector, lats: Iterable[Column], lons: Iterable[Column]) -> list[Column]:
+    """The angles from ``start`` that include all at which half a great circle meets these parallels and meridians.
+
+    ``ahead`` is the unit vector a quarter of a turn further on. A parallel that is never reached gives NaN or null.
+    """
+    summit, height = F.atan2(ahead.z, start.z), F.hypot(ahead.z, start.z)
+    from_summit = [F.acos(F.try_divide(F.sin(F.radians(lat)), height)) for lat in lats]
+    easts = [Vector(-F.sin(F.radians(lon)), F.cos(F.radians(lon)), F.lit(0.0)) for lon in lons]
+    return [
+        *(F.pmod(summit + side * angle, F.lit(2 * math.pi)) for angle in from_summit for side in (-1, 1)),
+        *(F.pmod(F.atan2(-start.dot(east), ahead.dot(east)), F.lit(math.pi)) for east in easts),
+    ]
+
+
 def angle_between(a: Vector, b: Vector) -> Column:
     """The angle between two vectors of any length, in radians."""
     return F.atan2(a.cross(b).length(), a.dot(b))

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, window_start
-from skyledger.functions.geo import Point
+from skyledger.functions.evaluation import evaluated_once
+from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector, arc_crossings, is_antipodal
 from skyledger.functions.reports import WATCHED_REGION, Box, has_fix, is_identified, present
 from skyledger.operators.measures import highest, lowest, row_count
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.routes import DESTINATION, ORIGIN, with_route_position
+from skyledger.operators.skew import lookup_join, task_count
 from skyledger.operators.tracks import flight_tracks, same_journey
+from skyledger.workspace import stage
 
 _CELL_DEGREES = 2
+# A tenth of a millimetre, so that rounding never takes a route off an edge that it touches or follows.
+_EDGE_DEGREES = 1e-9
 
 
 def within_box(reports: DataFrame, box: Box = WATCHED_REGION) -> DataFrame:
@@ -27,6 +34,34 @@ def with_boxes(fixes: DataFrame, boxes: DataFrame) -> DataFrame:
     return met.where(_box_holds(here)).drop("row", "column")
 
 
+def stretches_in_boxes(routes: DataFrame, boxes: DataFrame, spacing_km: float) -> DataFrame:
+    """One row per stretch of a route inside a box, from the share ``enters`` of the way to the share ``leaves``.
+
+    ``routes`` come from ``with_endpoints``. Each is cut wherever it meets the line of one of the box's edges, so
+    every stretch lies wholly inside or outside. ``spacing_km`` steers the search for boxes and never changes a result.
+    """
+    start, end, angle = Point.of(*ORIGIN).vector(), Point.of(*DESTINATION).vector(), F.col("angle_rad")
+    ahead = end.minus(start.times(F.cos(angle))).times(F.try_divide(F.lit(1.0), F.sin(angle)))
+    arcs = stage(routes.where(~is_antipodal(angle)).select("*", *start.named("start_"), *ahead.named("ahead_")), "arcs")
+    widened = {name: F.col(name) + (_EDGE_DEGREES if name.endswith("max") else -_EDGE_DEGREES) for name in Box._fields}
+    edges = ([F.col(f"{axis}_min"), F.col(f"{axis}_max")] for axis in ("lat", "lon"))
+    met = F.array(*(F.try_divide(at, angle) for at in arc_crossings(Vector.of("start_"), Vector.of("ahead_"), *edges)))
+    cuts = F.array_union(F.filter(met, lambda share: share.between(0, 1)), F.array(F.lit(0.0), F.lit(1.0)))
+    stretches = (
+        _with_nearby_boxes(arcs, boxes, spacing_km)
+        .withColumns(widened)
+        .withColumn("cuts", evaluated_once(F.sort_array(cuts)))
+        .select("*", F.posexplode(F.slice("cuts", 2, F.size("cuts") - 1)).alias("cut", "leaves"))
+        .withColumn("enters", F.get("cuts", "cut"))
+    )
+    return (
+        with_route_position(stretches, (F.col("enters") + F.col("leaves")) / 2)
+        .withColumn("inside", evaluated_once(_box_holds(Point.of())))
+        .where("inside")
+        .select(*routes.columns, "box_id", "enters", "leaves")
+    )
+
+
 def occupancy(history: DataFrame, boxes: DataFrame) -> DataFrame:
     """Reports, distinct flights and the range of altitudes per box and hour."""
     return (
@@ -62,6 +97,29 @@ def entries(fixes: DataFrame, boxes: DataFrame) -> DataFrame:
     return with_boxes(fixes, boxes).where(~F.coalesce(_was_inside(), F.lit(False)))
 
 
+def _with_nearby_boxes(routes: DataFrame, boxes: DataFrame, spacing_km: float) -> DataFrame:
+    """Pair routes with the boxes of all grid cells that a circle around any of their pieces reaches into."""
+    here, radius = Point.of("place.latitude", "place.longitude"), spacing_km / 2 / EARTH_RADIUS_KM + 1e-6
+    north = math.degrees(radius)
+    east = F.degrees(F.asin(F.least(math.sin(radius) / F.cos(F.radians(here.lat)), F.lit(1.0))))
+    east = F.when(F.abs(here.lat) + north < 90, east).otherwise(180.0)
+    pieces = F.greatest(F.ceil(F.col("angle_rad") * EARTH_RADIUS_KM / spacing_km), F.lit(1))
+    spread = routes.repartition(task_count(routes.sparkSession), *ORIGIN, *DESTINATION)
+    walked = spread.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+    wrapped = F.pmod("column", F.lit(360 // _CELL_DEGREES))
+    reached = (
+        with_route_position(walked, (F.col("piece") - 0.5) / pieces)
+        .withColumn("place", evaluated_once(F.struct("latitude", "longitude")))
+        .withColumn("row", F.explode(F.sequence(_cell(here.lat - north), _cell(here.lat + north))))
+        .withColumn("column", F.explode(F.sequence(_cell(here.lon - east), _cell(here.lon + east))))
+        .select(*routes.columns, "row", wrapped.alias("column"))
+        .distinct()
+    )
+    covered = _covered_cells(boxes).withColumn("column", wrapped)
+    met = lookup_join(reached, covered, ["row", "column"], spread_by=F.struct(*routes.columns))
+    return met.drop("row", "column").distinct()
+
+
 def _was_inside() -> Column:
     came_from, _ = same_journey()
     return came_from & _box_holds(Point.of("previous.latitude", "previous.longitude"))

@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import HOUR, MINUTE, elapsed, micros, micros_between, utc_date, window_start
-from skyledger.functions.evaluation import evaluated_once
+from skyledger.functions.clock import HOUR, MINUTE, elapsed, floor_div, micros, micros_between, utc_date
 from skyledger.functions.geo import EARTH_RADIUS_KM
 from skyledger.functions.reports import CLIMBING, DESCENDING, airline, present
-from skyledger.operators.boxes import with_boxes
+from skyledger.operators.boxes import stretches_in_boxes
 from skyledger.operators.flight_plans import TRIP, departure_delays
 from skyledger.operators.journeys import infer_routes, trips
 from skyledger.operators.measures import highest, total
-from skyledger.operators.routes import with_endpoints, with_route_position
+from skyledger.operators.routes import with_endpoints
 from skyledger.operators.sessions import sessions
-from skyledger.operators.skew import task_count
+from skyledger.operators.skew import lookup_join
 from skyledger.operators.summaries import exact_percentiles
 from skyledger.workspace import stage
 
@@ -86,20 +85,20 @@ def planned_demand(
 ) -> DataFrame:
     """Per box and hour, the plans that pass through if all leave on time and fly at ``speed_kmh``.
 
-    Each route is cut into equal pieces of at most ``spacing_km``, and the middle of every piece is placed.
+    A plan counts in every hour in which it is inside a box or on its edge, however briefly. Boxes are sought
+    around pieces of at most ``spacing_km``, whose length never changes a result.
     """
-    pieces = F.greatest(F.ceil(F.col("angle_rad") * EARTH_RADIUS_KM / spacing_km), F.lit(1))
-    walked = (
-        with_endpoints(current_plans(routes), airports, how="inner")
-        .repartition(task_count(routes.sparkSession), "route_id")
-        .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .withColumn("fraction", (F.col("piece") - 0.5) / pieces)
-    )
-    hours_flown = F.col("fraction") * F.col("angle_rad") * EARTH_RADIUS_KM / speed_kmh
-    passed_at = F.timestamp_micros(F.unix_micros("planned_at") + F.floor(hours_flown * micros(HOUR)))
-    points = (
-        with_route_position(walked, F.col("fraction"))
-        .withColumn("place", evaluated_once(F.struct("latitude", "longitude")))
-        .select("route_id", window_start(passed_at, HOUR).alias("hour_start"), "place.*")
+
+    def hour_at(share: str) -> Column:
+        hours_flown = F.col(share) * F.col("angle_rad") * EARTH_RADIUS_KM / speed_kmh
+        return floor_div(F.unix_micros("planned_at") + F.floor(hours_flown * micros(HOUR)), micros(HOUR))
+
+    plans, ends = stage(current_plans(routes), "current-plans"), ["origin", "destination"]
+    flown = with_endpoints(plans.select(*ends).distinct(), airports, how="inner")
+    inside = stretches_in_boxes(flown, boxes, spacing_km).select(*ends, "angle_rad", "box_id", "enters", "leaves")
+    return (
+        lookup_join(plans, stage(inside, "box-stretches"), ends, spread_by="route_id")
+        .withColumn("hour", F.explode(F.sequence(hour_at("enters"), hour_at("leaves"))))
+        .groupBy("box_id", F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start"))
+        .agg(F.count_distinct("route_id").alias("plans"))
     )
-    return with_boxes(points, boxes).groupBy("box_id", "hour_start").agg(F.count_distinct("route_id").alias("plans"))

@@ -76,20 +76,54 @@ def planned_box_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedules.planned_demand(*read_tables(spark, data_dir, "flight_routes", "airports", "watch_boxes"))
 
 
-_PIECES = f"""(
-    SELECT *, (unnest(range(pieces)) + 0.5e0) / pieces AS f
+def _meets_meridian(lon: str) -> str:
+    """The angle from airport ``a`` at which the arc of length ``span`` to ``b`` meets the plane of a meridian."""
+    p, q = (f"cos(radians({end}.latitude)) * sin(radians({end}.longitude - {lon}))" for end in "ab")
+    return f"try((atan2({p} * sin(span), {p} * cos(span) - {q}) + pi()) % pi())"
+
+
+def _meets_parallel(lat: str) -> str:
+    """The two angles from airport ``a`` at which the great circle through ``b`` meets a parallel."""
+    p, q = "sin(radians(a.latitude))", "((sin(radians(b.latitude)) - sin(radians(a.latitude)) * cos(span)) / sin(span))"
+    aside = f"acos(sin(radians({lat})) / sqrt({p} * {p} + {q} * {q}))"
+    return ", ".join(f"try((atan2({q}, {p}) {sign} {aside} + 2 * pi()) % (2 * pi()))" for sign in "+-")
+
+
+_PLANS = f"(SELECT * FROM flight_routes WHERE {_IS_CURRENT_PLAN})"
+_STRETCHES = f"""(
+    SELECT * EXCLUDE (cuts), (enters + leaves) / 2 AS f
     FROM (
-        SELECT *, greatest(CAST(ceil({sql.km("a", "b")} / 10) AS BIGINT), 1) AS pieces
-        FROM {sql.with_airports(f"(SELECT * FROM flight_routes WHERE {_IS_CURRENT_PLAN})")}
+        SELECT *, unnest(cuts[:-2]) AS enters, unnest(cuts[2:]) AS leaves
+        FROM (
+            SELECT *, list_sort([0e0, 1e0] || [met / span FOR met IN [
+                {_meets_parallel("lat_min")}, {_meets_parallel("lat_max")},
+                {_meets_meridian("lon_min")}, {_meets_meridian("lon_max")}
+            ] IF met > 0 AND met < span]) AS cuts
+            FROM (
+                SELECT *, {sql.angle("a", "b")} AS span
+                FROM {sql.with_airports(f"(SELECT DISTINCT origin, destination FROM {_PLANS})")}
+            ), (
+                SELECT box_id, lat_min - 1e-9 AS lat_min, lat_max + 1e-9 AS lat_max,
+                       lon_min - 1e-9 AS lon_min, lon_max + 1e-9 AS lon_max
+                FROM watch_boxes
+            )
+        )
     )
 )"""
 
+
+def _hour_at(share: str) -> str:
+    passed_at = f"planned_at + to_microseconds(CAST(floor({share} * d * 6371 / 800 * 36e8) AS BIGINT))"
+    return sql.window(60, passed_at)
+
+
 PLANNED_BOX_DEMAND_SQL = f"""
-    SELECT box_id, {sql.window(60, "passed_at")} AS hour_start, count(DISTINCT route_id) AS plans
+    SELECT box_id, hour_start, count(DISTINCT route_id) AS plans
     FROM (
-        SELECT route_id, arc_lat AS latitude, arc_lon AS longitude, f * d * 6371 / 800 AS hours_flown,
-               planned_at + to_microseconds(CAST(floor(hours_flown * 36e8) AS BIGINT)) AS passed_at
-        FROM {sql.on_arc(_PIECES)}
-    ) JOIN watch_boxes ON {sql.BOX_HOLDS}
+        SELECT box_id, route_id,
+               unnest(generate_series({_hour_at("enters")}, {_hour_at("leaves")}, INTERVAL 1 HOUR)) AS hour_start
+        FROM (SELECT *, arc_lat AS latitude, arc_lon AS longitude FROM {sql.on_arc(_STRETCHES)})
+        JOIN {_PLANS} USING (origin, destination) WHERE {sql.BOX_HOLDS}
+    )
     GROUP BY box_id, hour_start
 """

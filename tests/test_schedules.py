@@ -23,6 +23,17 @@ def test_a_refiled_plan_counts_once_and_needs_no_step(spark, shift):
     assert rows_of(planned_demand(plans, frame(spark, "airports", places), boxes)) == [(1, at(), 1), (1, at(days=1), 1)]
 
 
+@pytest.mark.parametrize("spacing_km", [10.0, 900.0])
+def test_the_briefest_stay_in_a_box_counts_in_its_hour(spark, spacing_km):
+    # The route is 157 km long, and passes 0.50006 north, 0.5 east six seconds before the hour ends.
+    places = [{"code": code, "latitude": both, "longitude": both} for code, both in (("AAA", 0.0), ("BBB", 1.0))]
+    clipped, missed, left_late = (0.499, 0.0, 1.0, 0.501), (0.502, 0.0, 1.0, 0.501), (-1.0, -1.0, 1.0, 0.51)
+    boxes = [dict(zip(("lat_min", "lon_min", "lat_max", "lon_max"), box)) for box in (clipped, missed, left_late)]
+    plans = frame(spark, "flight_routes", [{**TRIP, "planned_at": at(minutes=54)}])
+    tables = plans, frame(spark, "airports", places), frame(spark, "watch_boxes", boxes)
+    assert rows_of(planned_demand(*tables, spacing_km=spacing_km)) == [(1, at(), 1), (3, at(), 1), (3, at(hours=1), 1)]
+
+
 def test_trip_times_use_only_trips_seen_from_climb_to_descent(spark):
     trips = [(60, "descending"), (70, "descending"), (110, "descending"), (20, "en_route")]
     reports = [
