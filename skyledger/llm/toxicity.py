@@ -47,7 +47,8 @@ _SIGNIFICANT = 6.63
 _LEAST_RATIO = 1.5
 _SWAPS = 3
 _L1, _L2, _STEPS, _LEARNING_RATE = 0.1, 0.3, 200, 0.3
-_PASSES, _NEW_CUES = 5, 256
+_NEW_CUES = 256
+_SLOPE_TOLERANCE, _LOSS_TOLERANCE = 1e-3, 1e-4
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _VECTOR_SCHEMA = "cues array<int>, values array<float>"
 
@@ -136,7 +137,8 @@ def _fit_weights(
     """The weights and the bias of least penalised loss.
 
     Few cues end up with a weight. Each pass therefore works only on those that have one, and on the
-    ``_NEW_CUES`` others along which the loss falls most steeply.
+    others along which the loss falls most steeply: as many again, and at least ``_NEW_CUES``. Passes go on
+    until the loss has settled and no cue that was left out would lower it.
     """
     weights, bias = np.zeros(width), np.log([(toxic.sum() + 1) / (len(toxic) - toxic.sum() + 3)])
 
@@ -145,16 +147,26 @@ def _fit_weights(
         pairing = 2 * pairing_penalty / _SWAPS * changes.transposed_times(changes.times(at), len(at))
         return [rates.transposed_times(errors, len(at)) + pairing + _L1 + _L2 * at, errors.sum(keepdims=True)]
 
-    for _ in range(_PASSES):
-        active = weights > 0
+    def loss() -> float:
+        logits, pairing = texts.times(weights) + bias, pairing_penalty / _SWAPS * (swaps.times(weights) ** 2).sum()
+        return (np.logaddexp(0, logits) - toxic * logits).sum() + pairing + weights @ (_L1 + _L2 / 2 * weights)
+
+    entries, lowest = np.zeros(width, int), np.inf
+    while True:
+        # A cue that has entered twice stays, so none can come and go for ever.
+        active, reached = (weights > 0) | (entries > 1), loss()
         slopes = np.where(active, 0, gradients(texts, swaps, weights)[0])
-        steepest = np.argsort(slopes, kind="stable")[:_NEW_CUES]
-        active[steepest[slopes[steepest] < 0]] = True
+        steepest = np.argsort(slopes, kind="stable")[: max(_NEW_CUES, active.sum())]
+        entering = steepest[slopes[steepest] < -_SLOPE_TOLERANCE]
+        improving = lowest - reached > _LOSS_TOLERANCE * (1 + reached)
+        if not len(entering) and not improving:
+            return weights, float(bias[0])
+        active[entering], lowest = True, min(lowest, reached)
+        entries[entering] += 1
         part = weights[active]
         of_part = partial(gradients, texts.only(active), swaps.only(active), part)
         minimise([part, bias], of_part, _STEPS, _LEARNING_RATE, partial(np.maximum, part, 0, out=part))
         weights[active] = part
-    return weights, float(bias[0])
 
 
 def _words(texts: pa.Array) -> Words:

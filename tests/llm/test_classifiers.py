@@ -131,6 +131,18 @@ def test_fitting_few_cues_at_a_time_matches_coordinate_descent_on_all():
     assert np.abs(weights - expected).max() < 0.05 and np.abs(rates @ weights + bias - logits).max() < 0.1
 
 
+@pytest.mark.parametrize("width", [3000, 8192])
+def test_every_useful_cue_gets_a_weight(width):
+    # Each cue stands alone in four toxic texts, and twice as many texts are clean and have no cue.
+    holders = np.arange(4 * width)
+    texts = SparseRows(12 * width, holders, holders // 4, np.full(4 * width, 3.0))
+    toxic, no_swaps = np.arange(texts.count) < len(holders), SparseRows(0, holders[:0], holders[:0], np.zeros(0))
+    weights, bias = _fit_weights(texts, toxic, no_swaps, 1.0, width)
+    predicted = sigmoid(texts.times(weights) + bias)
+    assert (weights > 0).sum() == width and np.array_equal(predicted > 0.5, toxic)
+    assert np.abs(texts.transposed_times(predicted - toxic, width) + 0.1 + 0.3 * weights).max() < 0.01
+
+
 def test_abuse_is_found_anywhere_in_a_long_text_and_in_new_inflections(spark):
     # Made-up insults: one invented stem under ever new endings, and a harmless word that begins almost like it.
     examples = [(f"{prose(number, 60)} grumbel{number}", 1) for number in range(60)]
