@@ -5,21 +5,25 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import HOUR, MINUTE, floor_div, micros
-from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector, angle_between
+from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector
 from skyledger.functions.reports import has_fix, is_identified, non_empty
 from skyledger.operators.graphs import connected_components
 from skyledger.operators.live_map import greatest_per_key
 from skyledger.operators.measures import lowest, row_count
+from skyledger.operators.nearest_fits import nearest_fits
 from skyledger.operators.ordering import KeyOrder
-from skyledger.operators.skew import hot_keys, salted_join
+from skyledger.operators.skew import hot_in_probe, probe, slice_rows, task_count
 from skyledger.operators.surface_grid import SurfaceGrid
+from skyledger.session import shipped
 from skyledger.workspace import stage
 
-_CELL_REACHES = 8
+# A tile's side and the longest leg in multiples of the distance sought, and a tile's duration in those of the time.
+_TILE_REACHES, _LEG_REACHES, _TILE_WAITS = 64, 16, 6
+_BATCH_FIXES = 32_768
 
 
 def link_anonymous_tracks(
@@ -38,11 +42,7 @@ def link_anonymous_tracks(
     )
     fixes = stage(greatest_per_key(fixes, ["time", "latitude", "longitude"], ["id"]), "anonymous-fixes")
 
-    fits = _fitting_pairs(fixes, within_km, within)
-    first_later = fits.groupBy("id").agg(F.min(F.struct("later.time", "later.id"))["id"].alias("b"))
-    last_earlier = fits.groupBy(F.col("later.id").alias("b")).agg(F.max(F.struct("time", "id"))["id"].alias("id"))
-    chains = connected_components(first_later.join(last_earlier, ["id", "b"]).toDF("a", "b"))
-
+    chains = connected_components(_mutual_fits(fixes, within_km, within))
     members = fixes.join(chains.withColumnRenamed("node", "id"), "id", "left")
     members = stage(members.select("id", "time", F.coalesce("component", "id").alias("track")), "anonymous-tracks")
     in_order = KeyOrder(members, ["track"], ["time", "id"])
@@ -50,33 +50,74 @@ def link_anonymous_tracks(
     return numbered.select("id", F.col("start.id").alias("track_id"), "point_no")
 
 
-def _fitting_pairs(fixes: DataFrame, within_km: float, within: timedelta) -> DataFrame:
-    """Each fix with every ``later`` one that fits it. They meet in the cells along its course."""
-    grid, here, stride_km = SurfaceGrid(_CELL_REACHES * within_km), Point.of(), 2 * within_km
-    lat, lon, heading = F.radians(here.lat), F.radians(here.lon), F.radians("heading_deg")
-    north = Vector(-F.sin(lat) * F.cos(lon), -F.sin(lat) * F.sin(lon), F.cos(lat))
-    ahead = north.times(F.cos(heading)).plus(Vector(-F.sin(lon), F.cos(lon), F.lit(0.0)).times(F.sin(heading)))
-    moving = fixes.select("id", "time", "speed_kmh", *here.vector().named(), *ahead.named("ahead_"))
+def _mutual_fits(fixes: DataFrame, within_km: float, within: timedelta) -> DataFrame:
+    """The fixes ``a`` and ``b`` of which each is the other's nearest fit in time.
+
+    Fitting pairs grow with the square of the traffic's density, so they are never listed. Each
+    batch of tiles names one fit per row at most, and the nearest over all batches wins.
+    """
+    spark, total = fixes.sparkSession, fixes.count()
+    batches = max(min(math.ceil(total / slice_rows(spark, total)), task_count(spark)), total // _BATCH_FIXES + 1)
+    rows = _in_parts(fixes, within_km, within).withColumn("batch", F.pmod("part", F.lit(batches)).cast("int"))
+    # Vectors are several times as wide as the reports that they come from, so they are made after the shuffle.
+    vectors = [*Point.of().vector().named(), *_ahead().named("ahead_")]
+    rows = rows.drop("part").repartitionById(batches, "batch")
+    rows = rows.select("batch", "id", "time", "later", "speed_kmh", "from_km", "to_km", *vectors)
+
+    search, limits = shipped(nearest_fits), (within_km, micros(within), EARTH_RADIUS_KM)
+    schema = rows.select("id", "later", F.col("time").alias("fit_time"), F.col("id").alias("fit_id")).schema
+    fits = rows.groupBy("batch").applyInArrow(lambda batch: search(batch, *limits), schema)
+    fit = F.struct("fit_time", "fit_id")
+    chosen = fits.groupBy("id", "later").agg(
+        F.when(F.col("later"), F.max(fit)["fit_id"]).otherwise(F.col("id")).alias("a"),
+        F.when(F.col("later"), F.col("id")).otherwise(F.min(fit)["fit_id"]).alias("b"),
+    )
+    return chosen.groupBy("a", "b").count().where(F.col("count") == 2).select("a", "b")
+
+
+def _in_parts(fixes: DataFrame, within_km: float, within: timedelta) -> DataFrame:
+    """The rows of ``_in_tiles`` with a ``part`` in place of their tile.
+
+    An ordinary tile is one part. The legs and the places of a crowded one are each dealt into
+    several shares, and every share of the one meets every share of the other in a part of its own.
+    """
+    rows, probed = _in_tiles(fixes, within_km, within), probe(fixes)
+    crowded = None if probed is None else hot_in_probe(_in_tiles(probed, within_km, within), ["tile"])
+    if crowded is None:
+        return rows.withColumnRenamed("tile", "part")
+    shares = F.coalesce(F.ceil(F.sqrt("slices")), F.lit(1))
+    own, other = F.pmod(F.xxhash64("id"), shares), F.col("other")
+    pairing = F.when(F.col("later"), other * shares + own).otherwise(own * shares + other)
+    copies = rows.join(crowded, "tile", "left").withColumn("other", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return copies.withColumn("part", F.xxhash64("tile", pairing)).drop("tile", "slices", "other")
+
 
-    def after(km: Column) -> Vector:
-        angle = km / EARTH_RADIUS_KM
-        return Vector.of().times(F.cos(angle)).plus(Vector.of("ahead_").times(F.sin(angle)))
+def _in_tiles(fixes: DataFrame, within_km: float, within: timedelta) -> DataFrame:
+    """Each fix as a ``later`` place in its own ``tile`` of space and time, and its course in all that it may reach.
+
+    A course is cut into legs, ``from_km`` to ``to_km``; at an airliner's speed there is only one.
+    """
+    grid, here, leg_km = SurfaceGrid(_TILE_REACHES * within_km), Point.of(), _LEG_REACHES * within_km
+    first, last = (floor_div(F.col("time") + wait, _TILE_WAITS * micros(within)) for wait in (0, micros(within)))
+    places = fixes.select("*", *grid.cell(here), first.alias("period"), F.lit(True).alias("later"))
 
     # However absurd a speed is, a course only repeats itself after one lap of the globe.
     course_km = F.least(F.col("speed_kmh") * (within / HOUR), F.lit(2 * math.pi * EARTH_RADIUS_KM))
-    strides = moving.withColumn("stride", F.explode(F.sequence(F.lit(0), F.ceil(course_km / stride_km))))
-    passed = after(F.col("stride") * stride_km).point()
-    strides = strides.withColumns({"latitude": passed.lat, "longitude": passed.lon})
-    period, on = floor_div(F.col("time"), micros(within)), ["ring", "sector", "period"]
-    courses = (
-        grid.with_cells_near(strides, here, within_km + stride_km / 2)
-        .select(*moving.columns, "ring", "sector")
-        .distinct()
-        .withColumn("period", F.explode(F.array(period, period + 1)))
-    )
-    later = F.struct("time", "id", *here.vector().named()).alias("later")
-    placed = fixes.select(*grid.cell(here), period.alias("period"), later)
-    wait = F.col("later.time") - F.col("time")
-    miss = angle_between(after(F.col("speed_kmh") * (wait / micros(HOUR))), Vector.of("later."))
-    met = salted_join(placed, courses, on, hot_keys(placed, on), spread_by="later.id")
-    return met.where(wait.between(1, micros(within)) & (miss * EARTH_RADIUS_KM <= within_km))
+    legs, leg = fixes.withColumn("leg", F.explode(F.sequence(F.lit(0), F.floor(course_km / leg_km)))), F.col("leg")
+    legs = legs.withColumns({"from_km": leg * leg_km, "to_km": F.least((leg + 1) * leg_km, course_km)})
+    angle = (F.col("from_km") + F.col("to_km")) / 2 / EARTH_RADIUS_KM
+    middle = here.vector().times(F.cos(angle)).plus(_ahead().times(F.sin(angle)))
+    legs = legs.select("*", *middle.named()).withColumns(Vector.of().point()._asdict())
+    legs = grid.with_cells_near(legs, Point.of("lat", "lon"), within_km + leg_km / 2)
+    legs = legs.withColumn("period", F.explode(F.sequence(first, last))).withColumn("later", F.lit(False))
+
+    tile = F.xxhash64("ring", "sector", "period").alias("tile")
+    return legs.unionByName(places, allowMissingColumns=True).select(*fixes.columns, "later", "from_km", "to_km", tile)
+
+
+def _ahead() -> Vector:
+    """The unit vector a quarter of a turn along a report's heading."""
+    here = Point.of()
+    lat, lon, heading = F.radians(here.lat), F.radians(here.lon), F.radians("heading_deg")
+    north = Vector(-F.sin(lat) * F.cos(lon), -F.sin(lat) * F.sin(lon), F.cos(lat))
+    return north.times(F.cos(heading)).plus(Vector(-F.sin(lon), F.cos(lon), F.lit(0.0)).times(F.sin(heading)))

@@ -59,6 +59,18 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def most_rows(rows: DataFrame, kind: str = "") -> int:
+    """Compute ``rows``, and give the most rows that came out of any one step whose name holds ``kind``."""
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        run = rows.select("*")
+        run.collect()
+    steps = [run._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps.extend(step.children().apply(number) for number in range(step.children().size()))
+    counters = (step.metrics().get("numOutputRows") for step in steps if kind in step.nodeName())
+    return max(counter.get().value() for counter in counters if counter.isDefined())
+
+
 def _kind(kind: pa.DataType) -> str:
     return "instant" if pa.types.is_timestamp(kind) and kind.tz else str(kind)
 
