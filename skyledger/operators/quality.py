@@ -10,7 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.clock import HOUR, MINUTE, SECOND, micros, micros_between, utc_date, window_start
+from skyledger.functions.clock import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    micros,
+    micros_between,
+    utc_date,
+    window_number,
+    window_start,
+    window_time,
+)
 from skyledger.functions.json_text import with_json_object
 from skyledger.functions.reports import (
     PHASES,
@@ -25,11 +35,14 @@ from skyledger.functions.reports import (
 from skyledger.operators.measures import highest, lowest, over_parts, over_rows, row_count, total
 from skyledger.operators.ordering import KeyOrder
 from skyledger.operators.routes import with_airports
+from skyledger.operators.skew import hot_keys, salted_join
 from skyledger.operators.summaries import exact_percentiles
 from skyledger.operators.wire import decode_reports
 from skyledger.schemas import REPORT_COLUMNS, TEXT, WIRE_REPORT
 from skyledger.workspace import stage
 
+_HOUR_MINUTES = HOUR // MINUTE
+
 
 def field_quality(messages: DataFrame) -> DataFrame:
     """Per hour and report field, how many messages were unreadable, absent, sent_null, invalid or usable.
@@ -157,14 +170,21 @@ def history_faults(history: DataFrame, airports: DataFrame, region: Box = WATCHE
 
 
 def shared_flight_ids(history: DataFrame) -> DataFrame:
-    """The flight ids that within one minute came with several addresses or several routes."""
+    """The flight ids that within one minute came with several addresses or several routes.
+
+    Flights report about once a minute, so there are nearly as many minutes as reports. Only the
+    hours in which two addresses or two routes overlap are therefore counted minute by minute.
+    """
+    flight_hour, uses = ["flight_id", "hour"], stage(_hourly_uses(history), "flight-id-uses")
+    overlap = F.sum(F.bit_count("minutes")) > F.bit_count(F.bit_or("minutes"))
+    hours = uses.groupBy(*flight_hour, "kind").agg(overlap.alias("overlap"))
+    shared = hours.where("overlap").select(*flight_hour).distinct()
     minutes = (
-        history.where(present("flight_id", "event_time"))
-        .groupBy("flight_id", window_start("event_time", MINUTE).alias("minute"))
-        .agg(
-            F.count_distinct(non_empty("icao24")).alias("addresses"),
-            F.count_distinct(non_empty("origin"), non_empty("destination")).alias("routes"),
-        )
+        salted_join(uses, shared, flight_hour, hot_keys(uses, flight_hour), spread_by="name")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_HOUR_MINUTES - 1))))
+        .where(F.bit_get("minutes", "bit") == 1)
+        .groupBy("flight_id", window_time(F.col("hour") * _HOUR_MINUTES + F.col("bit"), MINUTE).alias("minute"))
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("addresses", "routes")))
     )
     return (
         minutes.where(F.greatest("addresses", "routes") >= 2)
@@ -179,6 +199,22 @@ def shared_flight_ids(history: DataFrame) -> DataFrame:
     )
 
 
+def _hourly_uses(history: DataFrame) -> DataFrame:
+    """Per flight id and ``hour``, each ``name`` of the ``kind`` addresses or routes, with its ``minutes`` as bits."""
+    minute = F.pmod(window_number("event_time", MINUTE), F.lit(_HOUR_MINUTES)).cast("int")
+    address = F.when(F.col("icao24") != "", F.array("icao24"))
+    route = F.when((F.col("origin") != "") & (F.col("destination") != ""), F.array("origin", "destination"))
+    return (
+        history.where(present("flight_id", "event_time"))
+        .groupBy("flight_id", window_number("event_time", HOUR).alias("hour"), "icao24", "origin", "destination")
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), minute)).alias("minutes"))
+        .unpivot(["flight_id", "hour", "minutes"], [address.alias("addresses"), route.alias("routes")], "kind", "name")
+        .where(present("name"))
+        .groupBy("flight_id", "hour", "kind", "name")
+        .agg(F.bit_or("minutes").alias("minutes"))
+    )
+
+
 def without_copies(history: DataFrame) -> DataFrame:
     """The lowest-numbered row of each set of equal reports, with the size of the set."""
     sets = history.groupBy(*REPORT_COLUMNS).agg(
