close_encounters: send less through the cell join

Symptom: close_encounters wrote and read 462 MB of shuffle for a 57 MB history of 2.39 million rows.
Evidence: 400 MB of that fed the cell join; every fix carried three doubles that do not compress, and neighbouring cells sent copies to each other both ways, 4,242,025 for 1,973,486 fixes.
Fix: a pair of fixes is now sought from one side only, and fixes travel with their latitude and longitude; vectors are made after the join, once per pair that is close in time and altitude.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 629 -> 499 s, shuffle 7.13 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 201 -> 285 MB; at 6 GB of input CPU 2648 -> 2315 s, shuffle 46.01 -> 30.04 GB, spill 0.00 -> 0.00 GB, read 13.61 -> 13.61 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 610 -> 594 s, shuffle 7.13 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 285 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import SECOND, floor_div, micros
+from skyledger.functions.evaluation import evaluated_once
 from skyledger.functions.geo import EARTH_RADIUS_KM, Point, Vector
 from skyledger.functions.reports import has_fix, is_identified
 from skyledger.operators.skew import PROBES_PER_SLICE, hot_in_probe, probe, salted_join, slice_rows
@@ -23,6 +24,9 @@ _COMPARISONS_PER_COPY = 4
 # A flight with more fixes than this in one cell gets several bundles.
 _BUNDLE_FIXES = 4096
 
+# What a fix takes through the join. Degrees shuffle far smaller than the vectors that distances are measured on.
+_PLACE = ("time", "feet", "latitude", "longitude")
+
 
 @dataclass(frozen=True)
 class _Grid:
@@ -35,19 +39,30 @@ class _Grid:
 
     @property
     def copies(self) -> float:
-        """The mean number of cells that a fix reaches."""
-        return (1 + 1 / self.reaches) * (1 + 2 / self.reaches) ** 3
+        """The mean number of cells that a fix searches: its own and half of the others within reach."""
+        return (1 + (1 + 2 / self.reaches) ** 4) / 2
+
+    def work(self, companions: float) -> float:
+        """The cost of a fix, in comparisons, among ``companions`` per cell. In its own cell it meets half of them."""
+        return self.copies * _COMPARISONS_PER_COPY + (self.copies - 0.5) * companions
 
     def own_cell(self) -> Column:
         """Two cells may share a number, which costs a comparison and nothing else."""
         return F.xxhash64(self._period(0), self._layer(0), *SurfaceGrid(self.reaches * self.km).cell(Point.of()))
 
     def with_reached_cells(self, fixes: DataFrame) -> DataFrame:
+        """A copy of each fix for its own ``cell``, where it is ``at_home``, and for every later one within reach.
+
+        Cells are ordered by period and then by number, so a pair in two cells is sought from one side only.
+        """
+        fixes = fixes.withColumn("home", self.own_cell())
         near = SurfaceGrid(self.reaches * self.km).with_cells_near(fixes, Point.of(), self.km)
         return (
             near.withColumn("period", F.explode(F.sequence(self._period(0), self._period(micros(self.time)))))
             .withColumn("layer", F.explode(F.sequence(self._layer(1 - self.feet), self._layer(self.feet - 1))))
             .withColumn("cell", F.xxhash64("period", "layer", "ring", "sector"))
+            .where((F.col("period") > self._period(0)) | (F.col("cell") >= F.col("home")))
+            .withColumn("at_home", F.col("cell") == F.col("home"))
         )
 
     def _period(self, shift: int) -> Column:
@@ -83,29 +98,32 @@ def close_encounters(
         grid = _cheapest(grids, probed, fixes.count())
         crowded = hot_in_probe(probed.withColumn("cell", grid.own_cell()), ["cell"])
 
-    place = ["time", "feet", *Point.of().vector().times(EARTH_RADIUS_KM).named()]
     bundles = fixes.groupBy(grid.own_cell().alias("cell"), F.col("flight_id").alias("other_id"), "bundle")
-    bundles = bundles.agg(F.collect_list(F.struct(*place)).alias("others")).drop("bundle")
-    reaching = grid.with_reached_cells(fixes).select("cell", "id", "flight_id", *place)
+    bundles = bundles.agg(F.collect_list(F.struct(*_PLACE)).alias("others")).drop("bundle")
+    reaching = grid.with_reached_cells(fixes).select("cell", "id", *_PLACE, "at_home", "flight_id")
+    flight, other_flight = F.col("flight_id"), F.col("other_id")
+    met_once = F.when(F.col("at_home"), flight < other_flight).otherwise(flight != other_flight)
     pairs = (
         salted_join(reaching, bundles, ["cell"], crowded, spread_by="id")
-        .where(F.col("flight_id") != F.col("other_id"))
-        .select("flight_id", "other_id", "time", "feet", *Vector._fields, F.explode("others").alias("other"))
-        .where((F.col("other.time") - F.col("time")).between(0, micros(within)))
+        .where(met_once)
+        .select("flight_id", "other_id", *_PLACE, F.explode("others").alias("other"))
+        .where(F.abs(F.col("other.time") - F.col("time")) <= micros(within))
         .where(F.abs(F.col("other.feet") - F.col("feet")) < under_ft)
     )
 
-    chord = Vector.of().minus(Vector.of("other.")).length()
-    counted_once = (F.col("time") < F.col("other.time")) | (F.col("flight_id") < F.col("other_id"))
-    ids = ("flight_id", "other_id")
+    ends = (Point.of(), Point.of("other.latitude", "other.longitude"))
+    here, there = (end.vector().times(EARTH_RADIUS_KM) for end in ends)
+    chord = Vector.of().length()
+    ids, times = ("flight_id", "other_id"), ("time", "other.time")
     return (
-        pairs.withColumn("km", 2 * EARTH_RADIUS_KM * F.asin(chord / (2 * EARTH_RADIUS_KM)))
-        .where(counted_once & (F.col("km") <= within_km))
+        pairs.select("*", *here.minus(there).named())
+        .withColumn("km", evaluated_once(2 * EARTH_RADIUS_KM * F.asin(chord / (2 * EARTH_RADIUS_KM))))
+        .where(F.col("km") <= within_km)
         .groupBy(F.least(*ids).alias("flight_a"), F.greatest(*ids).alias("flight_b"))
         .agg(
             F.count("*").alias("close_pairs"),
-            F.timestamp_micros(F.min("time")).alias("first_time"),
-            F.timestamp_micros(F.max("other.time")).alias("last_time"),
+            F.timestamp_micros(F.min(F.least(*times))).alias("first_time"),
+            F.timestamp_micros(F.max(F.greatest(*times))).alias("last_time"),
             F.min("km").alias("min_distance_km"),
         )
     )
@@ -120,4 +138,4 @@ def _cheapest(grids: list[_Grid], probed: DataFrame, total: int) -> _Grid:
     probed_pairs = dict(pairs.groupBy("grid").sum("pairs").collect())
     share = PROBES_PER_SLICE / slice_rows(probed.sparkSession, total)
     companions = {grid: probed_pairs.get(number, 0) / share**2 / total for number, grid in enumerate(grids)}
-    return min(grids, key=lambda grid: grid.copies * (_COMPARISONS_PER_COPY + companions[grid]))
+    return min(grids, key=lambda grid: grid.work(companions[grid]))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 import numpy as np
 import pytest
 
 from skyledger.operators import encounters
 from skyledger.plans import airspace, tracks
 from tests import sphere
-from tests.building import at, land, rows_of
-from tests.comparing import assert_same_rows, run_sql
+from tests.building import at, frame, land, rows_of
+from tests.comparing import assert_same_rows, most_rows, run_sql
 
 # Open country, the date line and the North Pole.
 PLACES = [(20.0, 77.0), (-5.0, 179.99), (89.97, 0.0)]
@@ -43,6 +45,41 @@ def test_encounters_do_not_depend_on_the_size_of_cells(spark, tmp_path, monkeypa
     assert_same_rows(airspace.close_encounters(spark, str(tmp_path)), expected)
 
 
+def fix(flight_id: str | None, seconds: float = 0, **changes) -> dict:
+    place = {"latitude": 20.0, "longitude": 80.0, "altitude_ft": 30_000}
+    return {"flight_id": flight_id, "event_time": at(seconds=seconds), **place, **changes}
+
+
+def test_each_pair_of_fixes_around_a_corner_of_the_grid_is_compared_once(spark):
+    """Midnight, 16,000 ft, the equator and the date line all separate cells. Two flights are in each of the 16."""
+    corners = product((-1, 1), (15_900, 16_100), (-0.001, 0.001), (-179.999, 179.999), range(2))
+    fixes = [
+        fix(f"AI{number:02d}", seconds, altitude_ft=feet, latitude=lat, longitude=lon)
+        for number, (seconds, feet, lat, lon, _) in enumerate(corners)
+    ]
+    found = encounters.close_encounters(frame(spark, "flight_history", fixes))
+    pairs = [(a["flight_id"], b["flight_id"], 1, a["event_time"], b["event_time"]) for a, b in combinations(fixes, 2)]
+    assert rows_of(found.drop("min_distance_km")) == pairs
+    assert most_rows(found, "Join") == len(pairs)
+
+
+@pytest.mark.parametrize("repeats", [1, 40])
+def test_encounters_leave_out_unusable_and_repeated_rows(spark, at_scale, repeats):
+    outranked, usable = [fix("AI1", latitude=20.01), fix("AI3")], [fix("AI1"), fix("AI2", -30), fix("AI3", latitude=0)]
+    unusable = [
+        *(fix(flight_id) for flight_id in (None, "", "UNKNOWN")),
+        *(fix("AI1", **{name: None}) for name in ("event_time", "latitude", "longitude", "altitude_ft")),
+        fix("AI1", altitude_ft=999),
+        fix("AI4", longitude=440.0),
+        {},
+    ]
+    rows = [{**row, "id": number} for number, row in enumerate(outranked + usable + unusable)]
+    found = encounters.close_encounters(frame(spark, "flight_history", rows * repeats))
+    assert rows_of(found) == [("AI1", "AI2", 1, at(seconds=-30), at(), 0.0)]
+    for without_fixes in [], unusable * repeats:
+        assert rows_of(encounters.close_encounters(frame(spark, "flight_history", without_fixes))) == []
+
+
 def test_anonymous_reports_are_linked_to_their_mutually_nearest_fit(spark, tmp_path):
     def fits(a: dict, b: dict) -> bool:
         seconds = (b["event_time"] - a["event_time"]).total_seconds()

@@ -42,6 +42,11 @@ def test_no_needless_shuffles(spark, small_dir, name, most):
     assert shuffles(physical_plan(JOBS[name](spark, small_dir))) <= most
 
 
+def test_encounters_shuffle_degrees_and_make_vectors_only_after_their_join(spark, small_dir, at_scale):
+    after, _, before = physical_plan(JOBS["close_encounters"](spark, small_dir)).partition("SortMergeJoin")
+    assert "SIN(RADIANS(" in after and "Exchange" in before and "SIN(RADIANS(" not in before
+
+
 def test_the_live_map_is_cut_down_before_its_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(JOBS["latest_positions"](spark, small_dir)))
 
