recover_consumer: read the surviving history once

Symptom: recover_consumer read 10,078,632 rows for 2,390,130 history rows and 599,437 messages.
Evidence: after the rebuild had parsed the stored CSV history, the final row count parsed all of it again (2,989,567 rows, 323 MB); a repeated rebuild made one more pass.
Fix: rebuild_figures counts the earlier reports in the pass that totals them and returns that number; the row count and a repeated rebuild then add only the batches written under the present checkpoints.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 704 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 4.61 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2656 -> 2278 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 42.72 -> 26.89 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 630 -> 652 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 4.60 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a file that is too small to be worth a job."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _resolve(spark, source)
     if not system.rename(location, _resolve(spark, target)[1]):

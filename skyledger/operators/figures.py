@@ -18,6 +18,7 @@ from skyledger.operators.measures import Measure, highest, over_parts, over_rows
 
 _MEASURES = {"avg_speed_kmh": schemas.DOUBLE, "max_altitude_ft": schemas.INT}
 _STACKED_KEY = ("figure", "window_start", "window_end", "dimension")
+_SIZE = "all_reports"
 
 
 @dataclass(frozen=True)
@@ -79,11 +80,14 @@ def stacked_figures(reports: DataFrame, figures: Sequence[Figure] = FIGURES) ->
     return finished(stacked_totals(reports, figures))
 
 
-def stacked_totals(reports: DataFrame, figures: Sequence[Figure] = FIGURES) -> DataFrame:
-    """``stacked_figures`` with sums and counts, which unlike a rounded mean can be added up later."""
+def stacked_totals(reports: DataFrame, figures: Sequence[Figure] = FIGURES, with_size: bool = False) -> DataFrame:
+    """``stacked_figures`` with sums and counts, which unlike a rounded mean can be added up later.
+
+    ``with_size`` adds a row of no figure that counts all reports, timed or not; ``size_of`` reads it.
+    """
+    inputs = ("speed_kmh", "altitude_ft")
 
     def contribution(figure: Figure) -> Column:
-        inputs = ("speed_kmh", "altitude_ft")
         return F.struct(
             _counts_toward(figure).alias("counts"),
             F.lit(figure.name).alias("figure"),
@@ -93,8 +97,12 @@ def stacked_totals(reports: DataFrame, figures: Sequence[Figure] = FIGURES) -> D
             *((F.col(name) if figure.has_measures else F.lit(None).cast("int")).alias(name) for name in inputs),
         )
 
+    contributions = [contribution(figure) for figure in figures]
+    if with_size:
+        nulls = (F.lit(None).alias(name) for name in (*_STACKED_KEY[1:], *inputs))
+        contributions.append(F.struct(F.lit(True).alias("counts"), F.lit(_SIZE).alias("figure"), *nulls))
     return (
-        reports.select(F.inline(F.array(*map(contribution, figures))))
+        reports.select(F.inline(F.array(*contributions)))
         .where("counts")
         .groupBy(*_STACKED_KEY)
         .agg(F.count("*").alias("messages"), *over_rows(_totals()))
@@ -118,6 +126,11 @@ def unstack(stacked: DataFrame, figure: Figure) -> DataFrame:
     return renamed.select(*figure.table.columns.names)
 
 
+def size_of(stacked: DataFrame) -> int:
+    """How many reports went into totals that were made ``with_size``."""
+    return sum(messages for (messages,) in stacked.where(F.col("figure") == _SIZE).select("messages").collect())
+
+
 def restack(rows_of: Callable[[Figure], DataFrame], figures: Sequence[Figure] = FIGURES) -> DataFrame:
     """The rows of each figure, stacked again under the column names that all figures share."""
     shared = (

@@ -151,9 +151,9 @@ def recover_consumer(spark: SparkSession, data_dir: str, work_dir: str | None =
     (csv,) = open_sinks(spark, settings)
     surviving = stream_table(spark, data_dir, "flight_history")
     wait_for(settings.runner.for_each_batch("surviving_history", surviving, csv.append_history))
-    rebuild_figures(spark, settings)
+    earlier_reports = rebuild_figures(spark, settings)
     run_consumer(spark, settings)
-    return _all_outputs(csv)
+    return _all_outputs(csv, settings.runner.label_prefix(spark, FLIGHT_EVENTS.name), earlier_reports)
 
 
 _ALL_REPORTS = f"(SELECT {sql.REPORT} FROM flight_history UNION ALL SELECT {sql.REPORT} FROM {sql.DECODED})"
@@ -164,8 +164,10 @@ RECOVER_CONSUMER_SQL = f"""
 """
 
 
-def _all_outputs(sink: Outputs) -> DataFrame:
-    size = sink.read_history().agg(F.lit(FLIGHT_EVENTS.name).alias("figure"), F.count("*").alias("messages"))
+def _all_outputs(sink: Outputs, present_run: str | None = None, earlier_reports: int = 0) -> DataFrame:
+    """With ``present_run``, only its batches are counted. The others never change and hold ``earlier_reports``."""
+    reports = (F.count("*") + earlier_reports).alias("messages")
+    size = sink.read_history(only=present_run).agg(F.lit(FLIGHT_EVENTS.name).alias("figure"), reports)
     stacked = restack(sink.read_figure).unionByName(size, allowMissingColumns=True)
     return stacked.withColumnRenamed("figure", "output_name")
 

@@ -59,9 +59,10 @@ class CatalogDatabase:
         files.replace(rows, label)
         self.spark.sql(f"ALTER TABLE {self._table(table)} SET LOCATION {_literal(files.versions()[-1])}")
 
-    def read(self, table: TypedTable, without: str | None = None) -> DataFrame:
-        """A table's rows; for the history, but for the batches whose label begins with ``without``."""
+    def read(self, table: TypedTable, without: str | None = None, only: str | None = None) -> DataFrame:
+        """A table's rows; of the history, the batches whose label begins with ``only`` and not with ``without``."""
         rows = self.spark.table(self._table(table))
+        rows = rows.where(rows["batch"].startswith(only)) if only else rows
         return (rows.where(~rows["batch"].startswith(without)) if without else rows).select(*table.schema.names)
 
     def _table(self, table: TypedTable) -> str:

@@ -93,9 +93,13 @@ class BatchFolder:
         if not self.has(label):
             self.file_format.replace(rows.select(*self.schema.names), self.folder(label))
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """All committed batches, but for those whose label begins with ``without``."""
-        folders = [folder for label, folder in self.batches().items() if not (without and label.startswith(without))]
+    def read(self, without: str | None = None, only: str | None = None) -> DataFrame:
+        """All committed batches, or those whose label begins with ``only`` and not with ``without``."""
+        folders = [
+            folder
+            for label, folder in self.batches().items()
+            if label.startswith(only or "") and not (without and label.startswith(without))
+        ]
         return self.file_format.read(self.spark, self.schema, folders)
 
 

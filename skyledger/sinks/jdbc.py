@@ -75,10 +75,11 @@ class JdbcDatabase:
             execute(f"DELETE FROM {table.name}")
             execute(insert)
 
-    def read(self, table: TypedTable, without: str | None = None) -> DataFrame:
+    def read(self, table: TypedTable, without: str | None = None, only: str | None = None) -> DataFrame:
         """A table in its declared types.
 
-        The history is read over several connections, but for the batches whose label begins with ``without``.
+        The history is read over several connections, and can be narrowed to the batches whose label begins
+        with ``only`` and not with ``without``.
         """
         reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
         if table == FLIGHT_EVENTS:
@@ -87,6 +88,7 @@ class JdbcDatabase:
             reader.options(partitionColumn="id", lowerBound=low or 0, upperBound=high or 0)
         rows = reader.options(dbtable=table.name, numPartitions=self.max_connections).load()
         rows = rows.where(~rows["batch_label"].startswith(without)) if without else rows
+        rows = rows.where(rows["batch_label"].startswith(only)) if only else rows
         return rows.select(*(rows[field.name].cast(field.dataType).alias(field.name) for field in table.schema))
 
     def _stage(self, table: TypedTable, rows: DataFrame) -> str:

@@ -33,10 +33,11 @@ class Outputs(Protocol):
 
     def replace_figure(self, figure: Figure, rows: DataFrame, label: str) -> None: ...
 
-    def read_history(self) -> DataFrame: ...
+    def read_history(self, only: str | None = None) -> DataFrame:
+        """The stored rows of all batches, or of those whose label begins with ``only``."""
 
-    def read_reports(self, without: str | None = None) -> DataFrame:
-        """Every report appended, accepted or not, but for the batches whose label begins with ``without``."""
+    def read_reports(self, without: str | None = None, only: str | None = None) -> DataFrame:
+        """Every report, accepted or not, of the batches whose label begins with ``only`` and not with ``without``."""
 
     def read_figure(self, figure: Figure) -> DataFrame: ...
 
@@ -59,11 +60,11 @@ class CsvOutputs:
     def replace_figure(self, figure: Figure, rows: DataFrame, label: str) -> None:
         CSV.replace(rows, f"{self._folder}/{figure.name}")
 
-    def read_history(self) -> DataFrame:
-        return self.history.read()
+    def read_history(self, only: str | None = None) -> DataFrame:
+        return self.history.read(only=only)
 
-    def read_reports(self, without: str | None = None) -> DataFrame:
-        return self.history.read(without)
+    def read_reports(self, without: str | None = None, only: str | None = None) -> DataFrame:
+        return self.history.read(without, only)
 
     def read_figure(self, figure: Figure) -> DataFrame:
         return CSV.read(self._spark, figure.schema, committed(self._spark, f"{self._folder}/{figure.name}"))
@@ -99,11 +100,11 @@ class TableOutputs:
             self._refused_rows_of(figure).replace(refused(checked), label)
             self.database.replace(figure.table, accepted(checked, figure.table), label)
 
-    def read_history(self) -> DataFrame:
-        return self.database.read(FLIGHT_EVENTS)
+    def read_history(self, only: str | None = None) -> DataFrame:
+        return self.database.read(FLIGHT_EVENTS, only=only)
 
-    def read_reports(self, without: str | None = None) -> DataFrame:
-        stored, set_aside = self.database.read(FLIGHT_EVENTS, without), self._refused_reports.read(without)
+    def read_reports(self, without: str | None = None, only: str | None = None) -> DataFrame:
+        stored, set_aside = self.database.read(FLIGHT_EVENTS, without, only), self._refused_reports.read(without, only)
         return stored.select(*REPORT.names).union(set_aside.select(*REPORT.names))
 
     def read_figure(self, figure: Figure) -> DataFrame:

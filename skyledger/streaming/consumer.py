@@ -16,6 +16,7 @@ from skyledger.operators.figures import (
     add_stacked_totals,
     fields_of,
     finished,
+    size_of,
     stacked_totals,
     unstack,
 )
@@ -180,21 +181,27 @@ def start_figures(
     return runner.for_each_batch(name, totals, replace, "complete", settings=small_state(spark))
 
 
-def rebuild_figures(spark: SparkSession, settings: ConsumerSettings) -> None:
+def rebuild_figures(spark: SparkSession, settings: ConsumerSettings) -> int:
     """Rebuild the figures from the stored history while the consumer is stopped, so that it goes on from them.
 
     The consumer's state covers the batches that it wrote under its present checkpoints. The totals
     of all other batches are kept beside those checkpoints, so no report counts twice however often
-    this runs.
+    this runs. Each batch is read once. Returns the number of reports in those other batches.
     """
     sinks = open_sinks(spark, settings)
     for sink in sinks:
         sink.prepare(history=True, figures=FIGURES)
     present_run = settings.runner.label_prefix(spark, FLIGHT_EVENTS.name)
-    earlier = stacked_totals(sinks[0].read_reports(without=present_run))
+    earlier = stacked_totals(sinks[0].read_reports(without=present_run), with_size=True)
     baseline = SnapshotTable(spark, f"{settings.checkpoint_dir}/{_BASELINE}", earlier.schema)
     baseline.replace(earlier, "rebuilt")
-    with cached(finished(stacked_totals(sinks[0].read_reports()) if present_run else baseline.read())) as stacked:
+    totals = baseline.read()
+    if present_run:
+        totals = add_stacked_totals(totals, stacked_totals(sinks[0].read_reports(only=present_run)))
+    with cached(finished(totals), eagerly=False) as stacked:
+        # This fills the cache, so all figures are computed before a sink gives up its old rows.
+        earlier_reports = size_of(stacked)
         for sink in sinks:
             for figure in FIGURES:
                 sink.replace_figure(figure, unstack(stacked, figure).coalesce(FIGURE_PARTITIONS), "rebuilt")
+    return earlier_reports

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
@@ -72,7 +73,7 @@ class Runner:
     def label_prefix(self, spark: SparkSession, name: str) -> str | None:
         """What all labels of the query ``name`` begin with; None if it has never run under this checkpoint."""
         metadata = f"{self.checkpoint_dir}/{name}/metadata"
-        return spark.read.json(metadata, "id string").first().id if filesystem.is_file(spark, metadata) else None
+        return json.loads(filesystem.read_bytes(spark, metadata))["id"] if filesystem.is_file(spark, metadata) else None
 
 
 def small_state(spark: SparkSession) -> dict[str, str]:

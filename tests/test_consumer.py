@@ -12,8 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger import workspace
-from skyledger.operators.figures import LIVE_COUNTS
+from skyledger.operators.figures import AIRLINE_PERF, LIVE_COUNTS
 from skyledger.plans import ingest
+from skyledger.sinks.folders import FileFormat
 from skyledger.sinks.outputs import CsvOutputs, TableOutputs, backfill
 from skyledger.sinks.topics import KafkaTopic
 from skyledger.sources.feeds import kafka_options, messages_from_kafka, stream_kafka, stream_landed_messages
@@ -141,6 +142,48 @@ def test_rebuilt_windows_survive_later_batches_and_rebuilds(spark, settings, tmp
         assert rows_of(outputs.read_figure(LIVE_COUNTS).dropna(), "status", "flight_count") == [("climbing", number)]
 
 
+def test_a_recovery_reads_each_batch_of_the_surviving_history_once(spark, settings, tmp_path, monkeypatch):
+    (sink,) = run_consumer(spark, replace(settings, checkpoint_dir=str(tmp_path / "lost")), figures=())
+    (surviving,) = sink.history.batches().values()
+    land(tmp_path, "flight_history", [{"event_time": at()}])
+    read, opened = FileFormat.read, []
+
+    def recording(file_format, spark, schema, paths):
+        opened.extend(paths)
+        return read(file_format, spark, schema, paths)
+
+    monkeypatch.setattr(FileFormat, "read", recording)
+    for size in 6, 7:
+        land(tmp_path, "report_messages", [message(size, at())])
+        opened.clear()
+        outputs = ingest.recover_consumer(spark, str(tmp_path), str(tmp_path))
+        assert opened.count(surviving) == 1
+        assert rows_of(outputs.where("output_name = 'flight_events'"), "messages") == [(size,)]
+        assert sink.read_history().count() == size
+
+
+# Made up for the test: rows without a time or a key, text that CSV must quote, a repeated id and a broken message.
+ODD_HISTORY = [{}, {"status": ""}, {"event_time": at()}, *[{"id": 9, "event_time": at(), "origin": 'A,"\n'}] * 2]
+ODD_MESSAGES = [{**message(1), "value": b"{broken"}, message(2, status=""), *[message(3, at(), flight_id="")] * 2]
+
+
+@pytest.mark.parametrize(("history", "messages"), [(ODD_HISTORY, ODD_MESSAGES), ([], ODD_MESSAGES), (ODD_HISTORY, [])])
+def test_a_recovery_counts_every_report_however_odd(spark, tmp_path, history, messages):
+    land(tmp_path, "flight_history", history)
+    land(tmp_path, "report_messages", messages)
+    assert_same_rows(ingest.recover_consumer(spark, str(tmp_path)), run_sql(ingest.RECOVER_CONSUMER_SQL, str(tmp_path)))
+
+
+@pytest.mark.parametrize("sink", ["csv", "postgres"])
+def test_a_rebuild_adds_the_present_run_to_the_earlier_history(spark, settings, tmp_path, sink):
+    for number, speed in (3, 800), (4, 500):
+        land(tmp_path, "report_messages", [message(number, at(), flight_id="AI1", speed_kmh=speed, altitude_ft=speed)])
+        present = replace(settings, sink=sink, checkpoint_dir=str(tmp_path / f"checkpoints-{number}"))
+        (outputs,) = run_consumer(spark, present, figures=())
+    assert rebuild_figures(spark, present) == 3
+    assert rows_of(outputs.read_figure(AIRLINE_PERF).dropna()) == [(at(), at(minutes=2), "AI", 3, 700, 800)]
+
+
 def test_a_cluster_refuses_folders_on_one_machine(spark, settings, monkeypatch):
     monkeypatch.setattr(workspace, "is_local", lambda _: False)
     for folders in {"output_dir": "./output"}, {"output_dir": f"file://{settings.output_dir}"}:

@@ -132,3 +132,10 @@ def test_rows_keep_their_message_ids_which_settle_ties(spark, tables):
     assert rows_of(tables.read_history(), "id", "origin") == [(30, "BBB")] * 2 + [(70, "AAA")] * 2
     assert rows_of(latest_positions(tables.read_history()), "origin") == [("AAA",)]
     assert rows_of(tables.read_reports(without="new"), "origin") == [("AAA",), ("BBB",)]
+
+
+def test_the_batches_of_one_run_can_be_read_alone(spark, tables):
+    tables.append_history(reports(spark, "AAA", "OLDLONG"), "old-0")
+    tables.append_history(reports(spark, "BBB", "NEWLONG"), "new-0")
+    assert rows_of(tables.read_history(only="new"), "origin") == [("BBB",)]
+    assert rows_of(tables.read_reports(only="new"), "origin") == [("BBB",), ("NEWLONG",)]
