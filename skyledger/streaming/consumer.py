@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,14 +148,16 @@ def consume(
 
 def start_history(messages: DataFrame, sinks: Sequence[Outputs], runner: Runner) -> StreamingQuery:
     """Append every decoded report to each sink in turn."""
+    read_once = len(sinks) == 1 and sinks[0].reads_batch_once
 
     def append(reports: DataFrame, label: str) -> None:
-        for sink in sinks:
-            sink.append_history(reports, label)
+        # This query has no state to commit, so whichever sink first reads the batch can fill the cache.
+        with nullcontext() if read_once else cached(reports, eagerly=False):
+            for sink in sinks:
+                sink.append_history(reports, label)
 
     reports = decode_reports(messages).select(F.col("message_id").alias("id"), *REPORT_COLUMNS)
-    read_once = len(sinks) == 1 and sinks[0].reads_batch_once
-    return runner.for_each_batch(FLIGHT_EVENTS.name, reports, append, cache=not read_once)
+    return runner.for_each_batch(FLIGHT_EVENTS.name, reports, append)
 
 
 def start_figures(

@@ -19,7 +19,15 @@ from skyledger.sinks.outputs import CsvOutputs, TableOutputs, backfill
 from skyledger.sinks.topics import KafkaTopic
 from skyledger.sources.feeds import kafka_options, messages_from_kafka, stream_kafka, stream_landed_messages
 from skyledger.sources.tables import table_path
-from skyledger.streaming.consumer import ConsumerSettings, open_sinks, rebuild_figures, run_consumer, start_figures
+from skyledger.streaming.consumer import (
+    ConsumerSettings,
+    open_sinks,
+    rebuild_figures,
+    run_consumer,
+    start_figures,
+    start_history,
+)
+from skyledger.streaming.runner import wait_for
 from tests.building import at, failing, land, message, rows_of
 from tests.comparing import assert_same_rows, run_sql
 
@@ -184,6 +192,29 @@ def test_a_rebuild_adds_the_present_run_to_the_earlier_history(spark, settings,
     assert rows_of(outputs.read_figure(AIRLINE_PERF).dropna()) == [(at(), at(minutes=2), "AI", 3, 700, 800)]
 
 
+def test_both_sinks_share_one_read_and_no_job_only_fills_the_cache(spark, settings):
+    """The four jobs write the CSV history, look for refused reports, quarantine them and write the table."""
+    sinks = open_sinks(spark, replace(settings, sink="both"))
+    for sink in sinks:
+        sink.prepare(history=True, figures=())
+    query = start_history(stream_landed_messages(spark, settings.messages_path), sinks, settings.runner)
+    wait_for(query)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 4
+    assert [sink.read_history().count() for sink in sinks] == [2, 1]
+
+
+@pytest.mark.parametrize("taken", [[], ODD_MESSAGES])
+@pytest.mark.parametrize("refused", [[], [message(4, at(), flight_id="AI1", latitude=1e4)] * 2])
+def test_both_sinks_take_odd_and_empty_batches(spark, tmp_path, taken, refused):
+    land(tmp_path, "report_messages", taken + refused)
+    reconciled = ingest.stream_both_sinks(spark, str(tmp_path), str(tmp_path))
+    in_both = [(None, 2, 2, None, None), ("", 2, 2, at(), at())] if taken else []
+    in_csv_only = [("AI1", 2, 0, at(), None)] if refused else []
+    assert rows_of(reconciled) == in_both + in_csv_only
+    assert (tmp_path / "output" / "quarantine").exists() == bool(refused)
+
+
 def test_a_cluster_refuses_folders_on_one_machine(spark, settings, monkeypatch):
     monkeypatch.setattr(workspace, "is_local", lambda _: False)
     for folders in {"output_dir": "./output"}, {"output_dir": f"file://{settings.output_dir}"}:
